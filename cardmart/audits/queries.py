@@ -6,7 +6,7 @@ from cardmart.audits import constraints, intake, reconciliation, validation
 from cardmart.operators.cleaning import clean_transactions
 from cardmart.plans import quarantine
 from cardmart.sources.archive import landing_folder
-from cardmart.sources.scratch import scratch_path, stage
+from cardmart.sources.scratch import scratch_store, stage
 from cardmart.sources.tables import read_archive, read_lines, read_star
 
 
@@ -33,7 +33,7 @@ def validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on the five primary and four natural keys. Stores the rows that share a key."""
     star = read_star(spark, data_dir)
-    return quarantine.store_key_violations(star, scratch_path(spark, "violations"))
+    return quarantine.store_key_violations(star, scratch_store(spark, "violations"))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +59,13 @@ def cleaning_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cleaning rejects and why, read back from their quarantine."""
     raw = read_lines(spark, data_dir)
-    return quarantine.store_rejected_lines(raw, scratch_path(spark, "quarantine"))
+    return quarantine.store_rejected_lines(raw, scratch_store(spark, "quarantine"))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines with bad bytes or too many fields, read back from their quarantine."""
-    source, target = landing_folder(spark, data_dir), scratch_path(spark, "quarantine")
-    return quarantine.store_unreadable_lines(spark, source, target).drop("line_bytes")
+    source, store = landing_folder(spark, data_dir), scratch_store(spark, "quarantine")
+    return quarantine.store_unreadable_lines(source, store).drop("line_bytes")
 
 
 def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:

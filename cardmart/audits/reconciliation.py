@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import or_zero, total
+from cardmart.functions.money import grand_total, or_zero, total
 from cardmart.model import TOTAL, Star
 from cardmart.operators.cleaning import check_lines, is_accepted
 from cardmart.operators.joins import stack
@@ -54,7 +54,7 @@ def reconcile_reports(star: Star) -> DataFrame:
             REPORTS[name](star).agg(
                 F.lit(name).alias("report"),
                 F.zeroifnull(F.sum("n")).alias("report_n"),
-                total("total").alias("report_total"),
+                grand_total().alias("report_total"),
             )
             for name in REPORTS_OF_ALL_TRANSACTIONS
         ]
@@ -64,6 +64,7 @@ def reconcile_reports(star: Star) -> DataFrame:
     )
     lost_n = F.col("fact_n") - F.col("report_n")
     lost_total = (F.col("fact_total") - F.col("report_total")).cast(TOTAL)
+    consistent = (lost_n == 0) & (lost_total == 0)
     return reported.join(expected, "report").withColumns(
-        {"lost_n": lost_n, "lost_total": lost_total, "consistent": (lost_n == 0) & (lost_total == 0)}
+        {"lost_n": lost_n, "lost_total": lost_total, "consistent": consistent}
     )

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.money import is_credit, is_debit, total
 from cardmart.functions.rows import rows_of
-from cardmart.model import TABLES, Star
+from cardmart.model import FACT, TABLES, TOTAL, Star
 from cardmart.operators.joins import stack
 
 
 def row_counts(star: Star) -> DataFrame:
     """The number of rows in each of the five tables."""
     return stack(
-        [
-            star[table].agg(F.lit(star.name_of(table)).alias("table_name"), F.count("*").alias("n"))
-            for table in TABLES
-        ]
+        star[table].agg(F.lit(star.name_of(table)).alias("table_name"), F.count("*").alias("n"))
+        for table in TABLES
     )
 
 
@@ -41,4 +39,18 @@ def validate_load(star: Star) -> DataFrame:
         "total": totals(star.facts),
         "file": rows_per_file(star.facts).toDF("item", "n"),
     }
-    return stack([rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items()])
+    return stack(rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
+
+
+def compare_sizes(before: Star, after: Star) -> DataFrame:
+    """Each table's rows before and after a load, its highest id and, for the fact, its total."""
+    loaded = stack(
+        after[table].agg(
+            F.lit(before.name_of(table)).alias("table_name"),
+            F.count("*").alias("rows_after"),
+            F.max(table.id).alias("max_id"),
+            (total() if table is FACT else F.lit(None).cast(TOTAL)).alias("total"),
+        )
+        for table in TABLES
+    )
+    return row_counts(before).withColumnRenamed("n", "rows_before").join(loaded, "table_name")

@@ -31,8 +31,9 @@ def month_start(date: Column | str) -> Column:
     return F.trunc(date, "month")
 
 
-def month_label(date: Column) -> Column:
+def month_label(date: Column | str) -> Column:
     """The date's month as ``YYYY-MM``."""
+    date = F.col(date) if isinstance(date, str) else date
     return F.substring_index(date.cast("string"), "-", 2)
 
 

@@ -1,4 +1,6 @@
-"""Money expressions. Amounts stay decimal from the statement's text to the report."""
+"""Money expressions. Amounts are exact to the cent from the statement's text to the report."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from cardmart.model import AMOUNT, TOTAL
 
 NUMBER_PATTERN = r"\A[+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)?\z"
 NEGLIGIBLE = 1e-9
+CENT = Decimal("0.01")
 
 # How reports name the ways of paying for a purchase.
 PAID_AT_ONCE = "À vista (Única)"
@@ -54,15 +57,34 @@ def payment_type() -> Column:
     )
 
 
-def or_zero(amount: Column | str) -> Column:
-    """The amount as a total, 0 in place of null."""
-    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
+def cents(amount: Column | str = "amount_brl") -> Column:
+    """One transaction's amount as a whole number of cents.
+
+    Spark adds integers several times faster than wide decimals, and a bigint holds 92 quadrillion
+    reais. Going through a double is the cheapest conversion, and exact for twelve digits.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.rint(amount.cast("double") * 100).cast("bigint")
+
+
+def from_cents(count: Column | str) -> Column:
+    """A number of cents as a decimal total, 0 in place of null."""
+    return F.coalesce(count, F.lit(0)).cast("decimal(19,0)") * CENT
 
 
 def total(amount: Column | str = "amount_brl", where: Column | None = None) -> Column:
-    """Aggregate: the sum of the amounts that meet ``where``, 0 when there are none."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return or_zero(F.sum(amount if where is None else F.when(where, amount)))
+    """Aggregate: the sum of the transaction amounts that meet ``where``, 0 when there are none."""
+    return from_cents(F.sum(cents(amount) if where is None else F.when(where, cents(amount))))
+
+
+def grand_total(subtotal: Column | str = "total") -> Column:
+    """Aggregate: the sum of totals, which can be too large for ``total``; 0 when there are none."""
+    return or_zero(F.sum(subtotal))
+
+
+def or_zero(amount: Column | str) -> Column:
+    """The amount as a total, 0 in place of null."""
+    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
 
 def mean(amount: Column, n: Column) -> Column:
@@ -73,11 +95,15 @@ def mean(amount: Column, n: Column) -> Column:
     return F.round(F.try_divide(amount.cast(TOTAL), n), 2).cast(AMOUNT)
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """The whole part of a division, without a detour through floating point."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     """The ratio of two positive decimals, rounded half up exactly once.
 
     Dividing wide decimals leaves Spark too few digits for that, so this divides as integers.
     """
     unit = 10**places
-    units = F.call_function("div", dividend * (2 * unit) + divisor, divisor * 2)
-    return units.cast("decimal(19,0)") / unit
+    return quotient(dividend * (2 * unit) + divisor, divisor * 2).cast("decimal(19,0)") / unit

@@ -9,20 +9,25 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.dates import YEAR_PATTERN, month_label
 
-STATEMENT_GLOB = "Fatura_*.csv"
-REGULAR_NAME = rf"\AFatura_({YEAR_PATTERN}-\d\d-\d\d)_(\d{{10}})\.csv\z"
+PREFIX = "Fatura_"
+SUFFIX = ".csv"
+STATEMENT_GLOB = f"{PREFIX}*{SUFFIX}"
+REGULAR_NAME = rf"\A{PREFIX}{YEAR_PATTERN}-\d\d-\d\d_\d{{10}}\.csv\z"
 NO_MONTH = "other"
 
+# Where the parts of a regular name start, and how long they are.
+DUE_DATE_SPAN = (8, 10)
+ACCOUNT_SPAN = (19, 10)
+
 
 def is_statement(file_name: Column) -> Column:
     """Whether a load picks the file up."""
-    prefix, suffix = STATEMENT_GLOB.split("*")
-    return file_name.startswith(prefix) & file_name.endswith(suffix)
+    return file_name.startswith(PREFIX) & file_name.endswith(SUFFIX)
 
 
 def due_date() -> Column:
     """The due date in ``source_file``, null unless the name is regular."""
-    return F.regexp_extract("source_file", REGULAR_NAME, 1).try_cast("date")
+    return F.when(F.col("source_file").rlike(REGULAR_NAME), _date_in_name())
 
 
 def statement_month() -> Column:
@@ -32,6 +37,15 @@ def statement_month() -> Column:
 
 def of_regular_statements(rows: DataFrame) -> DataFrame:
     """The rows of regularly named statements, with their ``account`` and ``due_date``."""
-    account = F.regexp_extract("source_file", REGULAR_NAME, 2)
-    named = rows.withColumns({"account": account, "due_date": due_date()})
-    return named.where(F.col("due_date").isNotNull())
+    return rows.where(due_date().isNotNull()).withColumns(
+        {"account": F.substring("source_file", *ACCOUNT_SPAN), "due_date": _date_in_name()}
+    )
+
+
+def of_statement_month(rows: DataFrame, month: str) -> DataFrame:
+    """The same for the statements due in one ``YYYY-MM``, by a filter that reaches the scan."""
+    return of_regular_statements(rows.where(F.col("source_file").startswith(PREFIX + month)))
+
+
+def _date_in_name() -> Column:
+    return F.substring("source_file", *DUE_DATE_SPAN).try_cast("date")

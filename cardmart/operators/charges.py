@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import is_credit, is_foreign, total
+from cardmart.functions.money import grand_total, is_credit, is_foreign, total
 from cardmart.functions.text import upper
 from cardmart.model import CHARGE
 from cardmart.operators.joins import look_up
@@ -58,6 +58,6 @@ def uppercase_merchant_dimension(lines: DataFrame) -> DataFrame:
     merchants = (
         uppercase_merchants(spellings)
         .groupBy("merchant")
-        .agg(F.count("*").alias("spellings"), F.sum("n").alias("n"), total("total").alias("total"))
+        .agg(F.count("*").alias("spellings"), F.sum("n").alias("n"), grand_total().alias("total"))
     )
     return number_rows(merchants, ["merchant"], "merchant_id")

@@ -173,7 +173,9 @@ def _outcome() -> Column:
 
 def _reject_reason() -> Column:
     def too_long(column: str) -> Column:
-        return F.length(column) > MAX_LENGTH[column]
+        limit = MAX_LENGTH[column]
+        # Counting code points walks the text, so it is done only where there are enough bytes.
+        return (F.octet_length(column) > limit) & (F.length(column) > limit)
 
     no_numbers = F.isnull("installment_no") | F.isnull("installment_count")
     huge_installment = no_numbers & F.col("installment_label").rlike(INSTALLMENT_PATTERN)

@@ -34,14 +34,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def label_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without links is its own."""
-    components = connected_components(links).withColumnRenamed("node", node)
-    return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
+    labelled = rows.join(connected_components(links).toDF(node, "component"), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("target"))
+    hash_a, hash_b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
+    offers = links.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
+        F.least(hash_a, hash_b).alias("hash"),
+    )
+    return offers.groupBy("node").agg(F.min_by("target", "hash").alias("target"))
 
 
 def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,6 @@ def look_up(
     return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
-def stack(frames: Sequence[DataFrame]) -> DataFrame:
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -25,11 +25,6 @@ from cardmart.sources.tables import read_lines, read_star, read_table
 log = logging.getLogger(__name__)
 
 
-def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted, typed lines that every later stage starts from."""
-    return cleaning.clean_transactions(read_lines(spark, data_dir))
-
-
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's nine fields without missing-value markers and outer white space."""
     return _trimmed(spark, data_dir).select(*LINE_KEY, *cleaning.TEXT_FIELDS)
@@ -90,59 +85,62 @@ def split_installments(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted line, typed. Logs how many were dropped for an invalid date."""
     _report_invalid_dates(spark, data_dir)
-    return cleaned_lines(spark, data_dir)
+    return _cleaned(spark, data_dir)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``txn_id`` that a full load gives each line, to trace a fact back to its statement."""
-    return number_rows(stage(cleaned_lines(spark, data_dir).select(*LINE_KEY)), LINE_KEY, "txn_id")
+    return number_rows(stage(_cleaned(spark, data_dir).select(*LINE_KEY)), LINE_KEY, "txn_id")
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase dates seen, with calendar fields and Portuguese names."""
-    return star.build_dimension(cleaned_lines(spark, data_dir), DIM_DATE)
+    return star.build_dimension(_cleaned(spark, data_dir), DIM_DATE)
 
 
 def build_dim_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of holder and last four digits once, with a dense id."""
-    return star.build_dimension(cleaned_lines(spark, data_dir), DIM_CARD)
+    return star.build_dimension(_cleaned(spark, data_dir), DIM_CARD)
 
 
 def build_dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category once, with a dense id."""
-    return star.build_dimension(cleaned_lines(spark, data_dir), DIM_CATEGORY)
+    return star.build_dimension(_cleaned(spark, data_dir), DIM_CATEGORY)
 
 
 def build_dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a merchant once, with a dense id."""
-    return star.build_dimension(cleaned_lines(spark, data_dir), DIM_MERCHANT)
+    return star.build_dimension(_cleaned(spark, data_dir), DIM_MERCHANT)
 
 
 def build_fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact: the cleaned lines, numbered, with ids in place of their natural keys."""
-    lines = stage(cleaned_lines(spark, data_dir))
-    return star.build_facts(lines, star.build_dimensions(lines)).drop("line_no")
+    return star.build_star(stage(_cleaned(spark, data_dir))).facts
 
 
 def drop_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the warehouse could take without a new dimension member, with their ids."""
-    keyed = star.resolve_keys(cleaned_lines(spark, data_dir), read_star(spark, data_dir))
+    keyed = star.resolve_keys(_cleaned(spark, data_dir), read_star(spark, data_dir))
     return star.drop_unresolved(keyed).select(*LINE_KEY, *DIMENSION_IDS, *AMOUNTS)
 
 
 def dedup_across_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines without the charges that an earlier statement has already shown."""
-    return charges.dedup_across_statements(cleaned_lines(spark, data_dir))
+    return charges.dedup_across_statements(stage(_cleaned(spark, data_dir)))
 
 
 def merge_foreign_tax_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each foreign purchase with its dollars, principal and tax."""
-    return charges.merge_foreign_tax_lines(cleaned_lines(spark, data_dir))
+    return charges.merge_foreign_tax_lines(_cleaned(spark, data_dir))
 
 
 def uppercase_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant dimension in upper case, showing how many spellings each name absorbs."""
-    return charges.uppercase_merchant_dimension(cleaned_lines(spark, data_dir))
+    return charges.uppercase_merchant_dimension(_cleaned(spark, data_dir))
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_transactions(read_lines(spark, data_dir))
 
 
 def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """From cleaned lines to the star schema, and back from ids to what they stand for."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,16 @@ def calendar_names(rows: DataFrame) -> DataFrame:
     )
 
 
+def build_star(lines: DataFrame) -> Star:
+    """The five tables that the lines give. They are read five times, so stage them first."""
+    builds = (partial(build_dimension, lines, dimension) for dimension in DIMENSIONS)
+    members = run_together(lines.sparkSession, builds)
+    keyed = lines
+    for dimension, rows in zip(DIMENSIONS, members):
+        keyed = keyed.join(rows, list(dimension.natural_key), "left")
+    return Star(*members, number_facts(keyed).drop("line_no"))
+
+
 def build_dimension(lines: DataFrame, dimension: Table, after: int = 0) -> DataFrame:
     """One member per natural key in the lines, numbered in key order from ``after`` + 1."""
     keys = lines.select(*dimension.natural_key).distinct()
@@ -54,12 +65,6 @@ def build_dimension(lines: DataFrame, dimension: Table, after: int = 0) -> DataF
     return calendar_names(calendar_parts(members)) if dimension is DIM_DATE else members
 
 
-def build_dimensions(lines: DataFrame) -> dict[Table, DataFrame]:
-    """All four dimensions. They read the lines four times, so stage those first."""
-    members = run_together(lines.sparkSession, lambda table: build_dimension(lines, table), DIMENSIONS)
-    return dict(zip(DIMENSIONS, members))
-
-
 def new_members(lines: DataFrame, dimension: Table, stored: DataFrame) -> DataFrame:
     """The members that the lines need and ``stored`` lacks, numbered after its highest id."""
     key = list(dimension.natural_key)
@@ -104,14 +109,14 @@ def count_misses(keyed: DataFrame) -> dict[str, int]:
     return keyed.agg(*misses).first().asDict()
 
 
-def build_facts(lines: DataFrame, dimensions: Dimensions, after: int = 0) -> DataFrame:
-    """One fact per line, numbered by file and line from ``after`` + 1, with its ``line_no``.
+def number_facts(keyed: DataFrame, after: int = 0) -> DataFrame:
+    """One fact per keyed line, numbered by file and line from ``after`` + 1, with its ``line_no``.
 
     Numbering comes last, so it sorts ids rather than texts, and leaves the facts in statement
     order: Parquet statistics then skip files for a filter on ``source_file`` or ``txn_id``.
     """
-    keyed = resolve_keys(lines, dimensions).select(*DIMENSION_IDS, *AMOUNTS, *INSTALLMENT, *LINE_KEY)
-    return number_rows(keyed, LINE_KEY, FACT.id, after)
+    facts = keyed.select(*DIMENSION_IDS, *AMOUNTS, *INSTALLMENT, *LINE_KEY)
+    return number_rows(facts, LINE_KEY, FACT.id, after)
 
 
 def with_natural_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -121,4 +126,5 @@ def with_natural_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
         members = dimensions[dimension].select(dimension.id, *dimension.natural_key)
         described = described.join(members, dimension.id, "left")
     ids = (FACT.id, *DIMENSION_IDS)
-    return described.select(*ids, *NATURAL_KEYS, *(name for name in facts.columns if name not in ids))
+    others = (name for name in facts.columns if name not in ids)
+    return described.select(*ids, *NATURAL_KEYS, *others)

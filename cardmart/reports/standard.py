@@ -16,8 +16,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import is_credit, is_debit, is_foreign, mean, payment_type, total
-from cardmart.model import TOTAL, Star
+from cardmart.functions.money import (
+    grand_total,
+    is_credit,
+    is_debit,
+    is_foreign,
+    mean,
+    payment_type,
+    total,
+)
+from cardmart.model import Star
 from cardmart.operators.spending import dated_debits, debits
 
 TOP_CATEGORIES = 10
@@ -178,10 +186,10 @@ def warehouse_summary(star: Star) -> DataFrame:
         F.count_distinct("card_id").alias("cards"),
         F.count_distinct("category_id").alias("categories"),
         F.count_distinct("merchant_id").alias("merchants"),
-        F.sum("amount_brl").cast(TOTAL).alias("total"),
+        F.when(has_rows, total()).alias("total"),
         F.when(has_rows, total(where=is_debit())).alias("debits"),
         F.when(has_rows, total(where=is_credit())).alias("credits"),
-        F.sum("amount_usd").cast(TOTAL).alias("total_usd"),
+        F.when(has_rows, total("amount_usd")).alias("total_usd"),
         mean(total(where=is_debit()), F.count_if(is_debit())).alias("mean_debit"),
         F.min("purchase_date").alias("first_date"),
         F.max("purchase_date").alias("last_date"),
@@ -226,7 +234,7 @@ def _roll_up(subtotals: DataFrame, *keys: str, **further: Column) -> DataFrame:
     """Merge the measures of ``_summarize`` into coarser groups."""
     return subtotals.groupBy(*keys).agg(
         F.sum("n").alias("n"),
-        *(total(amount).alias(amount) for amount in ("total", "debits", "credits")),
+        *(grand_total(amount).alias(amount) for amount in ("total", "debits", "credits")),
         F.min("min_amount").alias("min_amount"),
         F.max("max_amount").alias("max_amount"),
         *(measure.alias(name) for name, measure in further.items()),

@@ -8,13 +8,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
     # Joins on hot keys count on adaptive execution to split their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An overflowing sum must fail, not wrap around.
+    "spark.sql.ansi.enabled": "true",
     # Recording a Python call site for every column expression dominates short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,13 +31,15 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run ``job`` on every item at once, so that small Spark jobs do not leave the cluster idle."""
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is local, with no executors on other machines."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
         return [future.result() for future in running]

@@ -10,24 +10,30 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._new_path(path)
+        self.files = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def location(self) -> str:
+        """The absolute path, with its file system."""
+        return self.files.makeQualified(self.path).toString()
 
     @property
     def uri(self) -> str:
-        return self._files.makeQualified(self._path).toUri().toString()
+        """The same, percent-encoded."""
+        return self.files.makeQualified(self.path).toUri().toASCIIString()
 
     def create(self) -> None:
-        self._files.mkdirs(self._path)
+        self.files.mkdirs(self.path)
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.files.exists(self.path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self.files.listStatus(self.path))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._new_path(self._path, name))
+        stream = self.files.open(self._new_path(self.path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -35,17 +41,11 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> bool:
         """Create a file that appears whole or not at all. False if the name is taken."""
-        draft = self._new_path(self._path, f".{uuid4().hex}")
-        final = self._new_path(self._path, name)
-        stream = self._files.create(draft)
+        draft = self._new_path(self.path, f".{uuid4().hex}")
+        final = self._new_path(self.path, name)
+        stream = self.files.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self._files.exists(final) and self._files.rename(draft, final)
-
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
-    def remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+        return not self.files.exists(final) and self.files.rename(draft, final)

@@ -1,7 +1,7 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder.
 
 Everything goes into a folder that this application creates for itself below
-``spark.checkpoint.dir`` and removes when it ends.
+``spark.checkpoint.dir`` and removes when it ends. The library deletes no other files.
 """
 
 import tempfile
@@ -12,7 +12,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart.session import runs_in_one_process
 from cardmart.sources.folders import Folder
+from cardmart.sources.store import Store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -22,19 +24,17 @@ _paths_in_scope: ContextVar[list[str] | None] = ContextVar("paths_in_scope", def
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
-    shared = _shared_folder(spark)
-    if shared not in _own_folders:
-        own = f"{shared.rstrip('/')}/cardmart-{uuid4().hex}"
-        folder = Folder(spark, own)
-        folder.create()
-        folder.remove_on_exit()
-        _own_folders[shared] = own
-    path = f"{_own_folders[shared]}/{label}-{uuid4().hex}"
+    path = f"{_own_folder(spark)}/{label}-{uuid4().hex}"
     if (paths := _paths_in_scope.get()) is not None:
         paths.append(path)
     return path
 
 
+def scratch_store(spark: SparkSession, label: str) -> Store:
+    """A new, empty store that lasts as long as the application."""
+    return Store(spark, scratch_path(spark, label))
+
+
 def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and read that back (in ``spark``, if given).
 
@@ -50,19 +50,26 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made in the block as it ends, so that long runs do not pile up."""
-    paths: list[str] = []
-    token = _paths_in_scope.set(paths)
+    made_here: list[str] = []
+    token = _paths_in_scope.set(made_here)
     try:
         yield
     finally:
         _paths_in_scope.reset(token)
-        for path in paths:
-            Folder(spark, path).remove()
+        for path in made_here:
+            folder = Folder(spark, path)
+            folder.files.delete(folder.path, True)
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is local, with no executors on other machines."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _own_folders:
+        own = f"{shared.rstrip('/')}/cardmart-{uuid4().hex}"
+        folder = Folder(spark, own)
+        folder.create()
+        folder.files.deleteOnExit(folder.path)
+        _own_folders[shared] = own
+    return _own_folders[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:

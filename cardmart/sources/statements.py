@@ -26,6 +26,10 @@ from cardmart.sources.scratch import stage
 
 WHOLE_FILE_BYTES = 4 * 1024 * 1024
 
+BAD_ENCODING = "encoding"
+TOO_MANY_FIELDS = "too_many_fields"
+DEFECTS = (BAD_ENCODING, TOO_MANY_FIELDS)
+
 # This charset gives each byte a character of its own, so splitting text cannot alter bad bytes.
 BYTES_AS_TEXT = "ISO-8859-1"
 BYTE_ORDER_MARK = b"\xef\xbb\xbf".decode(BYTES_AS_TEXT)
@@ -131,8 +135,11 @@ def lines_of_splits(spark: SparkSession, splits: DataFrame) -> DataFrame:
         )
         .select("source_file", "split", "shift", _layout(F.col("header")).alias("layout"))
     )
-    return look_up(lines, per_split, ["source_file", "split"]).select(
-        "source_file", "layout", (F.col("position") + F.col("shift")).alias("line_no"), "line"
+    line_no = F.col("position") + F.col("shift")
+    return (
+        look_up(lines, per_split, ["source_file", "split"])
+        .where(line_no > 0)
+        .select("source_file", "layout", line_no.alias("line_no"), "line")
     )
 
 
@@ -145,8 +152,8 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     text = F.col("line").cast("string")
     decodable = F.is_valid_utf8(text) & F.isnotnull("layout")
     split = lines.select("*", computed_once({"fields": F.when(decodable, split_fields(text))}))
-    defect = F.when(F.isnull("fields"), "encoding").when(
-        F.size("fields") > F.col("layout.width"), "too_many_fields"
+    defect = F.when(F.isnull("fields"), BAD_ENCODING).when(
+        F.size("fields") > F.col("layout.width"), TOO_MANY_FIELDS
     )
     return split.withColumn("defect", defect).select(
         *LINE_KEY,

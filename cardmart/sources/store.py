@@ -1,18 +1,21 @@
 """A folder of Parquet tables that are published together.
 
 Parquet cannot change several tables at once, and overwriting one destroys it before the new rows
-are known to be good. So every write goes to a new folder, and a small numbered JSON file says
-which folders make up each table::
+are known to be good. So jobs write, audit, then publish: every write goes to a new folder, and a
+small numbered JSON file says which folders make up each table::
 
     <root>/<table>/<write>/[part=<value>/]*.parquet
-    <root>/_commits/00000007.json
+    <root>/_versions/00000007.json
 
-A job that stops before ``commit`` has changed nothing that a reader can see. Nothing is ever
-deleted; ``unused_folders`` lists what a retention job may expire. A store has one writer at a time.
+A job that stops before ``publish`` has changed nothing that a reader can see. Nothing is ever
+deleted; ``unused_folders`` lists what a retention job may expire. One application writes to a
+store at a time.
 """
 
 import json
 from collections.abc import Collection
+from dataclasses import dataclass
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,13 +25,26 @@ from pyspark.sql.types import StructType
 from cardmart.errors import ConcurrentWriteError
 from cardmart.sources.folders import Folder
 
-COMMITS = "_commits"
+VERSIONS = "_versions"
 PART = "part"
 WHOLE = ""
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written but not yet published. ``rows`` reads them back."""
+
+    table: str
+    rows: DataFrame
+    folders: dict[str, str]
+    replaced_parts: Collection[str] | None
+
+    def replaces(self, part: str) -> bool:
+        return self.replaced_parts is None or part in self.replaced_parts
+
+
 class Store:
-    """The latest commit of a store, plus the writes made through this object since.
+    """The tables under ``root``, as last published.
 
     A table may be kept in parts that can be read and replaced alone. ``part`` is then an
     expression with few, non-null text values, such as a month.
@@ -37,9 +53,10 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/{COMMITS}")
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        latest = json.loads(self._commits.read_text(names[-1])) if names else {}
+        self._versions = Folder(spark, f"{self.root}/{VERSIONS}")
+        self._publishing = Lock()
+        names = [name for name in self._versions.names() if name.endswith(".json")]
+        latest = json.loads(self._versions.read_text(names[-1])) if names else {}
         self.version: int = latest.get("version", 0)
         self.last_batch: int = latest.get("last_batch", -1)
         self._tables: dict[str, dict] = latest.get("tables", {})
@@ -57,6 +74,10 @@ class Store:
             if parts is None or part in parts
         ]
 
+    def parts(self, table: str) -> list[str]:
+        """The parts of the table that hold rows, sorted."""
+        return sorted(set(self._tables[table]["folders"].values()))
+
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         folders = self.folders(table, parts)
         return self._scan(StructType.fromJson(self._tables[table]["schema"]), folders)
@@ -66,8 +87,8 @@ class Store:
     ) -> DataFrame:
         return self.read(table, parts) if table in self else self._scan(schema, [])
 
-    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
-        """Add the rows to the table and return them as written."""
+    def append(self, table: str, rows: DataFrame, part: Column | None = None) -> Draft:
+        """Write rows to be added to the table."""
         return self.replace(table, rows, part, only=())
 
     def replace(
@@ -76,34 +97,51 @@ class Store:
         rows: DataFrame,
         part: Column | None = None,
         only: Collection[str] | None = None,
-    ) -> DataFrame:
-        """Put the rows in place of the table, or of ``only`` some parts; return them as written."""
-        before = self._tables[table]["folders"] if only is not None and table in self else {}
-        kept = {folder: value for folder, value in before.items() if value not in only}
-        written = self._write(f"{table}/{uuid4().hex}", rows, part)
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "folders": kept | written}
-        return self._scan(rows.schema, [f"{self.root}/{folder}" for folder in written])
+    ) -> Draft:
+        """Write rows to take the place of the table, or of ``only`` some of its parts."""
+        folders = self._write(f"{table}/{uuid4().hex}", rows, part)
+        written = self._scan(rows.schema, [f"{self.root}/{folder}" for folder in folders])
+        return Draft(table, written, folders, only)
+
+    def replace_part(self, table: str, part: str, rows: DataFrame) -> Draft:
+        """Write rows that all belong to one part, to take its place. This needs no shuffle."""
+        whole = self.replace(table, rows)
+        return Draft(table, whole.rows, dict.fromkeys(whole.folders, part), [part])
 
     def upsert(
         self, table: str, rows: DataFrame, keys: DataFrame, part: Column | None = None
-    ) -> None:
-        """Delete the stored rows that match one of ``keys``, and add ``rows``.
+    ) -> Draft:
+        """Write rows to take the place of the stored ones that match one of ``keys``.
 
         Only the parts that hold those keys are rewritten, so ``part`` must follow from the key.
         """
+        if table not in self:
+            return self.replace(table, rows, part)
         touched = None if part is None else part_values(keys, part)
-        stored = self.read_or_empty(table, rows.schema, touched)
-        kept = stored.join(keys, keys.columns, "left_anti")
-        self.replace(table, rows.unionByName(kept), part, touched)
-
-    def commit(self, batch: int | None = None) -> None:
-        """Publish all writes at once. A stream names its ``batch``, to know a replay later."""
-        version = self.version + 1
-        last_batch = self.last_batch if batch is None else batch
-        state = {"version": version, "last_batch": last_batch, "tables": self._tables}
-        if not self._commits.add_text(f"{version:08d}.json", json.dumps(state)):
-            raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}")
-        self.version, self.last_batch = version, last_batch
+        kept = self.read(table, touched).join(keys, keys.columns, "left_anti")
+        return self.replace(table, rows.unionByName(kept), part, touched)
+
+    def publish(self, *drafts: Draft, batch: int | None = None) -> None:
+        """Make the drafts visible, all at once. A stream names its ``batch``, to know a replay."""
+        with self._publishing:
+            tables = dict(self._tables)
+            for draft in drafts:
+                before = tables[draft.table]["folders"] if draft.table in tables else {}
+                kept = {folder: part for folder, part in before.items() if not draft.replaces(part)}
+                schema = draft.rows.schema.jsonValue()
+                tables[draft.table] = {"schema": schema, "folders": kept | draft.folders}
+
+            version = self.version + 1
+            last_batch = self.last_batch if batch is None else batch
+            text = json.dumps({"version": version, "last_batch": last_batch, "tables": tables})
+            if not self._versions.add_text(f"{version:08d}.json", text):
+                raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}")
+            self.version, self.last_batch, self._tables = version, last_batch, tables
+
+    def save(self, table: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
+        """Replace one table, publish it and read it back."""
+        self.publish(self.replace(table, rows, part))
+        return self.read(table)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced or unfinished writes, which this version does not read."""
@@ -134,5 +172,5 @@ class Store:
 
 
 def part_values(rows: DataFrame, part: Column) -> list[str]:
-    """The parts that the rows fall into, sorted. Parts are months or buckets, so they are few."""
+    """The parts that the rows fall into, sorted. Parts are calendar periods, so they are few."""
     return sorted(row[0] for row in rows.select(part).distinct().collect())

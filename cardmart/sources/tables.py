@@ -12,6 +12,8 @@ from cardmart.model import (
     RAW_FIELDS,
     Star,
 )
+from cardmart.sources.store import Store
+from cardmart.sources.warehouse import open_warehouse
 
 WAREHOUSE_TABLES = {
     DIM_DATE: "dw_dates",
@@ -21,10 +23,11 @@ WAREHOUSE_TABLES = {
     FACT: "dw_transactions",
 }
 
-_RAW_LINE = ", ".join(["line_no bigint", *(f"{field} string" for field in RAW_FIELDS)])
+_RAW_TEXTS = ", ".join(f"{field} string" for field in RAW_FIELDS)
+_RAW_LINE = f"line_no bigint, {_RAW_TEXTS}, received_at timestamp_ntz"
 SCHEMAS = {
-    "statement_lines": f"source_file string, {_RAW_LINE}, received_at timestamp_ntz",
-    "reissued_lines": f"source_file string, revision bigint, {_RAW_LINE}, received_at timestamp_ntz",
+    "statement_lines": f"source_file string, {_RAW_LINE}",
+    "reissued_lines": f"source_file string, revision bigint, {_RAW_LINE}",
     "statement_files": "file_name string, received_at timestamp_ntz, content binary",
     **{name: table.schema for table, name in WAREHOUSE_TABLES.items()},
 }
@@ -54,7 +57,10 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The warehouse as it stands."""
+    """The warehouse in the folder: as a load published it there, or else its ``dw_`` tables."""
+    store = Store(spark, data_dir)
+    if FACT.name in store:
+        return open_warehouse(store)
     return Star.of(
         lambda table: read_table(spark, data_dir, WAREHOUSE_TABLES[table]),
         stored_as=WAREHOUSE_TABLES,
