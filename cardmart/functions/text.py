@@ -44,3 +44,8 @@ def upper(text: Column) -> Column:
 def fold(text: Column) -> Column:
     """Upper case without Portuguese accents."""
     return F.translate(upper(text), ACCENTED, UNACCENTED)
+
+
+def words(folded: Column) -> Column:
+    """The distinct runs of letters in a folded text, sorted."""
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(folded, F.lit("[A-Z]+"), 0)))

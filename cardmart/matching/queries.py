@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.matching import households, similar_cards, spellings
+from cardmart.matching import brands, households, similar_cards, spellings
 from cardmart.operators.cleaning import clean_transactions
 from cardmart.sources.tables import read_lines, read_star
 
@@ -17,6 +17,11 @@ def merchant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.merchant_groups(read_star(spark, data_dir))
 
 
+def resolve_merchant_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differently worded descriptors, marketplace sellers and branches, grouped by business."""
+    return brands.resolve_merchant_brands(read_star(spark, data_dir))
+
+
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into households by the holders they share."""
     return households.linked_accounts(clean_transactions(read_lines(spark, data_dir)))

@@ -7,7 +7,7 @@ from cardmart.functions.money import cents, from_cents
 from cardmart.functions.text import fold
 from cardmart.model import Star
 from cardmart.operators.components import label_components
-from cardmart.operators.joins import look_up
+from cardmart.operators.joins import look_up, stack
 from cardmart.operators.spending import debits
 from cardmart.sources.scratch import stage
 
@@ -42,14 +42,20 @@ def merchant_groups(star: Star) -> DataFrame:
 
     Merchants are linked by equal name keys or a single typo, through chains of any length.
     """
-    keys = _distinct_keys(star.merchants)
-    links = one_typo_apart(keys).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    members = (
-        star.merchants.withColumn("key", name_key(F.col("merchant")))
-        .join(label_components(keys, "id", links), "key", "left")
-        .select("merchant_id", "merchant", F.coalesce("component", "merchant_id").alias("component"))
+    members = label_components(star.merchants, "merchant_id", spelling_links(star.merchants))
+    return describe_groups(members, star, "group").drop("merchant")
+
+
+def spelling_links(merchants: DataFrame) -> DataFrame:
+    """Links from each merchant to the first with its name key, and between firsts a typo apart."""
+    keys = _distinct_keys(merchants)
+    same_key = merchants.withColumn("key", name_key(F.col("merchant"))).join(keys, "key")
+    return stack(
+        [
+            same_key.select("merchant_id", "id").toDF("a", "b"),
+            one_typo_apart(keys).select("a.id", "b.id").toDF("a", "b"),
+        ]
     )
-    return describe_groups(members, star, "group")
 
 
 def describe_groups(members: DataFrame, star: Star, kind: str) -> DataFrame:
@@ -65,7 +71,7 @@ def describe_groups(members: DataFrame, star: Star, kind: str) -> DataFrame:
         most_used.alias(f"{kind}_name"),
         from_cents(F.sum("cents")).alias(f"{kind}_total"),
     )
-    return look_up(members, groups, "component").drop("component", "merchant", "n", "cents")
+    return look_up(members, groups, "component").drop("component", "n", "cents")
 
 
 def one_typo_apart(keys: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:

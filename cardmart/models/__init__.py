@@ -1 +1 @@
-"""Models that are learned from the warehouse."""
+"""Models learned from the warehouse. Those that predict hold data out and return the truth too."""

@@ -1 +1,41 @@
 """The models over a data folder."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardmart.models import categories, forecast, inactivity, recommendations, segments, suspicion
+from cardmart.sources.tables import read_star
+
+# Models of what cards will do learn up to this day, which leaves later months to judge them by.
+LEARN_UNTIL = date(2023, 8, 31)
+
+
+def predict_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suggested category for every merchant, learned from names and prices."""
+    return categories.predict_merchant_category(read_star(spark, data_dir))
+
+
+def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards in eight clusters, by how they divide their spending among categories."""
+    return segments.card_segments(read_star(spark, data_dir))
+
+
+def forecast_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's billed debits, forecast for the three latest months from those before."""
+    return forecast.forecast_category_spend(read_star(spark, data_dir))
+
+
+def recommend_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten lesser-known merchants for each card, which it had not used by the end of August 2023."""
+    return recommendations.recommend_merchants(read_star(spark, data_dir), LEARN_UNTIL)
+
+
+def predict_card_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each card used in August 2023, the risk that it is idle in October and November."""
+    return inactivity.predict_card_inactivity(read_star(spark, data_dir), LEARN_UNTIL)
+
+
+def detect_suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchases that break their card's habits, ranked, each with the habit it breaks most."""
+    return suspicion.detect_suspicious_activity(read_star(spark, data_dir))
