@@ -95,8 +95,9 @@ def card_rfm_scores(star: Star) -> DataFrame:
             F.sum(cents()).alias("cents"),
         )
     )
+    values = cards.unpivot([], ["last_day", "n", "cents"], "measure", "value")
     # Three measures with five scores each: at most fifteen rows.
-    bands = _score_bands(cards.unpivot([], ["last_day", "n", "cents"], "measure", "value")).collect()
+    bands = _score_bands(values).collect()
     latest = max((band.highest for band in bands if band.measure == "last_day"), default=0)
 
     def score(measure: str) -> Column:

@@ -55,7 +55,8 @@ def ticket_quantiles(star: Star) -> DataFrame:
     """The median, 90th and 99th percentile of the debits per quarter and category."""
     quantiles = F.percentile_approx(cents(), list(QUANTILES.values()), QUANTILE_ACCURACY)
     estimates = (
-        from_cents(quantiles[index]).cast(AMOUNT).alias(name) for index, name in enumerate(QUANTILES)
+        from_cents(quantiles[index]).cast(AMOUNT).alias(name)
+        for index, name in enumerate(QUANTILES)
     )
     return (
         dated_debits(star)
@@ -79,14 +80,14 @@ def frequent_merchants(
         F.count("*").alias("n"),
         F.call_function("approx_top_k_accumulate", "merchant", F.lit(counters)).alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no lines; combining zero sketches would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n_all"),
         F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch"),
     )
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(1 / (share - error))))
     return (
-        merged.where(F.col("n_all") > 0)
-        .select("n_all", F.inline(top))
+        merged.select("n_all", F.inline(top))
         .where(F.col("count") >= F.col("n_all") * cut)
         .select(F.col("item").alias("merchant"), F.col("count").alias("n"), "n_all")
     )

@@ -12,6 +12,7 @@ from cardmart.operators.spending import dated_debits
 from cardmart.sources.scratch import stage
 
 PERIODS = ([], ["year"], ["year", "quarter"], ["year", "quarter", "month"])
+BREAKDOWNS = ([], ["category"], ["payment_type"], ["category", "payment_type"])
 CUBE_COLUMNS = ("year", "quarter", "month", "category", "payment_type")
 
 
@@ -28,10 +29,7 @@ def spend_cube(star: Star) -> DataFrame:
         .groupBy(*CUBE_COLUMNS, "card_id")
         .agg(F.count("*").alias("n"), F.sum(cents()).alias("cents"))
     )
-    levels = [
-        [*period, *category, *payment]
-        for period, category, payment in product(PERIODS, ([], ["category"]), ([], ["payment_type"]))
-    ]
+    levels = [period + breakdown for period, breakdown in product(PERIODS, BREAKDOWNS)]
     return per_card.groupingSets(levels, *CUBE_COLUMNS).agg(
         F.sum("n").alias("n"),
         from_cents(F.sum("cents")).alias("total"),

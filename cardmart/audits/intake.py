@@ -1,4 +1,4 @@
-"""What is wrong with incoming statements: drifting headers, and values that cleaning papers over."""
+"""What is wrong with incoming statements: drifting headers and values that cleaning papers over."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

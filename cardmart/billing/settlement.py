@@ -76,7 +76,8 @@ def match_refunds(star: Star) -> DataFrame:
 
     refund_no = F.col("refund_no")
     excess = F.struct((refund_no - F.col("debit_no")).alias("n"), (-refund_no).alias("earliness"))
-    refunds = with_running(counted.where("is_refund"), alike, ["refund_no"], peak=running_max(excess))
+    refunds = counted.where("is_refund")
+    refunds = with_running(refunds, alike, [refund_no], peak=running_max(excess))
     gone_without = F.greatest("peak.n", F.lit(0))
     goes_without = (gone_without > 0) & (F.col("peak.earliness") == -refund_no)
     claims = refunds.withColumn("debit_no", F.when(~goes_without, refund_no - gone_without))

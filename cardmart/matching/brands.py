@@ -5,6 +5,8 @@ other. They do agree once the words that say nothing about the owner are set asi
 legal forms, marketplaces and payment processors. Those words are learned from the names themselves.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from cardmart.model import Star
 from cardmart.operators.components import label_components
 from cardmart.operators.joins import look_up, stack
 from cardmart.operators.spending import debits
+from cardmart.session import run_together
 from cardmart.sources.scratch import stage
 
 # A word is generic once it stands beside this many words that occur nowhere else...
@@ -31,27 +34,33 @@ def resolve_merchant_brands(star: Star) -> DataFrame:
     """Each merchant's brand, with the brand's size, most used name and combined debits.
 
     ``core`` is what remains of the name without its generic words. Merchants are one brand if they
-    are spellings of each other, or if they have the same core and either sell in the same category
-    or serve the same cards. A bakery and a garage named after one family thus stay apart.
+    are spellings of each other, if they have the same words in any order, or if they have the same
+    core and either sell in the same category or serve the same cards. A bakery and a garage that
+    merely share a surname thus stay apart.
     """
-    merchants = stage(star.merchants.join(_cores(star.merchants), "merchant_id", "left"))
-    links = stack([spelling_links(star.merchants), _namesake_links(merchants, debits(star))])
-    brands = describe_groups(label_components(merchants, "merchant_id", links), star, "brand")
-    return brands.select(*merchants.columns, *brands.drop(*merchants.columns).columns)
-
-
-def _cores(merchants: DataFrame) -> DataFrame:
-    wordings = merchants.select("merchant_id", words(fold(F.col("merchant"))).alias("words"))
-    uses = stage(
-        wordings.select(
-            "merchant_id", F.xxhash64("words").alias("wording"), F.explode("words").alias("key")
-        ).where(F.length("key") >= MIN_WORD_LETTERS)
+    merchants, spellings = run_together(
+        star.facts.sparkSession,
+        [partial(_with_cores, star.merchants), partial(spelling_links, star.merchants)],
     )
-    return (
-        look_up(uses, _generic_words(uses.select("wording", "key").distinct()), "key", "left_anti")
-        .groupBy("merchant_id")
+    same_words = merchants.select("merchant_id", "wording").toDF("a", "b")
+    links = stack([spellings, same_words, _namesake_links(merchants, debits(star))])
+    members = label_components(merchants.drop("wording"), "merchant_id", links)
+    return describe_groups(members, star, "brand")
+
+
+def _with_cores(merchants: DataFrame) -> DataFrame:
+    """Add the ``core``, and the ``wording``: the lowest id among merchants with the same words."""
+    worded = merchants.withColumn("words", words(fold(F.col("merchant"))))
+    wordings = stage(worded.groupBy("words").agg(F.min("merchant_id").alias("wording")))
+    uses = wordings.select("wording", F.explode("words").alias("key"))
+    uses = uses.where(F.length("key") >= MIN_WORD_LETTERS)
+    cores = (
+        uses.join(_generic_words(uses), "key", "left_anti")
+        .groupBy("wording")
         .agg(F.array_join(F.sort_array(F.collect_list("key")), " ").alias("core"))
     )
+    described = wordings.where(F.size("words") > 0).join(cores, "wording", "left")
+    return stage(worded.join(described, "words", "left").drop("words"))
 
 
 def _generic_words(uses: DataFrame) -> DataFrame:
@@ -63,12 +72,11 @@ def _generic_words(uses: DataFrame) -> DataFrame:
         .select("wording", F.lit(True).alias("has_unique_word"))
         .distinct()
     )
-    companions = F.count("has_unique_word")
-    is_generic = companions >= F.greatest(F.lit(MIN_UNIQUE_COMPANIONS), F.count("*") * MIN_UNIQUE_SHARE)
+    needed = F.greatest(F.lit(MIN_UNIQUE_COMPANIONS), F.count("*") * MIN_UNIQUE_SHARE)
     vocabulary = stage(
         uses.join(unique, "wording", "left")
         .groupBy("key")
-        .agg(is_generic.alias("is_generic"))
+        .agg((F.count("has_unique_word") >= needed).alias("is_generic"))
         .withColumn("id", F.monotonically_increasing_id())
     )
     misspelt = (
@@ -81,20 +89,18 @@ def _generic_words(uses: DataFrame) -> DataFrame:
 
 def _namesake_links(merchants: DataFrame, charges: DataFrame) -> DataFrame:
     """Links among merchants with one core. Each goes to a single merchant that stands for many."""
-    shared_cores = merchants.groupBy("core").count().where(F.col("count") > 1)
-    namesakes = look_up(merchants.select("merchant_id", "core"), shared_cores, "core", "left_semi")
-    visits = stage(
-        charges.join(namesakes, "merchant_id")
-        .groupBy("core", "merchant_id", "category_id", "card_id")
-        .count()
-    )
+    is_reworded = F.min("wording") < F.max("wording")
+    cores = merchants.groupBy("core").agg(is_reworded.alias("is_reworded")).where("is_reworded")
+    namesakes = look_up(merchants.select("merchant_id", "core"), cores, "core", "left_semi")
+    visits = charges.select("merchant_id", "category_id", "card_id")
+    visits = stage(visits.join(namesakes, "merchant_id"))
     return stack([_same_category(visits), _same_customers(visits)])
 
 
 def _same_category(visits: DataFrame) -> DataFrame:
     trades = (
         visits.groupBy("core", "merchant_id", "category_id")
-        .agg(F.sum("count").alias("n"))
+        .agg(F.count("*").alias("n"))
         .where(F.isnotnull("category_id"))
         .groupBy("core", F.col("merchant_id").alias("a"))
         .agg(leader("category_id", "n").alias("category_id"))

@@ -55,7 +55,8 @@ def predict_merchant_category(star: Star) -> DataFrame:
         ]
     )
     predictions = _most_likely(votes.where(F.isnotnull("category")))
-    return merchants.select("merchant_id", "split", "label").join(predictions, "merchant_id", "left")
+    known = merchants.select("merchant_id", "split", "label")
+    return known.join(predictions, "merchant_id", "left")
 
 
 def _labelled(star: Star) -> DataFrame:
@@ -105,7 +106,7 @@ def _shares(train: DataFrame) -> DataFrame:
 
 
 def _most_likely(votes: DataFrame) -> DataFrame:
-    """The best category per merchant and its posterior. Categories without a vote keep their prior."""
+    """Each merchant's best category and its posterior. One without a vote keeps its prior."""
     scores = votes.groupBy("merchant_id", "category", "prior").agg(
         F.round(F.log("prior") + F.zeroifnull(F.sum("lift")), 9).alias("score")
     )

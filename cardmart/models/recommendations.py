@@ -39,9 +39,9 @@ def recommend_merchants(
         .groupBy("card_id", "merchant_id")
         .agg(F.count("*").alias("n"))
     )
-    reach = visits.groupBy("merchant_id").agg((-F.count("*")).alias("obscurity"))
-    ranked = number_rows(reach, ["obscurity", "merchant_id"], "rank", after=-well_known)
-    candidates = ranked.where(F.col("rank") > 0).drop("obscurity")
+    reach = visits.groupBy("merchant_id").count()
+    ranked = number_rows(reach, [F.desc("count"), "merchant_id"], "rank", after=-well_known)
+    candidates = ranked.where(F.col("rank") > 0).drop("count")
     visits = stage(visits.join(candidates, "merchant_id", "left"))
     local_visits = visits.where(F.isnotnull("rank"))
 
@@ -58,17 +58,18 @@ def recommend_merchants(
         .agg(F.max("score").alias("score"))
     )
     # Spark applies this limit in each task before it shuffles by card.
-    position = F.row_number().over(Window.partitionBy("card_id").orderBy(F.desc("score"), "merchant_id"))
-    return offers.select("card_id", position.alias("position"), "merchant_id", "score").where(
-        F.col("position") <= count
-    )
+    best_first = Window.partitionBy("card_id").orderBy(F.desc("score"), "merchant_id")
+    return offers.select(
+        "card_id", F.row_number().over(best_first).alias("position"), "merchant_id", "score"
+    ).where(F.col("position") <= count)
 
 
 def _communities(visits: DataFrame) -> DataFrame:
     """Each card's community, by label propagation from the rank of its best-known merchant."""
 
     def majority(labels: DataFrame, voter: str, voted: str, weight: Column) -> DataFrame:
-        votes = look_up(visits, labels, voter).groupBy(voted, "community").agg(weight.alias("votes"))
+        ballots = look_up(visits, labels, voter)
+        votes = ballots.groupBy(voted, "community").agg(weight.alias("votes"))
         return votes.groupBy(voted).agg(leader("community", "votes").alias("community"))
 
     cards = visits.groupBy("card_id").agg(F.min("rank").alias("community"))
@@ -95,10 +96,12 @@ def _ranked_lists(visits: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _places(cards: DataFrame, depth: Column) -> DataFrame:
     """The places from 1 to ``depth`` in each card's two lists. Blocks spread a deep search."""
-    first = F.col("first")
-    blocks = cards.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
-    return (
-        blocks.hint("rebalance")
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + PLACES_PER_BLOCK - 1, depth))))
-        .select("card_id", "place", F.explode(F.array("community", F.lit(EVERYONE))).alias("community"))
+    last = F.least(F.col("first") + PLACES_PER_BLOCK - 1, depth)
+    places = (
+        cards.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
+        .hint("rebalance")
+        .withColumn("place", F.explode(F.sequence("first", last)))
+        .withColumn("community", F.explode(F.array("community", F.lit(EVERYONE))))
     )
+    # Spark would size the places by the cards they come from, and might broadcast them.
+    return places.select("card_id", "community", "place").hint("merge")

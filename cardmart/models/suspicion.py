@@ -9,19 +9,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.money import is_foreign
-from cardmart.model import DIMENSION_IDS, NATURAL_KEYS, Star
+from cardmart.model import DIMENSION_IDS, Star
 from cardmart.operators.joins import look_up
 from cardmart.operators.running import number_rows
 from cardmart.operators.spending import card_debits
 from cardmart.operators.star import with_natural_keys
 from cardmart.sources.scratch import stage
 
-MIN_SCORE = 10.0
+MIN_SCORE = 7.0
 # How many of a card's own purchases the behaviour of all cards is worth.
 PRIOR_WEIGHT = 10
 # Prices within a category are taken to vary by at least this much, on a log scale.
 MIN_SPREAD = 0.25
-HABITS = ("amount", "merchant", "rhythm", "currency")
+# An innocent trip breaks the last three habits at once, so each of them counts half.
+WEIGHTS = {"amount": 1.0, "merchant": 0.5, "rhythm": 0.5, "currency": 0.5}
 
 
 def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> DataFrame:
@@ -30,40 +31,47 @@ def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> Data
     ``reason`` names the habit that is broken most:
 
     * ``amount``: far dearer than this card's purchases are, for their category.
-    * ``merchant``: used on no other day, and in a category that the card seldom buys from.
-    * ``rhythm``: on a day with unusually many merchants, or after an unusually long silence.
+    * ``merchant``: at a merchant used on no other day, in a category that is rare for the card.
+    * ``rhythm``: at such a merchant, on an unusually busy day or after an unusually long silence.
     * ``currency``: in dollars, on a card that seldom is.
     """
     purchases = _purchases(star)
     judged = look_up(purchases, _spending_habits(purchases), ["card_id", "kind"])
     judged = look_up(judged, _rhythm(purchases), ["card_id", "purchase_date"])
     judged = look_up(judged, _regular_merchants(purchases), ["card_id", "merchant_id"], "left")
+    is_stranger = F.isnull("is_regular")
     surprises = {
         "amount": _amount_surprise(),
-        "merchant": F.when(F.isnull("is_regular"), _rarity("kind_n", "kind_share")).otherwise(0),
-        "rhythm": F.col("rhythm"),
+        "merchant": F.when(is_stranger, _rarity("kind_n", "kind_share")).otherwise(0),
+        "rhythm": F.when(is_stranger, F.col("rhythm")).otherwise(0),
         "currency": F.when(is_foreign(), _rarity("foreign_n", "foreign_share")).otherwise(0),
     }
-    parts = [f"{habit}_surprise" for habit in HABITS]
+    weighted = {habit: F.round(surprises[habit] * WEIGHTS[habit], 3) for habit in WEIGHTS}
     strongest = F.greatest(
-        *(F.struct(F.col(part).alias("size"), F.lit(habit)) for habit, part in zip(HABITS, parts))
+        *(F.struct(F.col(habit).alias("size"), F.lit(habit).alias("habit")) for habit in WEIGHTS)
     )
     flagged = (
-        judged.withColumns({part: F.round(surprises[habit], 3) for habit, part in zip(HABITS, parts)})
-        .withColumns({"score": F.round(sum(map(F.col, parts)), 3), "reason": strongest["col2"]})
+        judged.withColumns(weighted)
+        .select(
+            "txn_id",
+            *DIMENSION_IDS,
+            "amount_brl",
+            "amount_usd",
+            F.round(sum(F.col(habit) for habit in WEIGHTS), 3).alias("score"),
+            strongest["habit"].alias("reason"),
+            *(F.col(habit).alias(f"{habit}_surprise") for habit in WEIGHTS),
+        )
         .where(F.col("score") >= min_score)
-        .select("txn_id", *DIMENSION_IDS, "amount_brl", "amount_usd", "score", "reason", *parts)
-    )
-    queue = number_rows(
-        stage(flagged).withColumn("calm", -F.col("score")), ["calm", "txn_id"], "position"
-    )
-    return with_natural_keys(queue, star).select(
-        "position", "txn_id", "card_id", *NATURAL_KEYS, *flagged.drop("txn_id", *DIMENSION_IDS).columns
     )
+    queue = number_rows(stage(flagged), [F.desc("score"), "txn_id"], "position")
+    return with_natural_keys(queue, star).drop("date_id", "category_id")
 
 
 def _purchases(star: Star) -> DataFrame:
-    """Each purchase once, with its ``deviation`` from the usual price of its ``kind`` of category."""
+    """Each purchase once, with its ``deviation`` from the usual price of its ``kind``.
+
+    The kind is the category as a key that is never null, so that unknown categories form one too.
+    """
     whole_price = F.col("amount_brl").cast("double") * F.greatest("installment_count", F.lit(1))
     purchases = (
         card_debits(star)
@@ -98,7 +106,7 @@ def _spending_habits(purchases: DataFrame) -> DataFrame:
         "deviations": F.sum("deviation"),
         "squares": F.sum(F.col("deviation") ** 2),
     }
-    per_kind = purchases.groupBy("card_id", "kind").agg(*(v.alias(k) for k, v in sums.items()))
+    per_kind = purchases.groupBy("card_id", "kind").agg(*(sums[name].alias(name) for name in sums))
     whole_card = Window.partitionBy("card_id")
     return per_kind.select(
         "card_id",
@@ -119,14 +127,17 @@ def _rhythm(purchases: DataFrame) -> DataFrame:
     )
 
     def on_other_days(column: str) -> Column:
-        return (F.sum(column).over(whole_card) - F.col(column) + 1) / F.count(column).over(whole_card)
+        """The card's mean, with 1 in place of this day's value, which keeps it above zero."""
+        others = F.sum(column).over(whole_card) - F.col(column)
+        return F.try_divide(others + 1, F.count(column).over(whole_card))
 
     # Merchants after the day's first are taken to be Poisson; pauses have a far longer tail.
     usual = on_other_days("further")
     burst = F.when(further > usual, further * F.log(further / usual) - further + usual)
     has_history = F.count("pause").over(whole_card) > PRIOR_WEIGHT
     silence = F.when(has_history, F.log1p(F.col("pause") / on_other_days("pause")))
-    return days.select("card_id", day, (F.zeroifnull(burst) + F.zeroifnull(silence)).alias("rhythm"))
+    surprise = F.zeroifnull(burst) + F.zeroifnull(silence)
+    return days.select("card_id", day, surprise.alias("rhythm"))
 
 
 def _regular_merchants(purchases: DataFrame) -> DataFrame:

@@ -48,10 +48,10 @@ def drop_invalid_dates(lines: DataFrame) -> DataFrame:
 
 
 def count_invalid_dates(raw: DataFrame) -> int:
-    """How many lines cleaning drops for their date. Reads the date field only."""
+    """How many lines cleaning drops for their date. Reads one column, parsing each value once."""
+    is_invalid = parse_day_first(strip(F.col("date_raw"))).isNull()
     spellings = raw.groupBy("date_raw").count()
-    undated = spellings.where(parse_day_first(strip(F.col("date_raw"))).isNull())
-    return undated.agg(F.sum("count")).first()[0] or 0
+    return spellings.agg(F.sum(F.when(is_invalid, F.col("count")))).first()[0] or 0
 
 
 def clean_cardholders(lines: DataFrame) -> DataFrame:

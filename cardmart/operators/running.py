@@ -19,7 +19,9 @@ from cardmart.sources.scratch import stage
 POSITION_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+) -> DataFrame:
     """Put a column ``name`` first that counts up from ``after`` + 1 in the unique ``order``."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = stage(ranged.withColumn("_position", F.monotonically_increasing_id()))

@@ -4,6 +4,7 @@ A load writes all of its tables and then publishes them in one step. Readers see
 until then, and a load that was stopped is simply run again.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,18 @@ from cardmart.sources.warehouse import Drafts, draft_warehouse, open_or_empty, o
 VALIDATION = "load_validation"
 
 
-def load_warehouse(spark: SparkSession, source: str, target: str, strict: bool = False) -> Star:
+def load_warehouse(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    strict: bool = False,
+    rules: Sequence[Callable[[DataFrame], DataFrame]] = (),
+) -> Star:
     """Load the statement files in the folder ``source``, in place of whatever ``target`` holds.
 
     Lines that cannot be read or stored go to the table ``quarantine``. With ``strict`` they fail
-    the load instead, unless all that is wrong is their date.
+    the load instead, unless all that is wrong is their date. ``rules`` are further steps over the
+    cleaned lines, such as those of ``cardmart.operators.charges``.
     """
     store = Store(spark, target)
     with scratch_scope(spark):
@@ -36,7 +44,10 @@ def load_warehouse(spark: SparkSession, source: str, target: str, strict: bool =
         quarantine = store.replace(QUARANTINE, set_aside(lines))
         if strict:
             require_no_defects(quarantine.rows)
-        _publish_if_sound(build_star(accepted_lines(lines)), store, quarantine)
+        accepted = accepted_lines(lines)
+        for rule in rules:
+            accepted = stage(rule(accepted))
+        _publish_if_sound(build_star(accepted), store, quarantine)
     return open_warehouse(store)
 
 
@@ -52,14 +63,23 @@ def append_statements(raw: DataFrame, store: Store) -> DataFrame:
 
     Stored rows and ids never change, and a second run finds nothing to add.
     """
-    loaded = open_or_empty(store).facts.select("source_file").distinct()
     with scratch_scope(store.spark):
-        lines = stage(clean_transactions(look_up(raw, loaded, "source_file", "left_anti")))
-        additions = draft_additions(lines, store)
+        additions = draft_additions(stage(clean_transactions(_not_loaded(raw, store))), store)
     store.publish(*additions.values())
     return additions[FACT].rows
 
 
+def append_files(source: str, store: Store) -> DataFrame:
+    """The same for the statement files in the folder ``source``, quarantining their bad lines."""
+    with scratch_scope(store.spark):
+        lines = stage(triage(_not_loaded(read_statements(store.spark, source), store)))
+        files = lines.select("source_file").distinct()
+        quarantine = store.upsert(QUARANTINE, set_aside(lines), files)
+        additions = draft_additions(accepted_lines(lines), store)
+    store.publish(*additions.values(), quarantine)
+    return additions[FACT].rows
+
+
 def draft_additions(lines: DataFrame, store: Store, keep_line_no: bool = False) -> Drafts:
     """Write the dimension members that staged, cleaned lines still need, and then their facts."""
     stored = open_or_empty(store)
@@ -68,16 +88,21 @@ def draft_additions(lines: DataFrame, store: Store, keep_line_no: bool = False)
         return store.append(dimension.name, new_members(lines, dimension, stored[dimension]))
 
     jobs = [partial(add_members, dimension) for dimension in DIMENSIONS]
-    *added, last_txn_id = run_together(store.spark, [*jobs, partial(highest_id, stored.facts, FACT)])
+    *added, last_id = run_together(store.spark, [*jobs, partial(highest_id, stored.facts, FACT)])
     dimensions = {
         dimension: stored[dimension].unionByName(members.rows)
         for dimension, members in zip(DIMENSIONS, added)
     }
-    facts = number_facts(resolve_keys(lines, dimensions), after=last_txn_id)
+    facts = number_facts(resolve_keys(lines, dimensions), after=last_id)
     facts = facts if keep_line_no else facts.drop("line_no")
     return dict(zip(TABLES, [*added, store.append(FACT.name, facts)]))
 
 
+def _not_loaded(lines: DataFrame, store: Store) -> DataFrame:
+    loaded = open_or_empty(store).facts.select("source_file").distinct()
+    return look_up(lines, loaded, "source_file", "left_anti")
+
+
 def _publish_if_sound(star: Star, store: Store, *along: Draft) -> None:
     drafts = draft_warehouse(star, store)
     written = Star.of(lambda table: drafts[table].rows)

@@ -1,7 +1,6 @@
 """The loads over a data folder. Each writes to a new scratch target and reads its result back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardmart.audits.validation import compare_sizes, validate_load
 from cardmart.model import DIM_MERCHANT, DIMENSION_IDS, LINE_KEY, Star

@@ -27,8 +27,8 @@ MAX_CONCURRENT_JOBS = 8
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Cluster size is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("cardmart")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("cardmart").config(map={**SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

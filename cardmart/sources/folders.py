@@ -23,12 +23,15 @@ class Folder:
         """The same, percent-encoded."""
         return self.files.makeQualified(self.path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        return self.files.exists(self.path)
+
     def create(self) -> None:
         self.files.mkdirs(self.path)
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""
-        if not self.files.exists(self.path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self.files.listStatus(self.path))
 

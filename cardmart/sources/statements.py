@@ -22,6 +22,7 @@ from cardmart.functions.statement_names import STATEMENT_GLOB
 from cardmart.functions.text import null_if_marker
 from cardmart.model import LINE_KEY, RAW_FIELDS, RAW_HEADERS
 from cardmart.operators.joins import look_up
+from cardmart.sources.folders import Folder
 from cardmart.sources.scratch import stage
 
 WHOLE_FILE_BYTES = 4 * 1024 * 1024
@@ -39,7 +40,9 @@ def read_statements(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Every data line of the folder's statements, as ``bind_fields`` describes it."""
-    files = read_files(spark, folder, STATEMENT_GLOB)
+    if not Folder(spark, folder).exists():
+        raise NoStatementsError(f"There is no folder {folder}")
+    files = _whole_files(spark, folder)
     largest = files.agg(F.max("length")).first()[0]
     if largest is None and not files.inputFiles():
         raise NoStatementsError(f"No file in {folder} matches {STATEMENT_GLOB}")
@@ -66,12 +69,6 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The ``file_name``, ``length`` and ``content`` of the folder's non-empty files."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    return files.select(_plain_file_name().alias("file_name"), "length", "content")
-
-
 def read_splits(
     reader: DataFrameReader | DataStreamReader, folder: str, larger_than: int = 0
 ) -> DataFrame:
@@ -163,6 +160,11 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", STATEMENT_GLOB).load(folder)
+    return files.select(_plain_file_name().alias("file_name"), "length", "content")
+
+
 @cache
 def _raw_fields() -> Column:
     def field(index: int) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardmart.errors import ConcurrentWriteError
+from cardmart.operators.joins import look_up
 from cardmart.sources.folders import Folder
 
 VERSIONS = "_versions"
@@ -118,7 +119,7 @@ class Store:
         if table not in self:
             return self.replace(table, rows, part)
         touched = None if part is None else part_values(keys, part)
-        kept = self.read(table, touched).join(keys, keys.columns, "left_anti")
+        kept = look_up(self.read(table, touched), keys, keys.columns, "left_anti")
         return self.replace(table, rows.unionByName(kept), part, touched)
 
     def publish(self, *drafts: Draft, batch: int | None = None) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from cardmart.functions.statement_names import STATEMENT_GLOB
 from cardmart.model import LINE_KEY
 from cardmart.sources.scratch import scratch_path
 from cardmart.sources.statements import read_splits
@@ -19,7 +20,9 @@ def watch_statements(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The text of the statement files that appear in a folder. Each must appear complete."""
-    return read_splits(_new_files(spark, files_per_batch), folder)
+    # Without the recursive lookup, one name with a bracket makes Spark read its batch twice.
+    reader = _new_files(spark, files_per_batch).option("recursiveFileLookup", True)
+    return read_splits(reader, f"{folder}/{STATEMENT_GLOB}")
 
 
 def watch_table(

@@ -114,10 +114,11 @@ def track_reissues(reissued: DataFrame, store: Store) -> Stream:
         touched = stage(touched, store.spark)
         keys = touched.select("source_file", "revision")
         months = store.upsert(REVISIONS, touched, keys, statement_month())
+        figures = ("n_lines", "n_accepted", "total")
         latest = months.rows.groupBy("source_file").agg(
             F.max("revision").alias("revision"),
             F.count("*").alias("revisions_seen"),
-            *(F.max_by(name, "revision").alias(name) for name in ("n_lines", "n_accepted", "total")),
+            *(F.max_by(name, "revision").alias(name) for name in figures),
         )
         same_months = months.replaced_parts
         return [months, store.replace(LATEST_REVISIONS, latest, statement_month(), same_months)]

@@ -39,6 +39,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text. Once the result has been collected, it is the plan that was run."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9)
