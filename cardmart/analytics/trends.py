@@ -20,20 +20,30 @@ def spend_cube(star: Star) -> DataFrame:
     """Every subtotal of debits by period, category and payment type, for dashboards.
 
     A column that a row sums over is null. Distinct cards do not add up across levels, so they are
-    counted for each; the sixteen levels are formed from per-card subtotals, not from the fact.
+    carried as bits, 64 ids to a word. The sixteen levels are formed from those words, which is as
+    exact as counting the cards at each level and shuffles several times less.
     """
-    per_card = (
+    word = F.shiftright("card_id", 6).alias("word")
+    sums = [F.sum(name).alias(name) for name in ("n", "cents")]
+    levels = [[*period, *breakdown, "word"] for period, breakdown in product(PERIODS, BREAKDOWNS)]
+    return (
         dated_debits(star)
         .join(star.categories, "category_id")
         .withColumn("payment_type", payment_type())
-        .groupBy(*CUBE_COLUMNS, "card_id")
-        .agg(F.count("*").alias("n"), F.sum(cents()).alias("cents"))
-    )
-    levels = [period + breakdown for period, breakdown in product(PERIODS, BREAKDOWNS)]
-    return per_card.groupingSets(levels, *CUBE_COLUMNS).agg(
-        F.sum("n").alias("n"),
-        from_cents(F.sum("cents")).alias("total"),
-        F.count_distinct("card_id").alias("cards"),
+        .groupBy(*CUBE_COLUMNS, word)
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(cents()).alias("cents"),
+            F.expr("bit_or(1L << int(card_id & 63))").alias("bits"),
+        )
+        .groupingSets(levels, *CUBE_COLUMNS, "word")
+        .agg(*sums, F.bit_or("bits").alias("bits"))
+        .groupBy(*CUBE_COLUMNS)
+        .agg(
+            F.sum("n").alias("n"),
+            from_cents(F.sum("cents")).alias("total"),
+            F.zeroifnull(F.sum(F.bit_count("bits"))).alias("cards"),
+        )
     )
 
 

@@ -4,6 +4,8 @@ The model is naive Bayes, kept as a table of counts and applied by a join. Its v
 the merchants, so it is never held in one place.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ from cardmart.functions.rows import leader
 from cardmart.functions.text import words
 from cardmart.matching.spellings import seller
 from cardmart.model import Star
-from cardmart.operators.joins import look_up, stack
 from cardmart.operators.spending import debits, real_categories
 from cardmart.sources.scratch import stage
 
@@ -33,30 +34,35 @@ def predict_merchant_category(star: Star) -> DataFrame:
     ``unlabeled``, and only the labels of ``train`` are learned from.
     """
     merchants = stage(_labelled(star))
-    clues = merchants.select("*", F.inline(_clues()))
+    known = ["merchant_id", "split", "label"]
     is_train = F.col("split") == "train"
-    priors = stage(_shares(merchants.where(is_train)))
-
-    # With P(category | clue) smoothed towards the prior, a clue multiplies the odds of a category
-    # by 1 + count / (smoothing * prior). Pairs that were never seen together can be left out.
-    lift = F.log1p(F.col("count") / (F.col("smoothing") * F.col("prior")))
-    evidence = (
-        clues.where(is_train)
-        .groupBy("clue", "smoothing", F.col("label").alias("category"))
-        .count()
-        .join(priors, "category")
-        .select("clue", "category", "prior", lift.alias("lift"))
+    # One row per category.
+    sizes = dict(sorted(merchants.where(is_train).groupBy("label").count().collect()))
+    if not sizes:
+        nothing = F.lit(None)
+        return merchants.select(known).withColumns(
+            {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
+        )
+    priors = {label: size / sum(sizes.values()) for label, size in sizes.items()}
+
+    clues = merchants.select(*known, F.inline(_clues()))
+    log_odds = (
+        math.log(prior) + F.zeroifnull(F.sum(F.col("lifts")[index]))
+        for index, prior in enumerate(priors.values())
+    )
+    scored = (
+        clues.join(stage(_lifts(clues.where(is_train), priors)), "clue", "left")
+        .groupBy(known)
+        .agg(F.array(*log_odds).alias("scores"))
+        .withColumn("best", F.array_max("scores"))
     )
-    commonest = priors.orderBy(F.desc("prior"), "category").limit(1).select(F.struct("*")).scalar()
-    votes = stack(
-        [
-            look_up(clues.select("merchant_id", "clue"), evidence, "clue"),
-            merchants.select("merchant_id", commonest.alias("any")).select("merchant_id", "any.*"),
-        ]
+    best = F.col("best")
+    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    return scored.select(
+        *known,
+        F.lit(list(priors))[F.array_position("scores", best) - 1].alias("predicted"),
+        F.round(1 / odds, 6).alias("confidence"),
     )
-    predictions = _most_likely(votes.where(F.isnotnull("category")))
-    known = merchants.select("merchant_id", "split", "label")
-    return known.join(predictions, "merchant_id", "left")
 
 
 def _labelled(star: Star) -> DataFrame:
@@ -99,27 +105,21 @@ def _clues() -> Column:
     )
 
 
-def _shares(train: DataFrame) -> DataFrame:
-    everyone = train.agg(F.count("*")).scalar()
-    counts = train.groupBy(F.col("label").alias("category")).count()
-    return counts.select("category", (F.col("count") / everyone).alias("prior"))
+def _lifts(clues: DataFrame, priors: dict[str, float]) -> DataFrame:
+    """What each clue adds to the log odds of each category, in the order of ``priors``.
 
-
-def _most_likely(votes: DataFrame) -> DataFrame:
-    """Each merchant's best category and its posterior. One without a vote keeps its prior."""
-    scores = votes.groupBy("merchant_id", "category", "prior").agg(
-        F.round(F.log("prior") + F.zeroifnull(F.sum("lift")), 9).alias("score")
-    )
-    # Each list has at most one score per category.
-    ranked = scores.groupBy("merchant_id").agg(
-        leader("category", "score").alias("predicted"),
-        F.max("score").alias("best"),
-        F.collect_list("score").alias("scores"),
-        F.greatest(1 - F.sum("prior"), F.lit(0)).alias("unvoted"),
+    With the categories of a clue smoothed towards the priors, it multiplies the odds of each by
+    1 + count / (smoothing * prior).
+    """
+    lifts = F.zip_with(
+        F.lit(list(priors)),
+        F.lit(list(priors.values())),
+        lambda label, prior: F.log1p(F.col("counts")[label] / (F.col("smoothing") * prior)),
     )
-    odds = F.aggregate(
-        "scores",
-        F.col("unvoted") * F.exp(-F.col("best")),
-        lambda so_far, score: so_far + F.exp(score - F.col("best")),
+    return (
+        clues.groupBy("clue", "smoothing", "label")
+        .count()
+        .groupBy("clue", "smoothing")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("counts"))
+        .select("clue", lifts.alias("lifts"))
     )
-    return ranked.select("merchant_id", "predicted", F.round(1 / odds, 6).alias("confidence"))

@@ -21,6 +21,8 @@ MIN_SCORE = 7.0
 PRIOR_WEIGHT = 10
 # Prices within a category are taken to vary by at least this much, on a log scale.
 MIN_SPREAD = 0.25
+# A day that is no more surprising than this is an ordinary one.
+EVERYDAY = 1.0
 # An innocent trip breaks the last three habits at once, so each of them counts half.
 WEIGHTS = {"amount": 1.0, "merchant": 0.5, "rhythm": 0.5, "currency": 0.5}
 
@@ -37,33 +39,32 @@ def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> Data
     """
     purchases = _purchases(star)
     judged = look_up(purchases, _spending_habits(purchases), ["card_id", "kind"])
-    judged = look_up(judged, _rhythm(purchases), ["card_id", "purchase_date"])
-    judged = look_up(judged, _regular_merchants(purchases), ["card_id", "merchant_id"], "left")
-    is_stranger = F.isnull("is_regular")
+    judged = look_up(judged, _unusual_days(purchases), ["card_id", "purchase_date"], "left")
     surprises = {
         "amount": _amount_surprise(),
-        "merchant": F.when(is_stranger, _rarity("kind_n", "kind_share")).otherwise(0),
-        "rhythm": F.when(is_stranger, F.col("rhythm")).otherwise(0),
+        "merchant": _rarity("kind_n", "kind_share"),
+        "rhythm": F.zeroifnull("rhythm"),
         "currency": F.when(is_foreign(), _rarity("foreign_n", "foreign_share")).otherwise(0),
     }
-    weighted = {habit: F.round(surprises[habit] * WEIGHTS[habit], 3) for habit in WEIGHTS}
+    details = ["txn_id", *DIMENSION_IDS, "amount_brl", "amount_usd"]
+    weighted = ((surprises[habit] * WEIGHTS[habit]).alias(habit) for habit in WEIGHTS)
+    score = sum(F.col(habit) for habit in WEIGHTS)
+    suspects = stage(judged.select(*details, *weighted).where(score >= min_score))
+
     strongest = F.greatest(
         *(F.struct(F.col(habit).alias("size"), F.lit(habit).alias("habit")) for habit in WEIGHTS)
     )
     flagged = (
-        judged.withColumns(weighted)
+        _excuse_regular_merchants(suspects, purchases)
+        .where(score >= min_score)
         .select(
-            "txn_id",
-            *DIMENSION_IDS,
-            "amount_brl",
-            "amount_usd",
-            F.round(sum(F.col(habit) for habit in WEIGHTS), 3).alias("score"),
+            *details,
+            F.round(score, 3).alias("score"),
             strongest["habit"].alias("reason"),
-            *(F.col(habit).alias(f"{habit}_surprise") for habit in WEIGHTS),
+            *(F.round(habit, 3).alias(f"{habit}_surprise") for habit in WEIGHTS),
         )
-        .where(F.col("score") >= min_score)
     )
-    queue = number_rows(stage(flagged), [F.desc("score"), "txn_id"], "position")
+    queue = number_rows(flagged, [F.desc("score"), "txn_id"], "position")
     return with_natural_keys(queue, star).drop("date_id", "category_id")
 
 
@@ -116,8 +117,8 @@ def _spending_habits(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _rhythm(purchases: DataFrame) -> DataFrame:
-    """Per card and day, how surprising it is to use so many merchants after so long a pause."""
+def _unusual_days(purchases: DataFrame) -> DataFrame:
+    """The days on which a card used surprisingly many merchants, or woke from a long pause."""
     day, further = F.col("purchase_date"), F.col("further")
     whole_card = Window.partitionBy("card_id")
     days = (
@@ -137,13 +138,19 @@ def _rhythm(purchases: DataFrame) -> DataFrame:
     has_history = F.count("pause").over(whole_card) > PRIOR_WEIGHT
     silence = F.when(has_history, F.log1p(F.col("pause") / on_other_days("pause")))
     surprise = F.zeroifnull(burst) + F.zeroifnull(silence)
-    return days.select("card_id", day, surprise.alias("rhythm"))
+    return days.select("card_id", day, surprise.alias("rhythm")).where(F.col("rhythm") > EVERYDAY)
 
 
-def _regular_merchants(purchases: DataFrame) -> DataFrame:
+def _excuse_regular_merchants(suspects: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Drop the merchant and rhythm surprise where the card has used the merchant on other days."""
+    pair = ["card_id", "merchant_id"]
     on_several_days = F.min("purchase_date") < F.max("purchase_date")
-    pairs = purchases.groupBy("card_id", "merchant_id").agg(on_several_days.alias("is_regular"))
-    return pairs.where("is_regular")
+    pairs = purchases.groupBy(pair).agg(on_several_days.alias("is_regular")).where("is_regular")
+    excused = {
+        habit: F.when(F.col("is_regular"), 0).otherwise(F.col(habit))
+        for habit in ("merchant", "rhythm")
+    }
+    return look_up(suspects, pairs, pair, "left").withColumns(excused)
 
 
 def _amount_surprise() -> Column:
