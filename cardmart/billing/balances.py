@@ -6,7 +6,8 @@ Windows here run over an account's statements, of which there is at most one per
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import cents, from_cents, is_credit, is_debit
+from cardmart.functions.dates import months_apart
+from cardmart.functions.money import cents, from_cents, grand_total, is_credit, is_debit
 from cardmart.functions.statement_names import of_regular_statements
 from cardmart.model import BILL_PAYMENT, TOTAL, Star
 
@@ -62,5 +63,26 @@ def payment_reconciliation(balances: DataFrame) -> DataFrame:
     )
 
 
+def receivables_aging(balances: DataFrame) -> DataFrame:
+    """What each account still owes as of its latest statement, by the months since it was billed.
+
+    Credits settle the oldest charges first, so the final balance is made of the newest ones.
+    """
+    newest_first = Window.partitionBy("account").orderBy(F.desc("due_date"))
+    billed_later = F.sum("charges").over(newest_first) - F.col("charges")
+    still_open = F.least("charges", F.first("balance").over(newest_first) - billed_later)
+    age = months_apart("as_of", "due_date")
+    buckets = {"current": age == 0, "one_month": age == 1, "two_months": age == 2, "older": age > 2}
+    return (
+        balances.withColumns({"open": still_open, "as_of": F.first("due_date").over(newest_first)})
+        .where(F.col("open") > 0)
+        .groupBy("account", "as_of")
+        .agg(
+            grand_total("open").alias("owed"),
+            *(grand_total(F.when(buckets[name], F.col("open"))).alias(name) for name in buckets),
+        )
+    )
+
+
 def _in_sequence() -> WindowSpec:
     return Window.partitionBy("account").orderBy("due_date")

@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.dates import month_start, months_apart
 from cardmart.functions.money import cents, from_cents, is_debit, total
-from cardmart.functions.statement_names import (
-    of_regular_statements,
-    of_statement_month,
-    statement_month,
-)
+from cardmart.functions.statement_names import due_months, of_regular_statements, of_statement_month
 from cardmart.model import TOTAL
 from cardmart.operators.cleaning import clean_transactions
-from cardmart.sources.store import part_values
 
 PLAN = ("card_id", "merchant_id", "date_id", "installment_count")
 HORIZON_MONTHS = 12
@@ -95,7 +90,8 @@ def billing_lag_matrix(lines: DataFrame) -> DataFrame:
 def _latest_statements(raw: DataFrame) -> DataFrame:
     """The transactions of the latest month that has any. Earlier months are never cleaned."""
     lines = clean_transactions(raw)
-    for month in reversed(part_values(raw.select("source_file").distinct(), statement_month())):
+    # One row per calendar month.
+    for (month,) in sorted(due_months(raw).collect(), reverse=True):
         latest = of_statement_month(lines, month)
         if not latest.isEmpty():
             return latest

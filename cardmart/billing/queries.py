@@ -17,6 +17,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.payment_reconciliation(statement_balances(spark, data_dir))
 
 
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account still owes, by how long ago it was billed."""
+    return balances.receivables_aging(statement_balances(spark, data_dir))
+
+
 def allocate_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payments and refunds settled which charges, oldest first, and what stays open."""
     return settlement.allocate_credits(read_star(spark, data_dir).facts)
@@ -47,11 +52,21 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.duplicate_charges(clean_transactions(read_lines(spark, data_dir)))
 
 
+def repeated_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New statements that copy another whole, such as second downloads, and what they add."""
+    return repeats.repeated_statements(clean_transactions(read_lines(spark, data_dir)))
+
+
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions: the same price from the same merchant for three months or more."""
     return repeats.recurring_charges(read_star(spark, data_dir))
 
 
+def subscription_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions that went on at a new price, with the month and size of the change."""
+    return repeats.subscription_price_changes(recurring_charges(spark, data_dir))
+
+
 def daily_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dollar rate for every day, derived from the foreign transactions."""
     return foreign.daily_fx_rates(read_star(spark, data_dir))

@@ -1,12 +1,15 @@
-"""Charges that come more than once: by mistake within a statement, or by design every month."""
+"""Charges that come more than once: by mistake, or by design every month."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import month_number, month_start
-from cardmart.functions.money import cents, from_cents, is_debit, is_foreign
+from cardmart.functions.money import cents, from_cents, is_debit, is_foreign, total
+from cardmart.functions.rows import rows_of
 from cardmart.model import CHARGE, TOTAL, Star
+from cardmart.operators.joins import look_up
 from cardmart.operators.spending import card_debits
+from cardmart.sources.scratch import stage
 
 SUBSCRIPTION = ("card_id", "merchant_id", "currency", "price")
 MIN_MONTHS = 3
@@ -31,6 +34,30 @@ def duplicate_charges(lines: DataFrame) -> DataFrame:
     )
 
 
+def repeated_statements(lines: DataFrame) -> DataFrame:
+    """The statements with exactly the charges of another, and the money that they count again.
+
+    Second downloads load like any statement. They add something to the name, so the shortest name
+    is taken for the original. Contents are compared by their size, total and a checksum that does
+    not depend on the order of lines.
+    """
+    content = ["n", "total", "checksum"]
+    statements = stage(
+        lines.groupBy("source_file").agg(
+            F.count("*").alias("n"),
+            total().alias("total"),
+            F.sum(F.xxhash64(*CHARGE).cast("decimal(20,0)")).alias("checksum"),
+        )
+    )
+    shortest = F.min(F.struct(F.length("source_file"), "source_file"))["source_file"]
+    originals = statements.groupBy(content).agg(shortest.alias("copy_of"))
+    return (
+        look_up(statements, originals, content)
+        .where(F.col("source_file") != F.col("copy_of"))
+        .select("source_file", "copy_of", "n", "total")
+    )
+
+
 def recurring_charges(star: Star, min_months: int = MIN_MONTHS) -> DataFrame:
     """Subscriptions: runs of consecutive months in which a card paid a merchant the same price.
 
@@ -64,3 +91,30 @@ def recurring_charges(star: Star, min_months: int = MIN_MONTHS) -> DataFrame:
         .where(F.col("months") >= min_months)
         .drop("run")
     )
+
+
+def subscription_price_changes(runs: DataFrame) -> DataFrame:
+    """The months in which one run of ``recurring_charges`` gives way to one at another price.
+
+    Where several runs of a card and merchant end or start together, it is not known which
+    continues which, and none is reported.
+    """
+    edges = rows_of(
+        [
+            {"month_start": F.col("first_month"), "starts": F.lit(True)},
+            {"month_start": F.add_months("last_month", 1), "starts": F.lit(False)},
+        ]
+    )
+    starts, old, new = F.col("starts"), F.col("old_price"), F.col("new_price")
+    return (
+        runs.select(*SUBSCRIPTION, F.inline(edges))
+        .groupBy("card_id", "merchant_id", "currency", "month_start")
+        .agg(
+            F.max(F.when(~starts, F.col("price"))).alias("old_price"),
+            F.max(F.when(starts, F.col("price"))).alias("new_price"),
+            ((F.count_if(starts) == 1) & (F.count_if(~starts) == 1)).alias("is_clear"),
+        )
+        .where("is_clear")
+        .drop("is_clear")
+        .withColumn("growth", (new - old) / old.cast("double"))
+    )

@@ -94,8 +94,10 @@ def _watch(args: argparse.Namespace) -> DataFrame:
     """Clean and store each statement file once as it arrives in a folder."""
     store = _store(args.target)
     stream = load_statement_files(watch_statements(store.spark, args.source), store)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    stream.start(**trigger).awaitTermination()
+    if args.every:
+        stream.start(processingTime=args.every).awaitTermination()
+    else:
+        stream.catch_up()
     return loaded_files(store).orderBy("source_file")
 
 

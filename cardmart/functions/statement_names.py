@@ -16,6 +16,7 @@ REGULAR_NAME = rf"\A{PREFIX}{YEAR_PATTERN}-\d\d-\d\d_\d{{10}}\.csv\z"
 NO_MONTH = "other"
 
 # Where the parts of a regular name start, and how long they are.
+DUE_MONTH_SPAN = (8, 7)
 DUE_DATE_SPAN = (8, 10)
 ACCOUNT_SPAN = (19, 10)
 
@@ -47,5 +48,11 @@ def of_statement_month(rows: DataFrame, month: str) -> DataFrame:
     return of_regular_statements(rows.where(F.col("source_file").startswith(PREFIX + month)))
 
 
+def due_months(rows: DataFrame) -> DataFrame:
+    """Every ``YYYY-MM`` that ``of_statement_month`` might find rows for, without parsing names."""
+    months = rows.select(F.substring("source_file", *DUE_MONTH_SPAN).alias("month")).distinct()
+    return months.where(F.col("month").rlike(r"\A\d{4}-[01]\d\z"))
+
+
 def _date_in_name() -> Column:
     return F.substring("source_file", *DUE_DATE_SPAN).try_cast("date")

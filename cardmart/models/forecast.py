@@ -19,6 +19,8 @@ BASELINE_MONTHS = 12
 DISCOUNT = 0.8
 TREND_MONTHS = 36
 MIN_TREND_MONTHS = 6
+NEIGHBOUR_MONTHS = 2
+FREAK_FACTOR = 1.5
 
 
 def forecast_category_spend(
@@ -43,15 +45,15 @@ def forecast_category_spend(
     age = F.col("age")
     history = monthly.withColumn("age", months_apart(origin, "month_start")).where(age >= 0)
 
+    # One row per month.
     totals = dict(history.where(age < TREND_MONTHS).groupBy(age).agg(F.sum("cents")).collect())
-    recent_total = sum(total * DISCOUNT**months for months, total in sorted(totals.items()))
     projected = F.lit(_project(totals, horizon))
-    recent = F.sum(F.when(age < TREND_MONTHS, F.col("cents") * F.pow(DISCOUNT, age)))
+    share = F.sum(F.col("cents") * F.get(F.lit(_share_weights(totals)), age))
     last_year = F.sum(F.when(age < BASELINE_MONTHS, F.col("cents")).otherwise(0))
     return (
         history.groupBy("category")
         .agg(
-            F.zeroifnull(F.try_divide(recent, F.lit(recent_total))).alias("share"),
+            F.zeroifnull(share).alias("share"),
             (last_year / (100 * BASELINE_MONTHS)).alias("baseline"),
         )
         .select("*", F.posexplode(projected).alias("step", "projected"))
@@ -68,9 +70,23 @@ def forecast_category_spend(
 
 
 def _project(totals: dict[int, int], horizon: int) -> list[float]:
-    """The next months' totals, on a discounted least-squares line through the totals by age."""
+    """The next months' totals, on a discounted least-squares line through the totals by age.
+
+    A freak month, such as one with a single huge statement, counts as its neighbours' median.
+    """
     ages = np.arange(max(totals, default=0) + 1)
-    values = [totals.get(age, 0) for age in ages]
+    values = np.array([totals.get(age, 0) for age in ages], dtype=float)
+    usual = np.array([np.median(values[abs(ages - age) <= NEIGHBOUR_MONTHS]) for age in ages])
+    is_freak = np.maximum(values, usual) > FREAK_FACTOR * np.minimum(values, usual)
     degree = 1 if len(ages) >= MIN_TREND_MONTHS else 0
-    line = np.polyfit(-ages, values, degree, w=np.sqrt(DISCOUNT**ages))
+    line = np.polyfit(-ages, np.where(is_freak, usual, values), degree, w=np.sqrt(DISCOUNT**ages))
     return np.polyval(line, np.arange(1, horizon + 1)).clip(min=0).tolist()
+
+
+def _share_weights(totals: dict[int, int]) -> list[float]:
+    """By age, the weight of one cent in the discounted mean of a category's monthly shares."""
+    discounts = sum(DISCOUNT**age for age in sorted(totals))
+    return [
+        DISCOUNT**age / discounts / totals[age] if age in totals else 0.0
+        for age in range(TREND_MONTHS)
+    ]

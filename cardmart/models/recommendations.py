@@ -15,6 +15,7 @@ from cardmart.model import Star
 from cardmart.operators.joins import look_up, stack
 from cardmart.operators.running import number_rows, running_sum, with_running
 from cardmart.operators.spending import card_debits
+from cardmart.session import shuffle_partitions
 from cardmart.sources.scratch import stage
 
 RECOMMENDATIONS = 10
@@ -99,7 +100,7 @@ def _places(cards: DataFrame, depth: Column) -> DataFrame:
     last = F.least(F.col("first") + PLACES_PER_BLOCK - 1, depth)
     places = (
         cards.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
-        .hint("rebalance")
+        .repartition(shuffle_partitions(cards.sparkSession), "card_id", "first")
         .withColumn("place", F.explode(F.sequence("first", last)))
         .withColumn("community", F.explode(F.array("community", F.lit(EVERYONE))))
     )

@@ -27,15 +27,17 @@ def card_segments(star: Star, segments: int = SEGMENTS, runs: int = RUNS) -> Dat
     A profile is the share of the card's debits in each category, so size plays no role.
     """
     cards = stage(_profiles(star)).withColumn("features", array_to_vector("profile"))
+    described = ["card_id", "total", "top_category"]
+    if cards.isEmpty():
+        return cards.select(described).withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
+
     assigned = _assign(cards, segments, runs)
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean")
     # One row per segment.
     means = F.broadcast(assigned.groupBy("segment").agg(mean))
     squares = F.zip_with("profile", "mean", lambda share, usual: (share - usual) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(means, "segment").select(
-        "card_id", "total", "top_category", "segment", distance.alias("distance")
-    )
+    return assigned.join(means, "segment").select(*described, "segment", distance.alias("distance"))
 
 
 def _profiles(star: Star) -> DataFrame:
@@ -62,8 +64,6 @@ def _profiles(star: Star) -> DataFrame:
 
 
 def _assign(cards: DataFrame, segments: int, runs: int) -> DataFrame:
-    if cards.isEmpty():
-        return cards.withColumn("segment", F.lit(0))
     kmeans = partial(KMeans, k=segments, maxIter=MAX_ITERATIONS, predictionCol="segment")
     fits = (partial(kmeans(seed=seed).fit, cards) for seed in range(runs))
     best = min(run_together(cards.sparkSession, fits), key=lambda model: model.summary.trainingCost)

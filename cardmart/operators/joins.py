@@ -4,6 +4,9 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardmart.functions.rows import computed_once
 
 
 def look_up(
@@ -12,10 +15,13 @@ def look_up(
     """Join many rows to a summary that was grouped or windowed by the same key.
 
     Spark broadcasts the summary if it measures small. Otherwise it splits a hot key's rows among
-    tasks, but only if both sides come straight from a shuffle; a summary that is already
-    partitioned by the key would prevent that. Rebalancing it gives it a shuffle of its own.
+    tasks, but only if both sides come straight from a shuffle, and a summary that is already
+    partitioned by the key gets none. So the summary is joined on a fresh copy of its key.
     """
-    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    key = [on] if isinstance(on, str) else list(on)
+    copied_key = computed_once({name: F.col(name) for name in key})
+    figures = (name for name in summary.columns if name not in key)
+    return rows.join(summary.select(copied_key, *figures), key, how)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardmart.session import shuffle_partitions
 from cardmart.sources.scratch import stage
 
 # monotonically_increasing_id counts a partition's rows in this many low bits.
@@ -68,7 +69,7 @@ def with_running(
     ranged = stage(ranged.withColumns({"_range": F.spark_partition_id(), "_all": F.lit(True)}))
     group = list(by) or ["_all"]
 
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = shuffle_partitions(rows.sparkSession)
     stretch = Window.partitionBy("_range", *group).orderBy(*order)
     within_range = {}
     for name, measure in measures.items():

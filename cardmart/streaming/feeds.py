@@ -1,10 +1,11 @@
 """Sources of arriving statements."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cardmart.functions.statement_names import STATEMENT_GLOB
 from cardmart.model import LINE_KEY
+from cardmart.sources.folders import Folder
 from cardmart.sources.scratch import scratch_path
 from cardmart.sources.statements import read_splits
 from cardmart.sources.tables import read_table, table_path
@@ -20,9 +21,12 @@ def watch_statements(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The text of the statement files that appear in a folder. Each must appear complete."""
-    # Without the recursive lookup, one name with a bracket makes Spark read its batch twice.
+    # Unless the lookup is recursive, one name with a bracket makes Spark read its batch twice.
+    # The files that it then finds in subfolders are not wanted.
     reader = _new_files(spark, files_per_batch).option("recursiveFileLookup", True)
-    return read_splits(reader, f"{folder}/{STATEMENT_GLOB}")
+    location = F.lit(Folder(spark, folder).location)
+    is_directly_inside = _depth(F.col("_metadata.file_path")) == _depth(location) + 1
+    return read_splits(reader, folder).where(is_directly_inside)
 
 
 def watch_table(
@@ -54,3 +58,7 @@ def batch_size(files: int, batches: int = REPLAY_BATCHES) -> int:
 
 def _new_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+
+
+def _depth(path: Column) -> Column:
+    return F.regexp_count(path, F.lit("/+"))

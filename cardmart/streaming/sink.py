@@ -1,17 +1,25 @@
 """Publishing every batch of a stream to a store exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cardmart.session import defaults
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.store import Draft, Store
 
 PROGRESS = "_progress"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# State never expires here, so it is kept on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -34,12 +42,15 @@ class Stream:
             .option("checkpointLocation", f"{self.store.root}/{PROGRESS}")
             .foreachBatch(self._publish)
         )
-        with _stream_defaults(self.rows.sparkSession):
+        with defaults(self.rows.sparkSession, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> Store:
         """Process everything that has arrived so far, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        spark = self.rows.sparkSession
+        # Spark would otherwise start a task for each file of a backlog, just to list it.
+        with defaults(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            self.start(availableNow=True).awaitTermination()
         return self.store
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,25 +60,3 @@ class Stream:
             return
         with scratch_scope(self.store.spark):
             self.store.publish(*self.write(batch), batch=batch_id)
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream to copy as it starts, where the session has none of its own."""
-    defaults = {
-        # State never expires here, so it is kept on disk and not on the heap.
-        "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Spark would otherwise start a task for each file of a batch just to list it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

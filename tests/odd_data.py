@@ -66,6 +66,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     regular = [statement(month, account) for account in range(1, 8) for month in range(1, 9)]
     names = [*random.sample(regular, 34), *IRREGULAR_NAMES]
     lines = [row for name in names for row in _statement(random, name)]
+    second_download = names[0].replace(".csv", " (2).csv")
+    lines += [{**row, "source_file": second_download} for row in lines if names[0] in row.values()]
     # The latest month has nothing but a rejected line.
     lines += numbered([line(source_file=statement(12), date_raw="?")])
     return {
@@ -141,6 +143,13 @@ def _files(random: Random) -> list[dict]:
 def _warehouse(random: Random, already_loaded: str) -> dict[str, list[dict]]:
     transactions = [_transaction(random) for _ in range(1500)]
     transactions += [transactions[0]] * 60
+    # A subscription that gets dearer once, and then turns into two.
+    prices = {"9.90": range(1, 4), "12.90": range(4, 7), "14.90": range(7, 10), "5": range(7, 11)}
+    transactions += [
+        transaction(price, merchant="REVISTA MENSAL", purchase_date=date(2023, month, 5))
+        for price, months in prices.items()
+        for month in months
+    ]
     transactions += [
         transaction("9999999999.99", installment_no=1, installment_count=2**31 - 1),
         transaction("-9999999999.99", amount_usd=Decimal("9999999999.99"), fx_rate=Decimal(9999)),

@@ -7,6 +7,7 @@ import pytest
 
 from cardmart.catalog import all_queries, sql_definitions
 from cardmart.errors import NoStatementsError
+from cardmart.model import DIMENSION_IDS
 from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
@@ -14,6 +15,15 @@ DEFINITIONS = sql_definitions()
 FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 QUERIES_AT_ONCE = 4
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
+# Where a model or the order of arrival decides some columns: the SQL for the rest, and those.
+PARTLY_DEFINED = {
+    "predict_merchant_category": ("merchant_labels", ["predicted", "confidence"]),
+    "card_segments": ("card_top_categories", ["segment", "distance"]),
+    "forecast_category_spend": ("held_out_category_spend", ["forecast"]),
+    "recommend_merchants": ("recommendation_positions", ["merchant_id", "score"]),
+    "predict_card_inactivity": ("card_outcomes", ["risk"]),
+    "stream_warehouse_load": ("clean_transactions", ["txn_id", *DIMENSION_IDS]),
+}
 NEED_STATEMENT_FILES = {
     "scan_statements",
     "tag_source_file",
@@ -26,9 +36,10 @@ NEED_STATEMENT_FILES = {
 def check(spark, name, data_dir):
     result = QUERIES[name](spark.newSession(), data_dir)
     assert not SLOW_OPERATORS.search(physical_plan(result))
-    if name in DEFINITIONS:
-        assert_matches_sql(result, DEFINITIONS[name], data_dir)
-    else:
+    definition, open_columns = PARTLY_DEFINED.get(name, (name, []))
+    if definition in DEFINITIONS:
+        assert_matches_sql(result.drop(*open_columns), DEFINITIONS[definition], data_dir)
+    if name not in DEFINITIONS:
         result.collect()
 
 
