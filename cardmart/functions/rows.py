@@ -1,8 +1,8 @@
-"""Expressions that turn a group into one row, or one row into several."""
+"""Turning a group into one row, or one row into several."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,7 +22,15 @@ def computed_once(columns: Mapping[str, Column]) -> Column:
     """Select this to add the named columns, each evaluated exactly once per row.
 
     Spark pushes a later filter through a projection by copying the projection's expressions into
-    it, and compiles a chain of projections into one method, too long for the JVM to optimize.
-    It does neither through a generator, so the columns come from one that yields a single row.
+    it. It does not do so through a generator, so the columns come from one that yields one row.
     """
     return F.inline(rows_of([columns]))
+
+
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, but Spark generates a new Java method for the steps that follow.
+
+    It otherwise puts a chain of steps into one method, and the JVM merely interprets a method of
+    over 8,000 bytes, several times slower. A new one starts where a step uses all of its input.
+    """
+    return rows.select(computed_once({name: F.col(name) for name in rows.columns}))

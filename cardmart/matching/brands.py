@@ -77,7 +77,7 @@ def _generic_words(uses: DataFrame) -> DataFrame:
         uses.join(unique, "wording", "left")
         .groupBy("key")
         .agg((F.count("has_unique_word") >= needed).alias("is_generic"))
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("id", F.xxhash64("key"))
     )
     misspelt = (
         one_typo_apart(vocabulary, MIN_WORD_LETTERS)

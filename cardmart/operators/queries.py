@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart.functions.rows import compiled_apart
 from cardmart.model import (
     AMOUNTS,
     DIM_CARD,
@@ -144,7 +145,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.trim_text(read_table(spark, data_dir, "statement_lines"))
+    return compiled_apart(cleaning.trim_text(read_table(spark, data_dir, "statement_lines")))
 
 
 def _report_invalid_dates(spark: SparkSession, data_dir: str) -> None:

@@ -88,7 +88,7 @@ def draft_additions(lines: DataFrame, store: Store, keep_line_no: bool = False)
         return store.append(dimension.name, new_members(lines, dimension, stored[dimension]))
 
     jobs = [partial(add_members, dimension) for dimension in DIMENSIONS]
-    *added, last_id = run_together(store.spark, [*jobs, partial(highest_id, stored.facts, FACT)])
+    *added, last_id = run_together(store.spark, [*jobs, partial(_last_txn_id, store)])
     dimensions = {
         dimension: stored[dimension].unionByName(members.rows)
         for dimension, members in zip(DIMENSIONS, added)
@@ -98,6 +98,12 @@ def draft_additions(lines: DataFrame, store: Store, keep_line_no: bool = False)
     return dict(zip(TABLES, [*added, store.append(FACT.name, facts)]))
 
 
+def _last_txn_id(store: Store) -> int:
+    """Ids only grow from one append to the next, so older facts need not be read."""
+    latest = next((facts for facts in store.newest_first(FACT.name) if not facts.isEmpty()), None)
+    return 0 if latest is None else highest_id(latest, FACT)
+
+
 def _not_loaded(lines: DataFrame, store: Store) -> DataFrame:
     loaded = open_or_empty(store).facts.select("source_file").distinct()
     return look_up(lines, loaded, "source_file", "left_anti")

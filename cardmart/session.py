@@ -18,11 +18,14 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An overflowing sum must fail, not wrap around.
     "spark.sql.ansi.enabled": "true",
-    # Recording a Python call site for every column expression dominates short jobs.
+    # Short jobs are otherwise dominated by recording call sites and compiling generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -33,21 +36,29 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has no value for."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply the settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str | int]) -> dict[str, str | int]:
+    """Those of the defaults that the session has no value of its own for."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start from."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -8,6 +8,7 @@ is read in splits by many tasks, and its lines are numbered from the sizes of th
 Both ways give *data lines*: ``source_file``, ``line_no``, the ``line`` and its file's ``layout``.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cardmart.errors import NoStatementsError
 from cardmart.functions.delimited import split_fields, unquote
-from cardmart.functions.rows import computed_once
+from cardmart.functions.rows import compiled_apart, computed_once
 from cardmart.functions.statement_names import STATEMENT_GLOB
 from cardmart.functions.text import null_if_marker
 from cardmart.model import LINE_KEY, RAW_FIELDS, RAW_HEADERS
@@ -33,7 +34,7 @@ DEFECTS = (BAD_ENCODING, TOO_MANY_FIELDS)
 
 # This charset gives each byte a character of its own, so splitting text cannot alter bad bytes.
 BYTES_AS_TEXT = "ISO-8859-1"
-BYTE_ORDER_MARK = b"\xef\xbb\xbf".decode(BYTES_AS_TEXT)
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def read_statements(
@@ -83,8 +84,11 @@ def read_splits(
 
 def non_empty_lines(content: Column) -> Column:
     """A file's lines as an array, header first, with one character per byte."""
-    text = F.regexp_replace(F.decode(content, BYTES_AS_TEXT), rf"\A{BYTE_ORDER_MARK}", "")
-    return F.array_remove(F.split(F.concat(text, F.lit("\n")), r"\r?\n"), "")
+    is_marked = F.substring(content, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)
+    start = F.when(is_marked, len(BYTE_ORDER_MARK) + 1).otherwise(1)
+    ended = F.concat(F.substr(content, start), F.lit(b"\n"))
+    text = F.replace(F.decode(ended, BYTES_AS_TEXT), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(text, "\n"), "")
 
 
 def header_layout(lines: Column) -> Column:
@@ -152,12 +156,15 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     defect = F.when(F.isnull("fields"), BAD_ENCODING).when(
         F.size("fields") > F.col("layout.width"), TOO_MANY_FIELDS
     )
-    return split.withColumn("defect", defect).select(
+    bound = split.withColumn("defect", defect).select(
         *LINE_KEY,
-        _raw_fields(),
+        _fields_as_written(),
         "defect",
         F.when(F.isnotnull("defect"), F.col("line")).alias("line_bytes"),
     )
+    for step in (unquote, null_if_marker):
+        bound = bound.withColumns(_on_each_field(step))
+    return compiled_apart(bound)
 
 
 def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,14 +173,18 @@ def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @cache
-def _raw_fields() -> Column:
+def _fields_as_written() -> Column:
     def field(index: int) -> Column:
-        value = F.get("fields", F.col("layout.positions")[index])
-        return F.when(F.isnull("defect"), null_if_marker(unquote(value)))
+        return F.when(F.isnull("defect"), F.get("fields", F.col("layout.positions")[index]))
 
     return computed_once({name: field(index) for index, name in enumerate(RAW_FIELDS)})
 
 
+@cache
+def _on_each_field(step: Callable[[Column], Column]) -> dict[str, Column]:
+    return {name: step(F.col(name)) for name in RAW_FIELDS}
+
+
 def _layout(header: Column) -> Column:
     """A header's ``width`` and the ``positions`` of the nine columns, -1 for an absent one.
 

@@ -13,7 +13,7 @@ store at a time.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from threading import Lock
 from urllib.parse import unquote
@@ -81,7 +81,12 @@ class Store:
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         folders = self.folders(table, parts)
-        return self._scan(StructType.fromJson(self._tables[table]["schema"]), folders)
+        return self._scan(self._schema(table), folders)
+
+    def newest_first(self, table: str) -> Iterator[DataFrame]:
+        """The table's rows one write at a time, from the latest back; none if there is no table."""
+        folders = self.folders(table) if table in self else []
+        return (self._scan(self._schema(table), [folder]) for folder in reversed(folders))
 
     def read_or_empty(
         self, table: str, schema: StructType | str, parts: Collection[str] | None = None
@@ -153,6 +158,9 @@ class Store:
             unused += [f"{self.root}/{table}/{write}" for write in writes if write not in in_use]
         return unused
 
+    def _schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._tables[table]["schema"])
+
     def _write(self, folder: str, rows: DataFrame, part: Column | None) -> dict[str, str]:
         path = f"{self.root}/{folder}"
         if part is None:

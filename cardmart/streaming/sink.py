@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardmart.session import defaults
+from cardmart.errors import LoadError
+from cardmart.session import SHUFFLE_PARTITIONS, configured, unless_set
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.store import Draft, Store
 
@@ -28,12 +29,15 @@ class Stream:
 
     Spark's progress is saved inside the store, and each version of the store names its batch.
     A batch that Spark repeats after a stop is thus recognized and not published again.
+
+    State is divided like the session's shuffles, or into ``state_partitions`` where it is small.
     """
 
     rows: DataFrame
     store: Store
     write: Callable[[DataFrame], Iterable[Draft]]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume in the background, with the arguments of ``DataStreamWriter.trigger``."""
@@ -42,19 +46,28 @@ class Stream:
             .option("checkpointLocation", f"{self.store.root}/{PROGRESS}")
             .foreachBatch(self._publish)
         )
-        with defaults(self.rows.sparkSession, STATE_SETTINGS):
+        spark = self.rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        settings = unless_set(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: cores})
+        if self.state_partitions:
+            settings[SHUFFLE_PARTITIONS] = self.state_partitions
+        # A stream copies the session's settings as it starts.
+        with configured(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> Store:
         """Process everything that has arrived so far, then stop."""
         spark = self.rows.sparkSession
         # Spark would otherwise start a task for each file of a backlog, just to list it.
-        with defaults(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        listing = unless_set(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
+        with configured(spark, listing):
             self.start(availableNow=True).awaitTermination()
         return self.store
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.store.last_batch:
+        if batch_id < self.store.last_batch:
+            raise LoadError(f"The saved progress in {self.store.root} is older than its tables")
+        if batch_id == self.store.last_batch:
             # Spark saves an operator's state only for a batch that is computed.
             batch.write.format("noop").mode("append").save()
             return

@@ -11,6 +11,7 @@ from cardmart.streaming.sink import Stream
 MONTHLY_TREND = "monthly_trend"
 ARRIVAL_WINDOWS = "arrival_windows"
 WINDOW_DAYS = 7
+STATE_PARTITIONS = 2
 
 
 def track_monthly_trend(raw: DataFrame, store: Store) -> Stream:
@@ -25,7 +26,11 @@ def track_monthly_trend(raw: DataFrame, store: Store) -> Stream:
             total(where=is_credit()).alias("credits"),
         )
     )
-    return Stream(months, store, lambda trend: [store.replace(MONTHLY_TREND, trend)], "complete")
+
+    def write(all_months: DataFrame) -> list[Draft]:
+        return [store.replace(MONTHLY_TREND, all_months)]
+
+    return Stream(months, store, write, "complete", STATE_PARTITIONS)
 
 
 def track_arrivals(raw: DataFrame, store: Store, window_days: int = WINDOW_DAYS) -> Stream:
@@ -57,4 +62,4 @@ def track_arrivals(raw: DataFrame, store: Store, window_days: int = WINDOW_DAYS)
         )
         return [store.replace(ARRIVAL_WINDOWS, windows)]
 
-    return Stream(days, store, write, "complete")
+    return Stream(days, store, write, "complete", STATE_PARTITIONS)

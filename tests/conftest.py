@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from cardmart.session import get_session
+from cardmart.session import configured, get_session
 from cardmart.sources.store import Store
 from tests.building import write_tables
 from tests.odd_data import odd_tables
@@ -27,19 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture

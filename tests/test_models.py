@@ -99,6 +99,12 @@ def test_a_forecast_follows_the_trend_and_not_the_held_out_months(spark):
     assert rows(changed.drop("actual")) == rows(forecast.drop("actual"))
 
 
+def test_one_huge_statement_does_not_bend_the_forecast(spark):
+    freak = transaction(50_000, category="Mercado", source_file=statement(1, year=2023))
+    found = forecast_category_spend(star_of(spark, [*growing_bills(), freak])).collect()
+    assert all(row.forecast == pytest.approx(float(row.actual), rel=0.15) for row in found)
+
+
 def test_a_forecast_without_hold_out_is_of_the_future(spark):
     forecast = forecast_category_spend(star_of(spark, growing_bills()), horizon=1, hold_out=0)
     assert rows(forecast.select("month_start", "forecast")) == [

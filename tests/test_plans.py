@@ -1,12 +1,17 @@
 """Properties of the physical plans that large data depends on."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardmart.functions.statement_names import of_statement_month
 from cardmart.operators.cleaning import clean_transactions
 from cardmart.operators.joins import look_up
+from cardmart.plans.quarantine import triage
 from cardmart.reports import standard
+from cardmart.sources.archive import landing_folder
+from cardmart.sources.statements import read_statements
 from cardmart.sources.tables import read_star, read_table
 from tests.comparing import physical_plan
 
@@ -24,6 +29,12 @@ def test_cleaning_does_not_shuffle_and_parses_each_date_once(spark, odd_dir):
     assert plan.count("as date)") == 1
 
 
+def test_reading_and_cleaning_compile_to_methods_that_the_jvm_optimizes(spark, odd_dir, capsys):
+    triage(read_statements(spark, landing_folder(spark, odd_dir))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_a_filter_on_the_statement_month_passes_through_cleaning(spark, odd_dir):
     lines = clean_transactions(read_table(spark, odd_dir, "statement_lines"))
     plan = physical_plan(of_statement_month(lines, "2024-03"))

@@ -13,7 +13,7 @@ from cardmart.audits.constraints import require_sound
 from cardmart.catalog import sql_definitions
 from cardmart.model import DIMENSION_IDS, DIMENSIONS
 from cardmart.sources.store import Store
-from cardmart.sources.tables import SCHEMAS
+from cardmart.sources.tables import SCHEMAS, read_table, table_path
 from cardmart.sources.warehouse import open_warehouse
 from cardmart.streaming import loads, monitors, totals
 from cardmart.streaming.feeds import replay, watch_statements, watch_table
@@ -109,6 +109,14 @@ def test_each_file_loads_once_however_old_it_is(spark, odd_dir, tmp_path, store)
     assert_matches_sql(result, DEFINITIONS["stream_statement_files"], odd_dir)
 
 
+def test_a_stream_that_has_lost_its_progress_refuses_to_guess(spark, tmp_path, store):
+    store.publish(batch=5)
+    feed = Feed(spark, tmp_path)
+    feed.add(numbered([line()]))
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        totals.track_monthly_trend(feed.rows, store).catch_up()
+
+
 def test_a_late_line_moves_an_alert_earlier(spark, tmp_path, store):
     feed = Feed(spark, tmp_path)
 
@@ -134,8 +142,14 @@ def test_late_statements_split_and_close_a_gap(spark, tmp_path, store):
     assert gaps_after(2, 4, 5) == []
 
 
-def test_a_replay_takes_several_batches_and_leaves_the_session_alone(spark, odd_dir, store):
+@pytest.mark.parametrize("files", [1, 7])
+def test_a_replay_takes_several_batches(spark, odd_dir, tmp_path, store, files):
+    table = read_table(spark, odd_dir, "statement_lines")
+    table.repartition(files).write.parquet(table_path(str(tmp_path), "statement_lines"))
     settings = dict(spark.conf.getAll)
-    totals.track_monthly_trend(replay(spark, odd_dir, "statement_lines"), store).catch_up()
+
+    totals.track_monthly_trend(replay(spark, str(tmp_path), "statement_lines"), store).catch_up()
     assert store.last_batch >= 2
+    trend = store.read(totals.MONTHLY_TREND)
+    assert_matches_sql(trend, DEFINITIONS["stream_monthly_trend"], odd_dir)
     assert dict(spark.conf.getAll) == settings
