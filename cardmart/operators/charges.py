@@ -1,4 +1,4 @@
-"""Optional rules over cleaned lines. A default load applies none of them."""
+"""Rules that drop or merge statement lines. By default a full load applies none of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,17 @@ from cardmart.functions.text import upper
 from cardmart.model import CHARGE
 from cardmart.operators.joins import look_up
 from cardmart.operators.running import number_rows
+from cardmart.sources.scratch import stage
+
+
+def except_statements(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines whose ``source_file`` is not among those of ``known``.
+
+    The names in both are found first. They are usually few enough for Spark to broadcast, and the
+    lines are then not shuffled however long the history is.
+    """
+    names, known_names = (rows.select("source_file").distinct() for rows in (lines, known))
+    return lines.join(stage(names.join(known_names, "source_file")), "source_file", "left_anti")
 
 
 def dedup_across_statements(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from cardmart.operators.cleaning import clean_transactions
 from cardmart.operators.joins import stack
 from cardmart.session import run_together
 from cardmart.sources.scratch import scratch_scope, scratch_store
-from cardmart.sources.store import Store, part_values
+from cardmart.sources.store import Store
 
 TRANSACTIONS = "transactions"
 LEDGER = "ledger"
@@ -28,7 +28,7 @@ def backfill(raw: DataFrame, store: Store, reload: Collection[str] = ()) -> Data
     its ledger entry are published together, so the ledger never lists an unfinished batch.
     """
     spark = store.spark
-    finished = set(part_values(read_ledger(store), F.col("batch"))) - set(reload)
+    finished = set(store.parts(LEDGER)) - set(reload)
     pending = raw.where(~statement_month().isin(finished)).select(*LINE_KEY, *RAW_FIELDS)
     with scratch_scope(spark):
         # Sorting the lines into batches first reads the history once instead of once per batch.

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart.audits.constraints import require_sound
 from cardmart.audits.validation import validate_load
 from cardmart.model import DIMENSIONS, FACT, TABLES, Star, Table
+from cardmart.operators.charges import except_statements
 from cardmart.operators.cleaning import accepted_lines, clean_transactions
-from cardmart.operators.joins import look_up
 from cardmart.operators.star import build_star, highest_id, new_members, number_facts, resolve_keys
 from cardmart.plans.quarantine import QUARANTINE, require_no_defects, set_aside, triage
 from cardmart.session import run_together
@@ -105,8 +105,7 @@ def _last_txn_id(store: Store) -> int:
 
 
 def _not_loaded(lines: DataFrame, store: Store) -> DataFrame:
-    loaded = open_or_empty(store).facts.select("source_file").distinct()
-    return look_up(lines, loaded, "source_file", "left_anti")
+    return except_statements(lines, open_or_empty(store).facts)
 
 
 def _publish_if_sound(star: Star, store: Store, *along: Draft) -> None:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cardmart.functions.dates import month_start
 from cardmart.functions.money import grand_total, or_zero, total
 from cardmart.model import Star
+from cardmart.operators.charges import except_statements
 from cardmart.operators.cleaning import clean_transactions
-from cardmart.operators.joins import look_up
 from cardmart.session import run_together
 from cardmart.sources.scratch import scratch_scope, stage
 from cardmart.sources.store import Store
@@ -38,8 +38,8 @@ def merge_statements(raw: DataFrame, store: Store) -> DataFrame:
     Each row of the summary is returned as ``new``, ``restated`` or ``unchanged``.
     """
     before = store.read(TOTALS)
-    uncounted = clean_transactions(look_up(raw, store.read(COUNTED), "source_file", "left_anti"))
     with scratch_scope(store.spark):
+        uncounted = clean_transactions(except_statements(raw, store.read(COUNTED)))
         lines = stage(uncounted.select("source_file", "purchase_date", "category", "amount_brl"))
         merged = (
             before.unionByName(_summarize(lines))

@@ -4,7 +4,7 @@ Parquet cannot change several tables at once, and overwriting one destroys it be
 are known to be good. So jobs write, audit, then publish: every write goes to a new folder, and a
 small numbered JSON file says which folders make up each table::
 
-    <root>/<table>/<write>/[part=<value>/]*.parquet
+    <root>/<table>/<write>/[table_part=<value>/]*.parquet
     <root>/_versions/00000007.json
 
 A job that stops before ``publish`` has changed nothing that a reader can see. Nothing is ever
@@ -27,7 +27,7 @@ from cardmart.operators.joins import look_up
 from cardmart.sources.folders import Folder
 
 VERSIONS = "_versions"
-PART = "part"
+PART = "table_part"
 WHOLE = ""
 
 
@@ -76,8 +76,8 @@ class Store:
         ]
 
     def parts(self, table: str) -> list[str]:
-        """The parts of the table that hold rows, sorted."""
-        return sorted(set(self._tables[table]["folders"].values()))
+        """The table's parts, sorted; none if there is no table."""
+        return sorted(set(self._tables[table]["folders"].values())) if table in self else []
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
         folders = self.folders(table, parts)
@@ -105,9 +105,7 @@ class Store:
         only: Collection[str] | None = None,
     ) -> Draft:
         """Write rows to take the place of the table, or of ``only`` some of its parts."""
-        folders = self._write(f"{table}/{uuid4().hex}", rows, part)
-        written = self._scan(rows.schema, [f"{self.root}/{folder}" for folder in folders])
-        return Draft(table, written, folders, only)
+        return self._write(table, _in_parts(rows, part), only)
 
     def replace_part(self, table: str, part: str, rows: DataFrame) -> Draft:
         """Write rows that all belong to one part, to take its place. This needs no shuffle."""
@@ -123,9 +121,11 @@ class Store:
         """
         if table not in self:
             return self.replace(table, rows, part)
-        touched = None if part is None else part_values(keys, part)
+        touched = None if part is None else _part_values(keys, part)
         kept = look_up(self.read(table, touched), keys, keys.columns, "left_anti")
-        return self.replace(table, rows.unionByName(kept), part, touched)
+        # The kept rows are read part by part, so only the new ones need a shuffle.
+        kept = kept if part is None else kept.withColumn(PART, part)
+        return self._write(table, _in_parts(rows, part).unionByName(kept), touched)
 
     def publish(self, *drafts: Draft, batch: int | None = None) -> None:
         """Make the drafts visible, all at once. A stream names its ``batch``, to know a replay."""
@@ -161,18 +161,18 @@ class Store:
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
-    def _write(self, folder: str, rows: DataFrame, part: Column | None) -> dict[str, str]:
+    def _write(self, table: str, rows: DataFrame, replaced_parts: Collection[str] | None) -> Draft:
+        folder = f"{table}/{uuid4().hex}"
         path = f"{self.root}/{folder}"
-        if part is None:
+        if PART in rows.columns:
+            rows.write.partitionBy(PART).parquet(path)
+            names = (name for name in Folder(self.spark, path).names() if name.startswith(PART))
+            folders = {f"{folder}/{name}": unquote(name.partition("=")[2]) for name in names}
+        else:
             rows.write.parquet(path)
-            return {folder: WHOLE}
-        # Rebalancing gives a small part one file and still splits a large one among tasks.
-        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
-        return {
-            f"{folder}/{name}": unquote(name.partition("=")[2])
-            for name in Folder(self.spark, path).names()
-            if name.startswith(f"{PART}=")
-        }
+            folders = {folder: WHOLE}
+        written = self._scan(rows.drop(PART).schema, [f"{self.root}/{name}" for name in folders])
+        return Draft(table, written, folders, replaced_parts)
 
     def _scan(self, schema: StructType | str, folders: list[str]) -> DataFrame:
         if not folders:
@@ -180,6 +180,11 @@ class Store:
         return self.spark.read.schema(schema).parquet(*folders)
 
 
-def part_values(rows: DataFrame, part: Column) -> list[str]:
+def _part_values(rows: DataFrame, part: Column) -> list[str]:
     """The parts that the rows fall into, sorted. Parts are calendar periods, so they are few."""
     return sorted(row[0] for row in rows.select(part).distinct().collect())
+
+
+def _in_parts(rows: DataFrame, part: Column | None) -> DataFrame:
+    """Rebalancing gives a small part one file and still splits a large one among tasks."""
+    return rows if part is None else rows.withColumn(PART, part).hint("rebalance", PART)
