@@ -19,11 +19,11 @@ from cardmart.sources.scratch import stage
 
 # Merchants whose id is a multiple of this are held out, to measure accuracy.
 TEST_EVERY = 5
-# A word counts through its two ends, so that a typo or a cut spoils only one of them.
+# A word counts whole and through each of its ends, so that a typo or a cut leaves a clue intact.
 WORD_END_LETTERS = 6
 PRICE_BANDS_PER_DOUBLING = 2
 # How many merchants' worth of doubt each clue starts with.
-NAME_SMOOTHING = 0.3
+NAME_SMOOTHING = 2.0
 PRICE_SMOOTHING = 10.0
 
 
@@ -94,14 +94,15 @@ def _clues() -> Column:
     def clue(text: Column, smoothing: float) -> Column:
         return F.struct(text.alias("clue"), F.lit(smoothing).alias("smoothing"))
 
-    name, letters = words(seller(F.col("merchant"))), F.lit(WORD_END_LETTERS)
-    word_ends = F.array_union(
-        F.transform(name, lambda word: F.concat(F.left(word, letters), F.lit("-"))),
-        F.transform(name, lambda word: F.concat(F.lit("-"), F.right(word, letters))),
-    )
+    def forms(word: Column) -> Column:
+        letters, dash = F.lit(WORD_END_LETTERS), F.lit("-")
+        start, end = F.concat(F.left(word, letters), dash), F.concat(dash, F.right(word, letters))
+        return F.array(word, start, end)
+
+    name = F.array_distinct(F.flatten(F.transform(words(seller(F.col("merchant"))), forms)))
     price = F.concat_ws(" ", F.lit("price"), "price_band", "is_foreign")
     return F.array_append(
-        F.transform(word_ends, lambda end: clue(end, NAME_SMOOTHING)), clue(price, PRICE_SMOOTHING)
+        F.transform(name, lambda form: clue(form, NAME_SMOOTHING)), clue(price, PRICE_SMOOTHING)
     )
 
 

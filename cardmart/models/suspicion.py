@@ -32,7 +32,7 @@ def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> Data
 
     ``reason`` names the habit that is broken most:
 
-    * ``amount``: far dearer than this card's purchases are, for their category.
+    * ``amount``: all installments together are far dearer than this card pays in such a category.
     * ``merchant``: at a merchant used on no other day, in a category that is rare for the card.
     * ``rhythm``: at such a merchant, on an unusually busy day or after an unusually long silence.
     * ``currency``: in dollars, on a card that seldom is.
@@ -46,7 +46,7 @@ def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> Data
         "rhythm": F.zeroifnull("rhythm"),
         "currency": F.when(is_foreign(), _rarity("foreign_n", "foreign_share")).otherwise(0),
     }
-    details = ["txn_id", *DIMENSION_IDS, "amount_brl", "amount_usd"]
+    details = ["txn_id", *DIMENSION_IDS, "amount_brl", "amount_usd", "installment_label"]
     weighted = ((surprises[habit] * WEIGHTS[habit]).alias(habit) for habit in WEIGHTS)
     score = sum(F.col(habit) for habit in WEIGHTS)
     suspects = stage(judged.select(*details, *weighted).where(score >= min_score))
@@ -65,7 +65,8 @@ def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> Data
         )
     )
     queue = number_rows(flagged, [F.desc("score"), "txn_id"], "position")
-    return with_natural_keys(queue, star).drop("date_id", "category_id")
+    described = with_natural_keys(queue, star).drop("date_id", "category_id")
+    return described.select("position", *described.drop("position").columns)
 
 
 def _purchases(star: Star) -> DataFrame:

@@ -1,12 +1,9 @@
 """From raw statement lines to typed transactions.
 
 Each step adds columns and leaves the raw fields alone, so that a rejected line can be quarantined
-as it came. No step shuffles, and all of them work on streams. Building column expressions from
-Python is slow, so the large ones are built once and cached.
+as it came. No step shuffles, and all of them work on streams.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +23,7 @@ from cardmart.model import (
     SINGLE_PAYMENT,
     UNCATEGORIZED,
 )
+from cardmart.session import built_once
 
 TEXT_FIELDS = tuple(field.replace("_raw", "_text") for field in RAW_FIELDS)
 SINGLE_PAYMENT_PATTERN = r"\A[úÚ](?i)nica\z"
@@ -135,17 +133,17 @@ def _or_default(text: Column, default: str) -> Column:
     return F.when(is_blank(text), default).otherwise(text)
 
 
-@cache
+@built_once
 def _present_fields() -> dict[str, Column]:
     return {text: null_if_marker(F.col(raw)) for raw, text in zip(RAW_FIELDS, TEXT_FIELDS)}
 
 
-@cache
+@built_once
 def _trimmed_fields() -> Column:
     return computed_once({text: strip(F.col(text)) for text in TEXT_FIELDS})
 
 
-@cache
+@built_once
 def _amount_fields() -> dict[str, Column]:
     return {
         "amount_brl": parse_number(F.col("brl_text"), AMOUNT),
@@ -154,7 +152,7 @@ def _amount_fields() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _installment_numbers() -> dict[str, Column]:
     label = F.col("installment_label")
     single = (label == SINGLE_PAYMENT) | label.rlike(SINGLE_PAYMENT_PATTERN)
@@ -165,7 +163,7 @@ def _installment_numbers() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _outcome() -> Column:
     fields = {field: F.col(field) for field in CLEAN_FIELDS}
     return computed_once({**fields, "reason": _reject_reason()})

@@ -1,13 +1,13 @@
 """The star schema's tables in a relational database, through JDBC and standard SQL."""
 
 from collections.abc import Mapping
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.model import DIMENSIONS, FACT, MAX_LENGTH, NULLABLE, TABLES, Table
 from cardmart.session import runs_in_one_process
-from cardmart.sources.scratch import stage
+from cardmart.sources.folders import Folder
+from cardmart.sources.scratch import scratch_path, stage
 
 URL_SETTING = "spark.cardmart.jdbc.url"
 CONNECTIONS = 8
@@ -131,14 +131,15 @@ class Database:
 def configured_database(spark: SparkSession) -> Database:
     """The database that ``spark.cardmart.jdbc.url`` names.
 
-    Without that setting a local session gets a new one in its own memory, from the Derby engine
-    that ships with Spark. Executors in other processes could not see such a database.
+    Without that setting a local session gets a new one in its scratch folder, run inside the
+    process by the Derby engine that ships with Spark. Executors elsewhere could not reach it.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(spark, url)
-    if not runs_in_one_process(spark):
+    file_system, _, folder = Folder(spark, scratch_path(spark, "database")).location.partition(":")
+    if not runs_in_one_process(spark) or file_system != "file":
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     silence = "java.io.OutputStream.nullOutputStream"
     spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", silence)
-    return Database(spark, f"jdbc:derby:memory:cardmart_{uuid4().hex};create=true")
+    return Database(spark, f"jdbc:derby:{folder};create=true")

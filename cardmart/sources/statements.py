@@ -1,7 +1,8 @@
 """Reading statement CSV files.
 
 Spark's CSV source binds every file to one column order, numbers no lines and hides invalid bytes.
-Statements need all three, so they are read as bytes and split with built-in expressions.
+Statements are therefore read as bytes and split with built-in expressions. The schema is declared
+by ``RAW_HEADERS``: nine columns, all text, with nothing inferred.
 
 A statement is nearly always small, and is then read whole by one task with no shuffle. A large one
 is read in splits by many tasks, and its lines are numbered from the sizes of those splits.
@@ -9,7 +10,6 @@ Both ways give *data lines*: ``source_file``, ``line_no``, the ``line`` and its
 """
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from cardmart.functions.statement_names import STATEMENT_GLOB
 from cardmart.functions.text import null_if_marker
 from cardmart.model import LINE_KEY, RAW_FIELDS, RAW_HEADERS
 from cardmart.operators.joins import look_up
+from cardmart.session import built_once
 from cardmart.sources.folders import Folder
 from cardmart.sources.scratch import stage
 
@@ -172,7 +173,7 @@ def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_plain_file_name().alias("file_name"), "length", "content")
 
 
-@cache
+@built_once
 def _fields_as_written() -> Column:
     def field(index: int) -> Column:
         return F.when(F.isnull("defect"), F.get("fields", F.col("layout.positions")[index]))
@@ -180,7 +181,7 @@ def _fields_as_written() -> Column:
     return computed_once({name: field(index) for index, name in enumerate(RAW_FIELDS)})
 
 
-@cache
+@built_once
 def _on_each_field(step: Callable[[Column], Column]) -> dict[str, Column]:
     return {name: step(F.col(name)) for name in RAW_FIELDS}
 

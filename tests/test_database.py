@@ -1,4 +1,4 @@
-"""Loading a relational database, here one that lives in the memory of the test's own process."""
+"""Loading a relational database, here one that is embedded in the test's own process."""
 
 import pytest
 
