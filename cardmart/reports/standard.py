@@ -8,7 +8,8 @@ Common rules:
 * Credits are refunds and bill payments alike, and stay negative.
 
 Cards and merchants grow with the data and have hot members. Reports therefore sum the fact per id
-first and join those subtotals, which have no hot key, to the dimension.
+first and join those subtotals, which have no hot key, to the dimension. Rows with equal sort keys
+go to one task, so the long reports break their ties.
 """
 
 from collections.abc import Callable
@@ -39,7 +40,7 @@ def spend_by_card(star: Star) -> DataFrame:
     return (
         _roll_up(per_id, "holder", "card_last4")
         .select("holder", "card_last4", "n", "total", "debits", "credits", _mean())
-        .orderBy(F.desc("total"))
+        .orderBy(F.desc("total"), "holder", "card_last4")
     )
 
 
@@ -75,7 +76,7 @@ def holder_comparison(star: Star) -> DataFrame:
     return (
         _roll_up(per_id, "holder", cards=F.count_distinct("card_last4"))
         .select("holder", "n", "total", _mean(), "min_amount", "max_amount", "cards")
-        .orderBy(F.desc("total"))
+        .orderBy(F.desc("total"), "holder")
     )
 
 
@@ -120,7 +121,7 @@ def credits_by_holder(star: Star) -> DataFrame:
     return (
         _roll_up(per_id, "holder")
         .select("holder", "n", "total", F.col("min_amount").alias("largest_credit"))
-        .orderBy("total")
+        .orderBy("total", "holder")
     )
 
 
@@ -135,10 +136,7 @@ def credits_by_category(star: Star) -> DataFrame:
 
 
 def foreign_transactions(star: Star) -> DataFrame:
-    """Every transaction made in dollars, refunds included, by month and holder.
-
-    Rows with equal sort keys go to one task, so the id splits up a busy holder's month.
-    """
+    """Every transaction made in dollars, refunds included, by month and holder."""
     return (
         star.facts.where(is_foreign())
         .join(star.dates, "date_id")

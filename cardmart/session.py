@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An overflowing sum must fail, not wrap around.
     "spark.sql.ansi.enabled": "true",
+    # Statements are small files, of which Spark would otherwise give a task only 32.
+    "spark.sql.files.openCostInBytes": "256k",
     # Short jobs are otherwise dominated by recording call sites and compiling generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

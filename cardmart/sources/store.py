@@ -80,6 +80,7 @@ class Store:
         return sorted(set(self._tables[table]["folders"].values())) if table in self else []
 
     def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or only the given parts of it. Later versions do not change the result."""
         folders = self.folders(table, parts)
         return self._scan(self._schema(table), folders)
 
@@ -88,10 +89,9 @@ class Store:
         folders = self.folders(table) if table in self else []
         return (self._scan(self._schema(table), [folder]) for folder in reversed(folders))
 
-    def read_or_empty(
-        self, table: str, schema: StructType | str, parts: Collection[str] | None = None
-    ) -> DataFrame:
-        return self.read(table, parts) if table in self else self._scan(schema, [])
+    def read_or_empty(self, table: str, schema: str) -> DataFrame:
+        """The table, or no rows of this schema before its first publication."""
+        return self.read(table) if table in self else self._scan(schema, [])
 
     def append(self, table: str, rows: DataFrame, part: Column | None = None) -> Draft:
         """Write rows to be added to the table."""
