@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import CENT, is_foreign, rounded_ratio, total
+from cardmart.functions.money import CENT, grand_total, is_foreign, rounded_ratio, total
 from cardmart.model import RATE, TOTAL, Star
 from cardmart.operators.joins import look_up
 from cardmart.operators.spending import card_debits
@@ -77,14 +77,17 @@ def foreign_spend_episodes(star: Star, gap_days: int = EPISODE_GAP_DAYS) -> Data
         .withColumn("opening", F.when(continues, None).otherwise(day))
         .select("card_id", day, F.max("opening").over(in_order).alias("first_date"))
     )
+    visits = purchases.groupBy("card_id", day, "merchant_id").agg(
+        F.count("*").alias("n"), total("amount_usd").alias("usd"), total().alias("total")
+    )
     return (
-        look_up(purchases, days, ["card_id", "purchase_date"])
+        look_up(visits, days, ["card_id", "purchase_date"])
         .groupBy("card_id", "first_date")
         .agg(
             F.max(day).alias("last_date"),
-            F.count("*").alias("n"),
+            F.sum("n").alias("n"),
             F.count_distinct("merchant_id").alias("merchants"),
-            total("amount_usd").alias("usd"),
-            total().alias("total"),
+            grand_total("usd").alias("usd"),
+            grand_total().alias("total"),
         )
     )
