@@ -52,7 +52,7 @@ def train_toxicity_model(
     prior: float,
     max_examples: int = 20_000,
     max_features: int = 512,
-    sparsity: float = 1e-4,
+    sparsity: float = 0.5,
 ) -> ToxicityModel:
     """Learn from the ``text`` of two tables; ``prior`` is the toxic share of the unlabelled one.
 
@@ -101,7 +101,8 @@ def fit_non_negative(
 
     The risk on clean texts is that on unlabelled texts less the toxic texts' part in it. When that
     estimate falls below zero the model is overfitting, and the step raises it again instead.
-    Weights are kept at or above zero, so that no added word can mask toxic ones.
+    Weights are kept at or above zero, so that no added word can mask toxic ones. A unit of weight
+    costs as much as a loss of ``sparsity`` on one toxic example.
     """
     is_toxic = examples.is_toxic
     toxic_share = prior * is_toxic / max(is_toxic.sum(), 1)
@@ -118,7 +119,7 @@ def fit_non_negative(
         else:
             slopes = -clean_share * scores
         by_feature = np.bincount(examples.feature, slopes[examples.row] * examples.value, n_features)
-        gradient = np.append(by_feature + sparsity, slopes.sum())
+        gradient = np.append(by_feature + sparsity * toxic_share.max(), slopes.sum())
 
         mean += (1 - DECAYS[0]) * (gradient - mean)
         square += (1 - DECAYS[1]) * (gradient**2 - square)
