@@ -14,6 +14,7 @@ from cardmart.sources.scratch import stage
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+MAX_SYMBOL_PERCENT = 2
 REPEAT_WINDOW = 5
 SYMBOL_BYTES = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -26,14 +27,15 @@ def judge_quality(
     documents: DataFrame,
     model: KneserNeyModel | None = None,
     fence: float = 6.0,
-    min_ratio: float = 1.25,
+    min_ratio: float = 2.0,
     steady_words: int = 200,
 ) -> DataFrame:
     """Each document's statistics, perplexity, perplexity band and verdict ``kept``.
 
     ``base_failed`` marks documents of under 10 words, or with over a fifth of their words in
     repeated five-word windows. The others are kept if their perplexity lies between
-    ``min_perplexity`` and ``max_perplexity``. By default the model is trained on the documents.
+    ``min_perplexity`` and ``max_perplexity``. By default the model learns from all documents that
+    are prose, with at most 2% symbols: having learned markup, it would find markup ordinary.
 
     A language's band lies around the median log perplexity of its documents that pass the base
     rules. It reaches ``fence`` interquartile ranges to either side, and at least a factor of
@@ -44,7 +46,9 @@ def judge_quality(
     Texts are read whole, every row gets a result, repeated or with a null id, and no rows give no
     rows. Other columns are ignored.
     """
-    model = model or train_kneser_ney(documents)
+    n_symbols = F.regexp_count(text_of(), F.lit(f"[{SYMBOL_BYTES.decode()}]"))
+    is_prose = 100 * n_symbols.cast("long") / MAX_SYMBOL_PERCENT <= F.octet_length(text_of())
+    model = model or train_kneser_ney(documents.where(is_prose))
     keyed = documents.select(document_key("lang"), F.xxhash64("lang").alias("language"), "text")
     n_words = F.col("n_words")
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words

@@ -95,6 +95,12 @@ def test_each_language_has_an_upper_and_a_lower_bound(spark):
     assert not too_high.base_failed and too_high.perplexity > too_high.max_perplexity
 
 
+def test_markup_is_rejected_even_where_it_is_common(spark):
+    texts = [prose(n, 200).replace(" ", " | " if n % 6 == 0 else " ") for n in range(60)]
+    kept = keep_quality(documents(spark, texts)).select("doc_id")
+    assert rows(kept) == [(n,) for n in range(60) if n % 6]
+
+
 def test_the_filter_keeps_odd_rows_and_all_columns(spark):
     good = [(1, prose(1, 99), "xx")] * 2 + [(None, prose(2, 99), None), (3, prose(3, 99), "xx")]
     given = spark.createDataFrame([*good, (3, None, "xx"), (None, "short", "yy")], DOCUMENTS)
