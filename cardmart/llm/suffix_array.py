@@ -14,9 +14,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     Suffixes are compared as far as a pattern can reach: for ``depth`` bytes, or to a separator.
     Each pass orders those that are still tied by their next eight bytes.
     """
-    padded = np.concatenate([text, np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(text), ">u8", padded, strides=(1,))
-    separators = np.flatnonzero(text == SEPARATOR)
+    eights, separators = _eights(text), np.flatnonzero(text == SEPARATOR)
     reach = np.repeat(separators, np.diff(separators, prepend=-1)) - np.arange(len(text))
 
     suffixes, tied, tie = np.arange(len(text)), np.arange(len(text)), np.zeros(len(text), np.int8)
@@ -34,21 +32,28 @@ def occurrences(
     text: np.ndarray, patterns: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pattern and the position of each match. A pattern is the first bytes of its row."""
-    suffixes = suffix_array(text, patterns.shape[1])
+    suffixes, eights = suffix_array(text, patterns.shape[1]), _eights(text)
     first, end = np.zeros(len(patterns), np.int64), np.where(lengths > 0, len(text), 0)
+    padded = np.pad(patterns, [(0, 0), (0, -patterns.shape[1] % 8)])
+    is_inside = np.arange(padded.shape[1]) < lengths[:, None]
+    lowest, highest = (np.where(is_inside, padded, fill).view(">u8") for fill in (0x00, 0xFF))
 
-    def bisect(searching: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
+    def bisect(searching: np.ndarray, step: int, wanted: np.ndarray) -> np.ndarray:
         low, high = first[searching], end[searching]
         while len(unsettled := np.flatnonzero(low < high)):
             middle = (low[unsettled] + high[unsettled]) // 2
-            is_less = text[suffixes[middle] + depth] < wanted[unsettled]
+            is_less = eights[suffixes[middle] + 8 * step] < wanted[unsettled]
             low[unsettled[is_less]] = middle[is_less] + 1
             high[unsettled[~is_less]] = middle[~is_less]
         return low
 
-    for depth in range(patterns.shape[1]):
-        searching = np.flatnonzero((lengths > depth) & (first < end))
-        byte = patterns[searching, depth].astype(np.int16)
-        narrowed = bisect(searching, depth, byte), bisect(searching, depth, byte + 1)
-        first[searching], end[searching] = narrowed
+    for step in range(lowest.shape[1]):
+        searching = np.flatnonzero((lengths > 8 * step) & (first < end))
+        bounds = lowest[searching, step], highest[searching, step] + 1
+        first[searching], end[searching] = [bisect(searching, step, bound) for bound in bounds]
     return owners_of(end - first), suffixes[ranges(first, end - first)]
+
+
+def _eights(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as a number that sorts as they do."""
+    return np.ndarray(len(text), ">u8", np.pad(text, (0, 8)), strides=(1,))

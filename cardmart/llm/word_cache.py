@@ -1,18 +1,21 @@
-"""Tokenising each distinct word of a task only once."""
+"""Tokenising a word once and looking it up when it comes again."""
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from cardmart.llm.words import binary_array
+from cardmart.llm.words import binary_array, hash_spans
 
-MAX_CACHE_BYTES = 32 << 20
+SLOTS = 1 << 21
+MAX_STORED_BYTES = 48 << 20
 
 
 class WordCache:
-    """Remembers what ``encode_words`` made of words, and starts afresh when it is full."""
+    """Remembers what ``encode_words`` made of words, by their 64-bit hashes.
+
+    A new word takes over its slot from an older one, and a full cache starts afresh.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
         self._encode_words = encode_words
@@ -20,25 +23,26 @@ class WordCache:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         """The ids of each text, given a mark on every byte before which no token can reach."""
-        if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+        if self._ids.nbytes > MAX_STORED_BYTES:
             self._forget()
         cuts = np.append(cuts, True)
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
-        words = binary_array(data, bounds).dictionary_encode()
-
-        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            places[new] = len(self._words) + np.arange(len(new))
-            new_words = words.dictionary.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
-            self._words = pa.concat_arrays([self._words, new_words])
-
-        ids = self._ids.take(places[words.indices.to_numpy()])
+        hashes = hash_spans(data, bounds[:-1], np.diff(bounds)).view(np.int64)
+        stored, places = self._slots.take(hashes & (SLOTS - 1), axis=0).T
+
+        if len(missed := np.flatnonzero((stored != hashes) | (places < 0))):
+            new, which = np.unique(hashes[missed], return_inverse=True)
+            example = np.empty(len(new), np.int64)
+            example[which], places[missed] = missed, len(self._ids) + which
+            self._slots[new & (SLOTS - 1)] = np.stack([new, places[example]], axis=1)
+            new_ids = self._encode_words(binary_array(data, bounds).take(example))
+            self._ids = pa.concat_arrays([self._ids, new_ids])
+
+        ids = self._ids.take(places)
         text_offsets = ids.offsets.take(np.searchsorted(bounds, offsets))
         return pa.ListArray.from_arrays(text_offsets, ids.values)
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
+        self._slots = np.full((SLOTS, 2), -1, np.int64)
         self._ids = pa.array([], pa.list_(pa.int32()))
