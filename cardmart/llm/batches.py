@@ -51,7 +51,9 @@ def batch_maker(schema: str) -> Callable[..., pa.RecordBatch]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def make(*columns) -> pa.RecordBatch:
-        typed = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
+        typed = [
+            pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)
+        ]
         return pa.RecordBatch.from_arrays(typed, schema=fields)
 
     return make

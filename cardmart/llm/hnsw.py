@@ -47,7 +47,7 @@ class Graph:
         return np.concatenate([links.ravel() for links in self.layers])
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``beam`` nearest nodes found for each query, unordered, and their squared distances."""
+        """The ``beam`` nearest nodes found per query, unordered, with squared distances."""
         return self._walk(self.layers[-1], queries, self._descend(queries, self.layers[:-1]), beam)
 
     def _descend(self, queries: np.ndarray, layers: list[np.ndarray]) -> np.ndarray:

@@ -65,18 +65,15 @@ def train_kneser_ney(documents: DataFrame, order: int = 4) -> KneserNeyModel:
     context = F.shiftright(entry, 8)
     # At most one row for each symbol.
     siblings = Window.partitionBy("language", context)
-    total = F.sum("count").over(siblings)
+    total, freed = F.sum("count").over(siblings), F.sum(discount).over(siblings)
     is_first = F.col("gram") == F.min("gram").over(siblings)
+    of_gram = {"entry": entry, "value": (F.col("count") - discount) / total}
+    of_context = {"entry": -context, "value": F.when(is_first, freed / total)}
     slot = F.pmod(F.hash("language", context % SYMBOLS), F.lit(SLOTS))
     estimated = look_up(counts, _discounts(counts), ["language", "level"]).select(
         F.when(F.col("level") == 1, UNIGRAM_SLOT).otherwise(slot).alias("slot"),
         "language",
-        rows_of(
-            [
-                {"entry": entry, "value": (F.col("count") - discount) / total},
-                {"entry": -context, "value": F.when(is_first, F.sum(discount).over(siblings) / total)},
-            ]
-        ).alias("entries"),
+        rows_of([of_gram, of_context]).alias("entries"),
     )
     table = estimated.select("slot", "language", F.inline("entries")).dropna(subset="value")
     return KneserNeyModel(stage(table), order)

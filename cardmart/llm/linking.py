@@ -34,7 +34,9 @@ def spanning_links(
     ``details`` has one row per ``node``, with the columns that the matcher reads.
     """
     groups = members.groupBy("group").agg(
-        F.min("node").alias("first"), _blocks_for(F.col("size"), block_size), F.count("*").alias("n")
+        F.min("node").alias("first"),
+        _blocks_for(F.col("size"), block_size).alias("blocks"),
+        F.count("*").alias("n"),
     )
     groups = stage(groups.where("n > 1").drop("n"))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -57,7 +59,7 @@ def spanning_links(
 
 
 def _blocks_for(size: Column, block_size: int) -> Column:
-    return F.ceil(F.sum(size) / block_size).alias("blocks")
+    return F.ceil(F.sum(size) / block_size)
 
 
 def _block_among(blocks: Column) -> Column:
@@ -106,7 +108,9 @@ def _connect(tile: pa.RecordBatch, matcher: Matcher) -> np.ndarray:
     return labels
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _whole_groups(
+    batches: Iterator[pa.RecordBatch], key: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """The rows of each key together, from batches that are sorted by it."""
 
     def parts() -> Iterator[tuple[list, pa.RecordBatch]]:

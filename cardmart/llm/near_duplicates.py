@@ -53,7 +53,9 @@ class Similarity:
         return self.slots * self.threshold - STANDARD_ERRORS * error
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """For every row: ``doc_id``, ``class_id`` and ``class_size``.
 
     A class is what chains of near duplicates connect, and is named by its lowest ``doc_id``.
@@ -72,7 +74,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each of the ``near_duplicate_classes``, that of the lowest id, with all columns."""
+    """Of each of the ``near_duplicate_classes``, one whole row: that of the lowest id."""
     _, nodes = _sketch(documents, similarity)
     _, classes = _classify(documents, nodes, similarity)
     keyed = documents.select(document_key(), F.struct("*").alias("document"))
@@ -124,7 +126,9 @@ def _classify(
 
 def _likely_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     starts = range(1, similarity.slots + 1, similarity.band_slots)
-    buckets = [F.xxhash64(F.lit(at), F.substring("sketch", at, similarity.band_slots)) for at in starts]
+    buckets = [
+        F.xxhash64(F.lit(at), F.substring("sketch", at, similarity.band_slots)) for at in starts
+    ]
     members = nodes.select(
         F.explode(F.array(buckets)).alias("group"), "node", F.lit(BYTES_PER_DOCUMENT).alias("size")
     )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.llm.arrays import mix, offsets_of, owners_of, ranges, runs
@@ -75,7 +75,8 @@ def search_index(
     asked = blocks.join(index.shards.select("dimensions", "shard"), "dimensions")
     # Both sides get their keys from the same tables, so each needs fresh copies of them.
     graphs, asked = (_spread(side.toDF(*side.columns), meeting) for side in (graphs, asked))
-    answers = graphs.groupBy(*meeting).cogroup(asked.groupBy(*meeting)).applyInArrow(search, ANSWERS)
+    together = graphs.groupBy(*meeting).cogroup(asked.groupBy(*meeting))
+    answers = together.applyInArrow(search, ANSWERS)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     ranked = answers.select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -83,13 +84,12 @@ def search_index(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    def is_finite(value: Column) -> Column:
-        return F.abs(value) < float("inf")
-
     vector = F.col("embedding").cast("array<double>")
-    return rows.where(
-        F.col("vec_id").isNotNull() & F.forall(vector, is_finite) & F.exists(vector, lambda x: x != 0)
-    ).select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions"))
+    is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    is_nonzero = F.exists(vector, lambda value: value != 0)
+    return rows.where(F.isnotnull("vec_id") & is_finite & is_nonzero).select(
+        F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions")
+    )
 
 
 def _deal(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
@@ -100,7 +100,7 @@ def _deal(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Shuffle into a stated number of partitions, which Spark would else merge by bytes, not work."""
+    """A stated number of partitions keeps Spark from merging them by bytes instead of work."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 

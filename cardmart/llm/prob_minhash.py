@@ -83,7 +83,8 @@ class Shingles:
         theirs = ranges(self.starts[others], self.per_text[others])
         x = find(self.hashes[own], self.weights[own], self.hashes[theirs])
         shared = np.flatnonzero(x)
-        x, y, other = x[shared], self.weights[theirs[shared]], owners_of(self.per_text[others])[shared]
+        x, y = x[shared], self.weights[theirs[shared]]
+        other = owners_of(self.per_text[others])[shared]
         order = np.lexsort((x / y, other))
         x, y = x[order], y[order]
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import hash_rows, owners_of, ranges, runs, sum_lists
+from cardmart.llm.arrays import hash_rows, owners_of, runs, sum_lists
 from cardmart.llm.batches import document_key, text_of, with_computed
 from cardmart.llm.kneser_ney import KneserNeyModel, perplexities, train_kneser_ney
 from cardmart.llm.words import WHITE_SPACE, Words, is_among
@@ -72,7 +72,8 @@ def judge_quality(
 
 def keep_quality(documents: DataFrame, **settings) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
-    rejected = stage(judge_quality(documents, **settings).where("NOT kept").select("key").distinct())
+    verdicts = judge_quality(documents, **settings)
+    rejected = stage(verdicts.where("NOT kept").select("key").distinct())
     keyed = documents.select(document_key("lang"), F.struct("*").alias("document"))
     return keyed.join(rejected, "key", "left_anti").select("document.*")
 

@@ -118,7 +118,9 @@ def fit_non_negative(
             slopes = toxic_share * (scores - 1) + clean_share * scores
         else:
             slopes = -clean_share * scores
-        by_feature = np.bincount(examples.feature, slopes[examples.row] * examples.value, n_features)
+        by_feature = np.bincount(
+            examples.feature, slopes[examples.row] * examples.value, n_features
+        )
         gradient = np.append(by_feature + sparsity * toxic_share.max(), slopes.sum())
 
         mean += (1 - DECAYS[0]) * (gradient - mean)

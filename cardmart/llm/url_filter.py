@@ -143,4 +143,4 @@ def _errors_by_bucket(examples: DataFrame, model: UrlModel) -> DataFrame:
     """The gradient of the summed log loss: at most one row per bucket."""
     error = model.block_probability(F.col("features")) - F.col("blocked")
     errors = examples.select("features", (error / F.sqrt(F.size("features"))).alias("error"))
-    return errors.select(F.explode("features").alias("bucket"), "error").groupBy("bucket").sum("error")
+    return errors.withColumn("bucket", F.explode("features")).groupBy("bucket").sum("error")

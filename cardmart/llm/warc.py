@@ -23,7 +23,9 @@ log = logging.getLogger(__name__)
 
 RESPONSE, REVISIT = "response", "revisit"
 PAGE_ID_FIELD = "WARC-Page-ID"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The standard's name for a revisit whose payload equals that of an earlier record.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
@@ -121,7 +123,8 @@ def page_inventory(spans: DataFrame) -> DataFrame:
     records = stage(records)
     responses = records.where(F.col("record_type") == RESPONSE)
     originals = responses.dropDuplicates(["response_id"]).withColumnRenamed("page_id", "refers_to")
-    revisits = records.where(F.col("record_type") == REVISIT).drop("payload_bytes", "payload_digest")
+    revisits = records.where(F.col("record_type") == REVISIT)
+    revisits = revisits.drop("payload_bytes", "payload_digest")
     resolved = look_up(revisits, originals.drop("record_type"), "response_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 

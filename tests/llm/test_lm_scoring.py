@@ -20,7 +20,9 @@ def tokens_of(text) -> list[bytes]:
 
 def skewed_text(seed: int, n_words: int) -> str:
     chance = random.Random(seed)
-    return " ".join(f"{chance.choice('wW')}{int(chance.paretovariate(0.5))}" for _ in range(n_words))
+    return " ".join(
+        f"{chance.choice('wW')}{int(chance.paretovariate(0.5))}" for _ in range(n_words)
+    )
 
 
 class PlainKatz:

@@ -19,7 +19,8 @@ def statistics_by_brute_force(text) -> tuple:
     times = Counter(windows)
     covered = {at + k for at, window in enumerate(windows) if times[window] > 1 for k in range(5)}
     symbols = re.findall("[#*$%&|<>]", text or "")
-    return len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(covered)
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), len(symbols), repeated_lines, len(covered)
 
 
 class PlainKneserNey:

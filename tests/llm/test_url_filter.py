@@ -50,11 +50,15 @@ def test_the_model_judges_unseen_urls_by_host_and_path(spark, model):
 
 def test_odd_urls_get_a_verdict_and_rules_overrule_the_model(spark, model):
     urls = [*CASES, None, "http://casino-x.org/pills/", "http://a.net/" + "x" * 50_000]
-    rows = spark.createDataFrame([(url, 1, 2) for url in urls], "url string, host int, features int")
+    rows = spark.createDataFrame(
+        [(url, 1, 2) for url in urls], "url string, host int, features int"
+    )
     judged = judge_urls(rows, URL_RULES, model)
     found = judged.collect()
     assert [row.url for row in found] == urls and {row.features for row in found} == {2}
-    assert all(row.verdict in ("allow", "block") and 0 <= row.block_probability <= 1 for row in found)
+    assert all(
+        row.verdict in ("allow", "block") and 0 <= row.block_probability <= 1 for row in found
+    )
     assert found[-2].block_probability > 0.5 and found[-2].verdict == "allow"
     assert not any(step in physical_plan(judged) for step in ("Exchange", "Python", "Arrow"))
 

@@ -58,7 +58,8 @@ def test_other_writers_habits_are_read_and_bombs_are_not():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
     record = (
         b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2024\r\n"
-        b"Note: two\r\n\tlines\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+        b"Note: two\r\n\tlines\r\n"
+        b"WARC-Block-Digest: sha1:%s\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     ) % digest
     bomb = record_bytes(FIELDS, bytes(50_000), compress=True)
     spans = spans_of(bomb + gzip.compress(record * 2), limit=10_000)
