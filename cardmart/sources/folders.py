@@ -1,10 +1,16 @@
 """A folder on any file system that the Spark session can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path for Spark's readers, which would take brackets, braces and stars for a pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 class Folder:
     """Listing and small text files, through the session's Hadoop configuration."""
 
@@ -26,6 +32,9 @@ class Folder:
     def exists(self) -> bool:
         return self.files.exists(self.path)
 
+    def holds(self, name: str) -> bool:
+        return self.files.exists(self._new_path(self.path, name))
+
     def create(self) -> None:
         self.files.mkdirs(self.path)
 

@@ -9,6 +9,7 @@ is read in splits by many tasks, and its lines are numbered from the sizes of th
 Both ways give *data lines*: ``source_file``, ``line_no``, the ``line`` and its file's ``layout``.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +25,7 @@ from cardmart.functions.text import null_if_marker
 from cardmart.model import LINE_KEY, RAW_FIELDS, RAW_HEADERS
 from cardmart.operators.joins import look_up
 from cardmart.session import built_once
-from cardmart.sources.folders import Folder
+from cardmart.sources.folders import Folder, literal_path
 from cardmart.sources.scratch import stage
 
 WHOLE_FILE_BYTES = 4 * 1024 * 1024
@@ -37,23 +38,47 @@ DEFECTS = (BAD_ENCODING, TOO_MANY_FIELDS)
 BYTES_AS_TEXT = "ISO-8859-1"
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
+PATH_STEP = "/[^/]"
+FILE_OPTIONS = {
+    "pathGlobFilter": STATEMENT_GLOB,
+    # Otherwise Spark takes a subfolder such as year=2023 for a partition and reads nothing else.
+    "recursiveFileLookup": "true",
+    # The default local file system cannot open a name with a colon: it looks for a checksum file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_statements(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """Every data line of the folder's statements, as ``bind_fields`` describes it."""
+    return bind_fields(data_lines(spark, folder, whole_file_bytes))
+
+
+def data_lines(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The data lines of the statements directly in the folder. Fails if there is no such file."""
     if not Folder(spark, folder).exists():
         raise NoStatementsError(f"There is no folder {folder}")
-    files = _whole_files(spark, folder)
+    files = whole_files(spark, folder)
     largest = files.agg(F.max("length")).first()[0]
-    if largest is None and not files.inputFiles():
+    # A file of no bytes gives no row, but is a statement all the same.
+    if largest is None and _depth_inside(spark, folder) not in map(_depth, files.inputFiles()):
         raise NoStatementsError(f"No file in {folder} matches {STATEMENT_GLOB}")
 
     lines = lines_of_whole_files(files.where(F.col("length") <= whole_file_bytes))
     if largest is not None and largest > whole_file_bytes:
-        splits = read_splits(spark.read, folder, larger_than=whole_file_bytes)
-        lines = lines.unionByName(lines_of_splits(spark, splits))
-    return bind_fields(lines)
+        is_large = F.col("_metadata.file_size") > whole_file_bytes
+        lines = lines.unionByName(lines_of_splits(spark, read_splits(spark.read, folder, is_large)))
+    return lines
+
+
+def whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name``, ``length`` and ``content`` of the folder's statements that have bytes."""
+    files = _statement_files(spark.read.format("binaryFile"), folder)
+    return files.select(plain_file_name().alias("file_name"), "length", "content")
 
 
 def readable_lines(lines: DataFrame) -> DataFrame:
@@ -72,12 +97,15 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_splits(
-    reader: DataFrameReader | DataStreamReader, folder: str, larger_than: int = 0
+    reader: DataFrameReader | DataStreamReader, folder: str, only: Column | None = None
 ) -> DataFrame:
-    """The text lines of the folder's statements in file order, each with its file and split."""
-    text = reader.options(lineSep="\n", pathGlobFilter=STATEMENT_GLOB).text(folder)
-    return text.where(F.col("_metadata.file_size") > larger_than).select(
-        _plain_file_name().alias("source_file"),
+    """The text lines of the folder's statements in file order, each with its file and split.
+
+    ``only`` is a condition on ``_metadata``. The files that fail it are not opened.
+    """
+    text = _statement_files(reader.format("text").option("lineSep", "\n"), folder)
+    return (text if only is None else text.where(only)).select(
+        plain_file_name().alias("source_file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("line"),
     )
@@ -168,9 +196,23 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     return compiled_apart(bound)
 
 
-def _whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", STATEMENT_GLOB).load(folder)
-    return files.select(_plain_file_name().alias("file_name"), "length", "content")
+def plain_file_name() -> Column:
+    """Spark percent-encodes file names but leaves a plus sign, which decoding would blank."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _statement_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.options(**FILE_OPTIONS).load(literal_path(folder))
+    depth = F.regexp_count("_metadata.file_path", F.lit(PATH_STEP))
+    return files.where(depth == _depth_inside(files.sparkSession, folder))
+
+
+def _depth_inside(spark: SparkSession, folder: str) -> int:
+    return _depth(Folder(spark, folder).location) + 1
+
+
+def _depth(path: str) -> int:
+    return len(re.findall(PATH_STEP, path))
 
 
 @built_once
@@ -199,8 +241,3 @@ def _layout(header: Column) -> Column:
     )
     layout = F.struct(F.size(names).alias("width"), positions.alias("positions"))
     return F.when(F.is_valid_utf8(text), layout)
-
-
-def _plain_file_name() -> Column:
-    """Spark percent-encodes file names but leaves a plus sign, which decoding would blank."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -8,7 +8,6 @@ from cardmart.model import (
     DIM_DATE,
     DIM_MERCHANT,
     FACT,
-    LINE_KEY,
     RAW_FIELDS,
     Star,
 )
@@ -43,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement lines that are still to be loaded, split into fields but not cleaned."""
-    return _use_every_core(read_table(spark, data_dir, "statement_lines"), *LINE_KEY)
+    return read_table(spark, data_dir, "statement_lines")
 
 
 def read_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def read_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived landing folder: one row of name and bytes per file."""
-    return _use_every_core(read_table(spark, data_dir, "statement_files"), "file_name")
+    return read_table(spark, data_dir, "statement_files")
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
@@ -65,9 +64,3 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
         lambda table: read_table(spark, data_dir, WAREHOUSE_TABLES[table]),
         stored_as=WAREHOUSE_TABLES,
     )
-
-
-def _use_every_core(rows: DataFrame, *key: str) -> DataFrame:
-    """Spread a table with too few splits to keep half of the cores busy; leave any other alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() * 2 < cores else rows

@@ -70,6 +70,24 @@ def test_a_folder_without_statements_is_an_error(spark, tmp_path):
             read_statements(spark, folder)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 2000])
+def test_exactly_the_folders_own_statements_are_read(spark, tmp_path, whole_file_bytes):
+    names = ["Fatura_2024-03-20 10:15.csv", "Fatura_a.csv", "Fatura_{b}[1].csv"]
+    folder = tmp_path / "br[1] {a,b}*"
+    write_files(folder, dict.fromkeys(names, csv_file(csv_line())))
+    for other in (folder / "year=2023", folder / "old", tmp_path / "br1 a"):
+        write_files(other, {"Fatura_old.csv": csv_file(csv_line())})
+    lines = read_statements(spark, f"{folder}/", whole_file_bytes)
+    assert rows(lines.select("source_file")) == [(name,) for name in names]
+
+
+@pytest.mark.parametrize("subfolder", ["year=2023", "old"])
+def test_statements_in_a_subfolder_alone_are_an_error(spark, tmp_path, subfolder):
+    write_files(tmp_path / subfolder, {statement(): csv_file(csv_line())})
+    with pytest.raises(NoStatementsError):
+        read_statements(spark, str(tmp_path))
+
+
 def test_an_empty_statement_is_not_an_error(spark, tmp_path):
     assert read_statements(spark, write_files(tmp_path, {statement(): b""})).isEmpty()
 
