@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.rows import leader
 from cardmart.model import Star
-from cardmart.operators.joins import look_up, stack
+from cardmart.operators.joins import join_spread, look_up, stack
 from cardmart.operators.running import number_rows, running_sum, with_running
 from cardmart.operators.spending import card_debits
 from cardmart.session import shuffle_partitions
@@ -43,17 +43,19 @@ def recommend_merchants(
     reach = visits.groupBy("merchant_id").count()
     ranked = number_rows(reach, [F.desc("count"), "merchant_id"], "rank", after=-well_known)
     candidates = ranked.where(F.col("rank") > 0).drop("count")
-    visits = stage(visits.join(candidates, "merchant_id", "left"))
+    visits = stage(join_spread(visits, candidates, ["merchant_id"], ["card_id"], "left"))
     local_visits = visits.where(F.isnotnull("rank"))
 
     cards = visits.groupBy("card_id").agg(F.count("rank").alias("used"))
     cards = stage(cards.join(_communities(local_visits), "card_id", "left"))
-    lists = _ranked_lists(local_visits.join(cards, "card_id"), candidates)
+    lists = stage(_ranked_lists(local_visits.join(cards, "card_id"), candidates))
 
     # The first `count` merchants that a card has not used lie within a list's first used + count.
+    lengths = lists.groupBy("community").agg(F.count("*").alias("listed"))
+    cards = join_spread(cards, lengths, ["community"], ["card_id"], "left")
+    places = stage(_places(cards, F.col("used") + count))
     offers = (
-        _places(cards, F.col("used") + count)
-        .join(lists, ["community", "place"])
+        join_spread(places, lists, ["community", "place"], by=["card_id"])
         .join(visits, ["card_id", "merchant_id"], "left_anti")
         .groupBy("card_id", "merchant_id")
         .agg(F.max("score").alias("score"))
@@ -96,13 +98,16 @@ def _ranked_lists(visits: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _places(cards: DataFrame, depth: Column) -> DataFrame:
-    """The places from 1 to ``depth`` in each card's two lists. Blocks spread a deep search."""
+    """The places from 1 to ``depth`` in each card's own list and, if that is shorter, everyone's.
+
+    Blocks spread a deep search over tasks.
+    """
     last = F.least(F.col("first") + PLACES_PER_BLOCK - 1, depth)
-    places = (
+    fallback = F.when(F.zeroifnull("listed") < depth, EVERYONE)
+    return (
         cards.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
         .repartition(shuffle_partitions(cards.sparkSession), "card_id", "first")
         .withColumn("place", F.explode(F.sequence("first", last)))
-        .withColumn("community", F.explode(F.array("community", F.lit(EVERYONE))))
+        .withColumn("community", F.explode(F.array_compact(F.array("community", fallback))))
+        .select("card_id", "community", "place")
     )
-    # Spark would size the places by the cards they come from, and might broadcast them.
-    return places.select("card_id", "community", "place").hint("merge")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.money import grand_total, is_credit, is_foreign, total
 from cardmart.functions.text import upper
-from cardmart.model import CHARGE
-from cardmart.operators.joins import look_up
+from cardmart.model import CHARGE, LINE_KEY
+from cardmart.operators.joins import join_spread
 from cardmart.operators.running import number_rows
 from cardmart.sources.scratch import stage
 
@@ -17,8 +17,9 @@ def except_statements(lines: DataFrame, known: DataFrame) -> DataFrame:
     The names in both are found first. They are usually few enough for Spark to broadcast, and the
     lines are then not shuffled however long the history is.
     """
-    names, known_names = (rows.select("source_file").distinct() for rows in (lines, known))
-    return lines.join(stage(names.join(known_names, "source_file")), "source_file", "left_anti")
+    names = stage(lines.select("source_file").distinct())
+    in_both = known.select("source_file").join(names, "source_file", "left_semi").distinct()
+    return lines.join(stage(in_both), "source_file", "left_anti")
 
 
 def dedup_across_statements(lines: DataFrame) -> DataFrame:
@@ -27,13 +28,16 @@ def dedup_across_statements(lines: DataFrame) -> DataFrame:
     Identical lines within that statement are separate purchases, and all stay. The lines are read
     twice, so stage them first if they are costly to compute.
     """
-    shown_again = (
+    first_of_several = F.nullif(F.min("source_file"), F.max("source_file"))
+    repeated = stage(
         lines.groupBy(*CHARGE)
-        .agg(F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"))
-        .where(F.col("first_file") != F.col("last_file"))
+        .agg(F.count("*").alias("n"), first_of_several.alias("first_file"))
+        .where(F.col("n") > 1)
     )
+    shown_again = repeated.dropna(subset="first_file").drop("n")
+    marked = join_spread(lines, shown_again, CHARGE, LINE_KEY, "left", counts=repeated)
     in_first_file = F.isnull("first_file") | (F.col("source_file") == F.col("first_file"))
-    return look_up(lines, shown_again, CHARGE, "left").where(in_first_file).select(lines.columns)
+    return marked.where(in_first_file).select(lines.columns)
 
 
 def merge_foreign_tax_lines(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.rows import computed_once
+from cardmart.session import shuffle_partitions
 
 
 def look_up(
@@ -24,6 +26,62 @@ def look_up(
     return rows.join(summary.select(copied_key, *figures), key, how)
 
 
+def join_spread(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join many rows to a summary, dealing the rows of each hot key out over several tasks.
+
+    The columns ``by`` tell a key's rows apart. Only the summary rows of hot keys are repeated, once
+    for each task. Hot keys are found by counting the rows, unless ``counts`` has each key's ``n``.
+    """
+    counts = count_keys(rows, on) if counts is None else counts
+    return join_salted(rows, summary, on, by, how, salts_for(counts, on))
+
+
+def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key once, with the number ``n`` of its rows."""
+    return rows.groupBy(*key).agg(F.count("*").alias("n"))
+
+
+def salts_for(counts: DataFrame, key: Sequence[str]) -> Column:
+    """Over how many tasks a row's key is to be spread, given the number ``n`` of each key's rows.
+
+    With p shuffle partitions, the p commonest keys share p tasks by their counts. No other key can
+    have more than one partition's share of the rows.
+    """
+    partitions, key_hash = shuffle_partitions(counts.sparkSession), f"xxhash64({', '.join(key)})"
+    commonest = counts.select(F.expr(key_hash), "n").orderBy(F.desc("n")).take(partitions)
+    total = sum(n for _, n in commonest)
+    by_salts = defaultdict(list)
+    for hashed, n in commonest:
+        if n * partitions > total:
+            by_salts[2 ** (n * partitions // total).bit_length()].append(f"{hashed}L")
+    options = (
+        F.when(F.expr(f"{key_hash} IN ({', '.join(hashes)})"), salts)
+        for salts, hashes in by_salts.items()
+    )
+    return F.coalesce(*options, F.lit(1))
+
+
+def join_salted(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: Sequence[str],
+    by: Sequence[str],
+    how: str,
+    salts: Column,
+) -> DataFrame:
+    """The join of ``join_spread``, for keys whose ``salts_for`` are known."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*by), salts))
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.statement_names import statement_month
 from cardmart.model import CHARGE, LINE_KEY, RAW_FIELDS, TOTAL
 from cardmart.operators.cleaning import clean_transactions
-from cardmart.operators.joins import look_up, stack
+from cardmart.operators.joins import join_spread, look_up, stack
 from cardmart.sources.scratch import scratch_scope, stage
 from cardmart.sources.store import Store
 
@@ -51,9 +51,9 @@ def apply_reissues(reissued: DataFrame, store: Store) -> DataFrame:
 
 def latest_revisions(reissued: DataFrame) -> DataFrame:
     """The raw lines of each statement's highest revision. A line that came twice counts once."""
-    highest = reissued.groupBy("source_file").agg(F.max("revision").alias("revision"))
-    lines = look_up(reissued, highest, ["source_file", "revision"], "left_semi")
-    return lines.select(*LINE_KEY, "revision", *RAW_FIELDS).distinct()
+    lines = stage(reissued.select(*LINE_KEY, "revision", *RAW_FIELDS).distinct())
+    highest = lines.groupBy("source_file").agg(F.max("revision").alias("revision"))
+    return join_spread(lines, highest, ["source_file", "revision"], ["line_no"], "left_semi")
 
 
 def reissue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def reissue_changes(raw: DataFrame, reissued: DataFrame) -> DataFrame:
     amount shows as one charge removed and one added. ``delta`` is the effect on the bill.
     """
     corrected = reissued.select("source_file").distinct()
-    first_issues = look_up(raw, corrected, "source_file", "left_semi")
+    first_issues = join_spread(raw, corrected, ["source_file"], ["line_no"], "left_semi")
     lines = clean_transactions(stack([first_issues, latest_revisions(reissued)]), "revision")
 
     before, after = F.col("copies_before"), F.col("copies_after")
