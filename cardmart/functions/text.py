@@ -47,5 +47,6 @@ def fold(text: Column) -> Column:
 
 
 def words(folded: Column) -> Column:
-    """The distinct runs of letters in a folded text, sorted."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(folded, F.lit("[A-Z]+"), 0)))
+    """The distinct words and numbers in a folded text, sorted. ``C&A`` is one word."""
+    pattern = r"\p{L}[\p{L}\p{M}&]*|\p{N}+"
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(folded, F.lit(pattern), 0)))

@@ -7,7 +7,7 @@ legal forms, marketplaces and payment processors. Those words are learned from t
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.rows import leader
@@ -24,7 +24,8 @@ from cardmart.sources.scratch import stage
 MIN_UNIQUE_COMPANIONS = 3
 # ...and in at least this share of its names. A chain's name stands beside common words instead.
 MIN_UNIQUE_SHARE = 0.3
-MIN_WORD_LETTERS = 3
+# Among shorter words, one letter of difference is no sign of a typo.
+MIN_TYPO_LETTERS = 4
 
 MIN_SHARED_CARDS = 2
 MIN_SHARED_SHARE = 0.2
@@ -53,20 +54,27 @@ def _with_cores(merchants: DataFrame) -> DataFrame:
     worded = merchants.withColumn("words", words(fold(F.col("merchant"))))
     wordings = stage(worded.groupBy("words").agg(F.min("merchant_id").alias("wording")))
     uses = wordings.select("wording", F.explode("words").alias("key"))
-    uses = uses.where(F.length("key") >= MIN_WORD_LETTERS)
+    # A number beside a name is a branch or an order. It is the name only if nothing else is.
+    names = F.collect_list(F.when(~_is_number(), F.col("key")))
+    core = F.when(F.size(names) > 0, names).otherwise(F.collect_list("key"))
     cores = (
         uses.join(_generic_words(uses), "key", "left_anti")
         .groupBy("wording")
-        .agg(F.array_join(F.sort_array(F.collect_list("key")), " ").alias("core"))
+        .agg(F.array_join(F.sort_array(core), " ").alias("core"))
     )
     described = wordings.where(F.size("words") > 0).join(cores, "wording", "left")
     return stage(worded.join(described, "words", "left").drop("words"))
 
 
+def _is_number() -> Column:
+    return F.col("key").rlike(r"\A\p{N}")
+
+
 def _generic_words(uses: DataFrame) -> DataFrame:
     """The generic words, and their misspellings, which would otherwise pass for rare names."""
     unique = (
-        uses.groupBy("key")
+        uses.where(~_is_number())
+        .groupBy("key")
         .agg(F.count("*").alias("wordings"), F.min("wording").alias("wording"))
         .where(F.col("wordings") == 1)
         .select("wording", F.lit(True).alias("has_unique_word"))
@@ -80,7 +88,7 @@ def _generic_words(uses: DataFrame) -> DataFrame:
         .withColumn("id", F.xxhash64("key"))
     )
     misspelt = (
-        one_typo_apart(vocabulary, MIN_WORD_LETTERS)
+        one_typo_apart(vocabulary.where(~_is_number()), MIN_TYPO_LETTERS)
         .where(F.col("a.is_generic") != F.col("b.is_generic"))
         .select(F.explode(F.array("a.key", "b.key")).alias("key"))
     )

@@ -81,7 +81,7 @@ def one_typo_apart(keys: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame
 
     Each key is listed whole and with each letter left out in turn. Two keys are one edit apart if
     they agree after leaving out the same position, or if one agrees with the other left whole.
-    At most 26 keys share a variant and position, so popular words make no large bucket.
+    Only one key per letter can share a variant and position, so no bucket is large.
     """
     keys = keys.where(F.length("key") >= min_letters)
     gap = F.col("gap")

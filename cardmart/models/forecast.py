@@ -17,8 +17,6 @@ HORIZON_MONTHS = 3
 BASELINE_MONTHS = 12
 # Each month weighs this much of the one after it.
 DISCOUNT = 0.8
-TREND_MONTHS = 36
-MIN_TREND_MONTHS = 6
 NEIGHBOUR_MONTHS = 2
 FREAK_FACTOR = 1.5
 
@@ -46,7 +44,7 @@ def forecast_category_spend(
     history = monthly.withColumn("age", months_apart(origin, "month_start")).where(age >= 0)
 
     # One row per month.
-    totals = dict(history.where(age < TREND_MONTHS).groupBy(age).agg(F.sum("cents")).collect())
+    totals = dict(history.groupBy(age).agg(F.sum("cents")).collect())
     projected = F.lit(_project(totals, horizon))
     share = F.sum(F.col("cents") * F.get(F.lit(_share_weights(totals)), age))
     last_year = F.sum(F.when(age < BASELINE_MONTHS, F.col("cents")).otherwise(0))
@@ -73,14 +71,22 @@ def _project(totals: dict[int, int], horizon: int) -> list[float]:
     """The next months' totals, on a discounted least-squares line through the totals by age.
 
     A freak month, such as one with a single huge statement, counts as its neighbours' median.
+    The slope is damped by how far the months bear it out, so a short or noisy history gives a
+    nearly level line.
     """
     ages = np.arange(max(totals, default=0) + 1)
     values = np.array([totals.get(age, 0) for age in ages], dtype=float)
     usual = np.array([np.median(values[abs(ages - age) <= NEIGHBOUR_MONTHS]) for age in ages])
     is_freak = np.maximum(values, usual) > FREAK_FACTOR * np.minimum(values, usual)
-    degree = 1 if len(ages) >= MIN_TREND_MONTHS else 0
-    line = np.polyfit(-ages, np.where(is_freak, usual, values), degree, w=np.sqrt(DISCOUNT**ages))
-    return np.polyval(line, np.arange(1, horizon + 1)).clip(min=0).tolist()
+    values, weights = np.where(is_freak, usual, values), DISCOUNT**ages
+
+    mean_age, level = np.average([ages, values], axis=1, weights=weights)
+    months, changes = (mean_age - ages) * np.sqrt(weights), (values - level) * np.sqrt(weights)
+    [slope], *_ = np.linalg.lstsq(months[:, None], changes)
+    evidence = max(len(ages) - 2, 0) * np.sum((slope * months) ** 2)
+    noise = np.sum((changes - slope * months) ** 2) + np.finfo(float).tiny
+    ahead = mean_age + np.arange(1, horizon + 1)
+    return (level + slope * evidence / (evidence + noise) * ahead).clip(min=0).tolist()
 
 
 def _share_weights(totals: dict[int, int]) -> list[float]:
@@ -88,5 +94,5 @@ def _share_weights(totals: dict[int, int]) -> list[float]:
     discounts = sum(DISCOUNT**age for age in sorted(totals))
     return [
         DISCOUNT**age / discounts / totals[age] if age in totals else 0.0
-        for age in range(TREND_MONTHS)
+        for age in range(max(totals, default=0) + 1)
     ]

@@ -14,22 +14,29 @@ from cardmart.sources.scratch import stage
 
 # A card has fallen out of use if it has no debit from this to that many months later.
 OUTCOME_MONTHS = (2, 3)
-TRAINING_MONTHS = 12
 REGULARIZATION = 0.001
 DAYS_PER_MONTH = 30.4
 # A card is taken to have been open this long before its first purchase.
 GRACE_DAYS = 7
 
 
-def predict_card_inactivity(star: Star, month: date) -> DataFrame:
+def predict_card_inactivity(
+    star: Star, month: date, training_months: int | None = None
+) -> DataFrame:
     """For each card used in ``month``, the ``risk`` that it falls out of use, and whether it did.
 
     A logistic regression learns from earlier months, and only from those whose outcome was known
     by the end of ``month``. Later debits decide ``inactive`` and have no effect on the risk.
+    It learns from all such months, or only from the latest ``training_months`` if that is given.
+
+    Unless those months show both outcomes there is nothing to fit. The risk is then the chance of
+    so long a silence at the card's usual pace.
     """
     offset = F.col("offset")
     last_trained = -OUTCOME_MONTHS[1]
-    is_example = offset.between(last_trained - TRAINING_MONTHS + 1, last_trained)
+    is_example = offset <= last_trained
+    if training_months is not None:
+        is_example &= offset > last_trained - training_months
     snapshots = stage(_snapshots(star, month).where(is_example | (offset == 0)))
     snapshots = snapshots.withColumn("features", array_to_vector("features"))
 
@@ -39,7 +46,6 @@ def predict_card_inactivity(star: Star, month: date) -> DataFrame:
         scored = LogisticRegression(regParam=REGULARIZATION).fit(examples).transform(scored)
         risk = vector_to_array("probability")[1]
     else:
-        # With nothing to learn from: the chance of so long a silence at the card's usual pace.
         silent_days = (OUTCOME_MONTHS[1] - OUTCOME_MONTHS[0] + 1) * DAYS_PER_MONTH
         risk = F.exp(-F.col("pace") * silent_days)
     return scored.select("card_id", "n_recent", "inactive", F.round(risk, 6).alias("risk"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.money import is_foreign
 from cardmart.model import DIMENSION_IDS, Star
-from cardmart.operators.joins import look_up
+from cardmart.operators.joins import look_up, stack
 from cardmart.operators.running import number_rows
 from cardmart.operators.spending import card_debits
 from cardmart.operators.star import with_natural_keys
@@ -25,6 +25,7 @@ MIN_SPREAD = 0.25
 EVERYDAY = 1.0
 # An innocent trip breaks the last three habits at once, so each of them counts half.
 WEIGHTS = {"amount": 1.0, "merchant": 0.5, "rhythm": 0.5, "currency": 0.5}
+DETAILS = ("txn_id", *DIMENSION_IDS, "amount_brl", "amount_usd", "installment_label")
 
 
 def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> DataFrame:
@@ -46,10 +47,9 @@ def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> Data
         "rhythm": F.zeroifnull("rhythm"),
         "currency": F.when(is_foreign(), _rarity("foreign_n", "foreign_share")).otherwise(0),
     }
-    details = ["txn_id", *DIMENSION_IDS, "amount_brl", "amount_usd", "installment_label"]
     weighted = ((surprises[habit] * WEIGHTS[habit]).alias(habit) for habit in WEIGHTS)
     score = sum(F.col(habit) for habit in WEIGHTS)
-    suspects = stage(judged.select(*details, *weighted).where(score >= min_score))
+    suspects = stage(judged.select(*DETAILS, *weighted).where(score >= min_score))
 
     strongest = F.greatest(
         *(F.struct(F.col(habit).alias("size"), F.lit(habit).alias("habit")) for habit in WEIGHTS)
@@ -58,7 +58,7 @@ def detect_suspicious_activity(star: Star, min_score: float = MIN_SCORE) -> Data
         _excuse_regular_merchants(suspects, purchases)
         .where(score >= min_score)
         .select(
-            *details,
+            *DETAILS,
             F.round(score, 3).alias("score"),
             strongest["habit"].alias("reason"),
             *(F.round(habit, 3).alias(f"{habit}_surprise") for habit in WEIGHTS),
@@ -74,12 +74,10 @@ def _purchases(star: Star) -> DataFrame:
 
     The kind is the category as a key that is never null, so that unknown categories form one too.
     """
-    whole_price = F.col("amount_brl").cast("double") * F.greatest("installment_count", F.lit(1))
-    purchases = (
-        card_debits(star)
-        .where(F.coalesce("installment_no", F.lit(1)) <= 1)
+    purchases = stage(
+        _priced_once(card_debits(star))
         .join(star.categories, "category_id", "left")
-        .withColumns({"kind": F.xxhash64("category"), "log_price": F.log(whole_price)})
+        .select(*DETAILS, "purchase_date", "log_price", F.xxhash64("category").alias("kind"))
     )
     kinds = stage(
         purchases.groupBy("kind").agg(
@@ -100,6 +98,31 @@ def _purchases(star: Star) -> DataFrame:
     return purchases.join(norms, "kind").withColumn("deviation", deviation)
 
 
+def _priced_once(charges: DataFrame) -> DataFrame:
+    """Each purchase by the lowest of its installments that is present, with its ``log_price``.
+
+    Installments repeat the purchase date, and the price is that of all of them. Monthly fees are
+    numbered alike, but their dates advance with their numbers, and each is a purchase of its own.
+    """
+    number, count = F.col("installment_no"), F.col("installment_count")
+    is_numbered = F.coalesce((count > 1) & number.isNotNull(), F.lit(False))
+    numbered = charges.where(is_numbered).withColumn("seller", F.xxhash64("merchant_id"))
+    terms = ["card_id", "seller", "installment_count"]
+    plans = numbered.groupBy(*terms, "purchase_date").agg(
+        F.min(number).alias("first_no"), (F.min(number) == F.max(number)).alias("is_lone")
+    )
+    # Fees of one series count back to the same first month.
+    month = 12 * F.year("purchase_date").cast("bigint") + F.month("purchase_date")
+    series = Window.partitionBy(*terms, month - F.col("first_no"))
+    lone_no = F.when(F.col("is_lone"), F.col("first_no"))
+    is_fee = F.col("is_lone") & (F.min(lone_no).over(series) < F.max(lone_no).over(series))
+    plans = plans.withColumn("payments", F.when(is_fee, 1).otherwise(count))
+
+    firsts = look_up(numbered, plans, [*terms, "purchase_date"]).where(number == F.col("first_no"))
+    price = F.col("amount_brl").cast("double") * F.coalesce("payments", F.lit(1))
+    return stack([charges.where(~is_numbered), firsts]).withColumn("log_price", F.log(price))
+
+
 def _spending_habits(purchases: DataFrame) -> DataFrame:
     """Per card and kind, its purchases of that kind, and sums over all of the card's purchases."""
     sums = {
