@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.audits import constraints, intake, reconciliation, validation
+from cardmart.audits import constraints, intake, profile, reconciliation, validation
 from cardmart.operators.cleaning import clean_transactions
 from cardmart.plans import quarantine
 from cardmart.sources.archive import landing_folder
@@ -77,3 +77,8 @@ def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and money of the fact that each all-transaction report misses."""
     return reconciliation.reconcile_reports(read_star(spark, data_dir))
+
+
+def profile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse column's size, nulls, distinct values, range and commonest value."""
+    return profile.profile_warehouse(read_star(spark, data_dir))

@@ -1,30 +1,30 @@
 """The control figures that are recorded after every load."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.functions.money import is_credit, is_debit, total
+from cardmart.audits.constraints import breaks_column_rules
+from cardmart.functions.money import cents, from_cents, is_credit, is_debit, total
 from cardmart.functions.rows import rows_of
-from cardmart.model import FACT, TABLES, TOTAL, Star
+from cardmart.model import DIMENSIONS, FACT, TABLES, TOTAL, Star, Table
 from cardmart.operators.joins import stack
 
+TOTAL_ITEMS = ("net", "debits", "credits")
+
 
-def row_counts(star: Star) -> DataFrame:
-    """The number of rows in each of the five tables."""
+def row_counts(star: Star, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """The number of rows in each of the tables."""
     return stack(
         star[table].agg(F.lit(star.name_of(table)).alias("table_name"), F.count("*").alias("n"))
-        for table in TABLES
+        for table in tables
     )
 
 
 def totals(facts: DataFrame) -> DataFrame:
     """Count and sum of all transactions (``net``), of the debits and of the credits; 0 if none."""
-    selections = {"net": F.lit(True), "debits": is_debit(), "credits": is_credit()}
-    figures = rows_of(
-        {"item": F.lit(item), "n": F.count_if(selected), "amount": total(where=selected)}
-        for item, selected in selections.items()
-    )
-    return facts.agg(figures.alias("figures")).select(F.inline("figures"))
+    return facts.agg(*_measures()).select(F.inline(rows_of(_total_rows())))
 
 
 def rows_per_file(facts: DataFrame) -> DataFrame:
@@ -32,14 +32,41 @@ def rows_per_file(facts: DataFrame) -> DataFrame:
     return facts.groupBy("source_file").agg(F.count("*").alias("n"))
 
 
-def validate_load(star: Star) -> DataFrame:
-    """The three sets of figures in one table, as sections ``table``, ``total`` and ``file``."""
-    sections = {
-        "table": row_counts(star).toDF("item", "n"),
-        "total": totals(star.facts),
-        "file": rows_per_file(star.facts).toDF("item", "n"),
-    }
-    return stack(rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
+def figures_per_file(facts: DataFrame) -> DataFrame:
+    """All that validation and the column rules need to know of the fact, from a single pass."""
+    n_broken = F.count_if(breaks_column_rules(FACT)).alias("n_broken")
+    return facts.groupBy("source_file").agg(*_measures(), n_broken)
+
+
+def validate_load(star: Star, per_file: DataFrame | None = None) -> DataFrame:
+    """The three sets of figures in one table, as sections ``table``, ``total`` and ``file``.
+
+    Given the stored ``figures_per_file``, the fact is not read again.
+    """
+    if per_file is None:
+        overall, files = star.facts.agg(*_measures()), rows_per_file(star.facts)
+    else:
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in per_file.columns[1:])
+        overall, files = per_file.agg(*sums), per_file.select("source_file", "net_n")
+    fact_count = {"item": F.lit(star.name_of(FACT)), "n": F.col("net_n"), "amount": F.lit(None)}
+    of_fact = [{"section": F.lit("total"), **row} for row in _total_rows()]
+    of_fact.append({"section": F.lit("table"), **fact_count})
+    return stack(
+        [
+            overall.select(F.inline(rows_of(of_fact))),
+            row_counts(star, DIMENSIONS).toDF("item", "n").withColumn("section", F.lit("table")),
+            files.toDF("item", "n").withColumn("section", F.lit("file")),
+        ]
+    )
+
+
+def add_figures(*validations: DataFrame) -> DataFrame:
+    """The ``validate_load`` of several sets of rows taken together."""
+    return (
+        stack(validations)
+        .groupBy("section", "item")
+        .agg(F.sum("n").alias("n"), F.sum("amount").cast(TOTAL).alias("amount"))
+    )
 
 
 def compare_sizes(before: Star, after: Star) -> DataFrame:
@@ -54,3 +81,18 @@ def compare_sizes(before: Star, after: Star) -> DataFrame:
         for table in TABLES
     )
     return row_counts(before).withColumnRenamed("n", "rows_before").join(loaded, "table_name")
+
+
+def _measures() -> list[Column]:
+    measures = []
+    for item, selected in zip(TOTAL_ITEMS, (F.lit(True), is_debit(), is_credit())):
+        measures.append(F.count_if(selected).alias(f"{item}_n"))
+        measures.append(F.sum(F.when(selected, cents())).alias(f"{item}_cents"))
+    return measures
+
+
+def _total_rows() -> list[dict[str, Column]]:
+    return [
+        {"item": F.lit(item), "n": F.col(f"{item}_n"), "amount": from_cents(f"{item}_cents")}
+        for item in TOTAL_ITEMS
+    ]

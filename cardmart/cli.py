@@ -1,8 +1,11 @@
 """Load credit-card statements into a warehouse and report on them."""
 
 import argparse
+import json
 import logging
+import time
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +15,15 @@ from cardmart.catalog import all_queries
 from cardmart.errors import LoadError
 from cardmart.operators.charges import dedup_across_statements, uppercase_merchants
 from cardmart.plans import load, reporting
-from cardmart.plans.database import load_database
+from cardmart.plans.database import load_database, publish_star
 from cardmart.plans.repair import merge_duplicate_members
+from cardmart.plans.run_log import read_runs
 from cardmart.session import get_session
-from cardmart.sources.database import Database
-from cardmart.sources.statements import read_statements, readable_lines
+from cardmart.sources.database import SCHEMA, Database
+from cardmart.sources.statements import read_statements
 from cardmart.sources.store import Store
 from cardmart.sources.tables import read_star
-from cardmart.sources.warehouse import open_warehouse, register_views
-from cardmart.streaming.feeds import watch_statements
+from cardmart.sources.warehouse import load_validation, open_warehouse, register_views
 from cardmart.streaming.loads import load_statement_files, loaded_files
 
 ROWS_SHOWN = 40
@@ -46,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(args: argparse.Namespace) -> DataFrame:
     """Replace a warehouse by a full load of a folder of statement files."""
     load.load_warehouse(get_session(), args.source, args.warehouse, args.strict, args.rules)
-    return _by_section(_published(args).read(load.VALIDATION))
+    return _by_section(load_validation(_published(args)))
 
 
 def _append(args: argparse.Namespace) -> DataFrame:
@@ -85,20 +88,29 @@ def _export(args: argparse.Namespace) -> DataFrame:
 
 def _database(args: argparse.Namespace) -> DataFrame:
     """Load a folder of statement files into the relational database at a JDBC URL."""
-    spark = get_session()
-    raw = readable_lines(read_statements(spark, args.source))
-    return _by_section(validate_load(load_database(raw, Database(spark, args.url))))
+    raw = read_statements(get_session(), args.source)
+    return _by_section(validate_load(load_database(raw, _connection(args), _store(args.log))))
+
+
+def _publish(args: argparse.Namespace) -> DataFrame:
+    """Move a warehouse into the relational database at a JDBC URL, which enforces its keys."""
+    star = read_star(get_session(), args.warehouse)
+    return publish_star(star, _connection(args), _store(args.log))
+
+
+def _runs(args: argparse.Namespace) -> DataFrame:
+    """Show what each load of a target read, skipped, rejected and loaded, the latest first."""
+    return read_runs(_store(args.target)).orderBy("run_no", ascending=False)
 
 
 def _watch(args: argparse.Namespace) -> DataFrame:
     """Clean and store each statement file once as it arrives in a folder."""
-    store = _store(args.target)
-    stream = load_statement_files(watch_statements(store.spark, args.source), store)
-    if args.every:
-        stream.start(processingTime=args.every).awaitTermination()
-    else:
+    stream = load_statement_files(args.source, _store(args.target))
+    stream.catch_up()
+    while args.every:
+        time.sleep(args.every)
         stream.catch_up()
-    return loaded_files(store).orderBy("source_file")
+    return loaded_files(stream.store).orderBy("source_file")
 
 
 def _query(args: argparse.Namespace) -> DataFrame:
@@ -117,6 +129,11 @@ def _store(root: str) -> Store:
     return Store(get_session(), root)
 
 
+def _connection(args: argparse.Namespace) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(get_session(), args.url, properties, args.schema)
+
+
 def _published(args: argparse.Namespace) -> Store:
     store = _store(args.warehouse)
     if args.schema:
@@ -161,9 +178,17 @@ def _parser() -> argparse.ArgumentParser:
     command("validate", _validate, "warehouse")
     command("reports", _reports, "warehouse", "output")
     command("export", _export, "warehouse", "output")
-    command("database", _database, "source", "url")
+    command("runs", _runs, "target")
+    for connecting in (
+        command("database", _database, "source", "url", "log"),
+        command("publish", _publish, "warehouse", "url", "log"),
+    ):
+        connecting.add_argument("--schema", default=SCHEMA, help="the database schema to fill")
+        connecting.add_argument(
+            "--properties", type=Path, help="a JSON file with user, password, driver and the like"
+        )
     watch = command("watch", _watch, "source", "target")
-    watch.add_argument("--every", help="keep looking at this interval, such as '5 minutes'")
+    watch.add_argument("--every", type=float, help="keep looking, with so many seconds between")
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data")

@@ -25,14 +25,16 @@ from cardmart.model import (
 )
 from cardmart.session import built_once
 
-TEXT_FIELDS = tuple(field.replace("_raw", "_text") for field in RAW_FIELDS)
+TEXT_OF = {field: field.replace("_raw", "_text") for field in RAW_FIELDS}
+TEXT_FIELDS = tuple(TEXT_OF.values())
+INVALID_DATE = "date"
 SINGLE_PAYMENT_PATTERN = r"\A[úÚ](?i)nica\z"
 INSTALLMENT_PATTERN = r"\A\d++/\d++\z"
 
 
-def trim_text(raw: DataFrame) -> DataFrame:
+def trim_text(raw: DataFrame, fields: tuple[str, ...] = RAW_FIELDS) -> DataFrame:
     """Add a ``_text`` column per raw field: null for a missing-value marker, else trimmed."""
-    return raw.withColumns(_present_fields()).select(*raw.columns, _trimmed_fields())
+    return raw.withColumns(_present_fields(fields)).select(*raw.columns, _trimmed_fields(fields))
 
 
 def parse_purchase_dates(lines: DataFrame) -> DataFrame:
@@ -134,13 +136,13 @@ def _or_default(text: Column, default: str) -> Column:
 
 
 @built_once
-def _present_fields() -> dict[str, Column]:
-    return {text: null_if_marker(F.col(raw)) for raw, text in zip(RAW_FIELDS, TEXT_FIELDS)}
+def _present_fields(fields: tuple[str, ...]) -> dict[str, Column]:
+    return {TEXT_OF[field]: null_if_marker(F.col(field)) for field in fields}
 
 
 @built_once
-def _trimmed_fields() -> Column:
-    return computed_once({text: strip(F.col(text)) for text in TEXT_FIELDS})
+def _trimmed_fields(fields: tuple[str, ...]) -> Column:
+    return computed_once({TEXT_OF[field]: strip(F.col(TEXT_OF[field])) for field in fields})
 
 
 @built_once
@@ -179,7 +181,7 @@ def _reject_reason() -> Column:
     huge_installment = no_numbers & F.col("installment_label").rlike(INSTALLMENT_PATTERN)
     huge_amount = F.isnull("amount_brl") | F.isnull("amount_usd") | F.isnull("fx_rate")
     return (
-        F.when(F.isnull("purchase_date"), "date")
+        F.when(F.isnull("purchase_date"), INVALID_DATE)
         .when(too_long("holder"), "holder")
         .when(too_long("card_last4"), "card")
         .when(too_long("category"), "category")

@@ -17,23 +17,24 @@ from cardmart.model import (
     DIMENSION_IDS,
     INSTALLMENT,
     LINE_KEY,
+    RAW_FIELDS,
 )
 from cardmart.operators import charges, cleaning, star
 from cardmart.operators.running import number_rows
 from cardmart.sources.scratch import stage
-from cardmart.sources.tables import read_lines, read_star, read_table
+from cardmart.sources.tables import read_lines, read_star
 
 log = logging.getLogger(__name__)
 
 
 def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's nine fields without missing-value markers and outer white space."""
-    return _trimmed(spark, data_dir).select(*LINE_KEY, *cleaning.TEXT_FIELDS)
+    return _trimmed(spark, data_dir, *RAW_FIELDS).select(*LINE_KEY, *cleaning.TEXT_FIELDS)
 
 
 def parse_purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's date as written and as parsed."""
-    lines = cleaning.parse_purchase_dates(_trimmed(spark, data_dir))
+    lines = cleaning.parse_purchase_dates(_trimmed(spark, data_dir, "date_raw"))
     return lines.select(*LINE_KEY, "date_raw", "purchase_date")
 
 
@@ -57,30 +58,32 @@ def calendar_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_cardholders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's holder and last four digits, with their defaults."""
-    lines = cleaning.clean_cardholders(_trimmed(spark, data_dir))
+    lines = cleaning.clean_cardholders(_trimmed(spark, data_dir, "holder_raw", "card_raw"))
     return lines.select(*LINE_KEY, "holder", "card_last4")
 
 
 def clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's category as written and as cleaned."""
-    lines = cleaning.clean_categories(_trimmed(spark, data_dir))
+    lines = cleaning.clean_categories(_trimmed(spark, data_dir, "category_raw"))
     return lines.select(*LINE_KEY, "category_raw", "category")
 
 
 def clean_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's merchant as written and as cleaned."""
-    lines = cleaning.clean_merchants(_trimmed(spark, data_dir))
+    lines = cleaning.clean_merchants(_trimmed(spark, data_dir, "merchant_raw"))
     return lines.select(*LINE_KEY, "merchant_raw", "merchant")
 
 
 def normalize_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's reais, dollars and rate as decimals; null marks one too large to store."""
-    return cleaning.normalize_amounts(_trimmed(spark, data_dir)).select(*LINE_KEY, *AMOUNTS)
+    lines = _trimmed(spark, data_dir, "brl_raw", "usd_raw", "rate_raw")
+    return cleaning.normalize_amounts(lines).select(*LINE_KEY, *AMOUNTS)
 
 
 def split_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's installment label, number and count."""
-    return cleaning.split_installments(_trimmed(spark, data_dir)).select(*LINE_KEY, *INSTALLMENT)
+    lines = _trimmed(spark, data_dir, "installment_raw")
+    return cleaning.split_installments(lines).select(*LINE_KEY, *INSTALLMENT)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +119,13 @@ def build_dim_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact: the cleaned lines, numbered, with ids in place of their natural keys."""
-    return star.build_star(stage(_cleaned(spark, data_dir))).facts
+    lines = star.number_lines(read_lines(spark, data_dir), cleaning.clean_transactions)
+    return star.build_star(lines).facts
 
 
 def drop_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the warehouse could take without a new dimension member, with their ids."""
-    keyed = star.resolve_keys(_cleaned(spark, data_dir), read_star(spark, data_dir))
+    keyed = star.resolve_keys(stage(_cleaned(spark, data_dir)), read_star(spark, data_dir))
     return star.drop_unresolved(keyed).select(*LINE_KEY, *DIMENSION_IDS, *AMOUNTS)
 
 
@@ -144,11 +148,12 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(read_lines(spark, data_dir))
 
 
-def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compiled_apart(cleaning.trim_text(read_table(spark, data_dir, "statement_lines")))
+def _trimmed(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    lines = read_lines(spark, data_dir).select(*LINE_KEY, *fields)
+    return compiled_apart(cleaning.trim_text(lines, fields))
 
 
 def _report_invalid_dates(spark: SparkSession, data_dir: str) -> None:
-    dropped = cleaning.count_invalid_dates(read_table(spark, data_dir, "statement_lines"))
+    dropped = cleaning.count_invalid_dates(read_lines(spark, data_dir))
     level = logging.WARNING if dropped else logging.INFO
     log.log(level, "Dropping %d lines with an invalid purchase date", dropped)

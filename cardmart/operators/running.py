@@ -24,13 +24,31 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Put a column ``name`` first that counts up from ``after`` + 1 in the unique ``order``."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = stage(ranged.withColumn("_position", F.monotonically_increasing_id()))
+    return number_sorted(sort_in_ranges(rows, order), name, after)
+
+
+def sort_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in order, from each partition to the next and within each."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def number_sorted(
+    rows: DataFrame, name: str, after: int = 0, only: Column | None = None
+) -> DataFrame:
+    """Stage and number rows that come from ``sort_in_ranges`` by steps without a shuffle.
+
+    Rows that fail the condition ``only`` get null and use up no number.
+    """
+    # This counter advances each time that it is evaluated, not with each row.
+    position = F.monotonically_increasing_id()
+    ranged = stage(
+        rows.withColumn("_position", position if only is None else F.when(only, position))
+    )
     range_no = F.shiftright("_position", POSITION_BITS).cast("int")
     place_in_range = F.col("_position").bitwiseAND(2**POSITION_BITS - 1)
 
     # One row per shuffle partition, however many rows are numbered.
-    sizes = dict(ranged.groupBy(range_no).count().collect())
+    sizes = dict(ranged.dropna(subset="_position").groupBy(range_no).count().collect())
     earlier_sizes = (sizes.get(earlier, 0) for earlier in range(max(sizes, default=0)))
     first_numbers = F.lit(list(accumulate(earlier_sizes, initial=after + 1)))
     return ranged.select((first_numbers[range_no] + place_in_range).alias(name), *rows.columns)

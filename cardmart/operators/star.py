@@ -1,30 +1,34 @@
 """From cleaned lines to the star schema, and back from ids to what they stand for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.dates import DAY_NAMES, MONTH_NAMES
 from cardmart.model import (
-    AMOUNTS,
+    DIM_CARD,
     DIM_DATE,
+    DIM_MERCHANT,
     DIMENSION_IDS,
     DIMENSIONS,
     FACT,
-    INSTALLMENT,
     LINE_KEY,
     NATURAL_KEYS,
     Star,
     Table,
 )
-from cardmart.operators.joins import look_up
-from cardmart.operators.running import number_rows
+from cardmart.operators.joins import count_keys, join_salted, salts_for
+from cardmart.operators.running import number_rows, number_sorted, sort_in_ranges
 from cardmart.session import run_together
 
 Dimensions = Star | Mapping[Table, DataFrame]
 
+# The dimensions that grow with the data, beyond what Spark will broadcast.
+GROWING = (DIM_CARD, DIM_MERCHANT)
+
 
 def calendar_parts(rows: DataFrame) -> DataFrame:
     """Add the day, month, quarter, year and weekday (Monday is 0) of ``purchase_date``."""
@@ -48,33 +52,57 @@ def calendar_names(rows: DataFrame) -> DataFrame:
     )
 
 
+def number_lines(
+    lines: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    only: Column | None = None,
+    after: int = 0,
+) -> DataFrame:
+    """Stage lines with a ``txn_id`` that counts by file and line from ``after`` + 1.
+
+    ``prepare`` is a step without a shuffle, such as cleaning. It runs after the sort, which reads
+    its input twice. Prepared lines that fail ``only`` get no id.
+    """
+    return number_sorted(prepare(sort_in_ranges(lines, LINE_KEY)), FACT.id, after, only)
+
+
 def build_star(lines: DataFrame) -> Star:
-    """The five tables that the lines give. They are read five times, so stage them first."""
-    builds = (partial(build_dimension, lines, dimension) for dimension in DIMENSIONS)
-    members = run_together(lines.sparkSession, builds)
-    keyed = lines
-    for dimension, rows in zip(DIMENSIONS, members):
-        keyed = keyed.join(rows, list(dimension.natural_key), "left")
-    return Star(*members, number_facts(keyed).drop("line_no"))
-
-
-def build_dimension(lines: DataFrame, dimension: Table, after: int = 0) -> DataFrame:
-    """One member per natural key in the lines, numbered in key order from ``after`` + 1."""
-    keys = lines.select(*dimension.natural_key).distinct()
+    """The five tables for clean lines that come from ``number_lines``."""
+
+    def build(dimension: Table) -> DataFrame:
+        return build_dimension(count_keys(lines, dimension.natural_key), dimension, counted=True)
+
+    built = run_together(lines.sparkSession, (partial(build, table) for table in DIMENSIONS))
+    members = dict(zip(DIMENSIONS, built))
+    dimensions = (members[dimension].select(*dimension.columns) for dimension in DIMENSIONS)
+    return Star(*dimensions, build_facts(lines, members))
+
+
+def build_dimension(
+    lines: DataFrame, dimension: Table, after: int = 0, counted: bool = False
+) -> DataFrame:
+    """One member per natural key in the lines, numbered in key order from ``after`` + 1.
+
+    If they are ``counted``, the lines come from ``count_keys``, and the members keep their ``n``.
+    """
+    keys = lines if counted else lines.select(*dimension.natural_key).distinct()
     members = number_rows(keys, dimension.natural_key, dimension.id, after)
     return calendar_names(calendar_parts(members)) if dimension is DIM_DATE else members
 
 
-def new_members(lines: DataFrame, dimension: Table, stored: DataFrame) -> DataFrame:
-    """The members that the lines need and ``stored`` lacks, numbered after its highest id."""
-    key = list(dimension.natural_key)
-    unknown = lines.select(key).distinct().join(stored, key, "left_anti")
-    return build_dimension(unknown, dimension, after=highest_id(stored, dimension))
+def build_facts(lines: DataFrame, members: Dimensions, keep: Sequence[str] = ()) -> DataFrame:
+    """One fact per numbered line, given members with unique keys and their number ``n`` of lines.
+
+    Each file is in statement order, so that Parquet's statistics serve a filter on ``source_file``
+    or ``txn_id``.
+    """
+    keyed = _join_members(lines, members, attrgetter("natural_key"), [FACT.id], counts=members)
+    return keyed.select(*FACT.columns, *keep).sortWithinPartitions(FACT.id)
 
 
-def highest_id(rows: DataFrame, table: Table) -> int:
-    """The highest surrogate id in use, 0 in an empty table."""
-    return rows.agg(F.max(table.id)).first()[0] or 0
+def highest_id(rows: DataFrame, table: Table) -> int | None:
+    """The highest surrogate id in use, if there is any."""
+    return rows.agg(F.max(table.id)).first()[0]
 
 
 def lowest_ids(members: DataFrame, dimension: Table) -> DataFrame:
@@ -82,15 +110,22 @@ def lowest_ids(members: DataFrame, dimension: Table) -> DataFrame:
     return members.groupBy(*dimension.natural_key).agg(F.min(dimension.id).alias(dimension.id))
 
 
+def unknown_ids(facts: DataFrame, members: DataFrame, dimension: Table) -> DataFrame:
+    """The dimension's ids that facts refer to and the members lack, each once."""
+    # Spark would move an anti-join below the distinct, where it meets every row of a hot key.
+    known = members.select(dimension.id, F.lit(True).alias("is_known"))
+    in_use = facts.select(dimension.id).dropna().distinct().join(known, dimension.id, "left")
+    return in_use.where(F.isnull("is_known")).select(dimension.id)
+
+
 def resolve_keys(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the four dimension ids to each line, null where its natural key is not stored.
 
-    A key that is stored twice gives its lowest id, so lines are never multiplied.
+    A key that is stored twice gives its lowest id, so lines are never multiplied. The lines are
+    also read to find hot keys, so stage them first if they are costly to compute.
     """
-    for dimension in DIMENSIONS:
-        ids = lowest_ids(dimensions[dimension], dimension)
-        lines = look_up(lines, ids, dimension.natural_key, "left")
-    return lines
+    ids = {dimension: lowest_ids(dimensions[dimension], dimension) for dimension in DIMENSIONS}
+    return _join_members(lines, ids, attrgetter("natural_key"), LINE_KEY)
 
 
 def is_resolved() -> Column:
@@ -109,22 +144,33 @@ def count_misses(keyed: DataFrame) -> dict[str, int]:
     return keyed.agg(*misses).first().asDict()
 
 
-def number_facts(keyed: DataFrame, after: int = 0) -> DataFrame:
-    """One fact per keyed line, numbered by file and line from ``after`` + 1, with its ``line_no``.
-
-    Numbering comes last, so it sorts ids rather than texts, and leaves the facts in statement
-    order: Parquet statistics then skip files for a filter on ``source_file`` or ``txn_id``.
-    """
-    facts = keyed.select(*DIMENSION_IDS, *AMOUNTS, *INSTALLMENT, *LINE_KEY)
-    return number_rows(facts, LINE_KEY, FACT.id, after)
-
-
 def with_natural_keys(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The facts with the natural keys after their ids; null where an id is null or unknown."""
-    described = facts
-    for dimension in DIMENSIONS:
-        members = dimensions[dimension].select(dimension.id, *dimension.natural_key)
-        described = described.join(members, dimension.id, "left")
+    members = {
+        table: dimensions[table].select(table.id, *table.natural_key) for table in DIMENSIONS
+    }
+    described = _join_members(facts, members, lambda dimension: [dimension.id], [FACT.id])
     ids = (FACT.id, *DIMENSION_IDS)
     others = (name for name in facts.columns if name not in ids)
     return described.select(*ids, *NATURAL_KEYS, *others)
+
+
+def _join_members(
+    rows: DataFrame,
+    members: Dimensions,
+    key_of: Callable[[Table], Sequence[str]],
+    by: Sequence[str],
+    counts: Dimensions | None = None,
+) -> DataFrame:
+    """Left-join all four dimensions, spreading the rows of hot members over tasks."""
+
+    def find_salts(dimension: Table) -> Column:
+        key = key_of(dimension)
+        return salts_for(counts[dimension] if counts else count_keys(rows, key), key)
+
+    salts = run_together(rows.sparkSession, (partial(find_salts, table) for table in DIMENSIONS))
+    joined = rows
+    for dimension, spread in zip(DIMENSIONS, salts):
+        summary = members[dimension].drop("n")
+        joined = join_salted(joined, summary, key_of(dimension), by, "left", spread)
+    return joined

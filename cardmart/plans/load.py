@@ -1,36 +1,51 @@
 """Loading a warehouse, in full or by adding statements.
 
-A load writes all of its tables and then publishes them in one step. Readers see the old warehouse
-until then, and a load that was stopped is simply run again.
+A load writes all of its tables, checks them and then publishes them in one step, along with fresh
+control figures and its entry in the run log. Readers see the old warehouse until then, and a load
+that was stopped is simply run again.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.audits.constraints import require_sound
-from cardmart.audits.validation import validate_load
-from cardmart.model import DIMENSIONS, FACT, TABLES, Star, Table
+from cardmart.audits.validation import figures_per_file, validate_load
+from cardmart.model import DIMENSIONS, FACT, Star, Table
 from cardmart.operators.charges import except_statements
-from cardmart.operators.cleaning import accepted_lines, clean_transactions
-from cardmart.operators.star import build_star, highest_id, new_members, number_facts, resolve_keys
+from cardmart.operators.cleaning import accepted_lines, is_accepted
+from cardmart.operators.joins import count_keys
+from cardmart.operators.star import (
+    build_dimension,
+    build_facts,
+    build_star,
+    highest_id,
+    lowest_ids,
+    number_lines,
+)
+from cardmart.plans import run_log
 from cardmart.plans.quarantine import QUARANTINE, require_no_defects, set_aside, triage
 from cardmart.session import run_together
+from cardmart.sources.journal import add_batch
 from cardmart.sources.scratch import scratch_scope, stage
-from cardmart.sources.statements import read_statements
+from cardmart.sources.statements import bind_fields, data_lines, read_statements
 from cardmart.sources.store import Draft, Store
-from cardmart.sources.warehouse import Drafts, draft_warehouse, open_or_empty, open_warehouse
+from cardmart.sources.warehouse import (
+    draft_added_figures,
+    draft_figures,
+    draft_warehouse,
+    fact_size,
+    open_or_empty,
+    open_warehouse,
+)
 
-VALIDATION = "load_validation"
+Step = Callable[[DataFrame], DataFrame]
 
 
 def load_warehouse(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    strict: bool = False,
-    rules: Sequence[Callable[[DataFrame], DataFrame]] = (),
+    spark: SparkSession, source: str, target: str, strict: bool = False, rules: Sequence[Step] = ()
 ) -> Star:
     """Load the statement files in the folder ``source``, in place of whatever ``target`` holds.
 
@@ -40,21 +55,22 @@ def load_warehouse(
     """
     store = Store(spark, target)
     with scratch_scope(spark):
-        lines = stage(triage(read_statements(spark, source)))
-        quarantine = store.replace(QUARANTINE, set_aside(lines))
+        lines = data_lines(spark, source)
+        triaged = number_lines(lines, lambda ordered: triage(bind_fields(ordered)), is_accepted())
         if strict:
-            require_no_defects(quarantine.rows)
-        accepted = accepted_lines(lines)
+            require_no_defects(set_aside(triaged))
+        accepted = accepted_lines(triaged, FACT.id)
         for rule in rules:
-            accepted = stage(rule(accepted))
-        _publish_if_sound(build_star(accepted), store, quarantine)
+            accepted = number_lines(rule(accepted.drop(FACT.id)))
+        _replace(triaged, accepted, store)
     return open_warehouse(store)
 
 
 def full_refresh(raw: DataFrame, store: Store) -> Star:
-    """Load raw lines in place of the stored warehouse. No earlier row survives; ids restart."""
+    """Load raw lines in place of the stored warehouse and its quarantine. Ids restart."""
     with scratch_scope(store.spark):
-        _publish_if_sound(build_star(stage(clean_transactions(raw))), store)
+        triaged = number_lines(raw, triage, is_accepted())
+        _replace(triaged, accepted_lines(triaged, FACT.id), store)
     return open_warehouse(store)
 
 
@@ -64,53 +80,91 @@ def append_statements(raw: DataFrame, store: Store) -> DataFrame:
     Stored rows and ids never change, and a second run finds nothing to add.
     """
     with scratch_scope(store.spark):
-        additions = draft_additions(stage(clean_transactions(_not_loaded(raw, store))), store)
-    store.publish(*additions.values())
-    return additions[FACT].rows
+        triaged = number_additions(except_statements(raw, open_or_empty(store).facts), store)
+        files = triaged.select("source_file").distinct()
+        quarantine = store.upsert(QUARANTINE, set_aside(triaged), files)
+        facts, drafts = draft_additions(triaged, store, "append", offered=raw)
+    store.publish(*drafts, quarantine)
+    return facts
 
 
 def append_files(source: str, store: Store) -> DataFrame:
-    """The same for the statement files in the folder ``source``, quarantining their bad lines."""
-    with scratch_scope(store.spark):
-        lines = stage(triage(_not_loaded(read_statements(store.spark, source), store)))
-        files = lines.select("source_file").distinct()
-        quarantine = store.upsert(QUARANTINE, set_aside(lines), files)
-        additions = draft_additions(accepted_lines(lines), store)
-    store.publish(*additions.values(), quarantine)
-    return additions[FACT].rows
-
-
-def draft_additions(lines: DataFrame, store: Store, keep_line_no: bool = False) -> Drafts:
-    """Write the dimension members that staged, cleaned lines still need, and then their facts."""
-    stored = open_or_empty(store)
-
-    def add_members(dimension: Table) -> Draft:
-        return store.append(dimension.name, new_members(lines, dimension, stored[dimension]))
+    """The same for the statement files in the folder ``source``."""
+    return append_statements(read_statements(store.spark, source), store)
 
-    jobs = [partial(add_members, dimension) for dimension in DIMENSIONS]
-    *added, last_id = run_together(store.spark, [*jobs, partial(_last_txn_id, store)])
-    dimensions = {
-        dimension: stored[dimension].unionByName(members.rows)
-        for dimension, members in zip(DIMENSIONS, added)
-    }
-    facts = number_facts(resolve_keys(lines, dimensions), after=last_id)
-    facts = facts if keep_line_no else facts.drop("line_no")
-    return dict(zip(TABLES, [*added, store.append(FACT.name, facts)]))
 
+def number_additions(raw: DataFrame, store: Store) -> DataFrame:
+    """Triage raw lines, and number the accepted ones after the last stored fact."""
+    return number_lines(raw, triage, is_accepted(), after=_last_id(store, FACT))
 
-def _last_txn_id(store: Store) -> int:
-    """Ids only grow from one append to the next, so older facts need not be read."""
-    latest = next((facts for facts in store.newest_first(FACT.name) if not facts.isEmpty()), None)
-    return 0 if latest is None else highest_id(latest, FACT)
 
+def draft_additions(
+    triaged: DataFrame,
+    store: Store,
+    mode: str,
+    offered: DataFrame | None = None,
+    keep: Sequence[str] = (),
+) -> tuple[DataFrame, list[Draft]]:
+    """Write and check what ``number_additions`` adds; return the facts and all to be published.
 
-def _not_loaded(lines: DataFrame, store: Store) -> DataFrame:
-    return except_statements(lines, open_or_empty(store).facts)
-
-
-def _publish_if_sound(star: Star, store: Store, *along: Draft) -> None:
-    drafts = draft_warehouse(star, store)
-    written = Star.of(lambda table: drafts[table].rows)
-    record = partial(store.replace, VALIDATION, validate_load(written))
-    _, validation = run_together(store.spark, [partial(require_sound, written), record])
-    store.publish(*drafts.values(), validation, *along)
+    Facts have the further columns to ``keep``. Each stored dimension is scanned once, for the
+    keys of these lines, and all else that is read or written is as large as the lines.
+    """
+    spark, stored, lines = store.spark, open_or_empty(store), accepted_lines(triaged, FACT.id)
+
+    def add_members(dimension: Table) -> tuple[list[Draft], DataFrame]:
+        key = list(dimension.natural_key)
+        needed = stage(count_keys(lines, key))
+        known = lowest_ids(stored[dimension].join(needed, key, "left_semi"), dimension)
+        looked_up = stage(needed.join(known, key, "left"))
+        unknown = looked_up.where(looked_up[dimension.id].isNull()).drop(dimension.id)
+        new = build_dimension(unknown, dimension, after=_last_id(store, dimension), counted=True)
+        members = looked_up.dropna(subset=dimension.id).unionByName(new.select(looked_up.columns))
+        return add_batch(store, dimension.name, new.select(*dimension.columns)), members
+
+    written, members = zip(*run_together(spark, (partial(add_members, dim) for dim in DIMENSIONS)))
+    facts = build_facts(lines, dict(zip(DIMENSIONS, members)), keep)
+    written = [*written, add_batch(store, FACT.name, facts)]
+    added = Star(*(drafts[-1].rows for drafts in written))
+
+    per_file = stage(figures_per_file(added.facts))
+    _, figures, rejects, intake = run_together(
+        spark,
+        [
+            partial(require_sound, added, per_file, members=Star(*members, added.facts)),
+            partial(draft_added_figures, store, validate_load(added, per_file)),
+            partial(run_log.draft_rejects, store, triaged),
+            partial(run_log.count_intake, triaged, offered),
+        ],
+    )
+    entry = run_log.draft_entry(store, mode, intake, added.facts.count(), *fact_size(figures))
+    return added.facts, list(chain(*written, figures, rejects, entry))
+
+
+def _last_id(store: Store, table: Table) -> int:
+    """Ids only grow from one append to the next, so older rows need not be read."""
+    highest = (highest_id(rows, table) for rows in store.newest_first(table.name))
+    return next((found for found in highest if found is not None), 0)
+
+
+def _replace(triaged: DataFrame, accepted: DataFrame, store: Store) -> None:
+    def write_and_check() -> tuple[list[Draft], list[Draft]]:
+        drafts = draft_warehouse(build_star(accepted), store)
+        written = Star.of(lambda table: drafts[table].rows)
+        per_file = stage(figures_per_file(written.facts))
+        record = partial(draft_figures, store, validate_load(written, per_file))
+        _, figures = run_together(store.spark, [partial(require_sound, written, per_file), record])
+        return list(drafts.values()), figures
+
+    (tables, figures), quarantine, rejects, intake = run_together(
+        store.spark,
+        [
+            write_and_check,
+            partial(store.replace, QUARANTINE, set_aside(triaged)),
+            partial(run_log.draft_rejects, store, triaged),
+            partial(run_log.count_intake, triaged),
+        ],
+    )
+    n_facts, total = fact_size(figures)
+    entry = run_log.draft_entry(store, "refresh", intake, n_facts, n_facts, total)
+    store.publish(*tables, *figures, quarantine, *rejects, *entry)

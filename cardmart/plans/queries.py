@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.audits.validation import compare_sizes, validate_load
+from cardmart.audits.validation import compare_sizes
 from cardmart.model import DIM_MERCHANT, DIMENSION_IDS, LINE_KEY, Star
 from cardmart.operators.cleaning import clean_transactions
 from cardmart.operators.star import build_dimension, is_resolved, with_natural_keys
@@ -15,6 +15,7 @@ from cardmart.plans import (
     reissues,
     repair,
     reporting,
+    run_log,
 )
 from cardmart.sources import warehouse
 from cardmart.sources.archive import landing_folder
@@ -33,8 +34,9 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the warehouse into a store, dimensions first; the control figures of the copy."""
-    star = read_star(spark, data_dir)
-    return validate_load(warehouse.write_warehouse(star, scratch_store(spark, "warehouse")))
+    store = scratch_store(spark, "warehouse")
+    warehouse.write_warehouse(read_star(spark, data_dir), store)
+    return warehouse.load_validation(store)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +61,26 @@ def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines into a relational database; a profile of each statement stored there."""
-    star = database.load_database(read_lines(spark, data_dir), configured_database(spark))
+    target, runs = configured_database(spark), scratch_store(spark, "runs")
+    star = database.load_database(read_lines(spark, data_dir), target, runs)
     return database.statement_profiles(star)
 
 
+def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the warehouse into a database that enforces its keys; what became of its rows."""
+    star, store = read_star(spark, data_dir), scratch_store(spark, "publication")
+    return database.publish_star(star, configured_database(spark), store)
+
+
+def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the lines twice to a copy of the warehouse, then refresh it; the log of those runs."""
+    store, lines = scratch_store(spark, "warehouse"), read_lines(spark, data_dir)
+    warehouse.write_warehouse(read_star(spark, data_dir), store)
+    for run in (load.append_statements, load.append_statements, load.full_refresh):
+        run(lines, store)
+    return run_log.read_runs(store)
+
+
 def jdbc_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines' merchant dimension to a relational database and read it back."""
     lines = clean_transactions(read_lines(spark, data_dir))

@@ -13,6 +13,7 @@ go to one task, so the long reports break their ties.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,12 @@ from cardmart.functions.money import (
     payment_type,
     total,
 )
-from cardmart.model import Star
+from cardmart.model import TOTAL, Star
+from cardmart.operators.joins import count_keys, join_salted, salts_for
 from cardmart.operators.spending import dated_debits, debits
+from cardmart.operators.star import GROWING, unknown_ids
+from cardmart.session import run_together
+from cardmart.sources.scratch import stage
 
 TOP_CATEGORIES = 10
 TOP_MERCHANTS = 15
@@ -137,14 +142,12 @@ def credits_by_category(star: Star) -> DataFrame:
 
 def foreign_transactions(star: Star) -> DataFrame:
     """Every transaction made in dollars, refunds included, by month and holder."""
-    return (
-        star.facts.where(is_foreign())
-        .join(star.dates, "date_id")
-        .join(star.cards, "card_id")
-        .join(star.merchants, "merchant_id")
-        .select("holder", *MONTH, "merchant", "amount_usd", "fx_rate", "amount_brl")
-        .orderBy("year", "month", "holder", "txn_id")
-    )
+    facts = star.facts.where(is_foreign())
+    named = facts.join(star.dates, "date_id")
+    for table, salts in zip(GROWING, run_together(facts.sparkSession, _salt_searches(facts))):
+        named = join_salted(named, star[table], [table.id], ["txn_id"], "inner", salts)
+    shown = named.select("holder", *MONTH, "merchant", "amount_usd", "fx_rate", "amount_brl")
+    return shown.orderBy("year", "month", "holder", "txn_id")
 
 
 def holder_category_rank(star: Star) -> DataFrame:
@@ -170,25 +173,36 @@ def quarterly_category_spend(star: Star) -> DataFrame:
 
 
 def warehouse_summary(star: Star) -> DataFrame:
-    """One row of headline figures. Without transactions, counts are 0 and the rest is null."""
-    matched = (
-        star.facts.join(star.dates, "date_id")
-        .join(star.categories, "category_id", "left_semi")
-        .join(star.cards, "card_id", "left_semi")
-        .join(star.merchants, "merchant_id", "left_semi")
-    )
-    has_rows = F.count("*") > 0
-    return matched.agg(
+    """One row of headline figures. Without transactions, counts are 0 and the rest is null.
+
+    The fact is not joined to all cards and merchants, but only to the few ids that these lack.
+    """
+    searches = [partial(stage, unknown_ids(star.facts, star[table], table)) for table in GROWING]
+    found = run_together(star.facts.sparkSession, searches + _salt_searches(star.facts))
+    dated = star.facts.join(star.dates, "date_id")
+    matched = dated.join(star.categories, "category_id", "left_semi")
+    for table, unknown, salts in zip(GROWING, found, found[len(GROWING) :]):
+        matched = matched.dropna(subset=table.id)
+        matched = join_salted(matched, unknown, [table.id], ["txn_id"], "left_anti", salts)
+
+    per_day = matched.groupBy("purchase_date", "category_id").agg(
         F.count("*").alias("n"),
-        F.count_distinct("purchase_date").alias("dates"),
-        F.count_distinct("card_id").alias("cards"),
+        F.count_if(is_debit()).alias("n_debits"),
+        total().alias("total"),
+        total(where=is_debit()).alias("debits"),
+        total(where=is_credit()).alias("credits"),
+        total("amount_usd").alias("total_usd"),
+    )
+    amounts = ("total", "debits", "credits", "total_usd")
+    cards, merchants = (matched.agg(F.count_distinct(table.id)).scalar() for table in GROWING)
+    return per_day.agg(
+        F.zeroifnull(F.sum("n")).alias("n"),
+        F.size(F.collect_set("purchase_date")).cast("bigint").alias("dates"),
+        cards.alias("cards"),
         F.count_distinct("category_id").alias("categories"),
-        F.count_distinct("merchant_id").alias("merchants"),
-        F.when(has_rows, total()).alias("total"),
-        F.when(has_rows, total(where=is_debit())).alias("debits"),
-        F.when(has_rows, total(where=is_credit())).alias("credits"),
-        F.when(has_rows, total("amount_usd")).alias("total_usd"),
-        mean(total(where=is_debit()), F.count_if(is_debit())).alias("mean_debit"),
+        merchants.alias("merchants"),
+        *(F.sum(name).cast(TOTAL).alias(name) for name in amounts),
+        mean(F.sum("debits"), F.sum("n_debits")).alias("mean_debit"),
         F.min("purchase_date").alias("first_date"),
         F.max("purchase_date").alias("last_date"),
     )
@@ -216,6 +230,10 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 }
 
 
+def _salt_searches(facts: DataFrame) -> list[Callable[[], Column]]:
+    return [partial(salts_for, count_keys(facts, [table.id]), [table.id]) for table in GROWING]
+
+
 def _summarize(facts: DataFrame, *keys: Column | str) -> DataFrame:
     """Every measure per group. Spark computes only those that the report goes on to select."""
     return facts.groupBy(*keys).agg(

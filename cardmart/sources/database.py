@@ -4,20 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardmart.errors import LoadError
 from cardmart.model import DIMENSIONS, FACT, MAX_LENGTH, NULLABLE, TABLES, Table
 from cardmart.session import runs_in_one_process
 from cardmart.sources.folders import Folder
 from cardmart.sources.scratch import scratch_path, stage
 
 URL_SETTING = "spark.cardmart.jdbc.url"
+SCHEMA = "dw"
 CONNECTIONS = 8
 ROWS_PER_TRIP = 10_000
+# By default these ignore case or trailing spaces, so they would take different texts for the same.
+INEXACT_DATABASES = ("derby", "db2", "mariadb", "mysql", "sqlserver")
 
 
 class Database:
-    """A database given by its JDBC ``url``, with ``properties`` such as user and password.
+    """One ``schema`` of the database at a JDBC ``url``. Other schemas are never touched.
 
-    Each table is read and written by the executors, over at most ``connections`` at a time.
+    ``properties`` are those of Spark's JDBC source, such as user, password and driver. Each table
+    is read and written by the executors, over at most ``connections`` at a time.
     """
 
     def __init__(
@@ -25,27 +30,57 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
+        schema: str = SCHEMA,
         connections: int = CONNECTIONS,
     ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
+        self.schema = schema
         self.connections = connections
+        self._quoted_schema = '"' + schema.replace('"', '""') + '"'
+        self._product = url.removeprefix("jdbc:").partition(":")[0]
+
+    def name_of(self, table: Table) -> str:
+        return f"{self._quoted_schema}.{table.name}"
 
     def recreate(self, *tables: Table) -> None:
-        """Drop the tables, where they exist, and create them empty and still without keys."""
-        drops = [f"DROP TABLE {table.name}" for table in reversed(tables) if self._exists(table)]
-        self.execute(*drops, *(self._create_statement(table) for table in tables))
+        """Create the schema if it is absent, and the tables anew: empty and still without keys."""
+        existing = self._existing_tables()
+        if existing is None:
+            first = [f"CREATE SCHEMA {self._quoted_schema}"]
+        else:
+            stale = (table for table in reversed(tables) if table.name in existing)
+            first = [f"DROP TABLE {self.name_of(table)}" for table in stale]
+        self.execute(*first, *map(self.create_statement, tables))
+
+    def create_statement(self, table: Table) -> str:
+        # Derby measures text in UTF-16 units, of which a code point can take two.
+        units = 2 if self._product == "derby" else 1
+
+        def declare(column: str, kind: str) -> str:
+            kind = f"VARCHAR({units * MAX_LENGTH[column]})" if kind == "string" else kind.upper()
+            return f'"{column}" {kind}' + ("" if column in NULLABLE else " NOT NULL")
+
+        columns = ", ".join(declare(column, kind) for column, kind in table.columns.items())
+        return f"CREATE TABLE {self.name_of(table)} ({columns})"
+
+    def key_statements(self) -> list[str]:
+        """Primary and foreign keys, and the natural keys that this database compares exactly."""
+        constraints = [(table, f'PRIMARY KEY ("{table.id}")') for table in TABLES]
+        for table in DIMENSIONS:
+            has_text = any(table.columns[column] == "string" for column in table.natural_key)
+            if not (has_text and self._product in INEXACT_DATABASES):
+                columns = ", ".join(f'"{column}"' for column in table.natural_key)
+                constraints.append((table, f"UNIQUE ({columns})"))
+            constraints.append(
+                (FACT, f'FOREIGN KEY ("{table.id}") REFERENCES {self.name_of(table)}')
+            )
+        return [f"ALTER TABLE {self.name_of(table)} ADD {added}" for table, added in constraints]
 
     def add_keys(self) -> None:
-        """Declare primary and foreign keys. Indexing a full table is faster than row by row."""
-        self.execute(
-            *(f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.id}")' for table in TABLES),
-            *(
-                f'ALTER TABLE {FACT.name} ADD FOREIGN KEY ("{table.id}") REFERENCES {table.name}'
-                for table in DIMENSIONS
-            ),
-        )
+        """Declare the keys. Indexing a full table is faster than row by row."""
+        self.execute(*self.key_statements())
 
     def fill(self, table: Table, rows: DataFrame) -> None:
         """Insert each row exactly once into an empty table that has no keys yet.
@@ -53,13 +88,11 @@ class Database:
         If an executor is lost just after its task has committed, Spark runs that task again.
         The rows that arrived twice are then taken out and sent once more.
         """
-        expected = rows.count()
+        expected, name, key = rows.count(), self.name_of(table), f'"{table.id}"'
         self._insert(table, rows)
         while self._extent(table)[0] > expected:
-            doubled = f'SELECT "{table.id}" FROM {table.name} GROUP BY "{table.id}"'
-            self.execute(
-                f'DELETE FROM {table.name} WHERE "{table.id}" IN ({doubled} HAVING COUNT(*) > 1)'
-            )
+            doubled = f"SELECT {key} FROM {name} GROUP BY {key} HAVING COUNT(*) > 1"
+            self.execute(f"DELETE FROM {name} WHERE {key} IN ({doubled})")
             self._insert(table, stage(rows.join(self.read(table), table.id, "left_anti")))
 
     def read(self, table: Table) -> DataFrame:
@@ -69,7 +102,7 @@ class Database:
         options = {"fetchsize": str(ROWS_PER_TRIP), "pushDownPredicate": "false"}
         return self.spark.read.jdbc(
             self.url,
-            table.name,
+            self.name_of(table),
             column=table.id,
             lowerBound=lowest or 0,
             upperBound=(highest or 0) + self.connections,
@@ -92,31 +125,30 @@ class Database:
     def _insert(self, table: Table, rows: DataFrame) -> None:
         options = {"batchsize": str(ROWS_PER_TRIP), "numPartitions": str(self.connections)}
         writer = rows.select(*table.columns).write
-        writer.jdbc(self.url, table.name, mode="append", properties=self.properties | options)
+        writer.jdbc(self.url, self.name_of(table), "append", self.properties | options)
 
     def _extent(self, table: Table) -> tuple[int, int | None, int | None]:
         """The table's number of rows and its lowest and highest id."""
         figures = f'COUNT(*) AS n, MIN("{table.id}") AS lowest, MAX("{table.id}") AS highest'
-        query = f"(SELECT {figures} FROM {table.name}) extent"
+        query = f"(SELECT {figures} FROM {self.name_of(table)}) extent"
         return tuple(self.spark.read.jdbc(self.url, query, properties=self.properties).first())
 
-    def _create_statement(self, table: Table) -> str:
-        # Derby measures text in UTF-16 units, of which a code point can take two.
-        units = 2 if self.url.startswith("jdbc:derby:") else 1
-
-        def declare(column: str, kind: str) -> str:
-            kind = f"VARCHAR({units * MAX_LENGTH[column]})" if kind == "string" else kind.upper()
-            return f'"{column}" {kind}' + ("" if column in NULLABLE else " NOT NULL")
+    def _existing_tables(self) -> set[str] | None:
+        """The lower-case names of the schema's tables, or None if there is no such schema."""
 
-        columns = ", ".join(declare(column, kind) for column, kind in table.columns.items())
-        return f"CREATE TABLE {table.name} ({columns})"
+        def of_this_schema(found, column: str) -> set[str]:
+            names = set()
+            while found.next():
+                if found.getString("TABLE_SCHEM") == self.schema:
+                    names.add(found.getString(column).lower())
+            return names
 
-    def _exists(self, table: Table) -> bool:
         connection = self._connect()
         try:
             catalog = connection.getMetaData()
-            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            return catalog.getTables(None, connection.getSchema(), name, None).next()
+            if not of_this_schema(catalog.getSchemas(), "TABLE_SCHEM"):
+                return None
+            return of_this_schema(catalog.getTables(None, self.schema, "%", None), "TABLE_NAME")
         finally:
             connection.close()
 
@@ -125,7 +157,17 @@ class Database:
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self.url, properties)
+        # Unlike DriverManager, the context's class loader sees the jars that were given to Spark.
+        loader = java.lang.Thread.currentThread().getContextClassLoader()
+        if named := self.properties.get("driver"):
+            drivers = [loader.loadClass(named).newInstance()]
+        else:
+            services = java.util.ServiceLoader.load(loader.loadClass("java.sql.Driver"), loader)
+            drivers = services.iterator()
+        for driver in drivers:
+            if driver.acceptsURL(self.url):
+                return driver.connect(self.url, properties)
+        raise LoadError(f"There is no JDBC driver for {self._product}")
 
 
 def configured_database(spark: SparkSession) -> Database:

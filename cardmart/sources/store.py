@@ -13,6 +13,7 @@ store at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from threading import Lock
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from cardmart.errors import ConcurrentWriteError
 from cardmart.operators.joins import look_up
-from cardmart.sources.folders import Folder
+from cardmart.sources.folders import Folder, literal_path
 
 VERSIONS = "_versions"
 PART = "table_part"
@@ -56,9 +57,8 @@ class Store:
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/{VERSIONS}")
         self._publishing = Lock()
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        latest = json.loads(self._versions.read_text(names[-1])) if names else {}
-        self.version: int = latest.get("version", 0)
+        self.version = self._count_versions()
+        latest = json.loads(self._versions.read_text(_file(self.version))) if self.version else {}
         self.last_batch: int = latest.get("last_batch", -1)
         self._tables: dict[str, dict] = latest.get("tables", {})
 
@@ -140,7 +140,7 @@ class Store:
             version = self.version + 1
             last_batch = self.last_batch if batch is None else batch
             text = json.dumps({"version": version, "last_batch": last_batch, "tables": tables})
-            if not self._versions.add_text(f"{version:08d}.json", text):
+            if not self._versions.add_text(_file(version), text):
                 raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}")
             self.version, self.last_batch, self._tables = version, last_batch, tables
 
@@ -158,6 +158,17 @@ class Store:
             unused += [f"{self.root}/{table}/{write}" for write in writes if write not in in_use]
         return unused
 
+    def _count_versions(self) -> int:
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._versions.holds(_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._tables[table]["schema"])
 
@@ -177,7 +188,11 @@ class Store:
     def _scan(self, schema: StructType | str, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, folders))
+
+
+def _file(version: int) -> str:
+    return f"{version:08d}.json"
 
 
 def _part_values(rows: DataFrame, part: Column) -> list[str]:

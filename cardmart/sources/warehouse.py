@@ -1,12 +1,22 @@
-"""The star schema kept in a store, and its names in the SQL catalog."""
+"""The star schema kept in a store, its control figures, and its names in the SQL catalog."""
 
+from decimal import Decimal
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardmart.audits.validation import add_figures, validate_load
 from cardmart.model import DIMENSIONS, FACT, TABLES, Star, Table
 from cardmart.session import run_together
-from cardmart.sources.folders import Folder
+from cardmart.sources.folders import Folder, literal_path
+from cardmart.sources.journal import add_batch
 from cardmart.sources.store import Draft, Store
 
+# The control figures: the eight that every load rewrites, and those per file, which only grow.
+TOTALS = "load_totals"
+FILES = "load_files"
+
 Drafts = dict[Table, Draft]
 
 
@@ -29,10 +39,41 @@ def draft_warehouse(star: Star, store: Store) -> Drafts:
 
 def write_warehouse(star: Star, store: Store) -> Star:
     """Store a star as it is, in place of any earlier one, and read it back."""
-    store.publish(*draft_warehouse(star, store).values())
+    drafts = draft_warehouse(star, store)
+    written = Star.of(lambda table: drafts[table].rows)
+    store.publish(*drafts.values(), *draft_figures(store, validate_load(written)))
     return open_warehouse(store)
 
 
+def load_validation(store: Store) -> DataFrame:
+    """What ``validate_load`` gives for the stored tables, as recorded with them."""
+    return add_figures(store.read(TOTALS), store.read(FILES))
+
+
+def draft_figures(store: Store, validation: DataFrame) -> list[Draft]:
+    """Write a new warehouse's ``validate_load``, to take the place of the recorded figures."""
+    per_file = F.col("section") == "file"
+    writes = [
+        partial(store.replace, TOTALS, validation.where(~per_file)),
+        partial(store.replace, FILES, validation.where(per_file)),
+    ]
+    return run_together(store.spark, writes)
+
+
+def draft_added_figures(store: Store, validation: DataFrame) -> list[Draft]:
+    """Write the ``validate_load`` of added rows, to be added to the recorded figures."""
+    before = store.read(TOTALS) if TOTALS in store else validate_load(open_or_empty(store))
+    figures, per_file = add_figures(before, validation), F.col("section") == "file"
+    totals = store.replace(TOTALS, figures.where(~per_file))
+    return [totals, *add_batch(store, FILES, figures.where(per_file))]
+
+
+def fact_size(figures: list[Draft]) -> tuple[int, Decimal]:
+    """The rows and the net amount of the whole fact, by drafted figures."""
+    [totals] = (draft.rows for draft in figures if draft.table == TOTALS)
+    return tuple(totals.where(F.col("item") == "net").select("n", "amount").collect()[0])
+
+
 def register_views(store: Store, schema: str) -> None:
     """Point the views ``<schema>.dim_date`` and so on at the tables as last published.
 
@@ -44,7 +85,7 @@ def register_views(store: Store, schema: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {_text(f'{root}/_schema')}")
     for table in TABLES:
         writes = ",".join(folder.rpartition("/")[2] for folder in store.folders(table.name))
-        files = f"{root}/{table.name}/{{{writes}}}"
+        files = f"{literal_path(root)}/{table.name}/{{{writes}}}"
         spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(schema)}.{table.name} AS "
             f"SELECT {', '.join(table.columns)} FROM parquet.{_quoted(files)}"

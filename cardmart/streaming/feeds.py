@@ -1,39 +1,36 @@
 """Sources of arriving statements."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.model import LINE_KEY
-from cardmart.sources.folders import Folder
+from cardmart.sources.folders import literal_path
 from cardmart.sources.scratch import scratch_path
 from cardmart.sources.statements import read_splits
-from cardmart.sources.tables import read_table, table_path
+from cardmart.sources.tables import read_table
 
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
-# By default Spark ignores a file that is a week older than the newest it has seen.
-ANY_AGE = "36500d"
+# Spark remembers files for so long before the newest it has seen, and ignores older ones.
+# Statements are far too many to remember for good; the large files of a table are not.
+STATEMENT_MEMORY = "7d"
+TABLE_MEMORY = "36500d"
 
 
 def watch_statements(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The text of the statement files that appear in a folder. Each must appear complete."""
-    # Unless the lookup is recursive, one name with a bracket makes Spark read its batch twice.
-    # The files that it then finds in subfolders are not wanted.
-    reader = _new_files(spark, files_per_batch).option("recursiveFileLookup", True)
-    location = F.lit(Folder(spark, folder).location)
-    is_directly_inside = _depth(F.col("_metadata.file_path")) == _depth(location) + 1
-    return read_splits(reader, folder).where(is_directly_inside)
+    """The text of the recent statement files that appear in a folder. Each must appear complete."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": STATEMENT_MEMORY}
+    return read_splits(spark.readStream.options(**options), folder)
 
 
 def watch_table(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder."""
-    return _new_files(spark, files_per_batch).schema(schema).parquet(folder)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": TABLE_MEMORY}
+    return spark.readStream.options(**options).schema(schema).parquet(literal_path(folder))
 
 
 def replay(
@@ -41,24 +38,14 @@ def replay(
 ) -> DataFrame:
     """A data folder's table of raw lines as a stream of several batches.
 
-    A batch is made of whole files, so a table with too few is first cut up by time of arrival.
+    A batch is made of whole files, so the table is first cut into files by time of arrival.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < batches:
-        files, folder = batches * spark.sparkContext.defaultParallelism, scratch_path(spark, "feed")
-        rows.repartitionByRange(files, "received_at", *LINE_KEY).write.parquet(folder)
+    rows, folder = read_table(spark, data_dir, table), scratch_path(spark, "feed")
+    files = batches * max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    rows.repartitionByRange(files, "received_at", *LINE_KEY).write.parquet(folder)
     return watch_table(spark, folder, rows.schema.toDDL(), batch_size(files, batches))
 
 
 def batch_size(files: int, batches: int = REPLAY_BATCHES) -> int:
     """How many files a batch may take for a backlog to make at least ``batches`` batches."""
     return min(max(files // batches, 1), FILES_PER_BATCH)
-
-
-def _new_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-
-
-def _depth(path: Column) -> Column:
-    return F.regexp_count(path, F.lit("/+"))

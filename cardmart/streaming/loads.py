@@ -1,48 +1,69 @@
 """Streams that load what arrives."""
 
-from collections.abc import Iterable
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart.functions.money import total
 from cardmart.model import AMOUNT, FACT, LINE_KEY
-from cardmart.operators.cleaning import accepted_lines, clean_transactions, is_accepted
+from cardmart.operators.charges import except_statements
+from cardmart.operators.cleaning import accepted_lines, is_accepted
 from cardmart.operators.joins import stack
 from cardmart.operators.star import with_natural_keys
-from cardmart.plans.load import draft_additions
+from cardmart.plans.load import draft_additions, number_additions
 from cardmart.plans.quarantine import QUARANTINE, set_aside, triage
 from cardmart.session import run_together
-from cardmart.sources.scratch import stage
-from cardmart.sources.statements import DEFECTS, bind_fields, lines_of_splits
+from cardmart.sources import statements
+from cardmart.sources.journal import add_batch
+from cardmart.sources.scratch import scratch_scope, stage
 from cardmart.sources.store import Draft, Store
 from cardmart.sources.warehouse import open_or_empty
+from cardmart.streaming.feeds import FILES_PER_BATCH, watch_statements
 from cardmart.streaming.sink import Stream
 
 TRANSACTIONS = "transactions"
+LEDGER = "taken_files"
 
 
-def load_statement_files(text: DataFrame, store: Store) -> Stream:
-    """Append the lines of ``watch_statements`` to the tables of transactions and quarantine."""
+def load_statement_files(
+    folder: str, store: Store, files_per_batch: int = FILES_PER_BATCH
+) -> Stream:
+    """Append each file that arrives in the folder to the tables of transactions and quarantine.
+
+    Spark remembers only a week's files. A stored ledger has the names of all: it keeps any file
+    from loading twice, and after each catch-up it shows those that arrived with an older date.
+    """
     spark = store.spark
 
-    def write(batch: DataFrame) -> list[Draft]:
-        lines = stage(triage(bind_fields(lines_of_splits(spark, batch))))
-        writes = [
-            partial(store.append, TRANSACTIONS, accepted_lines(lines)),
-            partial(store.append, QUARANTINE, set_aside(lines)),
-        ]
-        return run_together(spark, writes)
+    def ledger() -> DataFrame:
+        return store.read_or_empty(LEDGER, "source_file string")
 
-    return Stream(text, store, write)
+    def write(text: DataFrame, names: DataFrame | None = None) -> list[Draft]:
+        lines = stage(triage(statements.bind_fields(statements.lines_of_splits(spark, text))))
+        lines = except_statements(lines, ledger())
+        names = lines.select("source_file").distinct() if names is None else names
+        tables = {TRANSACTIONS: accepted_lines(lines), QUARANTINE: set_aside(lines), LEDGER: names}
+        writes = (partial(add_batch, store, table, rows) for table, rows in tables.items())
+        return list(chain(*run_together(spark, writes)))
+
+    def sweep() -> None:
+        present = statements.whole_files(spark, folder).select("file_name").toDF("source_file")
+        while missed := present.join(ledger(), "source_file", "left_anti").take(files_per_batch):
+            is_missed = statements.plain_file_name().isin([name for (name,) in missed])
+            text = statements.read_splits(spark.read, folder, is_missed)
+            with scratch_scope(spark):
+                store.publish(*write(text, spark.createDataFrame(missed)))
+
+    return Stream(watch_statements(spark, folder, files_per_batch), store, write, sweep=sweep)
 
 
 def loaded_files(store: Store) -> DataFrame:
     """What became of the lines of each file that ``load_statement_files`` has taken."""
     loaded = store.read_or_empty(TRANSACTIONS, f"source_file string, amount_brl {AMOUNT}")
     quarantined = store.read_or_empty(QUARANTINE, "source_file string, reason string")
-    is_unreadable = F.col("reason").isin(*DEFECTS)
+    is_unreadable = F.col("reason").isin(*statements.DEFECTS)
     return (
         stack([loaded, quarantined])
         .groupBy("source_file")
@@ -59,13 +80,14 @@ def grow_warehouse(raw: DataFrame, store: Store) -> Stream:
     """Keep a star schema current from raw lines. An id, once given, never changes.
 
     A statement can span batches, so ids do not show the order of its lines and facts keep their
-    ``line_no``.
+    ``line_no``. Each batch is checked like any append, and is one run in the run log.
     """
 
-    def write(batch: DataFrame) -> Iterable[Draft]:
-        return draft_additions(stage(batch, store.spark), store, keep_line_no=True).values()
+    def write(batch: DataFrame) -> list[Draft]:
+        triaged = number_additions(stage(batch, store.spark), store)
+        return draft_additions(triaged, store, "stream", keep=["line_no"])[1]
 
-    return Stream(clean_transactions(raw), store, write)
+    return Stream(raw, store, write)
 
 
 def loaded_facts(store: Store) -> DataFrame:

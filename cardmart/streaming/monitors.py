@@ -1,6 +1,7 @@
 """Streams that watch for something and revise their findings as late lines arrive.
 
 Each keeps a state row of bounded size per key, and passes on only the keys that a batch touched.
+Their findings are written as revisions, which the function after each stream resolves on reading.
 """
 
 from decimal import Decimal
@@ -8,11 +9,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.functions.dates import month_label, month_start, months_apart
+from cardmart.functions.dates import month_start, months_apart
 from cardmart.functions.money import cents, from_cents, is_debit, total
-from cardmart.functions.statement_names import of_regular_statements, statement_month
+from cardmart.functions.statement_names import of_regular_statements
 from cardmart.model import CHARGE, LINE_KEY
 from cardmart.operators.cleaning import check_lines, clean_transactions, is_accepted
+from cardmart.operators.joins import look_up, stack
+from cardmart.sources.journal import add_batch, latest, revise
 from cardmart.sources.scratch import stage
 from cardmart.sources.store import Draft, Store
 from cardmart.streaming.sink import Stream
@@ -20,11 +23,12 @@ from cardmart.streaming.sink import Stream
 ALERTS = "spend_alerts"
 GAPS = "statement_gaps"
 REVISIONS = "revisions"
-LATEST_REVISIONS = "latest_revisions"
-SIGHTINGS = "repeated_sightings"
+SIGHTINGS = "sightings"
+REPEATS = "repeated_charges"
 
 SPEND_LIMIT = Decimal("5000.00")
 CARD_MONTH = ("holder", "card_last4", "month_start")
+REVISION = ("source_file", "revision")
 DAYS_OF_MONTH = range(1, 32)
 
 
@@ -63,13 +67,16 @@ def alert_on_card_spend(raw: DataFrame, store: Store, limit: Decimal = SPEND_LIM
                 from_cents(F.max("so_far")).alias("month_total"),
             )
         )
-        alerts = stage(alerts, store.spark)
-        keys = alerts.select(*CARD_MONTH)
-        return [store.upsert(ALERTS, alerts, keys, part=month_label("month_start"))]
+        return revise(store, ALERTS, stage(alerts, store.spark), CARD_MONTH)
 
     return Stream(months_over_limit, store, write, "update")
 
 
+def spend_alerts(store: Store) -> DataFrame:
+    """The current alerts of ``alert_on_card_spend``."""
+    return latest(store, ALERTS, CARD_MONTH)
+
+
 def track_missing_statements(raw: DataFrame, store: Store) -> Stream:
     """Keep the table ``statement_gaps``: the runs of months for which an account has no statement.
 
@@ -82,21 +89,27 @@ def track_missing_statements(raw: DataFrame, store: Store) -> Stream:
     )
 
     def write(touched: DataFrame) -> list[Draft]:
-        touched = stage(touched, store.spark)
-        before, after = F.col("before"), F.get("seen", F.col("index") + 1)
-        gaps = touched.select("*", F.posexplode("seen").alias("index", "before")).select(
-            "account",
-            F.add_months(before, 1).alias("first_missing"),
-            F.add_months(after, -1).alias("last_missing"),
-            (months_apart(after, before) - 1).alias("months"),
-        )
-        return [store.upsert(GAPS, gaps.where(F.col("months") > 0), touched.select("account"))]
+        following = F.slice("seen", 2, F.size("seen")).alias("after")
+        spans = F.arrays_zip(F.col("seen").alias("before"), following)
+        gaps = F.filter(spans, lambda span: span["after"] > F.add_months(span["before"], 1))
+        revised = stage(touched.select("account", gaps.alias("gaps")), store.spark)
+        return revise(store, GAPS, revised, ["account"])
 
     return Stream(accounts, store, write, "update")
 
 
+def statement_gaps(store: Store) -> DataFrame:
+    """The current gaps of ``track_missing_statements``, one to a row."""
+    return latest(store, GAPS, ["account"]).select("account", F.inline("gaps")).select(
+        "account",
+        F.add_months("before", 1).alias("first_missing"),
+        F.add_months("after", -1).alias("last_missing"),
+        (months_apart("after", "before") - 1).alias("months"),
+    )
+
+
 def track_reissues(reissued: DataFrame, store: Store) -> Stream:
-    """Keep the table ``latest_revisions``: each corrected statement's highest revision so far.
+    """Keep the table ``revisions``: the lines and total of each revision of a statement so far.
 
     The feed repeats rows and has no order, so every line is remembered by its key.
     """
@@ -111,64 +124,55 @@ def track_reissues(reissued: DataFrame, store: Store) -> Stream:
     )
 
     def write(touched: DataFrame) -> list[Draft]:
-        touched = stage(touched, store.spark)
-        keys = touched.select("source_file", "revision")
-        months = store.upsert(REVISIONS, touched, keys, statement_month())
-        figures = ("n_lines", "n_accepted", "total")
-        latest = months.rows.groupBy("source_file").agg(
-            F.max("revision").alias("revision"),
-            F.count("*").alias("revisions_seen"),
-            *(F.max_by(name, "revision").alias(name) for name in figures),
-        )
-        same_months = months.replaced_parts
-        return [months, store.replace(LATEST_REVISIONS, latest, statement_month(), same_months)]
+        return revise(store, REVISIONS, stage(touched, store.spark), REVISION)
 
     return Stream(revisions, store, write, "update")
 
 
-def track_repeated_lines(raw: DataFrame, store: Store) -> Stream:
-    """Record the charges that more than one statement shows. ``repeated_lines`` reads the record.
-
-    A charge can be in any number of files, so they are not listed in its state row. Each file has
-    a row of its own, and the row without a ``file`` covers the charge as a whole.
-    """
-    tallies = (
-        clean_transactions(raw, "received_at")
-        .withColumn("file", F.explode(F.array("source_file", F.lit(None))))
-        .groupBy(*CHARGE, "file")
-        .agg(
-            F.count("*").alias("n"),
-            F.min(F.struct("received_at", "source_file")).alias("first"),
-            (F.min("source_file") < F.max("source_file")).alias("in_several_files"),
-        )
+def latest_revisions(store: Store) -> DataFrame:
+    """Each corrected statement's highest revision that ``track_reissues`` has seen."""
+    return latest(store, REVISIONS, REVISION).groupBy("source_file").agg(
+        F.max("revision").alias("revision"),
+        F.count("*").alias("revisions_seen"),
+        *(F.max_by(name, "revision").alias(name) for name in ("n_lines", "n_accepted", "total")),
     )
 
-    def write(touched: DataFrame) -> list[Draft]:
-        touched = stage(touched, store.spark)
-        repeated = touched.where("in_several_files").select(*CHARGE)
-        return [store.append(SIGHTINGS, touched.join(repeated, list(CHARGE), "left_semi"))]
-
-    return Stream(tallies, store, write, "update")
-
 
-def repeated_lines(sightings: DataFrame) -> DataFrame:
-    """Each charge in ``repeated_sightings``: the file that came first, and the lines in the others.
+def track_repeated_lines(raw: DataFrame, store: Store) -> Stream:
+    """Note in ``repeated_charges`` each charge as soon as a second statement shows it.
 
-    A charge is recorded only once a second file shows it. The lines that no recorded file accounts
-    for are therefore those of the one file that had it before.
+    The state is one small row per charge: its digest and the range of its files' hashes. A charge
+    can be in any number of files, so these are not held there but appended to ``sightings``.
     """
-    tallies = sightings.groupBy(*CHARGE, "file").agg(
-        F.max("n").alias("n"), F.min("first").alias("first")
+    digest = F.unhex(F.md5(F.to_json(F.struct(*CHARGE))))
+    lines = clean_transactions(raw, "received_at").select(
+        digest.alias("digest"), *CHARGE, "source_file", "received_at"
+    )
+    file = F.xxhash64("source_file")
+    repeats = lines.groupBy("digest").agg((F.min(file) < F.max(file)).alias("is_repeat"))
+
+    def write(batch: DataFrame) -> list[Draft]:
+        batch = stage(batch, store.spark)
+        return [
+            *add_batch(store, SIGHTINGS, batch.where(F.isnull("is_repeat")).drop("is_repeat")),
+            *add_batch(
+                store, REPEATS, batch.where("is_repeat").select("digest"), DataFrame.distinct
+            ),
+        ]
+
+    return Stream(stack([lines, repeats.where("is_repeat")]), store, write, "update")
+
+
+def repeated_lines(store: Store) -> DataFrame:
+    """Each repeated charge: the file that came first, its lines there and those in the others."""
+    sightings = look_up(store.read(SIGHTINGS), store.read(REPEATS).distinct(), "digest")
+    per_file = sightings.groupBy(*CHARGE, "source_file").agg(
+        F.count("*").alias("n"), F.min("received_at").alias("received_at")
     )
-    of_one_file = F.isnotnull("file")
-    all_lines = F.max("n")
-    unrecorded = all_lines - F.sum(F.when(of_one_file, F.col("n")))
-    first = F.min("first")
-    first_recorded = F.min(F.when(of_one_file, F.struct("first", "n")))
-    kept = F.when(first_recorded["first"] == first, first_recorded["n"]).otherwise(unrecorded)
-    return tallies.groupBy(*CHARGE).agg(
-        (F.count("file") + (unrecorded > 0).cast("int")).alias("files"),
+    first = F.min(F.struct("received_at", "source_file", "n"))
+    return per_file.groupBy(*CHARGE).agg(
+        F.count("*").alias("files"),
         first["source_file"].alias("first_file"),
-        kept.alias("n_kept"),
-        (all_lines - kept).alias("n_repeated"),
+        first["n"].alias("n_kept"),
+        (F.sum("n") - first["n"]).alias("n_repeated"),
     )

@@ -6,14 +6,14 @@ from cardmart.sources.archive import landing_folder
 from cardmart.sources.scratch import scratch_store
 from cardmart.sources.tables import read_table
 from cardmart.streaming import loads, monitors, totals
-from cardmart.streaming.feeds import batch_size, replay, watch_statements
+from cardmart.streaming.feeds import batch_size, replay
 
 
 def stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file of the landing folder once as it arrives; what became of its lines."""
     files = read_table(spark, data_dir, "statement_files").count()
-    text = watch_statements(spark, landing_folder(spark, data_dir), batch_size(files))
-    stream = loads.load_statement_files(text, scratch_store(spark, "loaded"))
+    folder, store = landing_folder(spark, data_dir), scratch_store(spark, "loaded")
+    stream = loads.load_statement_files(folder, store, batch_size(files))
     return loads.loaded_files(stream.catch_up())
 
 
@@ -38,28 +38,28 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards whose debits in a month pass 5,000.00, revised as late lines arrive."""
     stream = monitors.alert_on_card_spend(_lines(spark, data_dir), scratch_store(spark, "alerts"))
-    return stream.catch_up().read(monitors.ALERTS)
+    return monitors.spend_alerts(stream.catch_up())
 
 
 def stream_missing_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months for which an account's statement never came."""
     store = scratch_store(spark, "gaps")
     monitors.track_missing_statements(_lines(spark, data_dir), store).catch_up()
-    return store.read(monitors.GAPS)
+    return monitors.statement_gaps(store)
 
 
 def stream_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest revision of each corrected statement, from a feed with repeats and no order."""
     store = scratch_store(spark, "reissues")
     monitors.track_reissues(replay(spark, data_dir, "reissued_lines"), store).catch_up()
-    return store.read(monitors.LATEST_REVISIONS)
+    return monitors.latest_revisions(store)
 
 
 def stream_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges that more than one statement has shown, noticed as the statements arrive."""
     store = scratch_store(spark, "repeats")
     monitors.track_repeated_lines(_lines(spark, data_dir), store).catch_up()
-    return monitors.repeated_lines(store.read(monitors.SIGHTINGS))
+    return monitors.repeated_lines(store)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ class Stream:
     A batch that Spark repeats after a stop is thus recognized and not published again.
 
     State is divided like the session's shuffles, or into ``state_partitions`` where it is small.
+    ``sweep`` takes in, after each catch-up, whatever the source has overlooked.
     """
 
     rows: DataFrame
@@ -38,6 +39,7 @@ class Stream:
     write: Callable[[DataFrame], Iterable[Draft]]
     output_mode: str = "append"
     state_partitions: int | None = None
+    sweep: Callable[[], None] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume in the background, with the arguments of ``DataStreamWriter.trigger``."""
@@ -47,8 +49,7 @@ class Stream:
             .foreachBatch(self._publish)
         )
         spark = self.rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        settings = unless_set(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: cores})
+        settings = unless_set(spark, STATE_SETTINGS)
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = self.state_partitions
         # A stream copies the session's settings as it starts.
@@ -62,6 +63,8 @@ class Stream:
         listing = unless_set(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
         with configured(spark, listing):
             self.start(availableNow=True).awaitTermination()
+        if self.sweep:
+            self.sweep()
         return self.store
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:

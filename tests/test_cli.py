@@ -30,8 +30,9 @@ def test_load_append_and_report(spark, tmp_path, capsys):
 
 def test_files_can_be_watched_or_sent_to_a_database(spark, tmp_path, capsys):
     source = write_files(tmp_path / "landing", {statement(): csv_file(csv_line(brl_raw="7.25"))})
-    url = configured_database(spark).url
-    for command in (["watch", source, str(tmp_path / "loaded")], ["database", source, url]):
+    url, log = configured_database(spark).url, str(tmp_path / "log")
+    watch = ["watch", source, str(tmp_path / "loaded")]
+    for command in (watch, ["database", source, url, log], ["runs", log]):
         assert main(command) == 0
         assert "7.25" in capsys.readouterr().out
 

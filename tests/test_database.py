@@ -2,25 +2,69 @@
 
 import pytest
 
-from cardmart.model import DIM_MERCHANT
-from cardmart.plans.database import load_database
-from cardmart.sources.database import URL_SETTING, configured_database
-from tests.building import frame, line, raw_lines
+from cardmart.model import DIM_MERCHANT, FACT
+from cardmart.plans.database import REFUSED, load_database, publish_star
+from cardmart.plans.run_log import REJECTS, read_runs
+from cardmart.sources.database import URL_SETTING, Database, configured_database
+from tests.building import frame, line, raw_lines, star_of, transaction
 from tests.comparing import rows
 
 
-def test_a_second_load_replaces_the_first_and_keeps_texts_apart(spark):
+def test_a_second_load_replaces_the_first_and_keeps_texts_apart(spark, store):
     database = configured_database(spark)
-    load_database(raw_lines(spark, [line(merchant_raw="VELHA")]), database)
+    earlier = raw_lines(spark, [line(merchant_raw="VELHA"), line(date_raw="?")])
+    load_database(earlier, database, store)
     names = ["LOJA", "LOJA ", "loja", "O'LOJA", "😀" * 200]
     raw = raw_lines(spark, [line(merchant_raw=f'"{name}"', holder_raw=" ") for name in names])
 
-    star = load_database(raw, database)
+    star = load_database(raw, database, store)
     assert rows(star.merchants) == list(enumerate(sorted(names), 1))
     assert rows(star.cards) == [(1, "", "0042")]
     assert star.facts.count() == len(names)
     with pytest.raises(Exception, match="foreign key"):
-        database.execute("DELETE FROM dim_merchant")
+        database.execute('DELETE FROM "dw".dim_merchant')
+    assert rows(read_runs(store)) == [
+        (1, "database", 2, 0, 1, 1, 1, 1, 10),
+        (2, "database", 5, 0, 0, 0, 5, 5, 50),
+    ]
+    assert rows(store.read(REJECTS).select("run_no", "reason")) == [(1, "date")]
+
+
+def test_publishing_refuses_broken_rows_and_spares_other_schemas(spark, store):
+    other = configured_database(spark)
+    publish_star(star_of(spark, [transaction("1")]), other, store)
+    embedded = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    database = Database(spark, other.url, embedded, schema="d_")
+    faults = [{}, {"card_last4": "12345"}, {"date_id": None}]
+    star = star_of(spark, [transaction(**fault) for fault in faults])
+
+    for _ in range(2):
+        assert rows(publish_star(star, database, store))[-1] == (FACT.name, 3, 0, 2, 1, 10)
+    assert rows(store.read(REFUSED).drop("row")) == [
+        ("dim_card", 2, "card_last4: max_length"),
+        (FACT.name, 2, "card_id: not_published"),
+        (FACT.name, 3, "date_id: not_null"),
+    ]
+    assert rows(other.read(FACT).select("amount_brl")) == [(1,)]
+
+
+def test_the_ddl_names_the_schema_and_declares_exact_natural_keys(spark):
+    database = Database(spark, "jdbc:postgresql://db.invalid/cards", schema="mart")
+    assert database.create_statement(DIM_MERCHANT) == (
+        'CREATE TABLE "mart".dim_merchant '
+        '("merchant_id" BIGINT NOT NULL, "merchant" VARCHAR(200) NOT NULL)'
+    )
+    keys = [text.removeprefix('ALTER TABLE "mart".') for text in database.key_statements()]
+    assert len(keys) == 5 + 4 + 4
+    assert {
+        'fact_transaction ADD PRIMARY KEY ("txn_id")',
+        'dim_card ADD UNIQUE ("holder", "card_last4")',
+        'fact_transaction ADD FOREIGN KEY ("card_id") REFERENCES "mart".dim_card',
+    } <= set(keys)
+    in_derby = Database(spark, "jdbc:derby:x").key_statements()
+    assert [text for text in in_derby if "UNIQUE" in text] == [
+        'ALTER TABLE "dw".dim_date ADD UNIQUE ("purchase_date")'
+    ]
 
 
 def test_rows_that_a_repeated_task_sends_twice_end_up_once(spark, monkeypatch):

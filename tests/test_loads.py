@@ -5,16 +5,23 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardmart.audits.constraints import repeated_keys
+from cardmart.audits.constraints import repeated_keys, require_sound
 from cardmart.audits.reconciliation import reconcile_with_source
+from cardmart.audits.validation import figures_per_file, validate_load
 from cardmart.errors import LoadError, NoStatementsError
 from cardmart.model import FACT, TABLES
 from cardmart.operators.charges import dedup_across_statements, uppercase_merchants
 from cardmart.operators.cleaning import clean_transactions
 from cardmart.plans import backfill, load, monthly_totals, quarantine, reissues, repair, reporting
+from cardmart.plans.run_log import REJECTS, read_runs
 from cardmart.sources.store import Store
 from cardmart.sources.tables import read_lines, read_star
-from cardmart.sources.warehouse import open_warehouse, register_views, write_warehouse
+from cardmart.sources.warehouse import (
+    load_validation,
+    open_warehouse,
+    register_views,
+    write_warehouse,
+)
 from tests.building import (
     csv_file,
     csv_line,
@@ -65,7 +72,7 @@ def test_a_load_accounts_for_every_line_and_can_be_repeated(spark, source, store
         ("date", "0042", False),
         ("too_many_fields", None, True),
     ]
-    assert ("total", "net", 3, Decimal(30)) in rows(reopened(store).read(load.VALIDATION))
+    assert ("total", "net", 3, Decimal(30)) in rows(load_validation(reopened(store)))
 
     first = contents(store)
     load.load_warehouse(spark, source, store.root)
@@ -131,6 +138,48 @@ def test_appending_files_again_quarantines_no_line_twice(source, store, tmp_path
     assert store.read(quarantine.QUARANTINE).count() == 4
 
 
+@pytest.mark.parametrize(
+    "fault, audit",
+    [
+        ({"txn_id": 1}, "repeated_keys"),
+        ({"merchant_id": 9}, "broken_references"),
+        ({"card_id": None}, "broken_column_rules"),
+        ({"installment_label": "x" * 21}, "broken_column_rules"),
+    ],
+)
+def test_the_checks_of_a_load_find_each_kind_of_fault(spark, fault, audit):
+    star = star_of(spark, [transaction(), transaction(**fault)])
+    with pytest.raises(LoadError, match=audit):
+        require_sound(star, figures_per_file(star.facts))
+
+
+def test_every_run_accounts_for_its_lines_and_leaves_fresh_figures(spark, store):
+    write_warehouse(star_of(spark, [transaction("7", source_file=statement(1))]), store)
+    lines = [line(), line(date_raw="?"), line(card_raw="12345"), line(source_file=statement(1))]
+    for run, given in [(load.append_statements, lines)] * 2 + [(load.full_refresh, lines[:2])]:
+        run(raw_lines(spark, given), store)
+        assert rows(load_validation(store)) == rows(validate_load(open_warehouse(store)))
+
+    assert rows(read_runs(store)) == [
+        (1, "append", 4, 1, 2, 1, 1, 2, 17),
+        (2, "append", 4, 4, 0, 0, 0, 2, 17),
+        (3, "refresh", 2, 0, 1, 1, 1, 1, 10),
+    ]
+    rejects = store.read(REJECTS).select("run_no", "reason")
+    assert rows(rejects) == [(1, "card"), (1, "date"), (3, "date")]
+    assert rows(store.read(quarantine.QUARANTINE).select("reason")) == [("date",)]
+
+
+def test_unsound_additions_are_not_published(spark, store, monkeypatch):
+    build_facts = load.build_facts
+    monkeypatch.setattr(
+        load, "build_facts", lambda *given: build_facts(*given).replace(1, 9, "card_id")
+    )
+    with pytest.raises(LoadError, match="broken_references"):
+        load.append_statements(raw_lines(spark, [line()]), store)
+    assert reopened(store).version == 0
+
+
 def test_a_backfill_resumes_and_reloads_batch_by_batch(spark, store, monkeypatch):
     names = [statement(3), statement(3, account=2), statement(4), "Fatura_antiga.csv"]
     raw = raw_lines(spark, [*(line(source_file=name) for name in names), line(date_raw="?")])
@@ -185,6 +234,7 @@ def test_a_repair_keeps_every_fact_and_is_needed_once(spark, odd_dir, store):
     assert not repair.merge_duplicate_members(broken, store).isEmpty()
     repaired = open_warehouse(store)
     assert repeated_keys(repaired).isEmpty()
+    assert rows(load_validation(store)) == rows(validate_load(repaired))
     kept = ["txn_id", "amount_brl"]
     assert rows(repaired.facts.select(kept)) == rows(broken.facts.select(kept))
 

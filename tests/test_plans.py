@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from cardmart.catalog import all_queries
 from cardmart.functions.statement_names import of_statement_month
 from cardmart.operators.cleaning import clean_transactions
 from cardmart.operators.joins import look_up
@@ -35,6 +36,27 @@ def test_reading_and_cleaning_compile_to_methods_that_the_jvm_optimizes(spark, o
     assert sizes and max(map(int, sizes)) < 8000
 
 
+@pytest.mark.parametrize(
+    "step, fields",
+    [
+        ("parse_purchase_dates", ["date"]),
+        ("drop_invalid_dates", ["date"]),
+        ("calendar_parts", ["date"]),
+        ("calendar_names", ["date"]),
+        ("clean_cardholders", ["holder", "card"]),
+        ("clean_categories", ["category"]),
+        ("clean_merchants", ["merchant"]),
+        ("normalize_amounts", ["usd", "rate", "brl"]),
+        ("split_installments", ["installment"]),
+    ],
+)
+def test_a_cleaning_step_reads_only_its_own_fields(spark, odd_dir, step, fields):
+    plan = physical_plan(all_queries()[step](spark, odd_dir))
+    raw = ",".join(f"{field}_raw:string" for field in fields)
+    assert f"ReadSchema: struct<source_file:string,line_no:bigint,{raw}>" in plan
+    assert "Exchange" not in plan
+
+
 def test_a_filter_on_the_statement_month_passes_through_cleaning(spark, odd_dir):
     lines = clean_transactions(read_table(spark, odd_dir, "statement_lines"))
     plan = physical_plan(of_statement_month(lines, "2024-03"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardmart.errors import ConcurrentWriteError
+from cardmart.sources import journal
 from cardmart.sources.scratch import CHECKPOINT_SETTING, scratch_path, scratch_scope, stage
 from tests.building import frame, reopened
 from tests.comparing import rows
@@ -46,6 +47,22 @@ def test_an_upsert_rewrites_only_the_parts_of_its_keys(spark, store):
     assert store.parts("t") == ["feb", "jan"]
 
 
+def test_many_small_batches_stay_in_few_folders_and_are_seldom_rewritten(spark, store, monkeypatch):
+    monkeypatch.setattr(journal, "FAN_IN", 3)
+    written = []
+    for batch in range(28):
+        revised = table(spark, ("", 0, batch), ("", batch + 1, 0))
+        drafts = journal.revise(store, "t", revised, ["key"])
+        store.publish(*drafts)
+        written.append(sum(draft.rows.count() for draft in drafts))
+        assert len(store.folders("t")) <= 7 and reopened(store).version == batch + 1
+
+    # Most batches write only their own two rows, and no row is merged more than three times.
+    assert written[-3:-1] == [2, 2] and sum(written) <= 4 * 2 * 28
+    current = journal.latest(store, "t", ["key"]).drop("month")
+    assert rows(current) == [(0, 27), *((key, 0) for key in range(1, 29))]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     reopened(store).save("a", spark.range(1))
     with pytest.raises(ConcurrentWriteError):

@@ -10,25 +10,37 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardmart.audits.constraints import require_sound
+from cardmart.audits.validation import validate_load
 from cardmart.catalog import sql_definitions
 from cardmart.model import DIMENSION_IDS, DIMENSIONS
+from cardmart.plans.run_log import REJECTS, read_runs
+from cardmart.sources import journal
 from cardmart.sources.store import Store
 from cardmart.sources.tables import SCHEMAS, read_table, table_path
-from cardmart.sources.warehouse import open_warehouse
+from cardmart.sources.warehouse import load_validation, open_warehouse
 from cardmart.streaming import loads, monitors, totals
-from cardmart.streaming.feeds import replay, watch_statements, watch_table
-from tests.building import arrow_table, line, numbered, reopened, statement, write_files
+from cardmart.streaming.feeds import replay, watch_table
+from tests.building import (
+    arrow_table,
+    csv_file,
+    csv_line,
+    line,
+    numbered,
+    reopened,
+    statement,
+    write_files,
+)
 from tests.comparing import assert_matches_sql, rows
 from tests.odd_data import odd_tables
 
 DEFINITIONS = sql_definitions()
 STREAMS = {
-    "stream_monthly_trend": (totals.track_monthly_trend, totals.MONTHLY_TREND),
-    "stream_arrival_windows": (totals.track_arrivals, totals.ARRIVAL_WINDOWS),
-    "stream_card_spend_alerts": (monitors.alert_on_card_spend, monitors.ALERTS),
-    "stream_missing_statements": (monitors.track_missing_statements, monitors.GAPS),
-    "stream_reissues": (monitors.track_reissues, monitors.LATEST_REVISIONS),
-    "stream_repeated_lines": (monitors.track_repeated_lines, monitors.SIGHTINGS),
+    "stream_monthly_trend": (totals.track_monthly_trend, lambda s: s.read(totals.MONTHLY_TREND)),
+    "stream_arrival_windows": (totals.track_arrivals, lambda s: s.read(totals.ARRIVAL_WINDOWS)),
+    "stream_card_spend_alerts": (monitors.alert_on_card_spend, monitors.spend_alerts),
+    "stream_missing_statements": (monitors.track_missing_statements, monitors.statement_gaps),
+    "stream_reissues": (monitors.track_reissues, monitors.latest_revisions),
+    "stream_repeated_lines": (monitors.track_repeated_lines, monitors.repeated_lines),
 }
 
 
@@ -61,7 +73,7 @@ def stop_in_next_batch(stream, after_publishing):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrivals_and_stops_change_nothing(spark, odd_dir, tmp_path, store, name):
-    track, output = STREAMS[name]
+    track, read_result = STREAMS[name]
     table = "reissued_lines" if name == "stream_reissues" else "statement_lines"
     lines = odd_tables()[table]
     Random(59).shuffle(lines)
@@ -72,19 +84,20 @@ def test_shuffled_arrivals_and_stops_change_nothing(spark, odd_dir, tmp_path, st
     feed.add(lines[1::3])
     stop_in_next_batch(track(feed.rows, reopened(store)), after_publishing=False)
     feed.add(lines[2::3])
-    result = track(feed.rows, reopened(store)).catch_up().read(output)
-
-    if name == "stream_repeated_lines":
-        result = monitors.repeated_lines(result)
+    result = read_result(track(feed.rows, reopened(store)).catch_up())
     assert_matches_sql(result, DEFINITIONS[name], odd_dir)
 
 
-def test_a_growing_warehouse_keeps_its_ids_through_a_replay(spark, odd_dir, tmp_path, store):
+def test_a_growing_warehouse_keeps_its_ids_through_a_replay(
+    spark, odd_dir, tmp_path, store, monkeypatch
+):
+    monkeypatch.setattr(journal, "FAN_IN", 2)
     lines, feed = odd_tables()["statement_lines"], Feed(spark, tmp_path)
     feed.add(lines[:100])
     stop_in_next_batch(loads.grow_warehouse(feed.rows, reopened(store)), after_publishing=True)
     early = rows(loads.loaded_facts(reopened(store)))
-    feed.add(lines[100:])
+    feed.add(lines[100:150])
+    feed.add(lines[150:])
     store = loads.grow_warehouse(feed.rows, reopened(store)).catch_up()
 
     facts, star = loads.loaded_facts(store), open_warehouse(store)
@@ -94,21 +107,48 @@ def test_a_growing_warehouse_keeps_its_ids_through_a_replay(spark, odd_dir, tmp_
     )
     require_sound(star)
     assert all(star[table].join(facts, table.id, "left_anti").isEmpty() for table in DIMENSIONS)
+    assert all(len(store.folders(table.name)) == 2 for table in DIMENSIONS)
+    assert rows(load_validation(store)) == rows(validate_load(star))
+    counts = read_runs(store).groupBy().sum("rows_read", "rows_rejected", "rows_loaded")
+    assert rows(counts) == [(len(lines), len(lines) - facts.count(), facts.count())]
+    assert store.read(REJECTS).count() == len(lines) - facts.count()
 
 
 def test_each_file_loads_once_however_old_it_is(spark, odd_dir, tmp_path, store):
     files = [(file["file_name"], file["content"]) for file in odd_tables()["statement_files"]]
     folder = tmp_path / "landing"
-    text = watch_statements(spark, write_files(folder, dict(files[::2])))
+    source = write_files(folder, dict(files[::2]))
     write_files(folder / "elsewhere", dict(files[:2]))
-    stop_in_next_batch(loads.load_statement_files(text, reopened(store)), after_publishing=True)
+    stop_in_next_batch(loads.load_statement_files(source, reopened(store)), after_publishing=True)
 
     write_files(folder, dict(files[1::2]))
     os.utime(folder / files[1][0], (0, 0))
-    result = loads.loaded_files(loads.load_statement_files(text, reopened(store)).catch_up())
+    result = loads.loaded_files(loads.load_statement_files(source, reopened(store)).catch_up())
     assert_matches_sql(result, DEFINITIONS["stream_statement_files"], odd_dir)
 
 
+def test_odd_names_load_once_even_if_they_come_to_look_new(spark, tmp_path, store):
+    folder, content = tmp_path / "br[1]", csv_file(csv_line())
+    recent, old = "Fatura_10:15.csv", "Fatura_old 10:15+.csv"
+    stream = loads.load_statement_files(write_files(folder, {recent: content}), store)
+    write_files(folder / "year=2023", {statement(): content})
+    stream.catch_up()
+
+    write_files(folder, {old: content})
+    for modified in ((0, 0), None):
+        os.utime(folder / old, modified)
+        loaded = loads.loaded_files(stream.catch_up()).select("source_file", "rows_loaded")
+        assert rows(loaded) == [(recent, 1), (old, 1)]
+
+
+def test_a_batch_writes_only_the_keys_that_it_touched(spark, tmp_path, store):
+    feed = Feed(spark, tmp_path)
+    for accounts in (range(50), [7]):
+        feed.add(numbered(line(source_file=statement(account=account)) for account in accounts))
+        monitors.track_missing_statements(feed.rows, store).catch_up()
+    assert [written.count() for written in store.newest_first(monitors.GAPS)] == [1, 50]
+
+
 def test_a_stream_that_has_lost_its_progress_refuses_to_guess(spark, tmp_path, store):
     store.publish(batch=5)
     feed = Feed(spark, tmp_path)
@@ -123,7 +163,7 @@ def test_a_late_line_moves_an_alert_earlier(spark, tmp_path, store):
     def alerts_after(*purchases):
         feed.add(numbered(line(date_raw=f"{day}/1/2024", brl_raw=brl) for day, brl in purchases))
         monitors.alert_on_card_spend(feed.rows, store, limit=Decimal(100)).catch_up()
-        return rows(store.read(monitors.ALERTS).select("crossed_on", "month_total"))
+        return rows(monitors.spend_alerts(store).select("crossed_on", "month_total"))
 
     assert alerts_after((10, "100"), (31, "1")) == [(date(2024, 1, 31), 101)]
     assert alerts_after((2, "1")) == [(date(2024, 1, 10), 102)]
@@ -135,7 +175,7 @@ def test_late_statements_split_and_close_a_gap(spark, tmp_path, store):
     def gaps_after(*months):
         feed.add(numbered(line(source_file=statement(month)) for month in months))
         monitors.track_missing_statements(feed.rows, store).catch_up()
-        return rows(store.read(monitors.GAPS).select("months"))
+        return rows(monitors.statement_gaps(store).select("months"))
 
     assert gaps_after(1, 6) == [(4,)]
     assert gaps_after(3) == [(1,), (2,)]
