@@ -3,9 +3,11 @@ from contextlib import ExitStack
 
 import pytest
 
+from cardmart.catalog import all_queries
 from cardmart.session import configured, get_session
 from cardmart.sources.store import Store
-from tests.building import write_tables
+from tests.building import numbered, warehouse_tables, write_tables
+from tests.comparing import rows
 from tests.odd_data import odd_tables
 
 
@@ -48,6 +50,17 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """A function that gives a query's sorted rows for some transactions or raw lines."""
+
+    def run(name, transactions=(), lines=()):
+        tables = {**warehouse_tables(transactions), "statement_lines": numbered(lines)}
+        return rows(all_queries()[name](spark, write_tables(tmp_path, tables)))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

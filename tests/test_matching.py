@@ -7,7 +7,7 @@ from cardmart.matching.brands import resolve_merchant_brands
 from cardmart.matching.similar_cards import similar_cards
 from cardmart.matching.spellings import merchant_name_matches
 from cardmart.model import DIM_MERCHANT
-from tests.building import frame, invented_word, star_of, transaction
+from tests.building import frame, invented_word, line, star_of, statement, transaction
 from tests.comparing import rows
 
 
@@ -32,6 +32,23 @@ def test_every_pair_of_names_one_typo_apart_is_found_once(spark):
     assert rows(found.select("key_a", "key_b")) == [pair for pair in pairs if one_edit_apart(*pair)]
 
 
+def test_spellings_are_grouped_through_chains(answer):
+    names = ["PADARIA SOL", "PAG*Padaria Sól 2", "PADARIA SAL", "PADARIA MAL", "PADARIA MAL", "BAR"]
+    assert answer("merchant_groups", [transaction(merchant=name) for name in names]) == [
+        *((merchant_id, 1, 4, "PADARIA MAL", 50) for merchant_id in range(1, 5)),
+        (5, 5, 1, "BAR", 10),
+    ]
+
+
+def test_accounts_are_linked_by_named_holders_only(answer):
+    holders = [(1, "ANA"), (2, "ANA"), (2, "BIA"), (3, "BIA"), (3, "-"), (4, "-")]
+    lines = [line(source_file=statement(account=no), holder_raw=name) for no, name in holders]
+    assert answer("linked_accounts", lines=lines) == [
+        *((f"000000000{number}", "0000000001", 3, 2, 50) for number in (1, 2, 3)),
+        ("0000000004", "0000000004", 1, 0, 10),
+    ]
+
+
 def test_similar_cards_are_measured_exactly_and_nearly_all_found(spark):
     random = Random(29)
     shops = {
@@ -64,6 +81,11 @@ def test_brands_join_rewordings_and_keep_namesakes_apart(spark):
         # One business in two categories, with the same customers.
         ["POSTO HORIZONTE", "BAR HORIZONTE"],
         ["CASA SOL NASCENTE", "SOL NASCENTE - CASA"],
+        # Names that are short, a number, or not in Latin letters.
+        ["OI CENTRO", "PAG*OI LTDA"],
+        ["C&A CENTRO 031", "C&A LTDA"],
+        ["FARMACIA 99", "99 LTDA"],
+        ["BAR 東京", "東京 CENTRO"],
         # Two businesses that share a surname, and two that share only a misspelt trade.
         ["POSTO PEREIRA"],
         ["BAR PEREIRA"],

@@ -105,6 +105,20 @@ def test_one_huge_statement_does_not_bend_the_forecast(spark):
     assert all(row.forecast == pytest.approx(float(row.actual), rel=0.15) for row in found)
 
 
+def test_a_month_long_past_still_moves_the_forecast(spark):
+    long_past = transaction(10**6, category="Viagem", source_file=statement(11, year=2019))
+    forecasts = [
+        rows(forecast_category_spend(star_of(spark, [*growing_bills(), {**long_past, **change}])))
+        for change in ({}, {"category": "Mercado"})
+    ]
+    assert forecasts[0] != forecasts[1]
+
+
+def test_two_months_give_no_trend(spark):
+    star = star_of(spark, [transaction(90 * n, source_file=statement(n)) for n in (1, 2)])
+    assert rows(forecast_category_spend(star, 2, hold_out=0).select("forecast")) == [(140.0,)] * 2
+
+
 def test_a_forecast_without_hold_out_is_of_the_future(spark):
     forecast = forecast_category_spend(star_of(spark, growing_bills()), horizon=1, hold_out=0)
     assert rows(forecast.select("month_start", "forecast")) == [
@@ -133,6 +147,8 @@ def test_cards_that_fade_get_the_higher_risk(spark):
     past = [row for row in transactions if row["purchase_date"] <= END_OF_AUGUST]
     blind = predict_card_inactivity(star_of(spark, past), END_OF_AUGUST)
     assert rows(blind.drop("inactive")) == rows(predicted.drop("inactive"))
+    recent = predict_card_inactivity(star_of(spark, past), END_OF_AUGUST, training_months=2)
+    assert rows(recent) != rows(blind)
 
 
 def test_risk_falls_back_on_a_cards_pace_without_history(spark):
@@ -195,3 +211,16 @@ def test_broken_habits_rank_first_with_their_reason(spark):
     assert [row.position for row in found] == list(range(1, len(found) + 1))
     assert all(a.score >= b.score for a, b in zip(found, found[1:]))
     assert sorted((row.txn_id, row.reason) for row in found) == list(enumerate(reasons, 1))
+
+
+def test_each_plan_is_judged_once_by_whichever_installment_is_there(spark):
+    def part(amount, no, count, day):
+        return transaction(amount, installment_no=no, installment_count=count, purchase_date=day)
+
+    lone = part("900", 3, 6, date(2023, 2, 1))
+    plan = [part("900", number, 6, date(2023, 4, 2)) for number in (2, 3, 4)]
+    fees = [part("45", month, 12, date(2023, month, 5)) for month in range(1, 13)]
+    days = (date(2023, 1, 1) + timedelta(offset % 360) for offset in range(1500))
+    ordinary = [transaction(30 + day.day, purchase_date=day) for day in days]
+    found = detect_suspicious_activity(star_of(spark, [lone, *plan, *fees, *ordinary]))
+    assert rows(found.select("txn_id", "reason")) == [(1, "amount"), (2, "amount")]

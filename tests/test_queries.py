@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,9 @@ from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
+# The columns and types that users of each query rely on.
+COLUMNS_FILE = Path(__file__).with_name("result_columns.txt")
+COLUMNS = dict(entry.split(": ") for entry in COLUMNS_FILE.read_text().splitlines())
 FOLDERS = ("sample_dir", "odd_dir", "empty_dir")
 QUERIES_AT_ONCE = 4
 SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
@@ -35,6 +39,7 @@ NEED_STATEMENT_FILES = {
 
 def check(spark, name, data_dir):
     result = QUERIES[name](spark.newSession(), data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
     assert not SLOW_OPERATORS.search(physical_plan(result))
     definition, open_columns = PARTLY_DEFINED.get(name, (name, []))
     if definition in DEFINITIONS:
