@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardmart.llm.batches import SLICE_SIZE, batch_maker, slices
 from cardmart.llm.warc_format import Span, record_bytes, scan
-from cardmart.operators.joins import look_up
+from cardmart.operators.joins import join_spread
 from cardmart.sources.folders import Folder
 from cardmart.sources.scratch import stage
 
@@ -122,10 +122,10 @@ def page_inventory(spans: DataFrame) -> DataFrame:
     )
     records = stage(records)
     responses = records.where(F.col("record_type") == RESPONSE)
-    originals = responses.dropDuplicates(["response_id"]).withColumnRenamed("page_id", "refers_to")
+    originals = responses.drop("record_type").distinct().withColumnRenamed("page_id", "refers_to")
     revisits = records.where(F.col("record_type") == REVISIT)
     revisits = revisits.drop("payload_bytes", "payload_digest")
-    resolved = look_up(revisits, originals.drop("record_type"), "response_id", "left")
+    resolved = join_spread(revisits, originals, ["response_id"], ["page_id"], "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 
@@ -138,9 +138,9 @@ def _with_record_ids(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     digested = pages.select(
         payload.alias("payload"), F.sha2(payload, 256).alias("digest"), "page_id", "url"
     )
-    copies = digested.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
-    originals = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-    originals = stage(originals.where("copies > 1 AND original IS NOT NULL").drop("copies"))
+    original = F.min(F.when(F.octet_length("payload") >= min_revisit_bytes, F.col("page_id")))
+    copies = digested.groupBy("digest").agg(original.alias("original"), F.count("*").alias("n"))
+    copies = stage(copies.where("n > 1"))
 
     def record_id(page_id: str) -> Column:
         hashed = F.md5(F.concat_ws(" ", page_id, "digest"))
@@ -148,7 +148,7 @@ def _with_record_ids(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         return F.regexp_replace(hashed, uuid_fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    return digested.join(originals, "digest", "left").select(
+    return join_spread(digested, copies, ["digest"], ["page_id"], "left", counts=copies).select(
         *digested.columns,
         record_id("page_id").alias("record_id"),
         F.when(is_revisit, record_id("original")).alias("refers_to"),
