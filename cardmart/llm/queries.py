@@ -19,7 +19,7 @@ from cardmart.llm import (
 from cardmart.llm.batches import text_of
 from cardmart.llm.tables import BYTE_BPE_FILE, SENTENCE_PIECE_FILE, read_corpus, tokenizer_path
 from cardmart.llm.url_filter import ALLOW, BLOCK, Rule
-from cardmart.sources.scratch import scratch_path
+from cardmart.sources.scratch import scratch_path, stage
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -134,7 +134,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text_of().cast("binary")).alias("text_crc32"),
         sharding.text_group().alias("group"),
     )
-    return sharding.assign_shards(digests, F.col("size"), F.col("group"), SHARDS, ["doc_id"]).select(
+    placed = sharding.assign_shards(digests, F.col("size"), F.col("group"), SHARDS, ["doc_id"])
+    return placed.select(
         "doc_id",
         "size",
         "text_crc32",
@@ -152,7 +153,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     labels = read_corpus(spark, data_dir, "labels").where(is_training).select("doc_id", "toxic")
     is_toxic = F.col("toxic") == 1
     (prior,) = labels.agg((F.count_if(is_toxic) + 1) / (F.count("toxic") + 10)).first()
-    confirmed = documents.join(labels.where(is_toxic), "doc_id", "left_semi")
+    confirmed = documents.join(stage(labels.where(is_toxic)), "doc_id", "left_semi")
     return toxicity.train_toxicity_model(confirmed, documents, prior)
 
 
