@@ -47,6 +47,7 @@ def fold(text: Column) -> Column:
 
 
 def words(folded: Column) -> Column:
-    """The distinct words and numbers in a folded text, sorted. ``C&A`` is one word."""
-    pattern = r"\p{L}[\p{L}\p{M}&]*|\p{N}+"
+    """The distinct words and numbers in a folded text, sorted. ``C&A`` and ``B2W`` are words."""
+    code = r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{1,3}(?![\p{L}\p{N}\p{M}&])"
+    pattern = code + r"|\p{L}[\p{L}\p{M}&]*|\p{N}+"
     return F.sort_array(F.array_distinct(F.regexp_extract_all(folded, F.lit(pattern), 0)))

@@ -5,25 +5,24 @@ other. They do agree once the words that say nothing about the owner are set asi
 legal forms, marketplaces and payment processors. Those words are learned from the names themselves.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.rows import leader
 from cardmart.functions.text import fold, words
-from cardmart.matching.spellings import describe_groups, one_typo_apart, spelling_links
+from cardmart.matching.spellings import describe_groups, one_typo_apart, seller, spelling_links
 from cardmart.model import Star
 from cardmart.operators.components import label_components
-from cardmart.operators.joins import look_up, stack
+from cardmart.operators.joins import count_keys, join_spread, look_up, stack
 from cardmart.operators.spending import debits
-from cardmart.session import run_together
 from cardmart.sources.scratch import stage
 
-# A word is generic once it stands beside this many words that occur nowhere else...
-MIN_UNIQUE_COMPANIONS = 3
-# ...and in at least this share of its names. A chain's name stands beside common words instead.
-MIN_UNIQUE_SHARE = 0.3
+# A name's rarest word is taken for its owner. It is the companion of words this much commoner.
+COMMONER = 3
+# A word is generic once it has this many different companions...
+MIN_COMPANIONS = 3
+# ...and one for at least this share of its names. A chain's name is itself the rarest word.
+MIN_COMPANION_SHARE = 0.3
 # Among shorter words, one letter of difference is no sign of a typo.
 MIN_TYPO_LETTERS = 4
 
@@ -39,10 +38,10 @@ def resolve_merchant_brands(star: Star) -> DataFrame:
     core and either sell in the same category or serve the same cards. A bakery and a garage that
     merely share a surname thus stay apart.
     """
-    merchants, spellings = run_together(
-        star.facts.sparkSession,
-        [partial(_with_cores, star.merchants), partial(spelling_links, star.merchants)],
-    )
+    merchants = _with_cores(star.merchants)
+    # In AURORA*PEDIDO 12, what follows the star is no seller, and its spelling links nothing.
+    names_seller = F.arrays_overlap(words(seller(F.col("merchant"))), F.split("core", " "))
+    spellings = spelling_links(merchants.where(F.isnull("core") | names_seller))
     same_words = merchants.select("merchant_id", "wording").toDF("a", "b")
     links = stack([spellings, same_words, _namesake_links(merchants, debits(star))])
     members = label_components(merchants.drop("wording"), "merchant_id", links)
@@ -54,11 +53,13 @@ def _with_cores(merchants: DataFrame) -> DataFrame:
     worded = merchants.withColumn("words", words(fold(F.col("merchant"))))
     wordings = stage(worded.groupBy("words").agg(F.min("merchant_id").alias("wording")))
     uses = wordings.select("wording", F.explode("words").alias("key"))
-    # A number beside a name is a branch or an order. It is the name only if nothing else is.
-    names = F.collect_list(F.when(~_is_number(), F.col("key")))
+    # A number or a stump is part of the core only if nothing else is left.
+    names = F.collect_list(F.when(~F.col("is_weak"), F.col("key")))
     core = F.when(F.size(names) > 0, names).otherwise(F.collect_list("key"))
+    vocabulary = stage(_vocabulary(uses))
+    telling = vocabulary.join(_generic_words(uses, vocabulary), "key", "left_anti")
     cores = (
-        uses.join(_generic_words(uses), "key", "left_anti")
+        join_spread(uses, telling, ["key"], ["wording"], counts=vocabulary)
         .groupBy("wording")
         .agg(F.array_join(F.sort_array(core), " ").alias("core"))
     )
@@ -67,26 +68,38 @@ def _with_cores(merchants: DataFrame) -> DataFrame:
 
 
 def _is_number() -> Column:
-    return F.col("key").rlike(r"\A\p{N}")
+    return F.col("key").rlike(r"\A\p{N}+\z")
+
+
+def _vocabulary(uses: DataFrame) -> DataFrame:
+    """Each word's ``n`` wordings, and whether it is a number or the stump of a commoner word."""
+    counts = stage(count_keys(uses, ["key"]).withColumn("id", F.xxhash64("key")))
+    stumps = (
+        counts.where(F.col("n") >= COMMONER)
+        .withColumn("letters", F.explode(F.sequence(F.lit(0), F.length("key") - 1)))
+        .groupBy(F.xxhash64(F.left("key", "letters")).alias("id"))
+        .agg(F.max("n").alias("n_whole"))
+    )
+    is_stump = F.zeroifnull("n_whole") >= COMMONER * F.col("n")
+    is_weak = (_is_number() | is_stump).alias("is_weak")
+    return counts.join(stumps, "id", "left").select(*counts.columns, is_weak)
 
 
-def _generic_words(uses: DataFrame) -> DataFrame:
+def _generic_words(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The generic words, and their misspellings, which would otherwise pass for rare names."""
-    unique = (
-        uses.where(~_is_number())
-        .groupBy("key")
-        .agg(F.count("*").alias("wordings"), F.min("wording").alias("wording"))
-        .where(F.col("wordings") == 1)
-        .select("wording", F.lit(True).alias("has_unique_word"))
-        .distinct()
+    counted = join_spread(
+        uses, vocabulary.where("NOT is_weak"), ["key"], ["wording"], counts=vocabulary
     )
-    needed = F.greatest(F.lit(MIN_UNIQUE_COMPANIONS), F.count("*") * MIN_UNIQUE_SHARE)
-    vocabulary = stage(
-        uses.join(unique, "wording", "left")
+    owner = F.min(F.struct("n", "key")).over(Window.partitionBy("wording"))
+    companions = (
+        counted.withColumn("owner", owner)
+        .where(F.col("n") >= COMMONER * F.col("owner.n"))
         .groupBy("key")
-        .agg((F.count("has_unique_word") >= needed).alias("is_generic"))
-        .withColumn("id", F.xxhash64("key"))
+        .agg(F.count_distinct("owner.key").alias("companions"))
     )
+    needed = F.greatest(F.lit(MIN_COMPANIONS), F.col("n") * MIN_COMPANION_SHARE)
+    is_generic = (F.zeroifnull("companions") >= needed).alias("is_generic")
+    vocabulary = stage(vocabulary.join(companions, "key", "left").select("key", "id", is_generic))
     misspelt = (
         one_typo_apart(vocabulary.where(~_is_number()), MIN_TYPO_LETTERS)
         .where(F.col("a.is_generic") != F.col("b.is_generic"))

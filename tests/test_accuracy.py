@@ -2,14 +2,22 @@
 
 import os
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardmart.analytics.estimates import QUANTILES
 from cardmart.catalog import all_queries, sql_definitions
+from cardmart.matching.brands import resolve_merchant_brands
+from cardmart.matching.spellings import merchant_groups
 from cardmart.models.queries import LEARN_UNTIL
+from cardmart.models.suspicion import detect_suspicious_activity
+from cardmart.operators.joins import stack
+from cardmart.sources.tables import read_star, table_path
 from tests.comparing import connect
 
 DEBITS = "(FROM dw_transactions WHERE amount_brl > 0)"
@@ -27,7 +35,60 @@ def run(spark, data_dir):
 
 @pytest.fixture
 def exact(data_dir):
-    return lambda sql: connect(data_dir).execute(sql).fetchall()
+    database = connect(data_dir)
+    for name in ("card_authorizations", "charge_disputes", "merchant_receipts"):
+        database.read_parquet(table_path(data_dir, name)).create_view(name)
+    return lambda sql: database.execute(sql).fetchall()
+
+
+@pytest.fixture
+def star_with_feed(spark, data_dir):
+    """The warehouse, with the authorizations as further facts under the negatives of their ids."""
+    star = read_star(spark, data_dir)
+    descriptors = spark.read.parquet(table_path(data_dir, "new_merchants"))
+    feed = spark.read.parquet(table_path(data_dir, "card_authorizations"))
+    day = F.col("authorized_at").cast("date")
+    feed = feed.withColumns({"txn_id": -F.col("auth_id"), "date_id": -F.unix_date(day)})
+    days = feed.select("date_id", day.alias("purchase_date")).distinct()
+    return replace(
+        star,
+        dates=stack([star.dates, days]),
+        merchants=stack([star.merchants, descriptors]),
+        facts=stack([star.facts, feed]),
+    )
+
+
+def test_brands_agree_with_the_tax_numbers_on_receipts(star_with_feed, exact):
+    tax_ids = dict(
+        exact(
+            "SELECT merchant_id, min(tax_id) FROM merchant_receipts "
+            "GROUP BY merchant_id HAVING count(DISTINCT tax_id) = 1"
+        )
+    )
+
+    def precision_and_recall(groups):
+        labels = [(group, tax_ids[member]) for member, group in groups if member in tax_ids]
+        right, found, true = (
+            sum(comb(n, 2) for n in Counter(keys).values()) for keys in (labels, *zip(*labels))
+        )
+        return right / found, right / true
+
+    brands = resolve_merchant_brands(star_with_feed).select("merchant_id", "brand_id")
+    spellings = merchant_groups(star_with_feed).select("merchant_id", "group_id")
+    precision, recall = precision_and_recall(brands.collect())
+    _, recall_by_spelling = precision_and_recall(spellings.collect())
+    assert precision >= 0.9 and recall >= 2 * recall_by_spelling
+
+
+def test_suspicious_purchases_are_disputed_ten_times_as_often(star_with_feed, exact):
+    is_fraud = dict(
+        exact(
+            "SELECT -auth_id, coalesce(bool_or(reason = 'fraude'), false) FROM card_authorizations "
+            "LEFT JOIN charge_disputes USING (auth_id) GROUP BY auth_id"
+        )
+    )
+    flagged = detect_suspicious_activity(star_with_feed).where("txn_id < 0").collect()
+    assert np.mean([is_fraud[row.txn_id] for row in flagged]) >= 10 * np.mean([*is_fraud.values()])
 
 
 def test_the_forecast_beats_last_years_mean(run):
