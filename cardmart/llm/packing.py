@@ -7,26 +7,20 @@ sort moves only keys and lengths.
 """
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from cardmart.llm.arrays import mix, offsets_of, owners_of, ranges, sum_lists
 from cardmart.llm.batches import Compute, batch_maker, slices, text_of, with_computed
-from cardmart.llm.word_cache import WordCache
-from cardmart.llm.words import binary_array, bytes_of, is_among
+from cardmart.llm.byte_bpe import BytePairEncoder, BytePairModel
+from cardmart.llm.words import binary_array, bytes_of
 from cardmart.operators.running import running_sum, with_running
 from cardmart.sources.scratch import stage
 
-DIMENSIONS, BITS_PER_DIMENSION = 4, 15
-# Every byte with which a white-space character can begin in UTF-8.
-SPACE_LEAD_BYTES = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-WORDS_PER_CALL = 4096
+BITS_PER_DIMENSION = 15
 TOKENISED_AT_ONCE = 4 << 20
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -49,15 +43,15 @@ def pack_documents(
     """
     if sequence_length < 1 or end_id < 0:
         raise ValueError("The sequence length must be positive and the end id not negative")
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_count = max(_load_tokenizer(definition).get_vocab_size(), end_id + 1)
+    model = BytePairModel.load(tokenizer_path)
+    id_count = max(len(model.bytes_per_id), end_id + 1)
     id_type = np.min_scalar_type(id_count - 1)
 
     tokenised = with_computed(
         documents.select(F.col("doc_id").cast("long"), "text"),
-        [text_of()],
+        [F.make_valid_utf8(text_of())],
         "ids binary, doc_tokens long, curve_key long",
-        lambda: _tokeniser(definition, end_id, id_count, id_type),
+        lambda: _tokeniser(model, end_id, id_count, id_type),
         drop=["text"],
         size=TOKENISED_AT_ONCE,
     )
@@ -108,44 +102,13 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def _load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    splitter = tokenizer.pre_tokenizer
-    by_words = isinstance(splitter, ByteLevel) and splitter.use_regex
-    if not by_words or splitter.add_prefix_space or tokenizer.normalizer is not None:
-        raise ValueError("Packing needs a byte-level tokenizer that leaves the text as it is")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _tokeniser(definition: str, end_id: int, id_count: int, id_type: np.dtype) -> Compute:
-    tokenizer = _load_tokenizer(definition)
-    token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(id_count)])
-    for token_id, added in tokenizer.get_added_tokens_decoder().items():
-        token_bytes[token_id] = len(added.content.encode())
-    directions = mix(np.arange(DIMENSIONS * id_count)).view(np.int64) / 2.0**63
-    directions = directions.reshape(DIMENSIONS, id_count)
-
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        ids = []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(first, WORDS_PER_CALL).cast(pa.large_string()).to_pylist()
-            ids += tokenizer.encode_batch_fast([some], True, add_special_tokens=False)[0].ids
-        ids = np.array(ids, np.int32)
-        offsets = np.searchsorted(offsets_of(token_bytes[ids]), bytes_of(words)[1])
-        return pa.ListArray.from_arrays(offsets, ids)
-
-    cache = WordCache(encode_words)
+def _tokeniser(model: BytePairModel, end_id: int, id_count: int, id_type: np.dtype) -> Compute:
+    encoder = BytePairEncoder(model)
+    # Each token's hash, read as four 16-bit numbers, is its direction.
+    directions = mix(np.arange(id_count))
 
     def tokenise(texts: pa.Array) -> list:
-        data, offsets = bytes_of(texts)
-        # The byte-level split always begins anew at a space that a visible character follows.
-        cuts = data == ord(" ")
-        cuts[:-1] &= ~is_among(data[1:], SPACE_LEAD_BYTES)
-        cuts[offsets[offsets > 0] - 1] = False
-        encoded = cache.encode(data, offsets, cuts)
-
+        encoded = encoder.encode(texts)
         id_offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy().astype(id_type), id_offsets[1:], end_id)
         counts = np.diff(id_offsets) + 1
@@ -155,8 +118,9 @@ def _tokeniser(definition: str, end_id: int, id_count: int, id_type: np.dtype) -
 
 
 def _curve_keys(ids: np.ndarray, counts: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    points = np.stack([sum_lists(direction[ids], counts) for direction in directions], axis=1)
-    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), np.finfo(float).tiny)
+    steps = directions.take(ids).view("<i2").reshape(len(ids), -1)
+    points = np.stack([sum_lists(axis.astype(np.int64), counts) for axis in steps.T], axis=1)
+    points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
     cells = np.rint((points + 1) / 2 * (2**BITS_PER_DIMENSION - 1))
     return hilbert_keys(cells, BITS_PER_DIMENSION)
 

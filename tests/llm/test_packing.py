@@ -1,11 +1,15 @@
+import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cardmart.llm.byte_bpe import BytePairEncoder, BytePairModel
 from cardmart.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from cardmart.llm.tables import BYTE_BPE_FILE, tokenizer_path
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
@@ -33,7 +37,8 @@ def test_pieces_restore_every_document_and_fill_every_sequence(spark, many_parti
 
     restored, filled = defaultdict(list), Counter()
     for piece in pieces.orderBy("sequence_id", "offset").collect():
-        assert (piece.start, piece.offset) == (len(restored[piece.doc_id]), filled[piece.sequence_id])
+        assert piece.start == len(restored[piece.doc_id])
+        assert piece.offset == filled[piece.sequence_id]
         restored[piece.doc_id] += ids_of(piece)
         filled[piece.sequence_id] += piece.length
     tokenizer = Tokenizer.from_file(tokenizer_path(BYTE_BPE_FILE))
@@ -43,7 +48,18 @@ def test_pieces_restore_every_document_and_fill_every_sequence(spark, many_parti
 
     sequences = assemble_sequences(pieces, 64).orderBy("sequence_id").collect()
     stream = [token for ids in restored.values() for token in ids]
-    assert [token for row in sequences for token in ids_of(row)] == stream + [0] * (-len(stream) % 64)
+    padding = [0] * (-len(stream) % 64)
+    assert [token for row in sequences for token in ids_of(row)] == stream + padding
+
+
+def test_the_fast_encoder_agrees_with_the_library():
+    tokenizer, chance = Tokenizer.from_file(tokenizer_path(BYTE_BPE_FILE)), random.Random(3)
+    texts = [tokenizer.decode(chance.choices(range(50_257), k=50), False) for _ in range(2000)]
+    texts += [re.sub(r" (\S*) (\S*) ", r" \1\2", text) for text in texts]
+    texts += ["a {0} a{0}a 1{0}1 .{0}. {0}{0} ".format(chr(point)) for point in range(0x3100)]
+    encoder = BytePairEncoder(BytePairModel.load(tokenizer_path(BYTE_BPE_FILE)))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [encoder.encode(pa.array(texts)).to_pylist() for _ in range(2)] == [expected] * 2
 
 
 def test_documents_of_one_topic_lie_together(spark):
