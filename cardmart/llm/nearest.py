@@ -55,7 +55,7 @@ def build_index(
 
 
 def search_index(
-    index: Index, queries: DataFrame, k: int = 10, beam: int = 128, block_rows: int = 20_000
+    index: Index, queries: DataFrame, k: int = 10, beam: int = 192, block_rows: int = 20_000
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
