@@ -120,7 +120,7 @@ def test_an_append_neither_loses_nor_doubles_rows(spark, store, monkeypatch):
     raw = raw_lines(spark, [line(), line(), line(merchant_raw="ADEGA NOVA")])
     write_warehouse(star_of(spark, [transaction(txn_id=50)]), store)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_at(patch, "append", FACT.name)
+        stop_at(patch, "replace_part", FACT.name)
         load.append_statements(raw, store)
 
     added = load.append_statements(raw, reopened(store))
