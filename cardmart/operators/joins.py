@@ -38,9 +38,20 @@ def join_spread(
 
     The columns ``by`` tell a key's rows apart. Only the summary rows of hot keys are repeated, once
     for each task. Hot keys are found by counting the rows, unless ``counts`` has each key's ``n``.
+    None of this is needed for a summary that ``fits_broadcast``, since no row is then shuffled.
     """
-    counts = count_keys(rows, on) if counts is None else counts
-    return join_salted(rows, summary, on, by, how, salts_for(counts, on))
+    if fits_broadcast(summary):
+        return rows.join(summary, list(on), how)
+    salts = _salts_for(count_keys(rows, on) if counts is None else counts, on)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*by), salts))
+    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark measures the rows as small enough to broadcast them of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,7 +59,7 @@ def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("n"))
 
 
-def salts_for(counts: DataFrame, key: Sequence[str]) -> Column:
+def _salts_for(counts: DataFrame, key: Sequence[str]) -> Column:
     """Over how many tasks a row's key is to be spread, given the number ``n`` of each key's rows.
 
     With p shuffle partitions, the p commonest keys share p tasks by their counts. No other key can
@@ -68,20 +79,6 @@ def salts_for(counts: DataFrame, key: Sequence[str]) -> Column:
     return F.coalesce(*options, F.lit(1))
 
 
-def join_salted(
-    rows: DataFrame,
-    summary: DataFrame,
-    on: Sequence[str],
-    by: Sequence[str],
-    how: str,
-    salts: Column,
-) -> DataFrame:
-    """The join of ``join_spread``, for keys whose ``salts_for`` are known."""
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*by), salts))
-    repeated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name. A column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from cardmart.functions.dates import DAY_NAMES, MONTH_NAMES
 from cardmart.model import (
-    DIM_CARD,
     DIM_DATE,
-    DIM_MERCHANT,
     DIMENSION_IDS,
     DIMENSIONS,
     FACT,
@@ -20,15 +18,13 @@ from cardmart.model import (
     Star,
     Table,
 )
-from cardmart.operators.joins import count_keys, join_salted, salts_for
+from cardmart.operators.joins import count_keys, fits_broadcast, join_spread
 from cardmart.operators.running import number_rows, number_sorted, sort_in_ranges
 from cardmart.session import run_together
+from cardmart.sources.scratch import stage
 
 Dimensions = Star | Mapping[Table, DataFrame]
 
-# The dimensions that grow with the data, beyond what Spark will broadcast.
-GROWING = (DIM_CARD, DIM_MERCHANT)
-
 
 def calendar_parts(rows: DataFrame) -> DataFrame:
     """Add the day, month, quarter, year and weekday (Monday is 0) of ``purchase_date``."""
@@ -118,6 +114,20 @@ def unknown_ids(facts: DataFrame, members: DataFrame, dimension: Table) -> DataF
     return in_use.where(F.isnull("is_known")).select(dimension.id)
 
 
+def of_known_members(facts: DataFrame, star: Star, dimension: Table) -> DataFrame:
+    """Those of some of the star's facts that refer to a member of the dimension.
+
+    Where the members are too many to broadcast, the ids that they lack are found first. Those are
+    usually few, so that the facts still need no shuffle.
+    """
+    members = star[dimension].select(dimension.id)
+    if fits_broadcast(members):
+        return facts.join(members, dimension.id, "left_semi")
+    unknown = stage(unknown_ids(star.facts, members, dimension))
+    referring = facts.dropna(subset=dimension.id)
+    return join_spread(referring, unknown, [dimension.id], [FACT.id], "left_anti")
+
+
 def resolve_keys(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the four dimension ids to each line, null where its natural key is not stored.
 
@@ -163,14 +173,9 @@ def _join_members(
     counts: Dimensions | None = None,
 ) -> DataFrame:
     """Left-join all four dimensions, spreading the rows of hot members over tasks."""
-
-    def find_salts(dimension: Table) -> Column:
-        key = key_of(dimension)
-        return salts_for(counts[dimension] if counts else count_keys(rows, key), key)
-
-    salts = run_together(rows.sparkSession, (partial(find_salts, table) for table in DIMENSIONS))
     joined = rows
-    for dimension, spread in zip(DIMENSIONS, salts):
-        summary = members[dimension].drop("n")
-        joined = join_salted(joined, summary, key_of(dimension), by, "left", spread)
+    for dimension in DIMENSIONS:
+        key = key_of(dimension)
+        counted = counts[dimension] if counts else count_keys(rows, key)
+        joined = join_spread(joined, members[dimension].drop("n"), key, by, "left", counted)
     return joined

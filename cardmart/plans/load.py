@@ -11,7 +11,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardmart.audits.constraints import require_sound
+from cardmart.audits.constraints import require_column_rules, require_keys
 from cardmart.audits.validation import figures_per_file, validate_load
 from cardmart.model import DIMENSIONS, FACT, Star, Table
 from cardmart.operators.charges import except_statements
@@ -128,10 +128,11 @@ def draft_additions(
     added = Star(*(drafts[-1].rows for drafts in written))
 
     per_file = stage(figures_per_file(added.facts))
-    _, figures, rejects, intake = run_together(
+    *_, figures, rejects, intake = run_together(
         spark,
         [
-            partial(require_sound, added, per_file, members=Star(*members, added.facts)),
+            partial(require_keys, added, members=Star(*members, added.facts)),
+            partial(require_column_rules, added, per_file),
             partial(draft_added_figures, store, validate_load(added, per_file)),
             partial(run_log.draft_rejects, store, triaged),
             partial(run_log.count_intake, triaged, offered),
@@ -148,23 +149,23 @@ def _last_id(store: Store, table: Table) -> int:
 
 
 def _replace(triaged: DataFrame, accepted: DataFrame, store: Store) -> None:
-    def write_and_check() -> tuple[list[Draft], list[Draft]]:
-        drafts = draft_warehouse(build_star(accepted), store)
-        written = Star.of(lambda table: drafts[table].rows)
-        per_file = stage(figures_per_file(written.facts))
-        record = partial(draft_figures, store, validate_load(written, per_file))
-        _, figures = run_together(store.spark, [partial(require_sound, written, per_file), record])
-        return list(drafts.values()), figures
-
-    (tables, figures), quarantine, rejects, intake = run_together(
+    tables, quarantine, rejects, intake = run_together(
         store.spark,
         [
-            write_and_check,
+            lambda: draft_warehouse(build_star(accepted), store),
             partial(store.replace, QUARANTINE, set_aside(triaged)),
             partial(run_log.draft_rejects, store, triaged),
             partial(run_log.count_intake, triaged),
         ],
     )
-    n_facts, total = fact_size(figures)
-    entry = run_log.draft_entry(store, "refresh", intake, n_facts, n_facts, total)
-    store.publish(*tables, *figures, quarantine, *rejects, *entry)
+    written = Star.of(lambda table: tables[table].rows)
+
+    def check_rules_and_record() -> list[Draft]:
+        per_file = stage(figures_per_file(written.facts))
+        require_column_rules(written, per_file)
+        figures = draft_figures(store, validate_load(written, per_file))
+        n_facts, total = fact_size(figures)
+        return figures + run_log.draft_entry(store, "refresh", intake, n_facts, n_facts, total)
+
+    _, records = run_together(store.spark, [partial(require_keys, written), check_rules_and_record])
+    store.publish(*tables.values(), quarantine, *rejects, *records)

@@ -13,12 +13,14 @@ go to one task, so the long reports break their ties.
 """
 
 from collections.abc import Callable
-from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart.functions.money import (
+    cents,
+    from_cents,
     grand_total,
     is_credit,
     is_debit,
@@ -27,12 +29,10 @@ from cardmart.functions.money import (
     payment_type,
     total,
 )
-from cardmart.model import TOTAL, Star
-from cardmart.operators.joins import count_keys, join_salted, salts_for
+from cardmart.model import DIM_CARD, DIM_CATEGORY, DIM_MERCHANT, Star
+from cardmart.operators.joins import count_keys, join_spread
 from cardmart.operators.spending import dated_debits, debits
-from cardmart.operators.star import GROWING, unknown_ids
-from cardmart.session import run_together
-from cardmart.sources.scratch import stage
+from cardmart.operators.star import of_known_members
 
 TOP_CATEGORIES = 10
 TOP_MERCHANTS = 15
@@ -144,8 +144,8 @@ def foreign_transactions(star: Star) -> DataFrame:
     """Every transaction made in dollars, refunds included, by month and holder."""
     facts = star.facts.where(is_foreign())
     named = facts.join(star.dates, "date_id")
-    for table, salts in zip(GROWING, run_together(facts.sparkSession, _salt_searches(facts))):
-        named = join_salted(named, star[table], [table.id], ["txn_id"], "inner", salts)
+    for members, key in ((star.cards, ["card_id"]), (star.merchants, ["merchant_id"])):
+        named = join_spread(named, members, key, ["txn_id"], counts=count_keys(facts, key))
     shown = named.select("holder", *MONTH, "merchant", "amount_usd", "fx_rate", "amount_brl")
     return shown.orderBy("year", "month", "holder", "txn_id")
 
@@ -175,34 +175,40 @@ def quarterly_category_spend(star: Star) -> DataFrame:
 def warehouse_summary(star: Star) -> DataFrame:
     """One row of headline figures. Without transactions, counts are 0 and the rest is null.
 
-    The fact is not joined to all cards and merchants, but only to the few ids that these lack.
+    One pass sums the facts per day and category, per card and per merchant, before any shuffle.
     """
-    searches = [partial(stage, unknown_ids(star.facts, star[table], table)) for table in GROWING]
-    found = run_together(star.facts.sparkSession, searches + _salt_searches(star.facts))
-    dated = star.facts.join(star.dates, "date_id")
-    matched = dated.join(star.categories, "category_id", "left_semi")
-    for table, unknown, salts in zip(GROWING, found, found[len(GROWING) :]):
-        matched = matched.dropna(subset=table.id)
-        matched = join_salted(matched, unknown, [table.id], ["txn_id"], "left_anti", salts)
-
-    per_day = matched.groupBy("purchase_date", "category_id").agg(
-        F.count("*").alias("n"),
-        F.count_if(is_debit()).alias("n_debits"),
-        total().alias("total"),
-        total(where=is_debit()).alias("debits"),
-        total(where=is_credit()).alias("credits"),
-        total("amount_usd").alias("total_usd"),
+    matched = star.facts.join(star.dates, "date_id")
+    for dimension in (DIM_CATEGORY, DIM_CARD, DIM_MERCHANT):
+        matched = of_known_members(matched, star, dimension)
+
+    groupings = [["purchase_date", "category_id"], ["card_id"], ["merchant_id"]]
+    brl = F.col("brl")
+    subtotals = (
+        matched.withColumns({"brl": cents(), "usd": cents("amount_usd")})
+        .groupingSets(groupings, *chain(*groupings))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(brl > 0).alias("n_debits"),
+            F.sum(F.greatest(brl, F.lit(0))).alias("debits"),
+            F.sum(F.least(brl, F.lit(0))).alias("credits"),
+            F.sum("usd").alias("usd"),
+        )
     )
-    amounts = ("total", "debits", "credits", "total_usd")
-    cards, merchants = (matched.agg(F.count_distinct(table.id)).scalar() for table in GROWING)
-    return per_day.agg(
-        F.zeroifnull(F.sum("n")).alias("n"),
+    n, n_debits, debit_cents, credit_cents, usd_cents = (
+        F.sum(F.when(F.isnotnull("category_id"), F.col(name)))
+        for name in ("n", "n_debits", "debits", "credits", "usd")
+    )
+    return subtotals.agg(
+        F.zeroifnull(n).alias("n"),
         F.size(F.collect_set("purchase_date")).cast("bigint").alias("dates"),
-        cards.alias("cards"),
-        F.count_distinct("category_id").alias("categories"),
-        merchants.alias("merchants"),
-        *(F.sum(name).cast(TOTAL).alias(name) for name in amounts),
-        mean(F.sum("debits"), F.sum("n_debits")).alias("mean_debit"),
+        F.count("card_id").alias("cards"),
+        F.size(F.collect_set("category_id")).cast("bigint").alias("categories"),
+        F.count("merchant_id").alias("merchants"),
+        F.when(n > 0, from_cents(debit_cents + credit_cents)).alias("total"),
+        F.when(n > 0, from_cents(debit_cents)).alias("debits"),
+        F.when(n > 0, from_cents(credit_cents)).alias("credits"),
+        F.when(n > 0, from_cents(usd_cents)).alias("total_usd"),
+        mean(from_cents(debit_cents), n_debits).alias("mean_debit"),
         F.min("purchase_date").alias("first_date"),
         F.max("purchase_date").alias("last_date"),
     )
@@ -230,10 +236,6 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 }
 
 
-def _salt_searches(facts: DataFrame) -> list[Callable[[], Column]]:
-    return [partial(salts_for, count_keys(facts, [table.id]), [table.id]) for table in GROWING]
-
-
 def _summarize(facts: DataFrame, *keys: Column | str) -> DataFrame:
     """Every measure per group. Spark computes only those that the report goes on to select."""
     return facts.groupBy(*keys).agg(

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cardmart.audits.constraints import repeated_keys, require_sound
+from cardmart.audits.constraints import repeated_keys, require_column_rules, require_keys
 from cardmart.audits.reconciliation import reconcile_with_source
 from cardmart.audits.validation import figures_per_file, validate_load
 from cardmart.errors import LoadError, NoStatementsError
@@ -150,7 +150,8 @@ def test_appending_files_again_quarantines_no_line_twice(source, store, tmp_path
 def test_the_checks_of_a_load_find_each_kind_of_fault(spark, fault, audit):
     star = star_of(spark, [transaction(), transaction(**fault)])
     with pytest.raises(LoadError, match=audit):
-        require_sound(star, figures_per_file(star.facts))
+        require_keys(star)
+        require_column_rules(star, figures_per_file(star.facts))
 
 
 def test_every_run_accounts_for_its_lines_and_leaves_fresh_figures(spark, store):
