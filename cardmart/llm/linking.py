@@ -6,17 +6,17 @@ member form the group's core and need no comparing with each other, which settle
 copies in one pass. The others then meet each other and the core, two blocks to a task.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import runs
-from cardmart.operators.joins import look_up
+from cardmart.llm.arrays import offsets_of, runs, sum_lists
+from cardmart.llm.batches import SLICE_SIZE
+from cardmart.operators.joins import join_spread
 from cardmart.sources.scratch import stage
 
 # Given the rows of a task, a test of which of some rows are similar to one row.
@@ -27,8 +27,11 @@ TILE = ("group", "left", "right")
 
 def spanning_links(
     members: DataFrame, details: DataFrame, matcher: Matcher, block_size: int
-) -> DataFrame:
-    """Links (``a``, ``b``) with the same components as all similar pairs within the groups.
+) -> tuple[DataFrame, DataFrame]:
+    """Two tables of links (``a``, ``b``) that connect just what all similar pairs in a group do.
+
+    The first leads from a node to the lowest that it is connected with in its block, and the
+    second connects those across the blocks of a group.
 
     ``members`` has ``group``, ``node`` and the ``size`` that the node takes up in a block.
     ``details`` has one row per ``node``, with the columns that the matcher reads.
@@ -38,24 +41,27 @@ def spanning_links(
         _blocks_for(F.col("size"), block_size).alias("blocks"),
         F.count("*").alias("n"),
     )
-    groups = stage(groups.where("n > 1").drop("n"))
+    groups = stage(groups.where("n > 1"))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_block = F.array(_block_among(F.col("blocks")))
     block = F.explode(F.when(F.col("node") == F.col("first"), every_block).otherwise(own_block))
-    dealt = members.join(groups, "group").join(details, "node").withColumn("block", block)
+    grouped = join_spread(members, groups.drop("n"), ["group"], ["node"], counts=groups)
+    dealt = grouped.join(details, "node").withColumn("block", block)
     alone = {"left": F.col("block"), "right": F.col("block"), "label": F.col("node")}
     labelled = _label_tiles(dealt.withColumns(alone), matcher)
 
     is_divided = (F.col("blocks") > 1) & (F.col("node") != F.col("first"))
     needed_again = {name: F.when(is_divided, F.col(name)) for name in details.drop("node").columns}
     labelled = stage(labelled.withColumns(needed_again))
-    links = labelled.select("label", "new_label")
 
     divided = labelled.where(is_divided).withColumn("label", F.col("new_label")).drop("new_label")
-    if not divided.where("label != first").isEmpty():
-        across = _label_tiles(_pairs_of_blocks(divided, block_size), matcher)
-        links = links.union(across.select("label", "new_label"))
-    return links.toDF("a", "b").where("a != b").distinct()
+    if divided.where("label != first").isEmpty():
+        return _links(labelled), _links(labelled).limit(0)
+    return _links(labelled), _links(_label_tiles(_pairs_of_blocks(divided, block_size), matcher))
+
+
+def _links(labelled: DataFrame) -> DataFrame:
+    return labelled.select("label", "new_label").toDF("a", "b").where("a != b").distinct()
 
 
 def _blocks_for(size: Column, block_size: int) -> Column:
@@ -76,7 +82,7 @@ def _pairs_of_blocks(members: DataFrame, block_size: int) -> DataFrame:
     core_block = outer_blocks + _block_among(F.col("core_blocks"))
     partners = outer_blocks + F.when(is_outer, F.col("core_blocks")).otherwise(0)
     return (
-        look_up(members, sizes.where(outer_blocks > 0), "group")
+        join_spread(members, sizes.where(outer_blocks > 0), ["group"], ["node"])
         .withColumn("block", F.when(is_outer, _block_among(outer_blocks)).otherwise(core_block))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
@@ -87,37 +93,44 @@ def _label_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
     """Add ``new_label``: the lowest ``label`` that each row is connected to within its tile."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _whole_groups(batches, TILE):
-            yield tile.append_column("new_label", pa.array(_connect(tile, matcher)))
+        for batch in _in_whole_tiles(batches):
+            yield batch.append_column("new_label", pa.array(_connect(batch, matcher)))
 
     schema = tiles.withColumn("new_label", F.lit(None).cast("long")).schema
     return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block").mapInArrow(label, schema)
 
 
-def _connect(tile: pa.RecordBatch, matcher: Matcher) -> np.ndarray:
-    labels, blocks = tile["label"].to_numpy().copy(), tile["block"].to_numpy()
-    left_end = np.searchsorted(blocks, tile["left"][0].as_py(), "right")
-    right_start = np.searchsorted(blocks, tile["right"][0].as_py())
-    are_similar = matcher(tile)
-    for one in range(left_end):
-        start = max(right_start, one + 1)
-        others = start + np.flatnonzero(labels[start:] != labels[one])
-        if len(others) and len(similar := others[are_similar(one, others)]):
-            joined = np.append(labels[similar], labels[one])
-            labels[np.isin(labels, joined)] = joined.min()
+def _connect(batch: pa.RecordBatch, matcher: Matcher) -> np.ndarray:
+    """Compare each row of a tile's left block with the later, unconnected rows of its right one."""
+    labels, are_similar = batch["label"].to_numpy().copy(), matcher(batch)
+    block, left, right = (batch[name].to_numpy() for name in ("block", "left", "right"))
+    starts, lengths = _tiles_of(batch)
+    ends = starts + lengths
+    left_ends = np.minimum(starts + sum_lists(block == left, lengths), ends - 1)
+    right_starts = ends - sum_lists(block == right, lengths)
+
+    for start, left_end, right_start, end in zip(starts, left_ends, right_starts, ends):
+        for one in range(start, left_end):
+            first = max(right_start, one + 1)
+            others = first + (labels[first:end] != labels[one]).nonzero()[0]
+            if len(others) and len(similar := others[are_similar(one, others)]):
+                joined, of_tile = np.append(labels[similar], labels[one]), labels[start:end]
+                of_tile[(of_tile == joined[:, None]).any(axis=0)] = joined.min()
     return labels
 
 
-def _whole_groups(
-    batches: Iterator[pa.RecordBatch], key: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """The rows of each key together, from batches that are sorted by it."""
+def _tiles_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return runs(*(batch[name].to_numpy() for name in TILE))
 
-    def parts() -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in batches:
-            columns = [batch[name].to_numpy() for name in key]
-            for start, length in zip(*runs(*columns)):
-                yield [values[start] for values in columns], batch.slice(start, length)
 
-    for _, of_one_key in groupby(parts(), itemgetter(0)):
-        yield pa.concat_batches([part for _, part in of_one_key])
+def _in_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in slices of bounded size that divide no tile."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        starts, _ = _tiles_of(batch)
+        slice_starts, _ = runs(offsets_of(batch["size"].to_numpy())[starts] // SLICE_SIZE)
+        cuts = np.union1d(starts[slice_starts], starts[-1:])
+        yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+        unfinished = [batch.slice(cuts[-1])]
+    yield from unfinished

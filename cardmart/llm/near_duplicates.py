@@ -19,7 +19,7 @@ from cardmart.llm.linking import spanning_links
 from cardmart.llm.prob_minhash import Shingles
 from cardmart.llm.words import binary_array, bytes_of
 from cardmart.operators.components import connected_components, label_components
-from cardmart.operators.joins import look_up
+from cardmart.operators.joins import join_spread, stack
 from cardmart.sources.scratch import stage
 
 # An estimate may fall this many standard errors short of the threshold and still be verified.
@@ -67,8 +67,10 @@ def near_duplicate_classes(
     """
     sketched, nodes = _sketch(documents, similarity)
     classed, classes = _classify(documents, nodes, similarity)
-    named = look_up(classed.select("fingerprint", "component"), classes, "component")
-    return look_up(sketched.select("key.doc_id", "fingerprint"), named, "fingerprint").select(
+    sizes = classes.withColumnRenamed("class_size", "n")
+    named = join_spread(classed, classes, ["component"], ["node"], counts=sizes)
+    ids = sketched.select("key.doc_id", "fingerprint")
+    return join_spread(ids, named, ["fingerprint"], ["doc_id"], counts=nodes).select(
         "doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size"
     )
 
@@ -83,7 +85,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """A table with a row per document, and one with a ``node`` per distinct set of shingles."""
+    """A table with a row per document, and one with a ``node`` for each ``n`` equal ones."""
 
     def rows_as_bytes(rows: np.ndarray) -> pa.Array:
         return binary_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
@@ -105,26 +107,30 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     )
     sketched = stage(sketched)
     first = F.min(F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key", "sketch", "size"))
-    nodes = sketched.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("copies"))
+    nodes = sketched.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("n"))
     node = F.monotonically_increasing_id().alias("node")
-    return sketched, stage(nodes.select(node, "fingerprint", "copies", "first.*"))
+    return sketched, stage(nodes.select(node, "fingerprint", "n", "first.*"))
 
 
 def _classify(
     documents: DataFrame, nodes: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
     """The nodes with their ``component``, and each component's ``keeper`` and ``class_size``."""
-    neighbourhoods = connected_components(_likely_links(nodes, similarity))
+    neighbourhoods = connected_components(stack(_likely_links(nodes, similarity)))
     suspects = stage(nodes.join(neighbourhoods.toDF("node", "group"), "node"))
-    links = _verified_links(documents, suspects, similarity)
-    classed = stage(label_components(nodes.drop("sketch"), "node", links))
+
+    # A node is in one neighbourhood only, so its block's links need no search for components.
+    in_blocks, across = _verified_links(documents, suspects, similarity)
+    labelled = nodes.drop("sketch").join(in_blocks.toDF("node", "label"), "node", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
+    classed = stage(label_components(labelled, "label", across))
     return classed, classed.groupBy("component").agg(
         F.min(F.struct("lacks_id", "key"))["key"].alias("keeper"),
-        F.sum("copies").alias("class_size"),
+        F.sum("n").alias("class_size"),
     )
 
 
-def _likely_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _likely_links(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     starts = range(1, similarity.slots + 1, similarity.band_slots)
     buckets = [
         F.xxhash64(F.lit(at), F.substring("sketch", at, similarity.band_slots)) for at in starts
@@ -140,7 +146,9 @@ def _likely_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verified_links(documents: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified_links(
+    documents: DataFrame, suspects: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
     texts = documents.select(document_key(), F.make_valid_utf8(text_of()).alias("text"))
     details = texts.join(suspects, "key").select("key", "node", "sketch", "text")
     return spanning_links(
