@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from cardmart.llm.prob_minhash import Shingles
 from tests.comparing import rows
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, words_of
 
 
 def shingles_of(text) -> Counter:
@@ -36,13 +36,6 @@ def classes_by_brute_force(texts) -> list[int]:
     return classes
 
 
-def edited(text: str, seed: int, changes: int) -> str:
-    words, chance = text.split(), random.Random(seed)
-    for place in chance.sample(range(len(words)), changes):
-        words[place] = f"new{seed}"
-    return " ".join(words)
-
-
 def test_similarities_are_exact_and_sketches_estimate_them():
     chance = random.Random(2)
     texts = [" ".join(chance.choices("ab", [1, 1 + n % 4], k=8 + 25 * n)) for n in range(14)]

@@ -1,20 +1,9 @@
-import random
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cardmart.llm import toxicity
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
-
-
-def rude(seed: int, ending: str | None = None) -> str:
-    """Prose with some forms of two insults, which are made up for the test."""
-    chance = random.Random(seed)
-    words = prose(seed, chance.randint(20, 400)).split()
-    for place in chance.sample(range(len(words)), 2 + len(words) // 100):
-        words[place] = chance.choice(["Grubb", "snarf"]) + (ending or chance.choice("aeiou")) + "!"
-    return " ".join(words)
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, rude
 
 
 def polite(seed: int) -> str:
