@@ -9,7 +9,7 @@ from cardmart.llm.arrays import hash_rows, owners_of, runs, sum_lists
 from cardmart.llm.batches import document_key, text_of, with_computed
 from cardmart.llm.kneser_ney import KneserNeyModel, perplexities, train_kneser_ney
 from cardmart.llm.words import WHITE_SPACE, Words, is_among
-from cardmart.operators.joins import look_up
+from cardmart.operators.joins import join_spread, look_up
 from cardmart.sources.scratch import stage
 
 MIN_WORDS = 10
@@ -58,7 +58,8 @@ def judge_quality(
     reach = F.greatest(fence * F.col("spread"), F.log(F.lit(min_ratio)))
     reach *= F.sqrt(1 + steady_words / F.greatest(n_words, F.lit(1)))
     lowest, highest = F.exp(F.col("median") - reach), F.exp(F.col("median") + reach)
-    return look_up(measured, _usual_perplexities(measured), "language", "left").select(
+    usual = _usual_perplexities(measured)
+    return join_spread(measured, usual, ["language"], ["key"], "left").select(
         "key.doc_id",
         *STATISTICS,
         "base_failed",

@@ -1,5 +1,6 @@
 """The corpus queries and the pipeline, on the sample tables and on planted cases."""
 
+import hashlib
 import os
 import zlib
 from collections import Counter
@@ -69,6 +70,33 @@ def test_shards_are_nearly_equal(spark, sample_dir):
     assert [loads[shard] for shard in range(8)] == pytest.approx([loads.total() / 8] * 8, rel=0.05)
 
 
+@pytest.mark.parametrize(
+    "query, expected",
+    [
+        (queries.url_verdicts, ("", "", None, "allow")),
+        (queries.sentence_piece_ids, (None, True, None)),
+        (queries.packed_pieces, (0, 1, zlib.crc32(bytes(4)), 1, 0)),
+        (queries.near_duplicate_classes, (0, 2)),
+        (queries.quality_verdicts, (0, 0, 0, 0, 0, True, False)),
+        (queries.archived_pages, (0, hashlib.sha256().hexdigest(), "response", None)),
+        (queries.language_model_scores, (False, 1, 1, 2)),
+        (queries.toxicity_scores, (False, pytest.approx(0.1), 0)),
+        (queries.document_shards, (1, 0, "bytes", 0)),
+    ],
+)
+def test_rows_with_nothing_but_an_id(spark, tmp_path, query, expected):
+    ids, texts = [0, 2], pa.nulls(2, pa.string())
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "lang": texts},
+        "labels": {"doc_id": ids, "toxic": pa.nulls(2, pa.int32())},
+        "pages": {"page_id": ids, "url": texts, "html": texts},
+    }
+    for name, table in tables.items():
+        pq.write_table(pa.table(table), table_path(str(tmp_path), name))
+    found = [row[: 1 + len(expected)] for row in rows(query(spark, str(tmp_path)))]
+    assert found == [(row_id, *expected) for row_id in ids]
+
+
 def write_corpus(folder, texts, confirmed) -> str:
     """A data folder of made-up documents, of which those with the ``confirmed`` ids are toxic."""
     ids = pa.array(range(len(texts)), pa.int64())
