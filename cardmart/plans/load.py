@@ -160,12 +160,15 @@ def _replace(triaged: DataFrame, accepted: DataFrame, store: Store) -> None:
     )
     written = Star.of(lambda table: tables[table].rows)
 
-    def check_rules_and_record() -> list[Draft]:
-        per_file = stage(figures_per_file(written.facts))
-        require_column_rules(written, per_file)
+    def record(per_file: DataFrame) -> list[Draft]:
         figures = draft_figures(store, validate_load(written, per_file))
         n_facts, total = fact_size(figures)
         return figures + run_log.draft_entry(store, "refresh", intake, n_facts, n_facts, total)
 
+    def check_rules_and_record() -> list[Draft]:
+        per_file = stage(figures_per_file(written.facts))
+        jobs = [partial(record, per_file), partial(require_column_rules, written, per_file)]
+        return run_together(store.spark, jobs)[0]
+
     _, records = run_together(store.spark, [partial(require_keys, written), check_rules_and_record])
     store.publish(*tables.values(), quarantine, *rejects, *records)

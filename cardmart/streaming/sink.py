@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.errors import LoadError
-from cardmart.session import SHUFFLE_PARTITIONS, configured, unless_set
+from cardmart.session import SHUFFLE_PARTITIONS, configured, runs_in_one_process, unless_set
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.store import Draft, Store
 
@@ -50,6 +50,11 @@ class Stream:
         )
         spark = self.rows.sparkSession
         settings = unless_set(spark, STATE_SETTINGS)
+        # Only a local session knows its cores for good. On a cluster they come and go.
+        if runs_in_one_process(spark):
+            settings |= unless_set(
+                spark, {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism}
+            )
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = self.state_partitions
         # A stream copies the session's settings as it starts.
