@@ -3,6 +3,8 @@
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -74,3 +76,8 @@ def find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default=0) ->
         return np.full(len(wanted), default, values.dtype)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], default)
+
+
+def places_in(keys: np.ndarray | pa.ChunkedArray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is among keys in any order, or -1."""
+    return pc.index_in(wanted, pa.array(np.asarray(keys))).fill_null(-1).to_numpy()

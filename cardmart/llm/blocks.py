@@ -9,10 +9,11 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from cardmart.llm.arrays import runs
 
-BLOCKS = "part long, block binary"
+BLOCKS = "part int, block binary"
 
 
 def pack(columns: np.ndarray) -> bytes:
@@ -30,13 +31,19 @@ def unpack(block: pa.Scalar, n_columns: int) -> np.ndarray:
 
 def unpack_all(blocks: pa.ChunkedArray, n_columns: int) -> np.ndarray:
     no_rows = np.zeros((n_columns, 0), np.int64)
-    return np.hstack([no_rows, *(unpack(block, n_columns) for block in blocks)])
+    return np.hstack([no_rows, *(unpack(block, n_columns) for block in blocks.drop_null())])
 
 
 def deal(parts: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """A block for each part, with that part's rows in their given order."""
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max())), kind="stable")
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
     starts, lengths = runs(parts[order])
     dealt = np.stack([column[order] for column in columns])
     blocks = [pack(dealt[:, start : start + length]) for start, length in zip(starts, lengths)]
-    return pa.record_batch({"part": parts[order[starts]], "block": pa.array(blocks, pa.binary())})
+    numbers = parts[order[starts]].astype(np.int32)
+    return pa.record_batch({"part": numbers, "block": pa.array(blocks, pa.binary())})
+
+
+def by_part(rows: DataFrame, n_parts: int) -> GroupedData:
+    """Group by ``part`` with a task for each, where hashing would give some tasks several."""
+    return rows.repartitionById(n_parts, "part").groupBy("part")

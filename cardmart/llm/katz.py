@@ -11,70 +11,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import find, hash_rows, mix, offsets_of, runs, sum_lists
+from cardmart.llm.arrays import hash_rows, places_in, runs, sum_lists
 from cardmart.llm.batches import batch_maker, slices, text_of
-from cardmart.llm.blocks import BLOCKS, deal, pack, unpack, unpack_all
-from cardmart.llm.words import Words
+from cardmart.llm.blocks import BLOCKS, by_part, deal, pack, unpack, unpack_all
+from cardmart.llm.vocabulary import READ_AT_ONCE, Lexicon, count_words
 from cardmart.operators.joins import look_up, stack
-from cardmart.session import shuffle_partitions
+from cardmart.session import configured, shuffle_partitions
 from cardmart.sources.scratch import stage
 
-# Words are negative hashes. This one ends every text, and is the context of its first words.
-BOUNDARY = -1
 # Counts up to this are discounted; higher ones are trusted as they are.
 MAX_DISCOUNTED = 5
 # What is taken off a count for which Good-Turing gives no usable discount.
 FALLBACK_DISCOUNT = 0.5
-# The tokens after one word may fill a partition to about this share.
-MAX_WORD_SHARE = 0.25
-READ_AT_ONCE = 4 << 20
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """How words become codes and n-grams find their partition.
-
-    A frequent word's code is its rank, which compresses well, and any other word's its hash.
-    """
-
-    words: np.ndarray
-    ranks: np.ndarray
-    counts_by_rank: np.ndarray
-    n_tokens: int
-    partitions: int
-
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The code of each token and of those before it, nearest first; and the tokens per text."""
-        tokens, per_text = tokenise(texts)
-        encoded = pa.array(tokens).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        codes = np.empty((order, len(tokens)), np.int64)
-        codes[0] = self._codes(distinct)[encoded.indices.to_numpy()]
-        for back in range(1, order):
-            codes[back] = np.roll(codes[back - 1], 1)
-            codes[back, offsets_of(per_text)[:-1]] = codes[0, -1]
-        return codes, per_text
-
-    def parts(self, grams: np.ndarray) -> np.ndarray:
-        first, splits = self.parts_after(grams[1])
-        return (first + _non_negative_hash(grams[0]) % splits) % self.partitions
-
-    def parts_after(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first of the partitions for the tokens that follow each word, and their number."""
-        counts = np.append(self.counts_by_rank, 1)[np.maximum(codes, -1)]
-        splits = np.ceil(counts * (self.partitions / MAX_WORD_SHARE / max(self.n_tokens, 1)))
-        first = _non_negative_hash(codes) % self.partitions
-        return first, np.minimum(splits, self.partitions).astype(np.int64)
-
-    def _codes(self, words: np.ndarray) -> np.ndarray:
-        order = np.argsort(words)
-        ranks = np.empty_like(words)
-        ranks[order] = find(self.words, self.ranks, words[order], -1)
-        return np.where(ranks >= 0, ranks, words)
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -118,19 +70,16 @@ def train_katz(
     if order < 2:
         raise ValueError("A back-off model needs an order of at least 2")
     texts = documents.select(text_of())
-    vocabulary = stage(_count_words(texts))
+    vocabulary = _store(count_words(texts))
     small_counts = [F.count_if(F.col("count") == times) for times in range(MAX_DISCOUNTED + 2)]
     n_words, n_tokens, words_seen = vocabulary.agg(
         F.count("*"), F.coalesce(F.sum("count"), F.lit(0)), F.array(small_counts)
     ).first()
 
-    frequent = vocabulary.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
-    words, counts = frequent["word"].to_numpy(), frequent["count"].to_numpy()
-    ranks = np.argsort(words).astype(np.int32)
     partitions = max(n_tokens // partition_tokens + 1, shuffle_partitions(texts.sparkSession))
-    lexicon = Lexicon(words[ranks], ranks, counts, n_tokens, partitions)
+    lexicon = Lexicon.of(vocabulary, frequent_words, n_tokens, partitions)
 
-    ngrams = stage(_count_ngrams(texts, lexicon, order))
+    ngrams = _store(_count_ngrams(texts, lexicon, order))
     sums = [F.sum(F.col("seen")[i]) for i in range((order - 1) * len(words_seen))]
     seen = words_seen + [count or 0 for count in ngrams.agg(*sums).first()]
     discounts = np.array([good_turing(of_order) for of_order in np.reshape(seen, (order, -1))])
@@ -138,18 +87,11 @@ def train_katz(
     freed = float(discounts[0] @ words_seen)
     unigram_total = n_tokens + (freed == 0)
     contexts = _weigh_contexts(ngrams, vocabulary, lexicon, discounts, unigram_total)
-    tables = vocabulary, ngrams.select("part", "block"), stage(contexts)
+    tables = vocabulary, ngrams.select("part", "block"), _store(contexts)
     unknown_share = (freed or 1) / unigram_total
     return KatzModel(*tables, lexicon, discounts, n_words, unigram_total, unknown_share)
 
 
-def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's words with A-Z lower-cased, then its end; and the number of these per text."""
-    words = Words.of(pc.ascii_lower(texts))
-    hashes = words.hashes().view(np.int64) | np.iinfo(np.int64).min
-    return np.insert(hashes, offsets_of(words.per_text)[1:], BOUNDARY), words.per_text + 1
-
-
 def good_turing(seen: Sequence[int]) -> np.ndarray:
     """What to take off each count, given how many n-grams were ``seen`` so many times."""
     seen, times = np.asarray(seen, float), np.arange(1, MAX_DISCOUNTED + 1)
@@ -179,23 +121,15 @@ def _merge(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams.take(firsts, axis=1), sum_lists(counts[order], lengths)
 
 
-def _non_negative_hash(codes: np.ndarray) -> np.ndarray:
-    return (mix(codes) >> np.uint64(1)).view(np.int64)
-
-
-def _count_words(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, READ_AT_ONCE):
-            words, counts = np.unique(tokenise(batch["text"])[0], return_counts=True)
-            yield pa.record_batch({"word": words, "count": counts})
-
-    counted = texts.mapInArrow(count, "word long, count long")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+def _store(rows: DataFrame) -> DataFrame:
+    """Stage a table. Its shuffles are never read again, so they need not wait to be collected."""
+    with configured(rows.sparkSession, FREE_SHUFFLE_FILES):
+        return stage(rows)
 
 
 def _count_ngrams(texts: DataFrame, lexicon: Lexicon, order: int) -> DataFrame:
-    """Each part's block, its counts of small counts, and its bigrams that end in a rare word."""
-    schema = f"{BLOCKS}, seen array<long>, rare_words array<long>, rare_contexts array<long>"
+    """Each part's block, and how many of its n-grams of each order have each small count."""
+    schema = f"{BLOCKS}, seen array<long>"
     make = batch_maker(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,13 +141,11 @@ def _count_ngrams(texts: DataFrame, lexicon: Lexicon, order: int) -> DataFrame:
     def merge(blocks: pa.Table) -> pa.Table:
         counted = unpack_all(blocks["block"], order + 1)
         table = np.vstack(_merge(counted[:-1], counted[-1]))
-        levels, limit = list(levels_of(table)), MAX_DISCOUNTED + 2
-        seen = [np.bincount(counts[counts < limit], minlength=limit) for _, counts in levels]
-        words, before = levels[0][0]
-        rare = [words[words < 0]], [hash_rows([before[words < 0]])]
-        return pa.table(make([blocks["part"][0].as_py()], [pack(table)], [np.hstack(seen)], *rare))
+        limit = MAX_DISCOUNTED + 2
+        seen = [np.bincount(times[times < limit], minlength=limit) for _, times in levels_of(table)]
+        return pa.table(make([blocks["part"][0].as_py()], [pack(table)], [np.hstack(seen)]))
 
-    return texts.mapInArrow(count, BLOCKS).groupBy("part").applyInArrow(merge, schema)
+    return by_part(texts.mapInArrow(count, BLOCKS), lexicon.partitions).applyInArrow(merge, schema)
 
 
 def _weigh_contexts(
@@ -223,13 +155,8 @@ def _weigh_contexts(
     discounts: np.ndarray,
     unigram_total: int,
 ) -> DataFrame:
-    """A context's weight is the mass that it frees, over what its unseen words have one order down."""
-    rare = ngrams.select(F.inline(F.arrays_zip("rare_words", "rare_contexts"))).toDF("word", "context")
-    taken = F.lit(discounts[0].tolist())[F.least("count", F.lit(MAX_DISCOUNTED + 1))]
-    of_rare_words = rare.join(vocabulary, "word").select(
-        "context", (F.col("count") - taken).alias("lower")
-    )
-    sums = stack([_sum_contexts(ngrams, lexicon, discounts), of_rare_words]).groupBy("context")
+    """A weight is the mass that a context frees, over that of its unseen words one order down."""
+    sums = _sum_contexts(ngrams, vocabulary, lexicon, discounts).groupBy("context")
     nothing_freed = (F.sum("freed") == 0).cast("int")
     contexts = sums.agg(
         *(F.max(name).alias(name) for name in ("shorter", "first_part", "splits")),
@@ -240,17 +167,21 @@ def _weigh_contexts(
 
     lower_total: Column = F.lit(unigram_total)
     if len(discounts) > 2:
-        contexts = stage(contexts)
+        contexts = _store(contexts)
         totals = contexts.select("context", "total").toDF("shorter", "lower_total")
         contexts = look_up(contexts, totals, "shorter", "left")
         lower_total = F.coalesce("lower_total", lower_total)
     weight = F.col("freed") / F.col("total") * lower_total / (lower_total - F.col("lower"))
     parts = F.sequence("first_part", F.col("first_part") + F.col("splits") - 1)
-    spread = contexts.select(F.explode(parts).alias("part"), "context", "total", weight.alias("weight"))
+    spread = contexts.select(
+        F.explode(parts).alias("part"), "context", "total", weight.alias("weight")
+    )
     return spread.withColumn("part", F.col("part") % lexicon.partitions)
 
 
-def _sum_contexts(ngrams: DataFrame, lexicon: Lexicon, discounts: np.ndarray) -> DataFrame:
+def _sum_contexts(
+    ngrams: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, discounts: np.ndarray
+) -> DataFrame:
     """Per part and context: its counts, their discounts, and its words' counts one order down."""
     schema = (
         "context long, shorter long, first_part long, splits long, "
@@ -258,27 +189,30 @@ def _sum_contexts(ngrams: DataFrame, lexicon: Lexicon, discounts: np.ndarray) ->
     )
     make = batch_maker(schema)
 
-    def sum_part(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-        kept = np.append(discounted(lexicon.counts_by_rank, discounts[0]), 0)
-        hashes = None
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, block in zip(batch["part"].to_numpy(), batch["block"]):
+                words = unpack(block, len(discounts) + 1)[0]
+                yield lexicon.ask(np.full(len(words), part), words)
+
+    def sum_part(blocks: pa.Table) -> pa.Table:
+        table, sums, below = unpack_all(blocks["block"], len(discounts) + 1), [], None
         for (grams, counts), taken in zip(levels_of(table), discounts[1:]):
             firsts, lengths = runs(*grams[1:])
-            context = grams[1:, firsts]
-            if hashes is None:
-                lower, shorter = kept[np.maximum(grams[0], -1)], pa.nulls(len(firsts))
+            context, kept = grams[1:, firsts], discounted(counts, taken)
+            if below is None:
+                lower = discounted(lexicon.counts(grams[0], blocks["rare_words"]), discounts[0])
+                shorter = pa.nulls(len(firsts))
             else:
-                lower = kept[pc.index_in(hash_rows(grams[:-1]), hashes).to_numpy()]
+                lower = below[1][places_in(hash_rows(below[0]), hash_rows(grams[:-1]))]
                 shorter = hash_rows(context[:-1])
-            kept, hashes = discounted(counts, taken), pa.array(hash_rows(grams))
-            yield make(
-                hash_rows(context),
-                shorter,
-                *lexicon.parts_after(context[0]),
-                *(sum_lists(values, lengths) for values in (counts, counts - kept, lower)),
+            summed = (sum_lists(values, lengths) for values in (counts, counts - kept, lower))
+            sums.append(
+                make(hash_rows(context), shorter, *lexicon.parts_after(context[0]), *summed)
             )
+            below = grams, kept
+        return pa.Table.from_batches(sums)
 
-    def sum_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch["block"]):
-            yield from sum_part(unpack(block, len(discounts) + 1))
-
-    return ngrams.select("block").mapInArrow(sum_parts, schema)
+    blocks = ngrams.select("part", "block")
+    answers = lexicon.answer(blocks.mapInArrow(ask, BLOCKS), vocabulary)
+    return by_part(stack([blocks, answers]), lexicon.partitions).applyInArrow(sum_part, schema)

@@ -4,29 +4,30 @@ Each token travels with its context to the partition that can score it. A partit
 far more than the others, as by a phrase in every third text, is served by several copies.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import hash_rows, mix, sum_by_key
+from cardmart.llm.arrays import hash_rows, mix, offsets_of, owners_of, places_in, sum_by_key
 from cardmart.llm.batches import batch_maker, slices, text_of
-from cardmart.llm.blocks import BLOCKS, deal, unpack_all
-from cardmart.llm.katz import READ_AT_ONCE, KatzModel, Lexicon, discounted, levels_of
+from cardmart.llm.blocks import BLOCKS, by_part, deal, unpack_all
+from cardmart.llm.katz import KatzModel, discounted, levels_of
+from cardmart.llm.vocabulary import READ_AT_ONCE, Lexicon
 from cardmart.operators.joins import stack
 from cardmart.sources.scratch import stage
 
 # Logarithms are summed as multiples of this, so that the order of summing cannot change a score.
 RESOLUTION = 2.0**-32
 NULL_ID = np.iinfo(np.int64).min
+SCORED_AT_ONCE = 1 << 19
 SUMS = "doc_id long, n_tokens long, n_known long, base_score long, score long"
 
 
 def score_documents(
-    documents: DataFrame, model: KatzModel, task_tokens: int = 1 << 21
+    documents: DataFrame, model: KatzModel, task_tokens: int = 1 << 22
 ) -> DataFrame:
     """For each ``doc_id``: ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -41,31 +42,28 @@ def score_documents(
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
     texts = documents.select(text_of(), doc_id.alias("doc_id"))
     demand = stage(_demand(texts, lexicon))
-    loads = demand.groupBy("part").agg(F.ceil(F.sum("tokens") / task_tokens).alias("copies"))
-    loads = loads.toArrow()
+    loads = demand.groupBy("part").agg(F.sum("tokens").alias("tokens")).dropna().toArrow()
     copies = np.ones(lexicon.partitions, np.int64)
-    copies[loads["part"].to_numpy()] = loads["copies"].to_numpy()
+    copies[loads["part"].to_numpy()] += loads["tokens"].to_numpy() // task_tokens
+    first_task, n_tasks = offsets_of(copies), int(copies.sum())
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, READ_AT_ONCE):
             grams, per_text = lexicon.grams(batch["text"], order)
             ids, parts = np.repeat(batch["doc_id"].to_numpy(), per_text), lexicon.parts(grams)
-            copy = mix(ids).view(np.int64) % copies[parts]
-            yield deal(parts + copy * lexicon.partitions, [*grams, ids])
+            yield deal(first_task[parts] + mix(ids).view(np.int64) % copies[parts], [*grams, ids])
 
     def for_each_copy(rows: DataFrame) -> DataFrame:
-        last = F.col("part") + (F.col("copies") - 1) * lexicon.partitions
-        numbers = F.explode(F.sequence("part", last, F.lit(lexicon.partitions)))
-        # One row for each partition of the model.
-        asked = F.broadcast(documents.sparkSession.createDataFrame(loads))
-        return rows.join(asked, "part").withColumn("part", numbers).drop("copies")
-
-    requests = texts.mapInArrow(ask, BLOCKS).withColumnRenamed("block", "request")
-    blocks = stack([requests, for_each_copy(model.ngrams)])
-    rare_words = demand.join(model.vocabulary, "word").select("part", "word", "count")
-    entries = for_each_copy(stack([model.contexts, rare_words]))
-    answers = blocks.groupBy("part").cogroup(entries.groupBy("part"))
-    sums = _sum_by_document(answers.applyInArrow(_scorer(model, int(copies.sum())), BLOCKS))
+        # One row for each task.
+        tasks = pa.table({"part": owners_of(copies), "task": np.arange(n_tasks, dtype=np.int32)})
+        copied = rows.join(F.broadcast(documents.sparkSession.createDataFrame(tasks)), "part")
+        return copied.drop("part").withColumnRenamed("task", "part")
+
+    requests = texts.mapInArrow(request, BLOCKS).withColumnRenamed("block", "request")
+    answers = lexicon.answer(demand.select("part", "block").dropna(), model.vocabulary)
+    blocks = by_part(stack([requests, for_each_copy(stack([model.ngrams, answers]))]), n_tasks)
+    together = blocks.cogroup(by_part(for_each_copy(model.contexts), n_tasks))
+    sums = _sum_by_document(together.applyInArrow(_scorer(model, n_tasks), BLOCKS), n_tasks)
     return sums.select(
         F.nullif("doc_id", F.lit(NULL_ID)).alias("doc_id"),
         "n_tokens",
@@ -75,63 +73,62 @@ def score_documents(
 
 
 def _demand(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """How many ``tokens`` each part will be asked, by rare ``word``; other words count as 0."""
+    """Rows with the ``tokens`` that a part will get, and blocks that ask for its rare words."""
+    schema = f"{BLOCKS}, tokens long"
+    make = batch_maker(schema)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def foresee(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, READ_AT_ONCE):
             grams, _ = lexicon.grams(batch["text"], 2)
-            asked = pa.table({"part": lexicon.parts(grams), "word": np.minimum(grams[0], 0)})
-            counted = asked.group_by(["part", "word"], use_threads=False).aggregate([([], "count_all")])
-            yield from counted.select(["part", "word", "count_all"]).to_batches()
+            parts = lexicon.parts(grams)
+            questions, tokens = lexicon.ask(parts, grams[0]), np.bincount(parts)
+            yield make(*questions.columns, pa.nulls(len(questions)))
+            yield make(busy := np.flatnonzero(tokens), pa.nulls(len(busy)), tokens[busy])
 
-    counted = texts.select("text").mapInArrow(count, "part long, word long, count_all long")
-    return counted.groupBy("part", "word").agg(F.sum("count_all").alias("tokens"))
+    return texts.select("text").mapInArrow(foresee, schema)
 
 
-def _scorer(model: KatzModel, result_parts: int):
-    """A function from a part's blocks and entries to blocks of sums by document."""
-    order, discounts, counts_by_rank = model.order, model.discounts, model.lexicon.counts_by_rank
+def _scorer(model: KatzModel, result_parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function from a part's blocks and contexts to blocks of sums by document."""
+    order, discounts, lexicon = model.order, model.discounts, model.lexicon
     unigram_total, unknown_share = model.unigram_total, model.unknown_share
-    add_one_total = model.lexicon.n_tokens + model.n_words + 1
-
-    def score(blocks: pa.Table, entries: pa.Table) -> pa.Table:
-        *grams, ids = unpack_all(blocks["request"].drop_null(), order + 1)
-        levels = dict(enumerate(levels_of(unpack_all(blocks["block"].drop_null(), order + 1)), 2))
-        words = entries.select(["word", "count"]).drop_null()
-        contexts = entries.select(["context", "total", "weight"]).drop_null()
-
-        counts = np.append(counts_by_rank, 0)[np.maximum(grams[0], -1)]
-        rare = np.flatnonzero(grams[0] < 0)
-        counts[rare] = np.append(words["count"], 0)[_places(grams[0][rare], words["word"])]
-
-        def probability(n: int, tokens: np.ndarray) -> np.ndarray:
-            """Of the tokens after their last n - 1 words."""
-            if n == 1:
-                shares = discounted(counts[tokens], discounts[0]) / unigram_total
-                return np.where(counts[tokens] > 0, shares, unknown_share)
-            asked, (known, known_counts) = [codes[tokens] for codes in grams[:n]], levels[n]
-            context = _places(hash_rows(asked[1:]), contexts["context"])
-            times = np.append(known_counts, 0)[_places(hash_rows(asked), hash_rows(known))]
-            shares = discounted(times, discounts[n - 1]) / np.append(contexts["total"], 1)[context]
+    add_one_total = lexicon.n_tokens + model.n_words + 1
+
+    def score(blocks: pa.Table, contexts: pa.Table) -> pa.Table:
+        levels = {
+            len(grams): (hash_rows(grams), np.append(counts, 0))
+            for grams, counts in levels_of(unpack_all(blocks["block"], order + 1))
+        }
+        totals, weights = np.append(contexts["total"], 1), np.append(contexts["weight"], 1.0)
+
+        def probability(grams: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+            if len(grams) == 1:
+                shares = discounted(word_counts, discounts[0]) / unigram_total
+                return np.where(word_counts > 0, shares, unknown_share)
+            known, counts = levels[len(grams)]
+            times = counts[places_in(known, hash_rows(grams))]
+            context = places_in(contexts["context"], hash_rows(grams[1:]))
+            shares = discounted(times, discounts[len(grams) - 1]) / totals[context]
             unseen = np.flatnonzero(times == 0)
-            weights = np.append(contexts["weight"], 1.0)[context[unseen]]
-            shares[unseen] = weights * probability(n - 1, tokens[unseen])
+            lower = probability(grams[:-1].take(unseen, axis=1), word_counts[unseen])
+            shares[unseen] = weights[context[unseen]] * lower
             return shares
 
-        shares = (counts + 1) / add_one_total, probability(order, np.arange(len(ids)))
-        surprises = [np.rint(np.log10(share) / -RESOLUTION).astype(np.int64) for share in shares]
-        firsts, *sums = sum_by_key(ids, np.ones(len(ids), bool), counts > 0, *surprises)
-        return pa.table(deal(mix(ids[firsts]).view(np.int64) % result_parts, [ids[firsts], *sums]))
+        requests, results = unpack_all(blocks["request"], order + 1), []
+        for some in np.array_split(requests, requests.shape[1] // SCORED_AT_ONCE + 1, axis=1):
+            grams, ids = some[:-1], some[-1]
+            word_counts = lexicon.counts(grams[0], blocks["rare_words"])
+            shares = (word_counts + 1) / add_one_total, probability(grams, word_counts)
+            surprises = np.rint(np.log10(shares) / -RESOLUTION).astype(np.int64)
+            firsts, *sums = sum_by_key(ids, np.ones(len(ids), bool), word_counts > 0, *surprises)
+            results.append([ids[firsts], *sums])
+        sums = np.hstack(results)
+        return pa.table(deal(mix(sums[0]).view(np.int64) % result_parts, sums))
 
     return score
 
 
-def _places(wanted: np.ndarray, keys: np.ndarray | pa.ChunkedArray) -> np.ndarray:
-    """Where each wanted key is among the keys, or -1."""
-    return pc.index_in(wanted, pa.array(np.asarray(keys))).fill_null(-1).to_numpy()
-
-
-def _sum_by_document(blocks: DataFrame) -> DataFrame:
+def _sum_by_document(blocks: DataFrame, n_parts: int) -> DataFrame:
     make = batch_maker(SUMS)
 
     def add_up(part: pa.Table) -> pa.Table:
@@ -139,4 +136,4 @@ def _sum_by_document(blocks: DataFrame) -> DataFrame:
         firsts, *sums = sum_by_key(ids, *figures)
         return pa.table(make(ids[firsts], *sums))
 
-    return blocks.groupBy("part").applyInArrow(add_up, SUMS)
+    return by_part(blocks, n_parts).applyInArrow(add_up, SUMS)
