@@ -27,7 +27,7 @@ def judge_quality(
     documents: DataFrame,
     model: KneserNeyModel | None = None,
     fence: float = 6.0,
-    min_ratio: float = 2.0,
+    min_ratios: tuple[float, float] = (1.5, 2.0),
     steady_words: int = 200,
 ) -> DataFrame:
     """Each document's statistics, perplexity, perplexity band and verdict ``kept``.
@@ -38,8 +38,8 @@ def judge_quality(
     are prose, with at most 2% symbols: having learned markup, it would find markup ordinary.
 
     A language's band lies around the median log perplexity of its documents that pass the base
-    rules. It reaches ``fence`` interquartile ranges to either side, and at least a factor of
-    ``min_ratio``. A short text's perplexity is noisy, so for n words the reach is multiplied by
+    rules. It reaches ``fence`` interquartile ranges down and up, and at least by the two factors
+    ``min_ratios``. A short text's perplexity is noisy, so for n words the reach is multiplied by
     the root of 1 + ``steady_words`` / n.
 
     A null text is empty and so fails the base rules; a null ``lang`` is a language of its own.
@@ -55,9 +55,9 @@ def judge_quality(
     measured = look_up(text_statistics(keyed), perplexities(documents, model), "key")
     measured = stage(measured.withColumn("base_failed", (n_words < MIN_WORDS) | repeats))
 
-    reach = F.greatest(fence * F.col("spread"), F.log(F.lit(min_ratio)))
-    reach *= F.sqrt(1 + steady_words / F.greatest(n_words, F.lit(1)))
-    lowest, highest = F.exp(F.col("median") - reach), F.exp(F.col("median") + reach)
+    noise = F.sqrt(1 + steady_words / F.greatest(n_words, F.lit(1)))
+    down, up = (F.greatest(fence * F.col("spread"), F.log(F.lit(ratio))) for ratio in min_ratios)
+    lowest, highest = F.exp(F.col("median") - down * noise), F.exp(F.col("median") + up * noise)
     usual = _usual_perplexities(measured)
     return join_spread(measured, usual, ["language"], ["key"], "left").select(
         "key.doc_id",
