@@ -27,7 +27,7 @@ def judge_quality(
     documents: DataFrame,
     model: KneserNeyModel | None = None,
     fence: float = 6.0,
-    min_ratios: tuple[float, float] = (1.5, 2.0),
+    min_ratios: tuple[float, float] = (1.5, 1.75),
     steady_words: int = 200,
 ) -> DataFrame:
     """Each document's statistics, perplexity, perplexity band and verdict ``kept``.
