@@ -59,14 +59,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to its text again."""
     model = sentence_pieces.PieceModel.load(tokenizer_path(SENTENCE_PIECE_FILE))
-    digest = F.xxhash64("text")
-    texts = read_corpus(spark, data_dir).select("doc_id", "text", digest.alias("digest"))
-    return sentence_pieces.decode_ids(sentence_pieces.encode_texts(texts, model), model).select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        (digest == F.col("digest")).alias("round_trip"),
-    )
+    texts = read_corpus(spark, data_dir).select("doc_id", "text")
+    encoded = sentence_pieces.encode_texts(texts, model, verify=True)
+    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cardmart.llm.arrays import find, mix, offsets_of, ranges, runs
-from cardmart.llm.batches import column, with_computed
+from cardmart.llm.batches import Compute, column, with_computed
 from cardmart.llm.suffix_array import SEPARATOR, occurrences
 from cardmart.llm.word_cache import WordCache
 from cardmart.llm.words import binary_array, bytes_of
@@ -98,6 +98,10 @@ class PieceModel:
             raise ValueError(f"Not a BPE model with byte fallback and no normalisation: {path}")
         return model
 
+    def all_spellings(self) -> pa.Array:
+        """Every piece as it reads within a text, and then every piece as it reads at the start."""
+        return pa.array(self.decoded + self.decoded_first, pa.large_binary())
+
     def _trace_merges(self, piece: str, id_of: dict[str, int], score_of: dict[str, float]) -> None:
         i, parts = id_of[piece], list(piece)
         for step in range(len(piece)):
@@ -135,15 +139,27 @@ class PieceModel:
 
 
 def encode_texts(
-    rows: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids"
+    rows: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids", verify: bool = False
 ) -> DataFrame:
     """Replace the ``text`` column by the array of its piece ``ids``, with no shuffle.
 
-    Null gives null and an empty text an empty array. Texts of any length are encoded whole, and
-    repeated rows each. Other columns stay, except one with the name of the new one.
+    With ``verify``, the same task decodes the ids again, and ``round_trip`` says whether that
+    gave the text. Null gives null and an empty text an empty array. Texts of any length are
+    encoded whole, and repeated rows each. Other columns stay, unless named like a new one.
     """
-    schema = f"`{ids}` array<int>"
-    return with_computed(rows, [text], schema, lambda: _Encoder(model), [text], size=ENCODED_AT_ONCE)
+
+    def prepare() -> Compute:
+        encode, spellings = _Encoder(model), model.all_spellings()
+
+        def encode_and_decode(texts: pa.Array) -> list[pa.Array]:
+            [lists] = encode(texts)
+            is_same = pc.equal(_spell(lists, spellings), texts.cast(pa.large_binary()))
+            return [lists, is_same.fill_null(texts.is_null())]
+
+        return encode_and_decode if verify else encode
+
+    schema = f"`{ids}` array<int>" + (", round_trip boolean" if verify else "")
+    return with_computed(rows, [text], schema, prepare, drop=[text], size=ENCODED_AT_ONCE)
 
 
 def decode_ids(
@@ -156,8 +172,8 @@ def decode_ids(
     Control ids spell nothing, and bytes that form no character become U+FFFD.
     """
 
-    def prepare():
-        spellings = pa.array(model.decoded + model.decoded_first, pa.large_binary())
+    def prepare() -> Compute:
+        spellings = model.all_spellings()
         return lambda lists: [_spell(lists, spellings)]
 
     decoded = with_computed(rows, [ids], f"`{text}` binary", prepare)
@@ -237,7 +253,6 @@ class _Encoder:
 
 
 def _spell(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
-    """``spellings`` has every piece twice: as it reads within a text, and at the start of one."""
     n_pieces = len(spellings) // 2
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
     ids = lists.flatten().fill_null(NO_PIECE).to_numpy().copy()

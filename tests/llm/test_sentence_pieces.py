@@ -52,6 +52,11 @@ def test_ids_equal_those_of_the_library_and_decode_again(spark, model, library):
         assert row.text == (text and text.replace("\u2581", " "))
 
 
+def test_verifying_finds_the_one_text_that_cannot_come_back(spark, model):
+    verified = encode_texts(documents(spark, ODD_TEXTS), model, verify=True).collect()
+    assert [row.round_trip for row in verified] == ["\u2581" not in str(text) for text in ODD_TEXTS]
+
+
 def test_any_ids_decode_to_a_defined_text(spark, model, library):
     hello = library.encode("Hello world")
     valid = [[], [1, *hello, 2], [0, *hello], [3 + 0xC3], [3 + 0x20, *hello], [1, 2]]
