@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.batches import document_key, text_of, with_computed
 from cardmart.llm.linking import spanning_links
 from cardmart.llm.prob_minhash import Shingles
+from cardmart.llm.sieve import sieve
 from cardmart.llm.words import binary_array, bytes_of
 from cardmart.operators.components import connected_components, label_components
 from cardmart.operators.joins import join_spread, stack
@@ -65,23 +66,28 @@ def near_duplicate_classes(
     Rows are classed by their text alone, also if ids repeat or are null; ``class_id`` is null only
     where the whole class has no id. No rows give no rows, and other columns are ignored.
     """
-    sketched, nodes = _sketch(documents, similarity)
-    classed, classes = _classify(documents, nodes, similarity)
-    sizes = classes.withColumnRenamed("class_size", "n")
-    named = join_spread(classed, classes, ["component"], ["node"], counts=sizes)
-    ids = sketched.select("key.doc_id", "fingerprint")
-    return join_spread(ids, named, ["fingerprint"], ["doc_id"], counts=nodes).select(
-        "doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size"
+    return _memberships(documents, similarity).select(
+        "key.doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the ``near_duplicate_classes``, one whole row: that of the lowest id."""
-    _, nodes = _sketch(documents, similarity)
-    _, classes = _classify(documents, nodes, similarity)
+    copies = stage(_memberships(documents, similarity).where("class_size > 1"))
     keyed = documents.select(document_key(), F.struct("*").alias("document"))
-    kept = keyed.join(classes.select(F.col("keeper").alias("key")), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("document.*")
+    doubtful, unique = sieve(keyed, copies)
+    keepers = doubtful.join(copies.where("key != keeper"), "key", "left_anti")
+    return unique.union(keepers.dropDuplicates(["key"])).select("document.*")
+
+
+def _memberships(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's ``key``, that of the ``keeper`` of its class, and the ``class_size``."""
+    sketched, nodes = _sketch(documents, similarity)
+    classed, classes = _classify(documents, nodes, similarity)
+    sizes = classes.withColumnRenamed("class_size", "n")
+    named = join_spread(classed.drop("key"), classes, ["component"], ["node"], counts=sizes)
+    members = join_spread(sketched, named, ["fingerprint"], ["key"], counts=nodes)
+    return members.select("key", "keeper", "class_size")
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
@@ -150,6 +156,7 @@ def _verified_links(
     documents: DataFrame, suspects: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, DataFrame]:
     texts = documents.select(document_key(), F.make_valid_utf8(text_of()).alias("text"))
+    texts, _ = sieve(texts, suspects)
     details = texts.join(suspects, "key").select("key", "node", "sketch", "text")
     return spanning_links(
         suspects.select("group", "node", "size"),

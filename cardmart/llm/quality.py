@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.arrays import hash_rows, owners_of, runs, sum_lists
 from cardmart.llm.batches import document_key, text_of, with_computed
 from cardmart.llm.kneser_ney import KneserNeyModel, perplexities, train_kneser_ney
+from cardmart.llm.sieve import sieve
 from cardmart.llm.words import WHITE_SPACE, Words, is_among
 from cardmart.operators.joins import join_spread, look_up
 from cardmart.sources.scratch import stage
@@ -76,7 +77,8 @@ def keep_quality(documents: DataFrame, **settings) -> DataFrame:
     verdicts = judge_quality(documents, **settings)
     rejected = stage(verdicts.where("NOT kept").select("key").distinct())
     keyed = documents.select(document_key("lang"), F.struct("*").alias("document"))
-    return keyed.join(rejected, "key", "left_anti").select("document.*")
+    doubtful, sound = sieve(keyed, rejected)
+    return sound.union(doubtful.join(rejected, "key", "left_anti")).select("document.*")
 
 
 def text_statistics(rows: DataFrame) -> DataFrame:
