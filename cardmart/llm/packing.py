@@ -21,7 +21,6 @@ from cardmart.operators.running import running_sum, with_running
 from cardmart.sources.scratch import stage
 
 BITS_PER_DIMENSION = 15
-TOKENISED_AT_ONCE = 4 << 20
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, curve_key long"
@@ -53,7 +52,6 @@ def pack_documents(
         "ids binary, doc_tokens long, curve_key long",
         lambda: _tokeniser(model, end_id, id_count, id_type),
         drop=["text"],
-        size=TOKENISED_AT_ONCE,
     )
     tokenised = stage(tokenised.withColumn("row", F.monotonically_increasing_id()))
     along_curve = with_running(
