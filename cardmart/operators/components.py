@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardmart.operators.joins import join_spread
 from cardmart.sources.scratch import stage
 
 
@@ -14,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node merges into whichever of itself and its neighbours
     has the lowest hash. The graph shrinks by a constant factor each time, so even long chains
-    take logarithmically many passes, and a hub is only ever the key of a ``min``.
+    take logarithmically many passes. The links of a hub are spread over tasks by its degree.
     """
     links = stage(links.where(F.col("a") != F.col("b")).select("a", "b"))
     merges = []
@@ -24,32 +25,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not merges:
         return links.toDF("node", "component")
 
-    components = merges.pop().toDF("node", "component")
+    components = merges.pop().select("node", F.col("target").alias("component"))
     for merged in reversed(merges):
-        components = merged.join(components.toDF("target", "component"), "target", "left").select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
+        components = stage(_relabel(merged, "target", components).select("node", "component"))
     return components
 
 
 def label_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node without links is its own."""
-    labelled = rows.join(connected_components(links).toDF(node, "component"), node, "left")
+    return _relabel(rows, node, connected_components(links))
+
+
+def _relabel(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
+    labelled = join_spread(rows, components.toDF(node, "component"), [node], rows.columns, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node``, the ``target`` that it merges into, and the number ``n`` of its links."""
     hash_a, hash_b = (F.xxhash64(end, F.lit(seed)) for end in ("a", "b"))
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
         F.least(hash_a, hash_b).alias("hash"),
     )
-    return offers.groupBy("node").agg(F.min_by("target", "hash").alias("target"))
+    target = F.min_by("target", "hash").alias("target")
+    return offers.groupBy("node").agg(target, F.count("*").alias("n"))
 
 
 def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
-    moved = links.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
+    moved = links
+    for end in ("a", "b"):
+        targets = merged.toDF(end, f"new_{end}", "n")
+        moved = join_spread(moved, targets.drop("n"), [end], ["a", "b"], counts=targets)
     return (
         moved.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

@@ -9,6 +9,7 @@ from cardmart.models.recommendations import recommend_merchants
 from cardmart.operators import star
 from cardmart.operators.charges import dedup_across_statements
 from cardmart.operators.cleaning import clean_transactions
+from cardmart.operators.components import connected_components, label_components
 from cardmart.operators.joins import join_spread
 from cardmart.plans.reissues import reissue_changes
 from cardmart.reports.standard import foreign_transactions, warehouse_summary
@@ -107,3 +108,17 @@ def test_cards_that_all_need_the_same_recommendations(spark, largest_task):
     ids = {"date_id": NUMBER, "card_id": NUMBER, "merchant_id": "greatest(3 - id, 0)"}
     large = Star.of(lambda table: repeated(one[table], **ids))
     assert largest_task(lambda: recommend_merchants(large, LEARN_UNTIL, 1, well_known=1)) < ROWS / 3
+
+
+def test_a_hub_at_either_end_of_links(spark, largest_task):
+    ends = "if(id % 2 = 0, -1, id) AS a", "if(id % 2 = 0, id, -2) AS b"
+    links = spark.range(ROWS).selectExpr(*ends)
+    assert largest_task(lambda: connected_components(links)) < ROWS / 4
+
+
+def test_rows_that_share_one_node(spark, largest_task):
+    table = stage(spark.range(ROWS).selectExpr("id", f"{KEY} AS node"))
+    links = spark.range(1).selectExpr("id AS a", "id + 1 AS b")
+    assert largest_task(lambda: label_components(table, "node", links)) < ROWS / 4
+    sizes = label_components(table, "node", links).groupBy("component").count()
+    assert rows(sizes.where("count > 1").select("count")) == [(ROWS // 3 + 1,)]
