@@ -35,6 +35,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 SLOTS = 1 << 16
 UNIGRAM_SLOT = -1
 READ_AT_ONCE = 4 << 20
+# A sum of weights that exceeds a whole number by less than this share is taken for that number.
+ROUNDING_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -49,11 +51,16 @@ class KneserNeyModel:
     order: int
 
 
-def train_kneser_ney(documents: DataFrame, order: int = 4) -> KneserNeyModel:
-    """Estimate a model for each ``lang`` from every whole ``text``. Null is a language too."""
+def train_kneser_ney(
+    documents: DataFrame, order: int = 4, weight: Column | float = 1.0
+) -> KneserNeyModel:
+    """Estimate a model for each ``lang`` from every whole ``text``. Null is a language too.
+
+    A text's n-grams count ``weight`` each. Their totals are rounded up, so that none is lost.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
-    levels = [stage(_count_grams(documents, order)).withColumn("level", F.lit(order))]
+    levels = [stage(_count_grams(documents, order, weight)).withColumn("level", F.lit(order))]
     for level in range(order - 1, 0, -1):
         suffix = (F.col("gram") % SYMBOLS**level).alias("gram")
         continuations = levels[-1].groupBy("language", suffix).count()
@@ -102,18 +109,22 @@ def _language() -> Column:
     return F.xxhash64("lang").alias("language")
 
 
-def _count_grams(documents: DataFrame, order: int) -> DataFrame:
-    schema = "language long, gram long, count long"
+def _count_grams(documents: DataFrame, order: int, weight: Column | float) -> DataFrame:
+    schema = "language long, gram long, count double"
     make = batch_maker(schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, READ_AT_ONCE):
-            for language, _, grams, _ in _grams_by_language(*batch.columns, order):
-                distinct, counts = np.unique(grams, return_counts=True)
-                yield make(np.full(len(distinct), language), distinct, counts)
-
-    counted = documents.select(text_of(), _language()).mapInArrow(count, schema)
-    return counted.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+            texts, languages, weights = batch.columns
+            for language, rows, grams, lengths in _grams_by_language(texts, languages, order):
+                encoded = pa.array(grams).dictionary_encode()
+                shares = np.repeat(weights.to_numpy()[rows], lengths)
+                counts = np.bincount(encoded.indices.to_numpy(), shares)
+                yield make(np.full(len(counts), language), encoded.dictionary, counts)
+
+    taught = documents.select(text_of(), _language(), F.lit(weight).cast("double").alias("weight"))
+    total = F.ceil(F.sum("count") * (1 - ROUNDING_SLACK)).alias("count")
+    return taught.mapInArrow(count, schema).groupBy("language", "gram").agg(total)
 
 
 def _grams_by_language(texts: pa.Array, languages: pa.Array, order: int) -> Iterator[tuple]:

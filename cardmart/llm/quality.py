@@ -5,12 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import hash_rows, owners_of, runs, sum_lists
+from cardmart.llm.arrays import hash_rows, offsets_of, owners_of, runs, sum_lists
 from cardmart.llm.batches import document_key, text_of, with_computed
 from cardmart.llm.kneser_ney import KneserNeyModel, perplexities, train_kneser_ney
 from cardmart.llm.sieve import sieve
 from cardmart.llm.words import WHITE_SPACE, Words, is_among
-from cardmart.operators.joins import join_spread, look_up
+from cardmart.operators.joins import count_keys, join_spread, look_up, stack
 from cardmart.sources.scratch import stage
 
 MIN_WORDS = 10
@@ -20,8 +20,8 @@ REPEAT_WINDOW = 5
 SYMBOL_BYTES = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Quartiles are taken of log perplexities rounded to this many places.
-HISTOGRAM_PLACES = 3
+# Quartiles are taken of log perplexities rounded to multiples of this.
+HISTOGRAM_STEP = 0.001
 
 
 def judge_quality(
@@ -30,6 +30,7 @@ def judge_quality(
     fence: float = 6.0,
     min_ratios: tuple[float, float] = (1.5, 1.75),
     steady_words: int = 200,
+    max_ratio: float = 2.0,
 ) -> DataFrame:
     """Each document's statistics, perplexity, perplexity band and verdict ``kept``.
 
@@ -37,11 +38,12 @@ def judge_quality(
     repeated five-word windows. The others are kept if their perplexity lies between
     ``min_perplexity`` and ``max_perplexity``. By default the model learns from all documents that
     are prose, with at most 2% symbols: having learned markup, it would find markup ordinary.
+    In the model and in the bands, the copies of a text and most of its near copies share one vote.
 
     A language's band lies around the median log perplexity of its documents that pass the base
-    rules. It reaches ``fence`` interquartile ranges down and up, and at least by the two factors
-    ``min_ratios``. A short text's perplexity is noisy, so for n words the reach is multiplied by
-    the root of 1 + ``steady_words`` / n.
+    rules. It reaches ``fence`` interquartile ranges down and up, at most by the factor
+    ``max_ratio`` and at least by the two factors ``min_ratios``. A short text's perplexity is
+    noisy, so for n words the reach is multiplied by the root of 1 + ``steady_words`` / n.
 
     A null text is empty and so fails the base rules; a null ``lang`` is a language of its own.
     Texts are read whole, every row gets a result, repeated or with a null id, and no rows give no
@@ -49,15 +51,19 @@ def judge_quality(
     """
     n_symbols = F.regexp_count(text_of(), F.lit(f"[{SYMBOL_BYTES.decode()}]"))
     is_prose = 100 * n_symbols.cast("long") / MAX_SYMBOL_PERCENT <= F.octet_length(text_of())
-    model = model or train_kneser_ney(documents.where(is_prose))
     keyed = documents.select(document_key("lang"), F.xxhash64("lang").alias("language"), "text")
+    counted = stage(text_statistics(keyed, with_family=True))
+    if model is None:
+        taught = _weighted_texts(documents, counted).where(is_prose)
+        model = train_kneser_ney(taught, weight=F.col("weight"))
     n_words = F.col("n_words")
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    measured = look_up(text_statistics(keyed), perplexities(documents, model), "key")
+    measured = look_up(counted, perplexities(documents, model), "key")
     measured = stage(measured.withColumn("base_failed", (n_words < MIN_WORDS) | repeats))
 
     noise = F.sqrt(1 + steady_words / F.greatest(n_words, F.lit(1)))
-    down, up = (F.greatest(fence * F.col("spread"), F.log(F.lit(ratio))) for ratio in min_ratios)
+    reach = F.least(fence * F.col("spread"), F.log(F.lit(max_ratio)))
+    down, up = (F.greatest(reach, F.log(F.lit(ratio))) for ratio in min_ratios)
     lowest, highest = F.exp(F.col("median") - down * noise), F.exp(F.col("median") + up * noise)
     usual = _usual_perplexities(measured)
     return join_spread(measured, usual, ["language"], ["key"], "left").select(
@@ -81,21 +87,55 @@ def keep_quality(documents: DataFrame, **settings) -> DataFrame:
     return sound.union(doubtful.join(rejected, "key", "left_anti")).select("document.*")
 
 
-def text_statistics(rows: DataFrame) -> DataFrame:
+def text_statistics(rows: DataFrame, with_family: bool = False) -> DataFrame:
     """Replace ``text`` by counts. A word is a run of anything but ASCII white space.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` the characters ``#*$%&|<>``.
     ``n_dup_lines`` counts lines with a word that equal an earlier one, and ``n_repeat_words`` the
     words in five-word windows that occur more than once.
+
+    ``family``, if asked for, is the least hash of these windows. Two texts have the same one with
+    a probability equal to the share of their windows that they have in common.
+    """
+    names = (*STATISTICS, "family") if with_family else STATISTICS
+    schema = ", ".join(f"{name} long" for name in names)
+
+    def count(texts: pa.Array) -> list[np.ndarray]:
+        return _statistics(texts)[: len(names)]
+
+    return with_computed(rows, [text_of()], schema, lambda: count, drop=["text"])
+
+
+def _weighted_texts(documents: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each ``text`` of each ``lang`` once, with an equal part of its family's ``weight`` of 1.
+
+    Only the texts that may have copies or near copies are shuffled.
     """
-    schema = ", ".join(f"{name} long" for name in STATISTICS)
-    return with_computed(rows, [text_of()], schema, lambda: _statistics, drop=["text"])
+    family = ["language", "family"]
+    digests = counted.select(*family, F.col("key.digest").alias("key"))
+    distinct = stage(count_keys(digests, [*family, "key"]).withColumnRenamed("n", "copies"))
+    sizes = distinct.groupBy(*family).agg(F.count("*").alias("n"), F.sum("copies").alias("n_rows"))
+    sizes = stage(sizes.where("n_rows > 1"))
+    members = join_spread(distinct, sizes, family, ["key"], counts=sizes)
+    weights = stage(members.select("key", (1 / F.col("n")).alias("weight")))
+
+    texts = documents.select(document_key("lang")["digest"].alias("key"), "text", "lang")
+    doubtful, single = sieve(texts, weights)
+    shared = doubtful.dropDuplicates(["key"]).join(weights, "key", "left")
+    return stack([single, shared]).fillna(1.0, "weight")
 
 
 def _usual_perplexities(measured: DataFrame) -> DataFrame:
-    """Each language's median and interquartile range, from a histogram of all its documents."""
-    level = F.round(F.log("perplexity"), HISTOGRAM_PLACES).alias("level")
-    histogram = measured.where("NOT base_failed").groupBy("language", level).count()
+    """Each language's median and interquartile range, from a histogram of all its families.
+
+    A family votes for the mean of its distinct texts. With a vote for each row, a large group of
+    copies would become a quartile, or the median itself.
+    """
+    steps = F.round(F.log("perplexity") / HISTOGRAM_STEP)
+    texts = measured.where("NOT base_failed").groupBy("language", "family", "key.digest")
+    families = texts.agg(F.min(steps).alias("steps")).groupBy("language", "family")
+    votes = families.agg((F.round(F.avg("steps")) * HISTOGRAM_STEP).alias("level"))
+    histogram = votes.groupBy("language", "level").count()
     language = Window.partitionBy("language")
     share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
     low, median, high = (
@@ -107,16 +147,23 @@ def _usual_perplexities(measured: DataFrame) -> DataFrame:
 
 def _statistics(texts: pa.Array) -> list[np.ndarray]:
     words = Words.of(texts)
-    sizes = np.diff(words.offsets)
+    sizes, windows = np.diff(words.offsets), words.windows(REPEAT_WINDOW)
     return [
         words.per_text,
         sizes - sum_lists(is_among(words.data, WHITE_SPACE + CONTINUATION_BYTES), sizes),
         sum_lists(is_among(words.data, SYMBOL_BYTES), sizes),
         _duplicate_lines(Words.of(texts, separators=b"\n"), words),
-        _repeated_words(words),
+        _repeated_words(words, windows),
+        _families(words, windows),
     ]
 
 
+def _families(words: Words, windows: np.ndarray) -> np.ndarray:
+    least, filled = np.zeros(len(words.per_text), np.uint64), words.per_text > 0
+    least[filled] = np.minimum.reduceat(windows, offsets_of(words.per_text)[:-1][filled])
+    return least.view(np.int64)
+
+
 def _duplicate_lines(lines: Words, words: Words) -> np.ndarray:
     before, through = np.searchsorted(words.starts, [lines.starts, lines.starts + lines.lengths])
     has_word = through > before
@@ -125,9 +172,9 @@ def _duplicate_lines(lines: Words, words: Words) -> np.ndarray:
     return np.bincount(np.delete(text, firsts), minlength=len(lines.per_text))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
+def _repeated_words(words: Words, windows: np.ndarray) -> np.ndarray:
     # The shorter windows at the end of a text differ in length, so they never match.
-    windows = hash_rows([owners_of(words.per_text), words.windows(REPEAT_WINDOW)])
+    windows = hash_rows([owners_of(words.per_text), windows])
     order = np.argsort(windows)
     _, times = runs(windows[order])
     repeated = order[np.repeat(times > 1, times)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.kneser_ney import perplexities, train_kneser_ney
 from cardmart.llm.quality import judge_quality, keep_quality, text_statistics
 from tests.comparing import rows
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, words_of
 
 
 def statistics_by_brute_force(text) -> tuple:
@@ -102,6 +102,39 @@ def test_markup_is_rejected_even_where_it_is_common(spark):
     assert rows(kept) == [(n,) for n in range(60) if n % 6]
 
 
+def markup(seed: int) -> str:
+    """Junk that is made up for the test."""
+    return prose(seed, 200).replace(" ", " | ")
+
+
+def test_copies_change_neither_perplexities_nor_bands(spark):
+    texts = [*(prose(n, 200) for n in range(54)), *map(markup, range(54, 60))]
+    columns = "doc_id", "kept", "perplexity", "min_perplexity", "max_perplexity"
+    alone, copied = (
+        [row[1:] for row in rows(judge_quality(documents(spark, given)).select(*columns))]
+        for given in (texts, texts + texts[:1] * 60 + texts[-1:] * 60)
+    )
+    assert [kept for kept, *_ in alone] == [True] * 54 + [False] * 6
+    assert copied == [pytest.approx(row) for row in alone + alone[:1] * 60 + alone[-1:] * 60]
+
+
+def test_near_copies_of_junk_do_not_become_the_usual_text(spark):
+    texts = [*(prose(n, 200) for n in range(60)), *(edited(markup(60), n, 1) for n in range(120))]
+    assert rows(keep_quality(documents(spark, texts)).select("doc_id")) == [(n,) for n in range(60)]
+
+
+def test_near_copies_of_prose_are_not_learned_by_heart(spark):
+    texts = [*(prose(n, 200) for n in range(60)), *map(markup, range(60, 66))]
+    texts += [edited(texts[0], n, 1) for n in range(600)]
+    rejected = judge_quality(documents(spark, texts)).where("NOT kept").select("doc_id")
+    assert rows(rejected) == [(n,) for n in range(60, 66)]
+
+
+def test_junk_in_a_quartile_does_not_stretch_the_band(spark):
+    texts = [*(prose(n, 200) for n in range(60)), *map(markup, range(60, 90))]
+    assert rows(keep_quality(documents(spark, texts)).select("doc_id")) == [(n,) for n in range(60)]
+
+
 def test_the_filter_keeps_odd_rows_and_all_columns(spark):
     good = [(1, prose(1, 99), "xx")] * 2 + [(None, prose(2, 99), None), (3, prose(3, 99), "xx")]
     given = spark.createDataFrame([*good, (3, None, "xx"), (None, "short", "yy")], DOCUMENTS)
