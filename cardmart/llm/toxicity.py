@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.llm.arrays import offsets_of, owners_of, ranges, sum_lists
+from cardmart.llm.arrays import offsets_of, owners_of, places_in, ranges, sum_lists
 from cardmart.llm.batches import batch_maker, slices, text_of, with_computed
 from cardmart.llm.words import WHITE_SPACE, Words, hash_spans
 from cardmart.sources.scratch import scratch_scope, stage
@@ -24,6 +24,12 @@ SEPARATORS = WHITE_SPACE + punctuation.encode()
 SHORTEST_STEM, LONGEST_STEM = 3, 12
 # Counts are divided by the root of 1 + words / this, so that long texts gain nothing by chance.
 SHORT_TEXT_WORDS = 100
+# Passages of this many words, twice as many and so on are scored too, so that none is diluted.
+SHORTEST_PASSAGE = 150
+# Long clean texts have stray toxic words, so a passage's word offsets at most this of the bias.
+MAX_WORD_SHARE = 0.6
+# Multiples of this add up exactly, so that a score does not depend on the texts before it.
+WEIGHT_STEP = 2.0**-20
 STEPS, LEARNING_RATE, DECAYS = 400, 0.1, (0.9, 0.99)
 
 
@@ -75,13 +81,15 @@ def score_toxicity(
 ) -> DataFrame:
     """Add a score from 0 to 1 for each whole ``text``, with no shuffle; 0.5 and above is toxic.
 
+    The score is the highest of the text's own and those of its passages, wherever they begin. A
+    passage needs at least two telling words to be toxic.
+
     Null and empty texts get the score of the bias alone, and repeated rows the same score each.
     A column of the same name is replaced.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        row, feature, value = _Vocabulary(texts).values_of(model.features)
-        return [_sigmoid(model.bias + np.bincount(row, model.weights[feature] * value, len(texts)))]
+        return [_sigmoid(model.bias + _Vocabulary(texts).evidence(model))]
 
     text, drop = F.make_valid_utf8(text_of()), [] if keep_text else ["text"]
     return with_computed(rows, [text], f"`{name}` double", lambda: score, drop)
@@ -158,7 +166,28 @@ class _Vocabulary:
         row = np.repeat(owners_of(self._words_per_text)[having], per_word[word])
         cells, counts = np.unique(row * len(known) + feature, return_counts=True)
         row, feature = np.divmod(cells, len(known))
-        return row, feature, counts / np.sqrt(1 + self._words_per_text[row] / SHORT_TEXT_WORDS)
+        return row, feature, counts / _length_scale(self._words_per_text[row])
+
+    def evidence(self, model: ToxicityModel) -> np.ndarray:
+        """Each text's highest scaled sum of weights, over all of it or over one of its passages."""
+        by_feature = np.append(model.weights, 0)[places_in(model.features, self.features)]
+        weights = sum_lists(by_feature, self._features_per_word)[self._word]
+        highest = sum_lists(weights, self._words_per_text) / _length_scale(self._words_per_text)
+
+        # No weight is negative, so only the passages that begin at a word with weight can be best.
+        telling, offsets = np.flatnonzero(weights), offsets_of(self._words_per_text)
+        row, size = np.searchsorted(offsets, telling, "right") - 1, SHORTEST_PASSAGE
+        while size < self._words_per_text.max(initial=0):
+            parts = np.minimum(weights[telling] / _length_scale(size), -model.bias * MAX_WORD_SHARE)
+            totals = offsets_of((parts / WEIGHT_STEP).astype(np.int64))
+            ends = np.searchsorted(telling, np.minimum(telling + size, offsets[row + 1]))
+            np.maximum.at(highest, row, (totals[ends] - totals[:-1]) * WEIGHT_STEP)
+            size *= 2
+        return highest
+
+
+def _length_scale(n_words: np.ndarray | int) -> np.ndarray:
+    return np.sqrt(1 + n_words / SHORT_TEXT_WORDS)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

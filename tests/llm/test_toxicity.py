@@ -29,6 +29,21 @@ def test_a_long_text_is_read_to_its_end(spark, model):
     assert scored[0].score < 0.5 < scored[1].score
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(spark, model):
+    # The insults are made up for the test.
+    passage = " ".join(f"snarfo {prose(n, 10)} grubba" for n in range(3))
+    words = prose(1, 30_000).split()
+    texts = [" ".join([*words[:at], passage, *words[at:]]) for at in (0, 14_990, 30_000)]
+    scored = toxicity.score_toxicity(documents(spark, [passage, *texts]), model).collect()
+    assert all(row.score > 0.5 for row in scored)
+
+
+def test_stray_words_make_no_passage_within_or_across_texts(spark, model):
+    given = documents(spark, [f"snarfo {prose(1, 30_000)} snarfo"] * 3).coalesce(1)
+    (score,) = {row.score for row in toxicity.score_toxicity(given, model).collect()}
+    assert score < 0.5
+
+
 def test_odd_rows_are_harmless_and_keep_their_columns(spark, model):
     given = spark.createDataFrame([(None, text, None) for text in ODD_TEXTS * 2], DOCUMENTS)
     given = given.withColumn("score", F.lit("other"))
