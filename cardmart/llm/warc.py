@@ -86,6 +86,7 @@ def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 <<
     its ``fields`` by lower-case name and its ``payload``. A gap has only its ``damage``: the check
     that failed, of gzip, version line, header, length or digest, or a size above
     ``max_record_bytes``. Reading goes on at the next valid record, and every gap is also logged.
+    The records and gaps within one gzip member all have the offset and length of that member.
 
     A task streams one file at a time. An empty file or folder gives no rows.
     """
@@ -178,7 +179,9 @@ def _in_slices(spans: Iterator[Span]) -> Iterator[list[Span]]:
     pending, size = [], 0
     for span in spans:
         pending.append(span)
-        size += span.length + (len(span.record.block) if span.record else 0)
+        # A span's own length may be that of a member with many records.
+        parts = (span.record.block, *span.record.fields.values()) if span.record else (span.damage,)
+        size += sum(map(len, parts))
         if size >= SLICE_SIZE:
             yield pending
             pending, size = [], 0

@@ -4,8 +4,10 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
+from itertools import chain, islice, takewhile
 
 import pyarrow as pa
 
@@ -13,9 +15,11 @@ BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC, GZIP_FORMAT = b"\x1f\x8b\x08", 31
 VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 RECORD_START = re.compile(b"|".join(map(re.escape, (GZIP_MAGIC, *VERSION_LINES))))
+VERSION_LINE = re.compile(b"|".join(map(re.escape, VERSION_LINES)))
 REQUIRED_FIELDS = frozenset({"warc-type", "warc-record-id", "warc-date", "content-length"})
 FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 DIGESTS = ("md5", "sha1", "sha256", "sha512")
+BAD_MEMBER = "bad gzip member"
 READ_AHEAD, STEP = 1 << 20, 1 << 13
 
 
@@ -47,6 +51,10 @@ class Span:
     damage: str | None = None
 
 
+# The spans that begin at a place, where they end, and any damage that is known to follow them.
+Reading = tuple[Iterable[Span], int, str | None]
+
+
 def record_bytes(fields: Mapping[str, str], block: bytes, compress: bool) -> bytes:
     """A whole record, with its length and block digest; if compressed, as one gzip member."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
@@ -60,22 +68,13 @@ def scan(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Span]:
     """The records and gaps that together cover the file, in order.
 
     After a failed check, the scan tries each later gzip member or version line until one passes
-    all checks. Records that share a gzip member share its span.
+    all checks, and it searches the inflated bytes of a member likewise. The records and gaps within
+    one member share its span. The size limit holds for each record, and members are streamed.
+
+    A member that breaks off gives the records before the break. One that gzip finds corrupt may
+    have wrong bytes anywhere, so it gives the records that a block digest vouches for.
     """
-    source, place, gap = _Source(file), 0, None
-    while place < source.size:
-        try:
-            records, end = _read_at(source, place, max_record_bytes)
-        except Damage as damage:
-            gap = gap or (place, str(damage))
-            place = source.search(RECORD_START, place + 1, source.size)
-            continue
-        if gap:
-            yield Span(gap[0], place - gap[0], damage=gap[1])
-        yield from (Span(place, end - place, record) for record in records)
-        place, gap = end, None
-    if gap:
-        yield Span(gap[0], source.size - gap[0], damage=gap[1])
+    return _scan(_Source(file), RECORD_START, _read_at, max_record_bytes)
 
 
 class _Source:
@@ -99,32 +98,128 @@ class _Source:
                 return min(place + match.start(), end)
         return end
 
+    def forget_before(self, place: int) -> None:
+        """Promise to read nothing before this place any more."""
+
+
+class _Member(_Source):
+    """The inflated bytes of a gzip member, up to any ``damage``.
+
+    A first pass finds their size. Unless they are few, they are inflated again as they are read.
+    """
+
+    def __init__(self, source: _Source, place: int):
+        self.size, self.end, self.damage = 0, place, None
+        self._start, self._buffer = 0, bytearray()
+        try:
+            for piece, end in _inflate(source, place):
+                self.size, self.end = self.size + len(piece), end
+                if self.size <= READ_AHEAD:
+                    self._buffer += piece
+        except Damage as damage:
+            self.damage = str(damage)
+        if self.size > READ_AHEAD:
+            self._buffer.clear()
+        self._pieces = _inflate(source, place)
+
+    def read(self, start: int, length: int) -> bytes:
+        end = min(start + length, self.size)
+        while self._start + len(self._buffer) < end:
+            self._buffer += next(self._pieces)[0]
+        return bytes(memoryview(self._buffer)[start - self._start : end - self._start])
+
+    def forget_before(self, place: int) -> None:
+        passed = min(place - self._start, len(self._buffer))
+        del self._buffer[:passed]
+        self._start += passed
 
-def _read_at(source: _Source, place: int, limit: int) -> tuple[list[Record], int]:
+
+def _scan(
+    source: _Source, starts: re.Pattern, read: Callable[..., Reading], limit: int
+) -> Iterator[Span]:
+    place, gap = 0, None
+    while place < source.size:
+        source.forget_before(place)
+        try:
+            spans, end, damage_after = read(source, place, limit)
+        except Damage as damage:
+            gap = gap or (place, str(damage))
+            place = source.search(starts, place + 1, min(place + READ_AHEAD, source.size))
+            continue
+        if gap:
+            yield Span(gap[0], place - gap[0], damage=gap[1])
+        yield from spans
+        place, gap = end, (end, damage_after) if damage_after else None
+    if gap:
+        yield Span(gap[0], source.size - gap[0], damage=gap[1])
+
+
+def _read_at(source: _Source, place: int, limit: int) -> Reading:
     if source.read(place, len(GZIP_MAGIC)) != GZIP_MAGIC:
-        record, end = _parse(source, place, limit)
-        return [record], end
-    content, end = _inflate(source, place, limit)
-    member, records, parsed = _Source(pa.BufferReader(content)), [], 0
-    while parsed < member.size or not records:
-        record, parsed = _parse(member, parsed, limit)
-        records.append(record)
-    return records, end
-
-
-def _inflate(source: _Source, place: int, limit: int) -> tuple[bytearray, int]:
-    inflater, content = zlib.decompressobj(GZIP_FORMAT), bytearray()
+        return _read_plain(source, place, limit)
+    member = _Member(source, place)
+    spans = _member_spans(member, limit)
+    if member.damage:
+        last = max((span for span in spans if span.record), key=lambda s: s.offset, default=None)
+        # A record with a member to itself stands or falls with that member.
+        if last is None or last.length == member.size:
+            raise Damage(member.damage)
+        end = _end_of_salvage(source, place, last.offset + last.length)
+        again = _member_spans(_Member(source, place), limit)
+        spans = takewhile(lambda span: span.offset <= last.offset, again)
+    else:
+        first = list(islice(spans, 2))
+        if not any(span.record for span in first):
+            raise Damage(first[0].damage if first else "no version line")
+        spans, end = chain(first, spans), member.end
+    return (Span(place, end - place, s.record, s.damage) for s in spans), end, member.damage
+
+
+def _read_plain(source: _Source, place: int, limit: int) -> Reading:
+    record, end = _parse(source, place, limit)
+    return [Span(place, end - place, record)], end, None
+
+
+def _member_spans(member: _Member, limit: int) -> Iterator[Span]:
+    for span in _scan(member, VERSION_LINE, _read_plain, limit):
+        if span.record and member.damage == BAD_MEMBER:
+            algorithm = span.record.fields.get("warc-block-digest", "").partition(":")[0]
+            if algorithm.lower() not in DIGESTS:
+                span = Span(span.offset, span.length, damage=BAD_MEMBER)
+        yield span
+
+
+def _inflate(source: _Source, place: int) -> Iterator[tuple[bytes, int]]:
+    """The pieces of a member's content, each with the place up to which the source is used."""
+    inflater = zlib.decompressobj(GZIP_FORMAT)
     while not inflater.eof:
         if not (compressed := source.read(place, STEP)):
             raise Damage("truncated")
-        place += len(compressed)
+        before = inflater.copy()
         try:
-            content += inflater.decompress(compressed)
+            piece = inflater.decompress(compressed)
         except zlib.error as error:
-            raise Damage("bad gzip member") from error
-        if len(content) > limit:
-            raise Damage("too large")
-    return content, place - len(inflater.unused_data)
+            # A call that fails returns nothing, not even what precedes the fault.
+            with suppress(zlib.error):
+                for at in range(len(compressed)):
+                    yield before.decompress(compressed[at : at + 1]), place + at + 1
+            raise Damage(BAD_MEMBER) from error
+        place += len(compressed) - len(inflater.unused_data)
+        yield piece, place
+
+
+def _end_of_salvage(source: _Source, start: int, size: int) -> int:
+    """A place just before that at which a broken member has given ``size`` bytes.
+
+    Inflating may have run on into the next member. A search from here finds that one, and does
+    not find again any record that the broken member stores uncompressed.
+    """
+    inflater, place, left = zlib.decompressobj(GZIP_FORMAT), start, size - 1
+    while left:
+        compressed = source.read(place, STEP)
+        left -= len(inflater.decompress(compressed, left))
+        place += len(compressed) - len(inflater.unconsumed_tail)
+    return max(place - len(VERSION_LINES[0]), start + 1)
 
 
 def _parse(source: _Source, place: int, limit: int) -> tuple[Record, int]:

@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -67,6 +68,45 @@ def test_other_writers_habits_are_read_and_bombs_are_not():
     assert (spans[2].record.fields["note"], spans[2].record.payload) == ("two lines", b"abc")
 
 
+def test_a_bad_record_spares_the_others_of_its_member():
+    records = [record_bytes(FIELDS, block, compress=False) for block in BLOCKS]
+    records[2] = records[2].replace(b"ka", b"ko")
+    spans = spans_of(gzip.compress(b"".join(records)))
+    found = [span.damage or span.record.block for span in spans]
+    assert found == [*BLOCKS[:2], "wrong digest", *BLOCKS[3:]]
+
+
+def test_a_member_is_streamed_and_the_size_limit_holds_for_each_record():
+    small, large = (record_bytes(FIELDS, BLOCKS[2] * n, compress=False) for n in (1, 300))
+    file = pa.BufferReader(gzip.compress(small * 200 + large + small * 200, 1))
+    tracemalloc.start()
+    found = [span.damage for span in scan(file, len(small))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [None] * 200 + ["too large"] + [None] * 200
+    assert peak < 5 << 20
+
+
+@settings(deadline=None, max_examples=100)
+@given(st.sampled_from([0, 6]), st.floats(0.6, 0.95), st.booleans())
+def test_a_member_that_breaks_off_gives_its_whole_records_once(level, where, is_followed):
+    member = gzip.compress(b"".join(record_bytes(FIELDS, block, False) for block in BLOCKS), level)
+    after = [b"next"] * is_followed
+    data = member[: int(where * len(member))] + record_bytes(FIELDS, b"next", True) * is_followed
+    spans = spans_of(data)
+    found = [span.record.block for span in spans if span.record]
+    assert found in (BLOCKS[:4] + after, BLOCKS[:5] + after)
+    assert len(spans) == len(found) + 1
+
+
+def test_a_corrupt_member_gives_the_records_that_a_digest_vouches_for():
+    records = [record_bytes(FIELDS, block, compress=False) for block in BLOCKS]
+    records[1] = records[1].replace(b"WARC-Block-Digest", b"Note")
+    spans = spans_of(gzip.compress(b"".join(records))[:-8] + bytes(8))
+    found = [span.damage or span.record.block for span in spans]
+    assert found == [BLOCKS[0], "bad gzip member", *BLOCKS[2:], "bad gzip member"]
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_odd_pages_come_back(spark, tmp_path, compress):
     nested = record_bytes(FIELDS, b"inner", compress=False).decode()
