@@ -17,7 +17,7 @@ from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from threading import Lock
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,8 +109,10 @@ class Store:
 
     def replace_part(self, table: str, part: str, rows: DataFrame) -> Draft:
         """Write rows that all belong to one part, to take its place. This needs no shuffle."""
-        whole = self.replace(table, rows)
-        return Draft(table, whole.rows, dict.fromkeys(whole.folders, part), [part])
+        folder = f"{table}/{uuid4().hex}/{PART}={quote(part, safe='')}"
+        path = f"{self.root}/{folder}"
+        rows.write.parquet(path)
+        return Draft(table, self._scan(rows.schema, [path]), {folder: part}, [part])
 
     def upsert(
         self, table: str, rows: DataFrame, keys: DataFrame, part: Column | None = None

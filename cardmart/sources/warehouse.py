@@ -84,7 +84,8 @@ def register_views(store: Store, schema: str) -> None:
     root = Folder(spark, store.root).location
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION {_text(f'{root}/_schema')}")
     for table in TABLES:
-        writes = ",".join(folder.rpartition("/")[2] for folder in store.folders(table.name))
+        parent = f"{store.root}/{table.name}/"
+        writes = ",".join(folder.removeprefix(parent) for folder in store.folders(table.name))
         files = f"{literal_path(root)}/{table.name}/{{{writes}}}"
         spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(schema)}.{table.name} AS "

@@ -48,7 +48,7 @@ def test_an_upsert_rewrites_only_the_parts_of_its_keys(spark, store):
 
 
 def test_many_small_batches_stay_in_few_folders_and_are_seldom_rewritten(spark, store, monkeypatch):
-    monkeypatch.setattr(journal, "FAN_IN", 3)
+    monkeypatch.setattr(journal, "REWRITE_EVERY", 3)
     written = []
     for batch in range(28):
         revised = table(spark, ("", 0, batch), ("", batch + 1, 0))
@@ -57,12 +57,22 @@ def test_many_small_batches_stay_in_few_folders_and_are_seldom_rewritten(spark,
         written.append(sum(draft.rows.count() for draft in drafts))
         assert len(store.folders("t")) <= 7 and reopened(store).version == batch + 1
 
-    # Most batches write only their own two rows, and no row is merged more than three times.
+    # Most batches write only their own two rows, and rewrites add at most three times as many.
     assert written[-3:-1] == [2, 2] and sum(written) <= 4 * 2 * 28
     current = journal.latest(store, "t", ["key"]).drop("month")
     assert rows(current) == [(0, 27), *((key, 0) for key in range(1, 29))]
 
 
+def test_batches_are_partitions_and_each_rewrite_leaves_one(spark, store):
+    for number in range(1, 18):
+        store.publish(*journal.add_batch(store, "t", spark.range(number, number + 1, 1, 1)))
+
+    folders = [Path(folder) for folder in store.folders("t")]
+    assert [folder.name for folder in folders] == ["table_part=16", "table_part=17"]
+    assert rows(spark.read.parquet(str(folders[-1].parent))) == [(17, 17)]
+    assert sorted(rows(reopened(store).read("t"))) == [(number,) for number in range(1, 18)]
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     reopened(store).save("a", spark.range(1))
     with pytest.raises(ConcurrentWriteError):

@@ -91,7 +91,7 @@ def test_shuffled_arrivals_and_stops_change_nothing(spark, odd_dir, tmp_path, st
 def test_a_growing_warehouse_keeps_its_ids_through_a_replay(
     spark, odd_dir, tmp_path, store, monkeypatch
 ):
-    monkeypatch.setattr(journal, "FAN_IN", 2)
+    monkeypatch.setattr(journal, "REWRITE_EVERY", 2)
     lines, feed = odd_tables()["statement_lines"], Feed(spark, tmp_path)
     feed.add(lines[:100])
     stop_in_next_batch(loads.grow_warehouse(feed.rows, reopened(store)), after_publishing=True)
