@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cardmart.functions.money import grand_total, is_credit, is_foreign, total
 from cardmart.functions.text import upper
 from cardmart.model import CHARGE, LINE_KEY
-from cardmart.operators.joins import join_spread
+from cardmart.operators.joins import fits_broadcast, join_spread
 from cardmart.operators.running import number_rows
+from cardmart.operators.screening import screen_matches
 from cardmart.sources.scratch import stage
 
 
@@ -15,11 +16,16 @@ def except_statements(lines: DataFrame, known: DataFrame) -> DataFrame:
     """The lines whose ``source_file`` is not among those of ``known``.
 
     The names in both are found first. They are usually few enough for Spark to broadcast, and the
-    lines are then not shuffled however long the history is.
+    lines are then not shuffled however long the history is. If they are not, as when a large load
+    is repeated, only the lines that may be new are shuffled.
     """
     names = stage(lines.select("source_file").distinct())
     in_both = known.select("source_file").join(names, "source_file", "left_semi").distinct()
-    return lines.join(stage(in_both), "source_file", "left_anti")
+    in_both = stage(in_both)
+    if not fits_broadcast(in_both):
+        new = names.join(in_both, "source_file", "left_anti")
+        lines = screen_matches(lines, new, ["source_file"])
+    return lines.join(in_both, "source_file", "left_anti")
 
 
 def dedup_across_statements(lines: DataFrame) -> DataFrame:

@@ -3,13 +3,17 @@
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.functions.rows import computed_once
 from cardmart.session import shuffle_partitions
 
+# Spark holds a table's compressed size against its broadcast threshold. A key is counted as this.
+BYTES_PER_KEY = 8
+
 
 def look_up(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -48,10 +52,28 @@ def join_spread(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def join_counted(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Left-join rows to a summary that has each key's number ``n`` of rows, shuffling few of them.
+
+    As many of the commonest keys as the session's threshold has room for are broadcast, and their
+    rows stay where they are. The others go through ``join_spread``. Both sides are read more than
+    once, so stage them first if they are costly to compute.
+    """
+    key, rare_up_to = list(on), _most_rows_of_rare_key(summary)
+    is_common = reduce(and_, map(F.isnotnull, key), F.col("n") > rare_up_to)
+    common, rare = F.broadcast(summary.where(is_common).drop("n")), summary.where(~is_common)
+    if not rare_up_to:
+        return rows.join(common, key, "left")
+    others = join_spread(rows.join(common, key, "left_anti"), rare.drop("n"), key, by, "left", rare)
+    return rows.join(common, key).unionByName(others)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark measures the rows as small enough to broadcast them of its own accord."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _broadcast_limit(rows.sparkSession)
 
 
 def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -59,6 +81,21 @@ def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("n"))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _most_rows_of_rare_key(counts: DataFrame) -> int:
+    """The least ``n`` for which all keys with more rows fit one broadcast; 0 if all keys do."""
+    room = _broadcast_limit(counts.sparkSession) // BYTES_PER_KEY
+    # The keys of r rows have at most sqrt(2r) different counts.
+    for n, keys in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        room -= keys
+        if room < 0:
+            return n
+    return 0
+
+
 def _salts_for(counts: DataFrame, key: Sequence[str]) -> Column:
     """Over how many tasks a row's key is to be spread, given the number ``n`` of each key's rows.
 

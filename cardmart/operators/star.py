@@ -18,7 +18,7 @@ from cardmart.model import (
     Star,
     Table,
 )
-from cardmart.operators.joins import count_keys, fits_broadcast, join_spread
+from cardmart.operators.joins import count_keys, fits_broadcast, join_counted, join_spread
 from cardmart.operators.running import number_rows, number_sorted, sort_in_ranges
 from cardmart.session import run_together
 from cardmart.sources.scratch import stage
@@ -92,7 +92,7 @@ def build_facts(lines: DataFrame, members: Dimensions, keep: Sequence[str] = ())
     Each file is in statement order, so that Parquet's statistics serve a filter on ``source_file``
     or ``txn_id``.
     """
-    keyed = _join_members(lines, members, attrgetter("natural_key"), [FACT.id], counts=members)
+    keyed = _join_members(lines, members, attrgetter("natural_key"), [FACT.id], counted=True)
     return keyed.select(*FACT.columns, *keep).sortWithinPartitions(FACT.id)
 
 
@@ -132,7 +132,7 @@ def resolve_keys(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the four dimension ids to each line, null where its natural key is not stored.
 
     A key that is stored twice gives its lowest id, so lines are never multiplied. The lines are
-    also read to find hot keys, so stage them first if they are costly to compute.
+    also read to count their keys, so stage them first if they are costly to compute.
     """
     ids = {dimension: lowest_ids(dimensions[dimension], dimension) for dimension in DIMENSIONS}
     return _join_members(lines, ids, attrgetter("natural_key"), LINE_KEY)
@@ -170,12 +170,18 @@ def _join_members(
     members: Dimensions,
     key_of: Callable[[Table], Sequence[str]],
     by: Sequence[str],
-    counts: Dimensions | None = None,
+    counted: bool = False,
 ) -> DataFrame:
-    """Left-join all four dimensions, spreading the rows of hot members over tasks."""
+    """Left-join all four dimensions. Only the rows of a large one's rare members are shuffled.
+
+    Members that are ``counted`` already have their number ``n`` of rows.
+    """
     joined = rows
     for dimension in DIMENSIONS:
-        key = key_of(dimension)
-        counted = counts[dimension] if counts else count_keys(rows, key)
-        joined = join_spread(joined, members[dimension].drop("n"), key, by, "left", counted)
+        key, stored = list(key_of(dimension)), members[dimension]
+        if fits_broadcast(stored.drop("n")):
+            joined = joined.join(stored.drop("n"), key, "left")
+        else:
+            in_use = stored if counted else stage(count_keys(rows, key).join(stored, key, "left"))
+            joined = join_counted(joined, in_use, key, by)
     return joined
