@@ -91,3 +91,7 @@ def test_known_statements_are_skipped_before_any_shuffle(spark, configure, shuff
     new, per_line = shuffles_of(lambda: except_statements(lines, known))
     assert rows(new) == rows(lines.join(known, "source_file", "left_anti"))
     assert per_line["rows"] == 0
+
+
+def test_an_append_reads_its_facts_back_without_a_shuffle(shuffled):
+    assert shuffled("append_statements")["rows"] == 2
