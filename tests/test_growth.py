@@ -99,3 +99,7 @@ def test_an_append_reads_its_facts_back_without_a_shuffle(shuffled):
 
 def test_gaps_are_tracked_without_shuffling_lines(shuffled):
     assert shuffled("stream_missing_statements")["rows"] == 0
+
+
+def test_the_trend_is_tracked_without_shuffling_lines(shuffled):
+    assert shuffled("stream_monthly_trend")["rows"] == 0
