@@ -103,3 +103,7 @@ def test_gaps_are_tracked_without_shuffling_lines(shuffled):
 
 def test_the_trend_is_tracked_without_shuffling_lines(shuffled):
     assert shuffled("stream_monthly_trend")["rows"] == 0
+
+
+def test_arrivals_are_tracked_without_shuffling_lines(shuffled):
+    assert shuffled("stream_arrival_windows")["rows"] == 0
