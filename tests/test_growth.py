@@ -107,3 +107,8 @@ def test_the_trend_is_tracked_without_shuffling_lines(shuffled):
 
 def test_arrivals_are_tracked_without_shuffling_lines(shuffled):
     assert shuffled("stream_arrival_windows")["rows"] == 0
+
+
+def test_a_streaming_load_shuffles_only_to_number_lines_and_check_ids(shuffled):
+    ids = ["txn_id", *DIMENSION_IDS]
+    assert shuffled("stream_warehouse_load", "clean_transactions", ids)["rows"] == 2
