@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.billing import balances, foreign, installments, repeats, settlement
 from cardmart.operators.cleaning import clean_transactions
+from cardmart.sources.scratch import stage
 from cardmart.sources.tables import read_lines, read_star
 
 
@@ -49,7 +50,7 @@ def billing_lag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical charges within one new statement, which may be double billing."""
-    return repeats.duplicate_charges(clean_transactions(read_lines(spark, data_dir)))
+    return repeats.duplicate_charges(stage(clean_transactions(read_lines(spark, data_dir))))
 
 
 def repeated_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from cardmart.functions.money import cents, from_cents, is_debit, is_foreign, to
 from cardmart.functions.rows import rows_of
 from cardmart.model import CHARGE, TOTAL, Star
 from cardmart.operators.joins import look_up
+from cardmart.operators.screening import screen_repeats
 from cardmart.operators.spending import card_debits
 from cardmart.sources.scratch import stage
 
@@ -19,11 +20,14 @@ def duplicate_charges(lines: DataFrame) -> DataFrame:
     """The debits that one statement shows more than once, and what the extra copies cost.
 
     They may well be real, such as two bus fares, so loads keep them and holders decide.
+    Only debits that may be repeated are grouped. The lines are read twice, so stage them first if
+    they are costly to compute.
     """
+    key = ["source_file", *CHARGE]
+    candidates, _ = screen_repeats(lines.where(is_debit()), key)
     extra_amount = ((F.col("copies") - 1) * F.col("amount_brl")).cast(TOTAL)
     return (
-        lines.where(is_debit())
-        .groupBy("source_file", *CHARGE)
+        candidates.groupBy(key)
         .agg(
             F.count("*").alias("copies"),
             F.min("line_no").alias("first_line_no"),

@@ -14,6 +14,12 @@ from cardmart.sources.scratch import stage
 BITMAP_WORDS = 1 << 20
 
 
+def screen_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur more than once, and the rows whose key surely does not."""
+    hashes = rows.groupBy(F.xxhash64(*key).alias("hash")).count()
+    return _screen(rows, key, hashes.where(F.col("count") > 1))
+
+
 def screen_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key may be among those of ``wanted``."""
     return _screen(rows, key, wanted.select(F.xxhash64(*key).alias("hash")))[0]

@@ -112,3 +112,12 @@ def test_arrivals_are_tracked_without_shuffling_lines(shuffled):
 def test_a_streaming_load_shuffles_only_to_number_lines_and_check_ids(shuffled):
     ids = ["txn_id", *DIMENSION_IDS]
     assert shuffled("stream_warehouse_load", "clean_transactions", ids)["rows"] == 2
+
+
+def test_duplicates_are_found_by_grouping_hashes_first(shuffled):
+    assert shuffled("duplicate_charges")["bytes"] < 20
+
+
+def test_colliding_hashes_make_no_duplicates(shuffled, monkeypatch):
+    monkeypatch.setattr(screening, "BITMAP_WORDS", 1)
+    assert shuffled("duplicate_charges")["rows"] == 1
