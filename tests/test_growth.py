@@ -121,3 +121,7 @@ def test_duplicates_are_found_by_grouping_hashes_first(shuffled):
 def test_colliding_hashes_make_no_duplicates(shuffled, monkeypatch):
     monkeypatch.setattr(screening, "BITMAP_WORDS", 1)
     assert shuffled("duplicate_charges")["rows"] == 1
+
+
+def test_repeats_are_tracked_by_shuffling_digests_alone(shuffled):
+    assert shuffled("stream_repeated_lines")["rows"] == 1
