@@ -8,7 +8,7 @@ from cardmart.functions.text import upper
 from cardmart.model import CHARGE, LINE_KEY
 from cardmart.operators.joins import fits_broadcast, join_spread
 from cardmart.operators.running import number_rows
-from cardmart.operators.screening import screen_matches
+from cardmart.operators.screening import screen_matches, screen_repeats
 from cardmart.sources.scratch import stage
 
 
@@ -31,19 +31,22 @@ def except_statements(lines: DataFrame, known: DataFrame) -> DataFrame:
 def dedup_across_statements(lines: DataFrame) -> DataFrame:
     """Keep each charge only in the first statement that shows it.
 
-    Identical lines within that statement are separate purchases, and all stay. The lines are read
-    twice, so stage them first if they are costly to compute.
+    Identical lines within that statement are separate purchases, and all stay. Only lines whose
+    charge may be repeated are shuffled. The lines are read several times, so stage them first if
+    they are costly to compute.
     """
+    candidates, single = screen_repeats(lines, CHARGE)
+    candidates = stage(candidates)
     first_of_several = F.nullif(F.min("source_file"), F.max("source_file"))
     repeated = stage(
-        lines.groupBy(*CHARGE)
+        candidates.groupBy(*CHARGE)
         .agg(F.count("*").alias("n"), first_of_several.alias("first_file"))
         .where(F.col("n") > 1)
     )
     shown_again = repeated.dropna(subset="first_file").drop("n")
-    marked = join_spread(lines, shown_again, CHARGE, LINE_KEY, "left", counts=repeated)
+    marked = join_spread(candidates, shown_again, CHARGE, LINE_KEY, "left", counts=repeated)
     in_first_file = F.isnull("first_file") | (F.col("source_file") == F.col("first_file"))
-    return marked.where(in_first_file).select(lines.columns)
+    return single.unionByName(marked.where(in_first_file).select(lines.columns))
 
 
 def merge_foreign_tax_lines(lines: DataFrame) -> DataFrame:

@@ -125,3 +125,7 @@ def test_colliding_hashes_make_no_duplicates(shuffled, monkeypatch):
 
 def test_repeats_are_tracked_by_shuffling_digests_alone(shuffled):
     assert shuffled("stream_repeated_lines")["rows"] == 1
+
+
+def test_charges_shown_once_are_kept_without_being_shuffled(shuffled):
+    assert shuffled("dedup_across_statements")["bytes"] < 20
