@@ -55,10 +55,15 @@ def merge_foreign_tax_lines(lines: DataFrame) -> DataFrame:
     Lines belong together when statement, date, card and merchant agree. Summing that group,
     rather than pairing its lines, counts each line once even if there are several of both kinds.
     Dollars are printed unsigned and take the sign of the amount in reais.
+
+    Only lines that may belong with a dollar line are grouped. The lines are read twice, so stage
+    them first if they are costly to compute.
     """
+    purchase = ["source_file", "purchase_date", "holder", "card_last4", "merchant"]
     signed_usd = F.when(is_credit(), -F.col("amount_usd")).otherwise(F.col("amount_usd"))
     return (
-        lines.groupBy("source_file", "purchase_date", "holder", "card_last4", "merchant")
+        screen_matches(lines, lines.where(is_foreign()), purchase)
+        .groupBy(purchase)
         .agg(
             F.count_if(is_foreign()).alias("usd_lines"),
             F.count_if(~is_foreign()).alias("tax_lines"),

@@ -136,7 +136,7 @@ def dedup_across_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_foreign_tax_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each foreign purchase with its dollars, principal and tax."""
-    return charges.merge_foreign_tax_lines(_cleaned(spark, data_dir))
+    return charges.merge_foreign_tax_lines(stage(_cleaned(spark, data_dir)))
 
 
 def uppercase_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,3 +129,7 @@ def test_repeats_are_tracked_by_shuffling_digests_alone(shuffled):
 
 def test_charges_shown_once_are_kept_without_being_shuffled(shuffled):
     assert shuffled("dedup_across_statements")["bytes"] < 20
+
+
+def test_domestic_purchases_are_not_grouped(shuffled):
+    assert shuffled("merge_foreign_tax_lines")["rows"] == 0
