@@ -133,3 +133,7 @@ def test_charges_shown_once_are_kept_without_being_shuffled(shuffled):
 
 def test_domestic_purchases_are_not_grouped(shuffled):
     assert shuffled("merge_foreign_tax_lines")["rows"] == 0
+
+
+def test_keys_are_resolved_without_shuffling_lines(shuffled):
+    assert shuffled("resolve_keys")["rows"] == 0
