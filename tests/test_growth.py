@@ -21,7 +21,8 @@ def merchant(number: int) -> str:
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    lines = [line(merchant_raw=merchant(at), brl_raw=str(at)) for at in range(ROWS)]
+    days = [f"{at % 23 + 1}/{at % 11 + 1}/{2020 + at % 3}" for at in range(ROWS)]
+    lines = [line(merchant_raw=merchant(n), brl_raw=str(n), date_raw=days[n]) for n in range(ROWS)]
     lines += [lines[1], {**lines[2], "source_file": statement(5)}, {**lines[3], "usd_raw": "2"}]
     stored = warehouse_tables([transaction(merchant=merchant(at)) for at in range(0, 11_000, 10)])
     tables = {**stored, "statement_lines": numbered(lines)}
@@ -128,7 +129,7 @@ def test_repeats_are_tracked_by_shuffling_digests_alone(shuffled):
 
 
 def test_charges_shown_once_are_kept_without_being_shuffled(shuffled):
-    assert shuffled("dedup_across_statements")["bytes"] < 20
+    assert shuffled("dedup_across_statements")["bytes"] < 14
 
 
 def test_domestic_purchases_are_not_grouped(shuffled):
