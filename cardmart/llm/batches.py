@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardmart.llm.memory import map_batches
+
 SLICE_SIZE = 1 << 20
 
 Compute = Callable[..., Sequence[np.ndarray | pa.Array]]
@@ -88,4 +90,4 @@ def with_computed(
 
     values = [inputs[place] if name is None else column(name) for place, name in enumerate(sent)]
     numbered = rows.select([value.alias(f"_{place}") for place, value in enumerate(values)])
-    return numbered.mapInArrow(append, StructType(kept.fields + added.fields))
+    return map_batches(numbered, append, StructType(kept.fields + added.fields))

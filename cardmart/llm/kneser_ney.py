@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cardmart.functions.rows import rows_of
 from cardmart.llm.arrays import find, hash_rows, offsets_of, ranges, sum_lists
 from cardmart.llm.batches import batch_maker, document_key, slices, text_of, with_computed
+from cardmart.llm.memory import map_batches, small_batches
 from cardmart.llm.words import bytes_of
 from cardmart.operators.joins import look_up, stack
 from cardmart.sources.scratch import stage
@@ -60,7 +61,8 @@ def train_kneser_ney(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
-    levels = [stage(_count_grams(documents, order, weight)).withColumn("level", F.lit(order))]
+    with small_batches(documents.sparkSession):
+        levels = [stage(_count_grams(documents, order, weight)).withColumn("level", F.lit(order))]
     for level in range(order - 1, 0, -1):
         suffix = (F.col("gram") % SYMBOLS**level).alias("gram")
         continuations = levels[-1].groupBy("language", suffix).count()
@@ -100,7 +102,8 @@ def perplexities(
     for number, slots in enumerate(_shard_slots(model, shard_entries)):
         shard = documents.sparkSession.sparkContext.broadcast(_load_shard(model, slots))
         scored = _score(texts, shard, model.order, with_unigrams=number == 0)
-        passes.append(stage(scored.dropDuplicates(["key"])))
+        with small_batches(documents.sparkSession):
+            passes.append(stage(scored.dropDuplicates(["key"])))
         shard.destroy()
     return stack(passes).groupBy("key").agg(F.exp(F.sum("surprise")).alias("perplexity"))
 
@@ -124,7 +127,7 @@ def _count_grams(documents: DataFrame, order: int, weight: Column | float) -> Da
 
     taught = documents.select(text_of(), _language(), F.lit(weight).cast("double").alias("weight"))
     total = F.ceil(F.sum("count") * (1 - ROUNDING_SLACK)).alias("count")
-    return taught.mapInArrow(count, schema).groupBy("language", "gram").agg(total)
+    return map_batches(taught, count, schema).groupBy("language", "gram").agg(total)
 
 
 def _grams_by_language(texts: pa.Array, languages: pa.Array, order: int) -> Iterator[tuple]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardmart.llm.batches import document_key, text_of, with_computed
 from cardmart.llm.linking import spanning_links
+from cardmart.llm.memory import small_batches
 from cardmart.llm.prob_minhash import Shingles
 from cardmart.llm.sieve import sieve
 from cardmart.llm.words import binary_array, bytes_of
@@ -82,8 +83,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _memberships(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key``, that of the ``keeper`` of its class, and the ``class_size``."""
-    sketched, nodes = _sketch(documents, similarity)
-    classed, classes = _classify(documents, nodes, similarity)
+    with small_batches(documents.sparkSession):
+        sketched, nodes = _sketch(documents, similarity)
+        classed, classes = _classify(documents, nodes, similarity)
     sizes = classes.withColumnRenamed("class_size", "n")
     named = join_spread(classed.drop("key"), classes, ["component"], ["node"], counts=sizes)
     members = join_spread(sketched, named, ["fingerprint"], ["key"], counts=nodes)

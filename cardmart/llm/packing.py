@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.arrays import mix, offsets_of, owners_of, ranges, sum_lists
 from cardmart.llm.batches import Compute, batch_maker, slices, text_of, with_computed
 from cardmart.llm.byte_bpe import BytePairEncoder, BytePairModel
+from cardmart.llm.memory import map_batches, small_batches
 from cardmart.llm.words import binary_array, bytes_of
 from cardmart.operators.running import running_sum, with_running
 from cardmart.sources.scratch import stage
@@ -53,7 +54,8 @@ def pack_documents(
         lambda: _tokeniser(model, end_id, id_count, id_type),
         drop=["text"],
     )
-    tokenised = stage(tokenised.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(documents.sparkSession):
+        tokenised = stage(tokenised.withColumn("row", F.monotonically_increasing_id()))
     along_curve = with_running(
         tokenised.drop("ids"), [], ["curve_key", "doc_id", "row"], end=running_sum("doc_tokens")
     )
@@ -64,7 +66,8 @@ def pack_documents(
         for batch in slices(batches):
             yield make(*_pieces(batch, sequence_length, id_type))
 
-    return placed.select("ids", "doc_id", "doc_tokens", "end", "curve_key").mapInArrow(cut, PIECES)
+    placed = placed.select("ids", "doc_id", "doc_tokens", "end", "curve_key")
+    return map_batches(placed, cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardmart.llm.arrays import hash_rows, offsets_of, owners_of, runs, sum_lists
 from cardmart.llm.batches import document_key, text_of, with_computed
 from cardmart.llm.kneser_ney import KneserNeyModel, perplexities, train_kneser_ney
+from cardmart.llm.memory import small_batches
 from cardmart.llm.sieve import sieve
 from cardmart.llm.words import WHITE_SPACE, Words, is_among
 from cardmart.operators.joins import count_keys, join_spread, look_up, stack
@@ -52,7 +53,8 @@ def judge_quality(
     n_symbols = F.regexp_count(text_of(), F.lit(f"[{SYMBOL_BYTES.decode()}]"))
     is_prose = 100 * n_symbols.cast("long") / MAX_SYMBOL_PERCENT <= F.octet_length(text_of())
     keyed = documents.select(document_key("lang"), F.xxhash64("lang").alias("language"), "text")
-    counted = stage(text_statistics(keyed, with_family=True))
+    with small_batches(documents.sparkSession):
+        counted = stage(text_statistics(keyed, with_family=True))
     if model is None:
         taught = _weighted_texts(documents, counted).where(is_prose)
         model = train_kneser_ney(taught, weight=F.col("weight"))

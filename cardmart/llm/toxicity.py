@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from cardmart.llm.arrays import offsets_of, owners_of, places_in, ranges, sum_lists
 from cardmart.llm.batches import batch_maker, slices, text_of, with_computed
+from cardmart.llm.memory import map_batches, small_batches
+from cardmart.llm.sieve import sieve
 from cardmart.llm.words import WHITE_SPACE, Words, hash_spans
 from cardmart.sources.scratch import scratch_scope, stage
 
@@ -68,7 +70,7 @@ def train_toxicity_model(
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie between 0 and 1")
-    with scratch_scope(toxic.sparkSession):
+    with scratch_scope(toxic.sparkSession), small_batches(toxic.sparkSession):
         samples = [_sample(toxic, max_examples, True), _sample(unlabelled, max_examples, False)]
         texts = stage(samples[0].union(samples[1]))
         features = _telling_features(texts, max_features)
@@ -96,10 +98,16 @@ def score_toxicity(
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
-    unused_name = "_" * (1 + max(map(len, documents.columns)))
-    scored = score_toxicity(documents, model, unused_name)
-    return scored.where(F.col(unused_name) < threshold).drop(unused_name)
+    """The documents that score below the threshold, with all their columns.
+
+    Python gets each text once and returns only its digest, by which the toxic ones are taken out.
+    """
+    digest = F.sha2(text_of(), 256).alias("key")
+    scored = score_toxicity(documents.select(digest, "text"), model, keep_text=False)
+    with small_batches(documents.sparkSession):
+        toxic = stage(scored.where(F.col("score") >= threshold).select("key").distinct())
+    doubtful, harmless = sieve(documents.select(digest, F.struct("*").alias("document")), toxic)
+    return harmless.union(doubtful.join(toxic, "key", "left_anti")).select("document.*")
 
 
 def fit_non_negative(
@@ -222,7 +230,7 @@ def _telling_features(texts: DataFrame, count: int) -> np.ndarray:
     # A lower confidence bound of the log of how much commoner the feature is in toxic texts.
     ratio = (toxic + 0.5) / sizes[True] / ((unlabelled + 0.5) / sizes[False])
     bound = F.log(ratio) - 2 * F.sqrt(1 / (toxic + 0.5) + 1 / (unlabelled + 0.5))
-    judged = texts.mapInArrow(count_texts, schema).groupBy("feature")
+    judged = map_batches(texts, count_texts, schema).groupBy("feature")
     best = judged.agg((toxic * bound).alias("merit")).where("merit > 0")
     chosen = best.orderBy(F.desc("merit"), "feature").limit(count).toArrow()
     return np.sort(chosen["feature"].to_numpy())
