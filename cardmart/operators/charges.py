@@ -20,8 +20,7 @@ def except_statements(lines: DataFrame, known: DataFrame) -> DataFrame:
     is repeated, only the lines that may be new are shuffled.
     """
     names = stage(lines.select("source_file").distinct())
-    in_both = known.select("source_file").join(names, "source_file", "left_semi").distinct()
-    in_both = stage(in_both)
+    in_both = stage(known.select("source_file").distinct().join(names, "source_file", "left_semi"))
     if not fits_broadcast(in_both):
         new = names.join(in_both, "source_file", "left_anti")
         lines = screen_matches(lines, new, ["source_file"])

@@ -94,6 +94,15 @@ def test_known_statements_are_skipped_before_any_shuffle(spark, configure, shuff
     assert per_line["rows"] == 0
 
 
+def test_stored_facts_are_reduced_to_names_before_any_shuffle(spark, configure, shuffles_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = spark.range(200).selectExpr("string(nullif(id, 0)) AS source_file", "id")
+    known = stage(spark.range(ROWS).selectExpr("string(nullif(id % 100, 1)) AS source_file"))
+    new, per_fact = shuffles_of(lambda: except_statements(lines, known))
+    assert rows(new) == rows(lines.join(known, "source_file", "left_anti"))
+    assert per_fact["rows"] == 0
+
+
 def test_an_append_reads_its_facts_back_without_a_shuffle(shuffled):
     assert shuffled("append_statements")["rows"] == 2
 
