@@ -47,6 +47,17 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def lent_to(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows of another session, such as a stream's, for use in ``spark`` without a stored copy."""
+    name = f"lent_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made in the block as it ends, so that long runs do not pile up."""

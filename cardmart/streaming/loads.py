@@ -17,7 +17,7 @@ from cardmart.plans.quarantine import QUARANTINE, set_aside, triage
 from cardmart.session import run_together
 from cardmart.sources import statements
 from cardmart.sources.journal import add_batch
-from cardmart.sources.scratch import scratch_scope, stage
+from cardmart.sources.scratch import lent_to, scratch_scope, stage
 from cardmart.sources.store import Draft, Store
 from cardmart.sources.warehouse import open_or_empty
 from cardmart.streaming.feeds import FILES_PER_BATCH, watch_statements
@@ -84,7 +84,8 @@ def grow_warehouse(raw: DataFrame, store: Store) -> Stream:
     """
 
     def write(batch: DataFrame) -> list[Draft]:
-        triaged = number_additions(stage(batch, store.spark), store)
+        with lent_to(store.spark, batch) as lines:
+            triaged = number_additions(lines, store)
         return draft_additions(triaged, store, "stream", keep=["line_no"])[1]
 
     return Stream(raw, store, write)

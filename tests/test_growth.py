@@ -8,6 +8,7 @@ from cardmart.operators import screening
 from cardmart.operators.charges import except_statements
 from cardmart.operators.joins import BYTES_PER_KEY, count_keys, join_counted
 from cardmart.sources.scratch import stage
+from cardmart.sources.tables import read_lines
 from tests.building import line, numbered, statement, transaction, warehouse_tables, write_tables
 from tests.comparing import assert_matches_sql, rows
 
@@ -33,7 +34,7 @@ def data_dir(tmp_path_factory):
 def shuffles_of(spark, request):
     """A function that computes a result and gives it with the rows and bytes shuffled per line.
 
-    Shuffles of few rows, such as those of a dimension, are not counted.
+    Rows written to files are given too. Steps of few rows, such as a dimension's, are not counted.
     """
     context, engine, tag = spark.sparkContext, spark.sparkContext._jsc.sc(), request.node.name
 
@@ -47,11 +48,13 @@ def shuffles_of(spark, request):
         jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
         ids = {stage_id for job in jobs for stage_id in job.stageIds}
         known = filter(context.statusTracker().getStageInfo, ids)
-        stages = map(engine.statusStore().lastStageAttempt, known)
+        stages = list(map(engine.statusStore().lastStageAttempt, known))
+        writes = [done.outputRecords() for done in stages if done.outputRecords() > ROWS / 4]
         large = [done for done in stages if done.shuffleWriteRecords() > ROWS / 4]
         return result, {
             "rows": round(sum(done.shuffleWriteRecords() for done in large) / ROWS),
             "bytes": round(sum(done.shuffleWriteBytes() for done in large) / ROWS),
+            "written": round(sum(writes) / ROWS),
         }
 
     return measure
@@ -124,6 +127,16 @@ def test_a_streaming_load_shuffles_only_to_number_lines_and_check_ids(shuffled):
     assert shuffled("stream_warehouse_load", "clean_transactions", ids)["rows"] == 2
 
 
+def test_a_streaming_load_stores_no_copy_of_raw_lines(spark, data_dir, tmp_path, shuffles_of):
+    in_files = str(tmp_path)
+    read_lines(spark, data_dir).repartition(3).write.parquet(f"{in_files}/statement_lines.parquet")
+    facts, per_line = shuffles_of(lambda: all_queries()["stream_warehouse_load"](spark, in_files))
+    sql = sql_definitions()["clean_transactions"]
+    assert_matches_sql(facts.drop("txn_id", *DIMENSION_IDS), sql, data_dir)
+    # The numbered lines, the facts and the result.
+    assert per_line["written"] == 3
+
+
 def test_duplicates_are_found_by_grouping_hashes_first(shuffled):
     assert shuffled("duplicate_charges")["bytes"] < 20
 
