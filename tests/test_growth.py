@@ -160,3 +160,8 @@ def test_domestic_purchases_are_not_grouped(shuffled):
 
 def test_keys_are_resolved_without_shuffling_lines(shuffled):
     assert shuffled("resolve_keys")["rows"] == 0
+
+
+def test_resolved_lines_go_straight_to_their_outputs(shuffled):
+    # The clean lines, the two outputs together and the result.
+    assert shuffled("resolve_keys")["written"] == 3
