@@ -15,6 +15,7 @@ from cardmart.functions.statement_names import of_regular_statements
 from cardmart.model import CHARGE, LINE_KEY
 from cardmart.operators.cleaning import check_lines, clean_transactions, is_accepted
 from cardmart.operators.joins import look_up, stack
+from cardmart.operators.screening import screen_matches
 from cardmart.sources.journal import add_batch, latest, revise
 from cardmart.sources.scratch import stage
 from cardmart.sources.store import Draft, Store
@@ -164,8 +165,13 @@ def track_repeated_lines(raw: DataFrame, store: Store) -> Stream:
 
 
 def repeated_lines(store: Store) -> DataFrame:
-    """Each repeated charge: the file that came first, its lines there and those in the others."""
-    sightings = look_up(store.read(SIGHTINGS), store.read(REPEATS).distinct(), "digest")
+    """Each repeated charge: the file that came first, its lines there and those in the others.
+
+    Even if the repeats are too many to broadcast, only the lines that may show one are shuffled.
+    """
+    repeats = store.read(REPEATS)
+    candidates = screen_matches(store.read(SIGHTINGS), repeats, ["digest"])
+    sightings = look_up(candidates, repeats.distinct(), "digest")
     per_file = sightings.groupBy(*CHARGE, "source_file").agg(
         F.count("*").alias("n"), F.min("received_at").alias("received_at")
     )

@@ -1,12 +1,16 @@
 """The streams over a data folder. Each replays its input in batches and reads the result back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.sources.archive import landing_folder
 from cardmart.sources.scratch import scratch_store
+from cardmart.sources.store import Store
 from cardmart.sources.tables import read_table
 from cardmart.streaming import loads, monitors, totals
 from cardmart.streaming.feeds import batch_size, replay
+from cardmart.streaming.sink import Stream
 
 
 def stream_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,30 +41,39 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_card_spend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards whose debits in a month pass 5,000.00, revised as late lines arrive."""
-    stream = monitors.alert_on_card_spend(_lines(spark, data_dir), scratch_store(spark, "alerts"))
-    return monitors.spend_alerts(stream.catch_up())
+    store = scratch_store(spark, "alerts")
+    _monitor(monitors.alert_on_card_spend, data_dir, "statement_lines", store)
+    return monitors.spend_alerts(store)
 
 
 def stream_missing_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months for which an account's statement never came."""
     store = scratch_store(spark, "gaps")
-    monitors.track_missing_statements(_lines(spark, data_dir), store).catch_up()
+    _monitor(monitors.track_missing_statements, data_dir, "statement_lines", store)
     return monitors.statement_gaps(store)
 
 
 def stream_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest revision of each corrected statement, from a feed with repeats and no order."""
     store = scratch_store(spark, "reissues")
-    monitors.track_reissues(replay(spark, data_dir, "reissued_lines"), store).catch_up()
+    _monitor(monitors.track_reissues, data_dir, "reissued_lines", store)
     return monitors.latest_revisions(store)
 
 
 def stream_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charges that more than one statement has shown, noticed as the statements arrive."""
     store = scratch_store(spark, "repeats")
-    monitors.track_repeated_lines(_lines(spark, data_dir), store).catch_up()
+    _monitor(monitors.track_repeated_lines, data_dir, "statement_lines", store)
     return monitors.repeated_lines(store)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, "statement_lines")
+
+
+def _monitor(
+    track: Callable[[DataFrame, Store], Stream], data_dir: str, table: str, store: Store
+) -> None:
+    """Replay a table through a stream whose state grows with it."""
+    rows = read_table(store.spark, data_dir, table).count()
+    track(replay(store.spark, data_dir, table), store).sized_for(rows).catch_up()

@@ -1,18 +1,30 @@
 """Publishing every batch of a stream to a store exactly once."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart.errors import LoadError
-from cardmart.session import SHUFFLE_PARTITIONS, configured, runs_in_one_process, unless_set
+from cardmart.session import (
+    SHUFFLE_PARTITIONS,
+    configured,
+    runs_in_one_process,
+    shuffle_partitions,
+    unless_set,
+)
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.store import Draft, Store
 
 PROGRESS = "_progress"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
+# A task groups its share of a batch in memory, both where it reads rows and where it keeps state.
+BYTES_PER_SPLIT = 8 << 20
+ROWS_PER_STATE_PARTITION = 1_000_000
 
 # State never expires here, so it is kept on disk and not on the heap.
 STATE_SETTINGS = {
@@ -20,6 +32,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition of the state holds such a buffer in memory, also between its tasks.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
 
@@ -40,6 +54,14 @@ class Stream:
     output_mode: str = "append"
     state_partitions: int | None = None
     sweep: Callable[[], None] | None = None
+    expected_rows: int = 0
+
+    def sized_for(self, rows: int) -> "Stream":
+        """The same stream with tasks of bounded size, for keys that grow with so many ``rows``.
+
+        Spark divides the state at the first start, and a resumed stream keeps that division.
+        """
+        return replace(self, expected_rows=rows)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume in the background, with the arguments of ``DataStreamWriter.trigger``."""
@@ -57,6 +79,10 @@ class Stream:
             )
         if self.state_partitions:
             settings[SHUFFLE_PARTITIONS] = self.state_partitions
+        elif self.expected_rows:
+            usual = settings.get(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+            needed = ceil(self.expected_rows / ROWS_PER_STATE_PARTITION)
+            settings[SHUFFLE_PARTITIONS] = max(usual, needed)
         # A stream copies the session's settings as it starts.
         with configured(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -65,8 +91,10 @@ class Stream:
         """Process everything that has arrived so far, then stop."""
         spark = self.rows.sparkSession
         # Spark would otherwise start a task for each file of a backlog, just to list it.
-        listing = unless_set(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
-        with configured(spark, listing):
+        defaults = {LISTING_TASKS: spark.sparkContext.defaultParallelism}
+        if self.expected_rows:
+            defaults[SPLIT_SIZE] = BYTES_PER_SPLIT
+        with configured(spark, unless_set(spark, defaults)):
             self.start(availableNow=True).awaitTermination()
         if self.sweep:
             self.sweep()

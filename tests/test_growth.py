@@ -150,6 +150,11 @@ def test_repeats_are_tracked_by_shuffling_digests_alone(shuffled):
     assert shuffled("stream_repeated_lines")["rows"] == 1
 
 
+def test_repeats_too_many_to_broadcast_are_read_without_shuffling_all_lines(shuffled, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffled("stream_repeated_lines")["rows"] == 1
+
+
 def test_charges_shown_once_are_kept_without_being_shuffled(shuffled):
     assert shuffled("dedup_across_statements")["bytes"] < 14
 

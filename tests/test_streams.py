@@ -3,11 +3,14 @@
 import os
 from datetime import date
 from decimal import Decimal
+from math import ceil
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cardmart.audits.constraints import require_sound
 from cardmart.audits.validation import validate_load
@@ -18,7 +21,7 @@ from cardmart.sources import journal
 from cardmart.sources.store import Store
 from cardmart.sources.tables import SCHEMAS, read_table, table_path
 from cardmart.sources.warehouse import load_validation, open_warehouse
-from cardmart.streaming import loads, monitors, totals
+from cardmart.streaming import loads, monitors, queries, sink, totals
 from cardmart.streaming.feeds import replay, watch_table
 from tests.building import (
     arrow_table,
@@ -149,6 +152,47 @@ def test_a_batch_writes_only_the_keys_that_it_touched(spark, tmp_path, store):
     assert [written.count() for written in store.newest_first(monitors.GAPS)] == [1, 50]
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_card_spend_alerts", "statement_lines"),
+        ("stream_missing_statements", "statement_lines"),
+        ("stream_reissues", "reissued_lines"),
+        ("stream_repeated_lines", "statement_lines"),
+    ],
+)
+def test_growing_state_is_divided_by_the_number_of_lines(
+    spark, odd_dir, store, monkeypatch, name, table
+):
+    monkeypatch.setattr(sink, "ROWS_PER_STATE_PARTITION", ceil(len(odd_tables()[table]) / 6))
+    monkeypatch.setattr(queries, "scratch_store", lambda spark, label: store)
+    assert_matches_sql(getattr(queries, name)(spark, odd_dir), DEFINITIONS[name], odd_dir)
+    assert len(list(Path(store.root, sink.PROGRESS).glob("state/0/[0-9]*"))) == 6
+
+
+def test_a_backlog_is_read_in_splits_of_bounded_size(spark, tmp_path, store, monkeypatch):
+    feed, settings = Feed(spark, tmp_path), dict(spark.conf.getAll)
+    file, lines = feed.folder / "backlog.parquet", numbered(line() for _ in range(2000))
+    pq.write_table(arrow_table(feed.schema, lines), file, row_group_size=100)
+    monkeypatch.setattr(sink, "BYTES_PER_SPLIT", file.stat().st_size // 20)
+
+    def write(batch):
+        return [store.append("tasks", batch.groupBy(F.spark_partition_id().alias("task")).count())]
+
+    sink.Stream(feed.rows, store, write).sized_for(len(lines)).catch_up()
+    per_task = [count for _, count in rows(store.read("tasks"))]
+    assert sum(per_task) == len(lines) and max(per_task) <= len(lines) / 5
+    assert dict(spark.conf.getAll) == settings
+
+
+def test_a_stream_resumed_for_more_lines_keeps_its_state(spark, tmp_path, store):
+    feed = Feed(spark, tmp_path)
+    for month, expected in ((1, 1), (2, 7 * sink.ROWS_PER_STATE_PARTITION)):
+        feed.add(numbered(line(source_file=statement(month), brl_raw=str(n)) for n in range(20)))
+        monitors.track_repeated_lines(feed.rows, store).sized_for(expected).catch_up()
+    assert rows(monitors.repeated_lines(store).select("files", "n_repeated")) == [(2, 1)] * 20
+
+
 def test_a_stream_that_has_lost_its_progress_refuses_to_guess(spark, tmp_path, store):
     store.publish(batch=5)
     feed = Feed(spark, tmp_path)
